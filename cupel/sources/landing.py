@@ -94,7 +94,7 @@ def archived_records(archive: DataFrame) -> DataFrame:
     """One row per record of the readable files, its JSON text in ``record`` instead of ``body``."""
 
     def is_record(value: Column) -> Column:
-        return F.coalesce(value.startswith("{"), F.lit(False))
+        return F.coalesce(opens_with(value, "{"), F.lit(False))
 
     parsed = archive.withColumn("values", json_values("body")).drop("body")
     records = F.when(F.forall("values", is_record), F.col("values"))
