@@ -27,9 +27,14 @@ def interval(span: timedelta) -> Column:
     return F.expr(f"INTERVAL '{span.total_seconds():f}' SECOND")
 
 
+def in_utc(instant: ColumnOrName) -> Column:
+    """What a clock in UTC shows at a ``timestamp``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), timestamp(_EPOCH))
+
+
 def clock() -> Column:
     """The current time: one value per query, and in a stream one per micro-batch."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(F.current_timestamp()), timestamp(_EPOCH))
+    return in_utc(F.current_timestamp())
 
 
 def day_of(moment: ColumnOrName) -> Column:

@@ -8,6 +8,7 @@ from cupel.operators.joins import stack_labelled
 from cupel.operators.rules import keep_valid, refused, rule_outcomes
 from cupel.operators.summaries import report
 from cupel.operators.timelines import diff_states
+from cupel.plans.inputs import INPUT_SCHEMAS
 from cupel.plans.model import (
     CARD_FLOW,
     CARD_PAYMENTS,
@@ -19,7 +20,7 @@ from cupel.plans.model import (
     STAGING_FLOW,
     payment_rows,
 )
-from cupel.plans.workspace import FIRST_RUN, INPUT_SCHEMAS, REPLAY, Workspace
+from cupel.plans.workspace import FIRST_RUN, REPLAY, Workspace
 from cupel.sources.readers import ParquetSource
 from cupel.sources.scratch import WRITE_OPTIONS
 from cupel.specs import FlowSpec
@@ -143,6 +144,6 @@ def scd1_upsert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _refine(space: Workspace, *flows: FlowSpec) -> DataFrame:
     """Run the flows over the waiting bronze rows, and read the table of the last."""
-    warehouse = space.warehouse_on_bronze()
+    warehouse = space.warehouse(external={flows[0].source: space.source(flows[0].source)})
     warehouse.load([flow.target for flow in flows], FIRST_RUN)
     return warehouse.read(flows[-1].target)

@@ -2,12 +2,14 @@
 
 from datetime import datetime
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.operators.rules import keep_valid
-from cupel.plans.model import CARD_PAYMENTS, FACT, SOURCES
-from cupel.sources.readers import ParquetSource
+from cupel.plans.inputs import open_input
+from cupel.plans.model import CARD_PAYMENTS, FACT
+from cupel.sources.readers import Table
 from cupel.sources.scratch import new_folder
 from cupel.sources.storage import Storage
 from cupel.sources.versioned import VersionedTable
@@ -23,44 +25,9 @@ FULL_EXTRACT = "batch_no <= 1"
 INCREMENTS = "batch_no > 1"
 REPLAY = ((FIRST_RUN, FULL_EXTRACT), (SECOND_RUN, INCREMENTS))
 
-_CUSTOMER = """
-    customer_id bigint, address string, birth_month string, birth_year int, gender string,
-    current_age int, retirement_age int, credit_score int, num_credit_cards int, total_debt double,
-    yearly_income double, per_capita_income double, latitude double, longitude double"""
-_CARD = """
-    card_id bigint, client_id bigint, card_brand string, card_type string, card_number bigint,
-    expires {month}, cvv int, has_chip boolean, num_cards_issued int, credit_limit double,
-    acct_open_date {month}, year_pin_last_changed int, card_on_dark_web boolean"""
-_MERCHANT = "merchant_id bigint, merchant_city string, merchant_state string, zip double, mcc int"
-_DELIVERY = "batch_no int, loaded_at timestamp_ntz"
-_VALIDITY = """
-    modified_date timestamp_ntz, is_active boolean, start_date timestamp_ntz,
-    end_date timestamp_ntz"""
-
-INPUT_SCHEMAS = {
-    "landing_files": """
-        file_id bigint, src string, batch_no int, arrived_at timestamp_ntz, body string""",
-    "bronze_users": f"{_CUSTOMER}, {_DELIVERY}",
-    "bronze_cards": f"{_CARD.format(month='string')}, {_DELIVERY}",
-    "bronze_transactions": f"""
-        transaction_id bigint, transaction_date timestamp_ntz, amount double, client_id bigint,
-        card_id bigint, use_chip string, {_MERCHANT}, errors string, {_DELIVERY}""",
-    "dim_customers": f"surrogate_key string, {_CUSTOMER}, {_VALIDITY}",
-    "dim_cards": f"surrogate_key string, {_CARD.format(month='date')}, {_VALIDITY}",
-    "dim_merchants": f"surrogate_key string, {_MERCHANT}, {_VALIDITY}",
-    "fact_transactions": """
-        transaction_id bigint, transaction_date timestamp_ntz, amount double, customer_id bigint,
-        card_id bigint, use_chip string, merchant_id bigint, modified_date timestamp_ntz,
-        customer_sk string, card_sk string, merchant_sk string""",
-    "task_runs": """
-        run_id bigint, job_id bigint, task_key string, attempt int, target_table string,
-        compute_name string, period_start_time timestamp_ntz, period_end_time timestamp_ntz,
-        run_status string, record_count bigint, error_text string""",
-}
-
 
 class Workspace:
-    """The inputs ``<data_dir>/<table>.parquet``, which are never changed, and a job's own tables.
+    """The input tables in ``data_dir``, which are never changed, and a job's own tables.
 
     The latter go to ``out_dir``, or without one to a new folder in the cluster's shared checkpoint
     folder. A job that is given the same ``out_dir`` again continues from what it left there.
@@ -73,14 +40,14 @@ class Workspace:
     def out_dir(self) -> str:
         return self._out_dir or new_folder(self.spark, "job")
 
-    def unused(self) -> "Workspace":
+    def unused(self) -> Self:
         """For jobs that replay history from the start, and so cannot continue an earlier run."""
         if self._out_dir and Storage(self.spark, self._out_dir).names(f"{self._out_dir}/*"):
             raise FileExistsError(f"this job needs an empty folder, and {self._out_dir} is not")
         return self
 
-    def source(self, name: str) -> ParquetSource:
-        return ParquetSource(self.spark, f"{self.data_dir}/{name}.parquet", INPUT_SCHEMAS[name])
+    def source(self, name: str) -> Table:
+        return open_input(self.spark, self.data_dir, name)
 
     def read(self, name: str) -> DataFrame:
         return self.source(name).read()
@@ -108,7 +75,3 @@ class Workspace:
     def warehouse(self, **options) -> Warehouse:
         """A card-payment warehouse in the job's own folder."""
         return Warehouse(self.spark, CARD_PAYMENTS, self.out_dir, **options)
-
-    def warehouse_on_bronze(self) -> Warehouse:
-        """The same, with the bronze tables among the inputs as its bronze layer."""
-        return self.warehouse(external={spec.target: self.source(spec.target) for spec in SOURCES})

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.sources.readers import file_stream
 from cupel.sources.storage import Storage
 
 SUCCESS = "SUCCESS"
@@ -15,7 +16,7 @@ _SCHEMA = """
     run_no int, run_time timestamp_ntz, attempt int, run_id string, job_id string, task_key string,
     target_table string, compute_name string, period_start_time timestamp_ntz,
     period_end_time timestamp_ntz, run_status string, record_count bigint, error_text string,
-    figures map<string, bigint>
+    figures string
 """
 _TIMES = ("run_time", "period_start_time", "period_end_time")
 
@@ -57,9 +58,14 @@ class RunLog:
         self._storage.create_text(f"{self.path}/{name}", text)
 
     def read(self) -> DataFrame:
+        """All entries. ``figures`` is JSON text, because Spark cannot compare rows with maps."""
         self._storage.make_folder(self.path)
         return self.spark.read.json(self.path, _SCHEMA, recursiveFileLookup=True)
 
+    def stream(self) -> DataFrame:
+        self._storage.make_folder(self.path)
+        return file_stream(self.spark, _SCHEMA).json(self.path, recursiveFileLookup=True)
+
     def last_run(self) -> list[LogEntry]:
         """The entries of the latest run, earlier attempts first."""
         run = self._storage.last_name(f"{self.path}/run-*")

@@ -4,8 +4,8 @@ A file holds one record or an array of records, over any number of lines. An arc
 per file, with at least its ``file_id``, its source ``src`` and its text ``body``.
 """
 
-import os
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
 from urllib.parse import quote
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.functions.columns import ColumnOrName, as_column
+from cupel.functions.times import in_utc
 from cupel.session import runs_on_executors
 from cupel.sources.readers import file_stream
 from cupel.sources.storage import Storage
@@ -42,6 +43,25 @@ def stream_records(
     return reader.options(multiLine=True, recursiveFileLookup=True, **STRICT_JSON).json(folder)
 
 
+@dataclass(frozen=True)
+class LandingArchive:
+    """The files in the landing folders under ``path``, as an archive that also names each file."""
+
+    spark: SparkSession
+    path: str
+
+    def read(self) -> DataFrame:
+        """A file's id is a hash of its path, and all files count as the first delivery."""
+        return self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True).select(
+            F.xxhash64("path").alias("file_id"),
+            F.url_decode(F.regexp_extract("path", r".*/src=([^/]*)/", 1)).alias("src"),
+            F.lit(1).alias("batch_no"),
+            in_utc("modificationTime").alias("arrived_at"),
+            F.col("content").cast("string").alias("body"),
+            "path",
+        )
+
+
 def deliver(archive: DataFrame, landing: str) -> None:
     """Put archived files back into their landing folders, to load or reload a warehouse.
 
@@ -66,10 +86,12 @@ def _write_files(landing: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     for batch in batches:
         for source, file_id, body in zip(batch["src"], batch["file_id"], batch["body"]):
             folder = Path(source_folder(landing, source.as_py()))
-            folder.mkdir(exist_ok=True)
-            draft = folder / f"_draft-{uuid4().hex}"
-            draft.write_bytes(body.as_buffer())
-            os.replace(draft, folder / f"file_id={file_id.as_py()}.json")
+            path = folder / f"file_id={file_id.as_py()}.json"
+            if not path.exists():
+                folder.mkdir(exist_ok=True)
+                draft = folder / f"_draft-{uuid4().hex}"
+                draft.write_bytes(body.as_buffer())
+                draft.rename(path)
         yield batch.select(["file_id"])
 
 

@@ -11,10 +11,12 @@ from cupel.functions.columns import quoted
 from cupel.sources.storage import Storage
 
 
-class Source(Protocol):
+class Table(Protocol):
     def read(self) -> DataFrame:
         """The rows that the table holds now."""
 
+
+class Source(Table, Protocol):
     def stream(self) -> DataFrame:
         """The rows that it holds and those appended later."""
 

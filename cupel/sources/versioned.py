@@ -201,16 +201,20 @@ class VersionedTable:
             self.record(Snapshot(self, 1, schema))
         return self
 
-    def start_from(self, source: ParquetSource) -> VersionedTable:
-        """Let a new table begin with existing Parquet files, which are neither copied nor changed.
+    def start_from(self, source: ParquetSource | VersionedTable) -> VersionedTable:
+        """Let a new table begin with the files of another, which are neither copied nor changed.
 
         A table that already exists is left as it is.
         """
-        if not self.snapshot().exists:
+        if self.snapshot().exists:
+            return self
+        if isinstance(source, VersionedTable):
+            folders = [replace(folder, version=1) for folder in source.snapshot().folders]
+        else:
             storage = Storage(self.spark, source.path)
             path, size = storage.absolute(source.path), storage.size(source.path)
-            origin = Folder(path, 1, UNDIVIDED.label, "all", size)
-            self.record(Snapshot(self, 1, source.read().schema, folders=(origin,)))
+            folders = [Folder(path, 1, UNDIVIDED.label, "all", size)]
+        self.record(Snapshot(self, 1, source.read().schema, folders=tuple(folders)))
         return self
 
     def record(self, snapshot: Snapshot) -> None:

@@ -8,6 +8,7 @@ looks for new input that often.
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,7 +87,7 @@ class StandingStreams:
     def __init__(self) -> None:
         self.queries: list[StreamingQuery] = []
 
-    def __enter__(self) -> "StandingStreams":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *failure) -> None:
@@ -99,6 +100,11 @@ class StandingStreams:
             query.processAllAvailable()
             query.processAllAvailable()
 
+    def wait(self) -> None:
+        """Wait until one of the streams ends, and raise its error if it failed."""
+        while self.queries and not any(query.awaitTermination(1) for query in self.queries):
+            pass
+
     def stop(self) -> None:
         for query in self.queries:
             query.stop()

@@ -94,7 +94,8 @@ class Warehouse:
         return self.table(name).read()
 
     def create_views(self, layer: str | None = None) -> None:
-        """Let SQL in this session name the tables, as they stand now."""
+        """Let SQL in this session name the tables, as they stand now, and the ``run_log``."""
+        self.run_log.read().createOrReplaceTempView("run_log")
         for name in self.spec.names(layer):
             self.read(name).createOrReplaceTempView(name)
 

@@ -9,8 +9,8 @@ import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+from cupel.plans.inputs import INPUT_SCHEMAS
 from cupel.plans.model import SOURCES
-from cupel.plans.workspace import INPUT_SCHEMAS
 from cupel.specs import SourceSpec
 from tests.support import add_rows
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from cupel.plans.workspace import INPUT_SCHEMAS
+from cupel.plans.inputs import INPUT_SCHEMAS
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
