@@ -1,21 +1,24 @@
-"""The command line: run, resume, watch and query a card-payment warehouse, or run a single job."""
+"""Run, resume, watch and query a warehouse, or run a single job."""
 
 import argparse
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timedelta
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame
 
 from cupel.functions.times import utc_now
 from cupel.operators import task_log
-from cupel.plans.catalog import JOBS, purpose, writes_tables
+from cupel.plans.catalog import JOBS, parameters, purpose
 from cupel.plans.model import CARD_PAYMENTS
 from cupel.session import build_session
 from cupel.warehouse import Figures, LoadFailed, Warehouse
 
 log = logging.getLogger(__name__)
 
+_LAYERS = ("bronze", "silver", "gold")
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
@@ -31,12 +34,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def run(options: argparse.Namespace) -> None:
     """Load every table with what has arrived since the last run."""
-    _print_figures(_warehouse(options).run(options.run_time))
+    _print_figures(_warehouse(options).run(options.run_time, _chosen_tables(options)))
 
 
 def resume(options: argparse.Namespace) -> None:
     """Complete the last run, skipping the loads that it finished."""
-    _print_figures(_warehouse(options).resume())
+    _print_figures(_warehouse(options).resume(_chosen_tables(options)))
 
 
 def stream(options: argparse.Namespace) -> None:
@@ -64,17 +67,16 @@ def sql(options: argparse.Namespace) -> None:
     _show(warehouse.spark.sql(options.query), options)
 
 
-def jobs(_: argparse.Namespace) -> None:
-    """List the jobs and what each is for."""
-    for name, function in JOBS.items():
-        print(f"{name:28} {purpose(function)}")
+def unused(options: argparse.Namespace) -> None:
+    """List the folders of old versions and failed loads, which may be deleted."""
+    for folder in _warehouse(options).unused_folders(options.keep):
+        print(folder)
 
 
 def job(options: argparse.Namespace) -> None:
-    """Run one job on a warehouse or on a folder of Parquet tables."""
-    function = JOBS[options.name]
-    own_tables = {"out_dir": options.out_dir} if writes_tables(function) else {}
-    result = function(build_session(options.master), options.data_dir, **own_tables)
+    """Run one of the card-payment jobs on a warehouse or on a folder of Parquet tables."""
+    further = {name: getattr(options, name) for name in parameters(options.job)}
+    result = options.job(build_session(options.master), options.data_dir, **further)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -87,36 +89,61 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--rows", type=int, default=50, help="how many rows of a result to show")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(command) -> argparse.ArgumentParser:
-        added = commands.add_parser(command.__name__, help=command.__doc__)
+    def add(command: Callable) -> argparse.ArgumentParser:
+        about = command.__doc__
+        added = commands.add_parser(command.__name__, help=about, description=about)
         added.set_defaults(command=command)
         return added
 
-    def add_for_warehouse(command) -> argparse.ArgumentParser:
+    def add_for_warehouse(command: Callable) -> argparse.ArgumentParser:
         added = add(command)
         added.add_argument("root", help="the warehouse's folder")
         added.add_argument("--landing", help="where files arrive; by default <root>/landing")
+        about = "a WarehouseSpec as module:NAME; by default the card payments"
+        added.add_argument("--model", type=resolve_name, default=CARD_PAYMENTS, help=about)
         return added
 
-    add_for_warehouse(run).add_argument(
+    running, resuming = add_for_warehouse(run), add_for_warehouse(resume)
+    running.add_argument(
         "--run-time", type=datetime.fromisoformat, help="when new versions start; by default now"
     )
-    add_for_warehouse(resume)
+    for loading in (running, resuming):
+        loading.add_argument("--layers", nargs="+", choices=_LAYERS, default=_LAYERS)
     add_for_warehouse(stream).add_argument("--interval", default="1 minute")
     add_for_warehouse(status).add_argument("--days", type=int, default=7)
     add_for_warehouse(sql).add_argument("query")
-    add(jobs)
-    single = add(job)
-    single.add_argument("name", choices=JOBS, metavar="name", help="see 'cupel jobs'")
-    single.add_argument("data_dir", help="a warehouse's root, or a folder of <table>.parquet")
-    single.add_argument("--out-dir", help="where a job that writes tables keeps them")
-    single.add_argument("--save", help="write the result to this new Parquet folder")
+    add_for_warehouse(unused).add_argument("--keep", type=int, default=10, help="versions to keep")
+
+    jobs = add(job).add_subparsers(required=True, metavar="name")
+    for name, function in JOBS.items():
+        added = jobs.add_parser(name, help=purpose(function), description=function.__doc__)
+        _add_job_arguments(added, function)
     return parser
 
 
+def _add_job_arguments(parser: argparse.ArgumentParser, function: Callable) -> None:
+    """Each parameter of the job becomes an option that takes values like its default."""
+    parser.set_defaults(job=function)
+    parser.add_argument("data_dir", help="a warehouse's root, or a folder of <table>.parquet")
+    parser.add_argument("--save", help="write the result to this new Parquet folder")
+    for name, default in parameters(function).items():
+        several = isinstance(default, tuple)
+        kind = str if default is None else type(default[0] if several else default)
+        parser.add_argument(
+            f"--{name.replace('_', '-')}",
+            type=getattr(kind, "fromisoformat", kind),
+            nargs="+" if several else None,
+            default=default,
+        )
+
+
 def _warehouse(options: argparse.Namespace) -> Warehouse:
     spark = build_session(options.master)
-    return Warehouse(spark, CARD_PAYMENTS, options.root, landing=options.landing)
+    return Warehouse(spark, options.model, options.root, landing=options.landing)
+
+
+def _chosen_tables(options: argparse.Namespace) -> list[str]:
+    return [name for layer in options.layers for name in options.model.names(layer)]
 
 
 def _print_figures(tables: Mapping[str, Figures]) -> None:

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import finite, has_text
 from cupel.operators.joins import stack
+from cupel.sources.storage import Storage
 
-_CATEGORIES = ["channel", "day_part"]
-_NUMBERS = ["size", "size_unknown", "is_refund"]
+# This many of the commonest channels get a weight of their own; the others share the intercept.
+_NAMED_CHANNELS = 32
+
+_TRAITS = ("channel_no", "day_part", "size", "is_refund")
 
 # Probabilities are compared to this many digits when the ROC curve is measured.
 _ROC_DIGITS = 5
@@ -24,37 +28,50 @@ _ROC_DIGITS = 5
 class ErrorModel:
     """A logistic regression on the channel, the time of day and the size of the amount."""
 
-    regression: LogisticRegressionModel
+    channels: Sequence[str]
+    weights: Sequence[float]
+    intercept: float
 
     @classmethod
     def fit(cls, transactions: DataFrame) -> ErrorModel:
-        """Learn in one pass over the rows.
+        """Learn from all rows, which coarse features collapse into a few thousand weighted cells.
 
-        Features are coarse, so the rows collapse into a few thousand weighted cells, and only
-        these are read again by the optimiser. Half a row of each outcome is added, which keeps the
-        model defined when one outcome never occurs.
+        Half a row of each outcome is added, which keeps the model defined when one never occurs.
+        The penalty is worth about one error, so it restrains only channels that were seldom seen.
         """
+        rows = labelled(transactions)
+        usage = rows.groupBy("use_chip").agg(
+            F.count("*").alias("rows"), F.count_if("had_error").alias("errors")
+        )
+        commonest = usage.orderBy(F.desc("rows"), "use_chip").take(_NAMED_CHANNELS)
+        channels = [row.use_chip for row in commonest if row.use_chip is not None]
         cells = (
-            _described(labelled(transactions))
-            .groupBy(*_CATEGORIES, *_NUMBERS, F.col("had_error").cast("double").alias("label"))
+            _described(rows, channels)
+            .groupBy(*_TRAITS, F.col("had_error").cast("double").alias("label"))
             .agg(F.count("*").cast("double").alias("weight"))
         )
         prior = transactions.sparkSession.sql("SELECT explode(array(0D, 1D)) label, 0.5D weight")
-        learner = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=30, tol=1e-5)
-        return cls(learner.fit(_vectors(stack(cells, prior))))
+        vector = array_to_vector(F.expr(f"array({', '.join(_features(channels))})"))
+        penalty = 1 / (1 + sum(row.errors for row in commonest))
+        learner = GeneralizedLinearRegression(
+            family="binomial", weightCol="weight", regParam=penalty, tol=1e-4
+        )
+        fitted = learner.fit(stack(cells, prior).withColumn("features", vector))
+        return cls(channels, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
     @classmethod
-    def load(cls, path: str) -> ErrorModel:
-        return cls(LogisticRegressionModel.load(f"{path}/regression"))
+    def load(cls, spark: SparkSession, path: str) -> ErrorModel:
+        return cls(**json.loads(Storage(spark, path).read_text(f"{path}/regression.json")))
 
-    def save(self, path: str) -> None:
-        self.regression.save(f"{path}/regression")
+    def save(self, spark: SparkSession, path: str) -> None:
+        Storage(spark, path).create_text(f"{path}/regression.json", json.dumps(asdict(self)))
 
     def score(self, transactions: DataFrame) -> DataFrame:
-        """Add ``error_probability``. Null and unseen values are neutral."""
-        scored = self.regression.transform(_vectors(_described(transactions)))
-        probability = vector_to_array(F.col("probability"))[1].alias("error_probability")
-        return scored.select(*transactions.columns, probability)
+        """Add ``error_probability``, as a plain expression. Null and unseen values are neutral."""
+        terms = zip(self.weights, _features(self.channels), strict=True)
+        log_odds = " + ".join([f"{self.intercept!r}D", *[f"{w!r}D * {x}" for w, x in terms]])
+        probability = F.expr(f"1 / (1 + exp(-({log_odds}))) AS error_probability")
+        return _described(transactions, self.channels).select(*transactions.columns, probability)
 
 
 def labelled(transactions: DataFrame) -> DataFrame:
@@ -75,19 +92,26 @@ def area_under_roc(rows: DataFrame, label: str, probability: str) -> float | Non
     return levels.withColumn("beaten", beaten).selectExpr(area).first()[0]
 
 
-def _described(transactions: DataFrame) -> DataFrame:
-    size = F.rint(F.log1p(F.abs(finite("amount"))) * 4) / 4
+def _described(transactions: DataFrame, channels: Sequence[str]) -> DataFrame:
+    """Add the ``_TRAITS``. The size is the logarithm of the amount, in steps of a quarter."""
     return transactions.withColumns(
         {
-            "channel": F.expr("nvl(concat(':', use_chip), 'none')"),
-            "day_part": F.expr("string(hour(transaction_date) DIV 6)"),
-            "size": F.coalesce(size, F.lit(0.0)),
-            "size_unknown": size.isNull().cast("double"),
-            "is_refund": F.expr("double(amount < 0)"),
+            "channel_no": F.array_position(
+                F.lit(list(channels)).cast("array<string>"), F.col("use_chip")
+            ),
+            "day_part": F.expr("hour(transaction_date) DIV 6"),
+            "size": F.rint(F.log1p(F.abs(finite("amount"))) * 4) / 4,
+            "is_refund": F.expr("amount < 0"),
         }
     )
 
 
-def _vectors(rows: DataFrame) -> DataFrame:
-    inputs = [*_CATEGORIES, *_NUMBERS]
-    return FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=4096).transform(rows)
+def _features(channels: Sequence[str]) -> list[str]:
+    """SQL for the regression's inputs, which are never null."""
+    flags = [
+        *[f"channel_no = {number + 1}" for number in range(len(channels))],
+        *[f"day_part = {number}" for number in range(4)],
+        "size IS NULL",
+        "is_refund",
+    ]
+    return ["nvl(size, 0D)", *[f"if({flag}, 1D, 0D)" for flag in flags]]

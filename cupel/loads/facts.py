@@ -11,11 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.loads.merge import merge_into
-from cupel.operators.facts import active_keys, apply_corrections, lacks_key, link_keys, unseen
+from cupel.operators.facts import (
+    active_keys,
+    apply_corrections,
+    follow_key_maps,
+    lacks_key,
+    link_keys,
+    unseen,
+)
 from cupel.operators.joins import stack
 from cupel.operators.ranking import earliest_per_key
 from cupel.sources.versioned import Folder, Layout, Snapshot, Step, VersionedTable
-from cupel.specs import FactSpec
+from cupel.specs import FactSpec, Link
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +42,7 @@ class FactLoader:
     def __init__(self, table: VersionedTable, spec: FactSpec, dimensions: Mapping[str, DataFrame]):
         self.table, self.spec = table, spec
         self._waits = lacks_key(spec.links)
-        self._layout = Layout(f"if({self._waits}, 'waiting', 'linked')")
+        self._layout = _by_link_state(spec)
         self._keys = self._gather_keys(dimensions)
         self._lookups = {link: self._read_keys(link.key_column) for link in spec.links}
         if ambiguous := self._keys.figures["ambiguous"]:
@@ -103,7 +110,7 @@ class FactLoader:
             )
             for link in self.spec.links
         ]
-        return VersionedTable(self.table.spark, f"{self.table.path}/active_keys").replace(
+        return active_keys_table(self.table).replace(
             stack(*per_link),
             layout=_KEYS_BY_LINK,
             counters={"ambiguous": F.expr("count_if(active_versions > 1)")},
@@ -113,6 +120,11 @@ class FactLoader:
         return self._keys.read(self._keys.holding(_KEYS_BY_LINK, [part]))
 
 
+def active_keys_table(facts: VersionedTable) -> VersionedTable:
+    """Where each load of the facts records the keys that it links to, and the ambiguous ids."""
+    return VersionedTable(facts.spark, f"{facts.path}/active_keys")
+
+
 def correct_facts(table: VersionedTable, source: DataFrame, spec: FactSpec) -> Snapshot:
     """Upsert ``source`` into stored facts, so that each key holds its latest values once.
 
@@ -123,3 +135,24 @@ def correct_facts(table: VersionedTable, source: DataFrame, spec: FactSpec) -> S
         return apply_corrections(stored, rows, spec)
 
     return merge_into(table.snapshot(), source, spec.keys, combine, notes=["effect"])
+
+
+def remap_facts(
+    table: VersionedTable, spec: FactSpec, key_maps: Mapping[Link, DataFrame]
+) -> Snapshot:
+    """After dimensions were repaired, lead the facts from the removed versions to the kept ones.
+
+    The note ``keys_moved`` counts the keys that were replaced in each row.
+    """
+    published = table.replace(
+        follow_key_maps(table.read(), key_maps),
+        layout=_by_link_state(spec),
+        notes=["keys_moved"],
+        counters={"moved": F.sum("keys_moved")},
+    )
+    log.info("%s: %d keys moved", spec.target, published.figures["moved"])
+    return published
+
+
+def _by_link_state(spec: FactSpec) -> Layout:
+    return Layout(f"if({lacks_key(spec.links)}, 'waiting', 'linked')")

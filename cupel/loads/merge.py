@@ -5,7 +5,7 @@ The number of buckets doubles as the table grows; a small table is a single buck
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from cupel.functions.columns import quoted
 from cupel.operators.joins import stack, with_keys_in, without_keys_in
 from cupel.operators.ranking import latest_per_key
 from cupel.settings import BUCKET_BYTES
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import cached
 from cupel.sources.versioned import Layout, Snapshot, Step, VersionedTable
 
 # The part for rows that no later merge can change.
@@ -43,13 +43,17 @@ def merge_into(
     buckets = _bucket_count(current)
     bucket = f"pmod(xxhash64({', '.join(map(quoted, bucket_by))}), {buckets})" if buckets > 1 else 0
     layout = Layout(f"if({settled}, '{SETTLED}', string({bucket}))", many_parts=buckets > 1)
-    touched = {"0"}
-    if buckets > 1:
-        changes = materialize(changes)
-        touched = {row[0] for row in changes.selectExpr(f"string({bucket})").distinct().collect()}
-    folders = current.holding(layout, touched)
-    merged = combine(current.read(folders) if current.exists else None, changes)
-    return current.publish(merged, replacing=folders, layout=layout, step=step, **options)
+
+    def rewrite(parts: Collection[str]) -> Snapshot:
+        folders = current.holding(layout, parts)
+        merged = combine(current.read(folders) if current.exists else None, changes)
+        return current.publish(merged, replacing=folders, layout=layout, step=step, **options)
+
+    if buckets == 1:
+        return rewrite(["0"])
+    with cached(changes):
+        touched = changes.selectExpr(f"string({bucket})").distinct().collect()
+        return rewrite({part for (part,) in touched})
 
 
 def upsert(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType
 
 from cupel.operators.joins import lookup
-from cupel.sources.landing import STRICT_JSON, archived_records, json_values, opens_with
+from cupel.sources.landing import archived_records, json_values, opens_with
 from cupel.sources.scratch import materialize
 from cupel.specs import SourceSpec
 
@@ -48,9 +48,7 @@ def audit_files(archive: DataFrame) -> DataFrame:
 def cast_outcomes(archive: DataFrame, source: SourceSpec) -> DataFrame:
     """Per typed column: how many values were ``missing``, ``failed`` or were ``converted``."""
     typed = [leaf for leaf in source.fields if leaf.parser.sql_type != "string"]
-    record = F.from_json("record", source.record_schema, STRICT_JSON)
-    # Unpacked by a generator, a record is parsed once instead of once for each of its leaves.
-    records = _records_of(archive, source).select(F.inline(F.array(record)))
+    records = _records_of(archive, source, record=source.record_schema).select("record.*")
     texts = records.select(
         *[F.col(leaf.path).alias(leaf.name) for leaf in typed],
         *[
@@ -79,14 +77,10 @@ def schema_drift(archive: DataFrame, source: SourceSpec) -> DataFrame:
     """
     schema = source.record_schema
     groups = dict(_groups(schema))
-    by_depth = {
-        f"_depth_{depth}": F.from_json("record", _opened_at(schema, depth), STRICT_JSON)
-        for depth in sorted({len(path) for path in groups})
-    }
+    by_depth = {f"_depth_{len(path)}": _opened_at(schema, len(path)) for path in groups}
     found = [F.map_keys(".".join([f"_depth_{len(path)}", *path])) for path in groups]
     layouts = (
-        _records_of(archive, source)
-        .withColumns(by_depth)
+        _records_of(archive, source, **by_depth)
         .groupBy("file_id", "arrived_at", F.array(*found).alias("_found"))
         .agg(F.count("*").alias("_records"))
     )
@@ -108,8 +102,8 @@ def schema_drift(archive: DataFrame, source: SourceSpec) -> DataFrame:
     )
 
 
-def _records_of(archive: DataFrame, source: SourceSpec) -> DataFrame:
-    return archived_records(archive.where(F.col("src") == source.name))
+def _records_of(archive: DataFrame, source: SourceSpec, **layouts: DataType) -> DataFrame:
+    return archived_records(archive.where(F.col("src") == source.name), **layouts)
 
 
 def _groups(

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 from cupel.functions.money import cents, dollars
 from cupel.functions.times import epoch_micros, interval
 from cupel.operators.joins import lookup, stack, with_keys_in
-from cupel.operators.sequences import Sequences, find_hot_keys
+from cupel.operators.sequences import (
+    Sequences,
+    find_hot_keys,
+    following,
+    max_after,
+    max_before,
+    running_max,
+    running_sum,
+)
 
 # Dollar amounts of this size get a running sum of their own, so that they cannot drown cents.
 _OUTSIZED = 1e9
@@ -84,8 +92,8 @@ def _sliced_running_sums(
     markers = instants.withColumn("_back", F.explode(offsets)).withColumn(
         "_at", F.col("_micros") - back
     )
-    summed = Sequences.of(markers, keys, ["_at"], hot=F.lit(True)).running_sum(
-        **{f"{part}_sum": F.when(back == 0, F.col(part)) for part in parts}
+    summed = Sequences.of(markers, keys, ["_at"], hot=F.lit(True)).add(
+        **{f"{part}_sum": running_sum(F.when(back == 0, F.col(part))) for part in parts}
     )
     readings = [
         F.max(F.when(back == offset, F.col(f"{part}_sum"))).alias(f"{part}_{name}")
@@ -112,11 +120,8 @@ def last_match(
         .agg(F.max(identity).alias(identity), F.max("_asked").alias("_asked"))
     )
     hot = find_hot_keys(stack(candidates.select(*keys), rows.select(*keys)), keys)
-    answers = (
-        Sequences.of(instants, keys, [moment], hot)
-        .running_max(match=F.when(F.isnotnull(identity), F.struct(moment, identity)))
-        .rows()
-    )
+    offer = F.when(F.isnotnull(identity), F.struct(moment, identity))
+    answers = Sequences.of(instants, keys, [moment], hot).add(match=running_max(offer)).rows()
     return lookup(rows, answers.where("_asked").select(*instant, "match"), instant)
 
 
@@ -134,20 +139,21 @@ def join_into_sessions(
     A session is a longest chain of a key's periods with at most ``gap`` between neighbours. The
     columns ``tie_break`` must tell apart a key's rows that have the same period.
     """
-    reach, opens = F.col("_reach"), F.col("_opens")
-    closes = F.coalesce("_next_opens", F.lit(True))
-    end_here = F.when(closes, F.greatest(reach, F.col(last)))
+    begins, ends, reach = F.col(first), F.col(last), F.col("_reach")
+    opens = reach.isNull() | (begins > reach + interval(gap))
     marked = (
         Sequences.of(periods, keys, [first, last, *tie_break], hot)
-        .max_before(_reach=F.col(last))
-        .with_columns(_opens=reach.isNull() | (F.col(first) > reach + interval(gap)))
-        .running_max(_start=F.when(opens, F.col(first)))
-        .following(_next_opens=opens)
-        .following(_later_end=end_here)
+        .add(_reach=max_before(ends))
+        .add(
+            _start=running_max(F.when(opens, begins)),
+            _reach_of_next=following(F.when(opens, reach)),
+            _beyond=max_after(ends),
+        )
         .rows()
     )
-    bounds = {first: F.col("_start"), last: F.coalesce(end_here, "_later_end")}
-    return marked.withColumns(bounds).select(*periods.columns)
+    # A session ends as far as periods had reached when the next opened; the last, where all end.
+    end = F.coalesce("_reach_of_next", F.greatest(reach, ends, "_beyond"))
+    return marked.withColumns({first: F.col("_start"), last: end}).select(*periods.columns)
 
 
 def running_at_starts(
@@ -166,5 +172,5 @@ def running_at_starts(
         .groupBy(*keys, "moment")
         .agg(F.sum("_step").alias("_net"), F.max("_step").alias("_highest"))
     )
-    levels = Sequences.of(changes, keys, ["moment"], hot).running_sum(running=F.col("_net")).rows()
-    return levels.where("_highest = 1").select(*keys, "moment", "running")
+    levels = Sequences.of(changes, keys, ["moment"], hot).add(running=running_sum(F.col("_net")))
+    return levels.rows().where("_highest = 1").select(*keys, "moment", "running")

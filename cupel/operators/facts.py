@@ -6,18 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import count_true, differs, quoted
-from cupel.operators.joins import lookup, stack, with_keys_in, without_keys_in
+from cupel.operators.joins import lookup, stack, without_keys_in
 from cupel.operators.periods import version_at
+from cupel.settings import BROADCAST_KEYS
 from cupel.specs import FactSpec, Link
 
 
 def unseen(source: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The source rows whose keys are not stored yet.
 
-    The stored keys are first narrowed to those that the source offers. A small increment is then
-    checked in one scan of the key columns, without shuffling the far larger stored table.
+    The stored table is usually far larger than the source, which is therefore measured first.
+    Numeric ids tend to rise with time, so their range lets Parquet skip old row groups. A source
+    that proves small has its keys broadcast, and then neither side is shuffled.
     """
-    return without_keys_in(source, with_keys_in(stored.select(*keys), source, keys), keys)
+    leading = F.col(keys[0])
+    size, least, greatest = source.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+    candidates = stored.select(*keys)
+    if isinstance(least, int):
+        candidates = candidates.where(leading.between(least, greatest))
+    if size > BROADCAST_KEYS.value(source.sparkSession):
+        return without_keys_in(source, candidates, keys)
+    known = lookup(candidates, F.broadcast(source.select(*keys)), keys, "semi").distinct()
+    return lookup(source, F.broadcast(known), keys, "anti")
 
 
 def active_keys(versions: DataFrame, link: Link) -> DataFrame:
@@ -74,6 +84,17 @@ def through_link(
     return lookup(facts, named, [link.key_column], how)
 
 
+def follow_key_maps(facts: DataFrame, key_maps: Mapping[Link, DataFrame]) -> DataFrame:
+    """Replace each map's ``surrogate_key`` by its ``kept_key``; ``keys_moved`` counts the changes."""
+    offers = {link.key_column: f"_kept_{link.key_column}" for link in key_maps}
+    for link, key_map in key_maps.items():
+        removed = key_map.where("surrogate_key != kept_key")
+        facts = through_link(facts, removed, link, f"kept_key AS {quoted(offers[link.key_column])}")
+    moved = count_true([F.isnotnull(offer) for offer in offers.values()])
+    linked = {held: F.coalesce(offer, held) for held, offer in offers.items()}
+    return facts.withColumns({**linked, "keys_moved": moved}).drop(*offers.values())
+
+
 def apply_corrections(stored: DataFrame, source: DataFrame, spec: FactSpec) -> DataFrame:
     """One row per key with its latest values, and the ``effect`` that the source had on it.
 

@@ -10,9 +10,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import ColumnOrName, as_column, differs
+from cupel.functions.columns import ColumnOrName, as_column, quoted
 from cupel.functions.times import timestamp
-from cupel.operators.joins import lookup, stack
+from cupel.operators.joins import lookup, stack, without_keys_in
 from cupel.operators.ranking import first_per_key, latest_per_key
 from cupel.specs import DimensionSpec
 
@@ -76,26 +76,21 @@ def merge_history(
         return offered.withColumn("change", F.lit("appended"))
 
     stored = stack(stored, offered.limit(0))
-    active = stored.where("is_active")
-    tracked = tracked_columns(source, spec)
-
-    def state(rows: DataFrame, name: str) -> DataFrame:
-        columns = F.struct(*spec.keys, spec.stamp, "start_date", _values(tracked).alias("_values"))
-        return rows.withColumn(name, columns)
-
-    old, new = F.col("_old"), F.col("_new")
-    same_key = [old[key] == new[key] for key in spec.keys]
-    is_later = F.coalesce(new[spec.stamp] > old[spec.stamp], F.lit(False))
-    supersedes = is_later & differs(new["_values"], old["_values"])
-    active, offered = state(active, "_old"), state(offered, "_new")
-
-    judged = active.join(offered.select("_new"), same_key, "left")
-    ended = _ended_where(judged, supersedes, new["start_date"], "expired")
-    appended = offered.join(active.select("_old"), [*same_key, ~supersedes], "anti")
+    values = _values(tracked_columns(source, spec))
+    offers = offered.selectExpr(
+        *map(quoted, spec.keys),
+        f"{quoted(spec.stamp)} AS _stamp",
+        f"{values} AS _values",
+        "start_date AS _start",
+    )
+    superseded = F.expr(f"(_stamp > {quoted(spec.stamp)}) IS TRUE AND _values != {values}")
+    judged = lookup(stored.where("is_active"), offers, spec.keys)
+    judged = _ended_where(judged, superseded, F.col("_start"), "expired")
+    appended = without_keys_in(offered, judged.where("is_active"), spec.keys)
     return stack(
         stored.where("NOT is_active").withColumn("change", F.lit("kept")),
-        ended.drop("_old", "_new"),
-        appended.drop("_new").withColumn("change", F.lit("appended")),
+        judged.drop("_stamp", "_values", "_start"),
+        appended.withColumn("change", F.lit("appended")),
     )
 
 
@@ -105,15 +100,13 @@ def classify_changes(stored: DataFrame, source: DataFrame, spec: DimensionSpec)
     ``change_class`` is 'new' without an active version, 'absent' without a source row, 'late' if
     the source row is not strictly later, 'changed' if it differs, and otherwise 'touched'.
     """
+    keys, stamp = [quoted(key) for key in spec.keys], quoted(spec.stamp)
     values = _values(tracked_columns(source, spec))
-    offered = latest_per_key(_keyed(source, spec.keys), spec.keys, spec.stamp).select(
-        *spec.keys, F.col(spec.stamp).alias("source_modified"), values.alias("_new")
+    offered = latest_per_key(_keyed(source, spec.keys), spec.keys, spec.stamp).selectExpr(
+        *keys, f"{stamp} AS source_modified", f"{values} AS _new"
     )
-    held = current_versions(stack(stored, source.limit(0)), spec.keys).select(
-        *spec.keys,
-        F.col("surrogate_key").alias("active_key"),
-        F.col(spec.stamp).alias("target_modified"),
-        values.alias("_old"),
+    held = current_versions(stack(stored, source.limit(0)), spec.keys).selectExpr(
+        *keys, "surrogate_key AS active_key", f"{stamp} AS target_modified", f"{values} AS _old"
     )
     change_class = """
         CASE WHEN _old IS NULL THEN 'new'
@@ -144,14 +137,12 @@ def close_absent(
 
 
 def _keyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    for key in keys:
-        rows = rows.where(F.isnotnull(key))
-    return rows
+    return rows.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
 
 
-def _values(columns: Sequence[str]) -> Column:
-    """The columns as one comparable value that is never null, even if there are none."""
-    return F.struct(*columns) if columns else F.lit(0)
+def _values(columns: Sequence[str]) -> str:
+    """SQL for the columns as one value that is never null. In it, null equals null and NaN NaN."""
+    return f"struct({', '.join(map(quoted, columns))})" if columns else "0"
 
 
 def _ended_where(active: DataFrame, ends: Column, end_date: Column, change: str) -> DataFrame:

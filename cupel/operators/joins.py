@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-No side is ever forced into a broadcast. Spark broadcasts a side that it finds to be small, and
-otherwise adaptive execution splits the partitions of hot keys.
+None of them forces a broadcast. Spark broadcasts a side that it finds to be small, and otherwise
+adaptive execution splits the partitions of hot keys.
 """
 
 from collections.abc import Mapping, Sequence

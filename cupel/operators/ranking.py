@@ -1,15 +1,15 @@
 """The first rows of each key.
 
-Spark applies a limit on ``row_number`` on both sides of the shuffle, so every map task sends only
-the winning rows of a key, however many rows that key has.
+The winners are picked on both sides of the shuffle, so every map task sends only the winning rows
+of a key, however many rows that key has.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import ColumnOrName
+from cupel.functions.columns import ColumnOrName, quoted
 
 
 def top_per_key(
@@ -30,13 +30,21 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], *stamps: str) -> DataFr
     Ties go to the greatest remaining columns, compared in column order with null lowest and NaN
     highest, so the winner never depends on the order in which rows arrive.
     """
-    return first_per_key(rows, keys, [F.desc(name) for name in _ranked_by(rows, keys, stamps)])
+    return _extreme_per_key(rows, keys, stamps, F.max)
 
 
 def earliest_per_key(rows: DataFrame, keys: Sequence[str], *stamps: str) -> DataFrame:
     """Each key's row with the least stamps; ties go to the least remaining columns."""
-    return first_per_key(rows, keys, _ranked_by(rows, keys, stamps))
+    return _extreme_per_key(rows, keys, stamps, F.min)
 
 
-def _ranked_by(rows: DataFrame, keys: Sequence[str], stamps: Sequence[str]) -> list[str]:
-    return [*stamps, *[name for name in rows.columns if name not in (*keys, *stamps)]]
+def _extreme_per_key(
+    rows: DataFrame, keys: Sequence[str], stamps: Sequence[str], pick: Callable[[Column], Column]
+) -> DataFrame:
+    """An aggregate sorts by the key alone, where a window would sort by every column."""
+    ranked = [name for name in dict.fromkeys([*stamps, *rows.columns]) if name not in keys]
+    whole_row = F.expr(f"struct({', '.join(map(quoted, ranked))})")
+    winners = rows.groupBy(*keys).agg(pick(whole_row).alias("_winner"))
+    return winners.selectExpr(
+        *[quoted(name) if name in keys else f"_winner.{quoted(name)}" for name in rows.columns]
+    )

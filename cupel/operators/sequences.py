@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import quoted
@@ -44,41 +44,84 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 @dataclass(frozen=True)
-class _Fold:
-    """How values accumulate: along a window, over a whole slice, and from slice to slice."""
+class Running:
+    """How a ``value`` accumulates along a sequence.
 
-    running: Callable[[Column], Column]
-    total: Callable[[Column, Column], Column]
+    ``aggregate`` runs over the rows before a row, or after it if ``backward``. ``combine`` joins
+    what other slices carry in with what the row's own slice gathered. ``pick`` is for aggregates
+    that depend on the order: it chooses a whole slice's value by the rows' positions.
+    """
+
+    value: Column
+    aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
+    pick: Callable[[Column, Column], Column] | None = None
+    with_row: bool = False
     backward: bool = False
 
+    def over(self, partition: Sequence[str], order: Sequence[str]) -> Column:
+        direction = F.desc if self.backward else F.asc
+        window = Window.partitionBy(*partition).orderBy(*map(direction, order))
+        if not self.with_row:
+            window = window.rowsBetween(Window.unboundedPreceding, -1)
+        return self.aggregate(self.value).over(window)
+
+    def slice_total(self, order: Sequence[str]) -> Column:
+        if self.pick is None:
+            return self.aggregate(self.value)
+        return self.pick(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
+
+
+def running_sum(value: Column) -> Running:
+    """The sum up to and including the row and the rows that tie with it."""
+    return Running(value, F.sum, _sum_of_present, with_row=True)
+
+
+def running_max(value: Column) -> Running:
+    """The greatest value up to and including the row and the rows that tie with it."""
+    return Running(value, F.max, F.greatest, with_row=True)
+
+
+def max_before(value: Column) -> Running:
+    """The greatest value in the rows before."""
+    return Running(value, F.max, F.greatest)
+
+
+def max_after(value: Column) -> Running:
+    """The greatest value in the rows after."""
+    return Running(value, F.max, F.greatest, backward=True)
+
+
+def previous(value: Column) -> Running:
+    """The nearest non-null value in the rows before."""
+    return Running(value, _last_present, _own_else_carried, F.max_by)
+
+
+def following(value: Column) -> Running:
+    """The nearest non-null value in the rows after."""
+    return Running(value, _last_present, _own_else_carried, F.min_by, backward=True)
+
+
+def _sum_of_present(carried: Column, own: Column) -> Column:
+    return F.coalesce(carried + own, own, carried)
+
 
-_SUM = _Fold(
-    running=F.sum,
-    total=lambda value, _: F.sum(value),
-    combine=lambda carried, own: F.coalesce(carried + own, own, carried),
-)
-_MAX = _Fold(running=F.max, total=lambda value, _: F.max(value), combine=F.greatest)
-_NEAREST_BEFORE = _Fold(
-    running=lambda value: F.last(value, ignorenulls=True),
-    total=lambda value, position: F.max_by(value, F.when(value.isNotNull(), position)),
-    combine=lambda carried, own: F.coalesce(own, carried),
-)
-_NEAREST_AFTER = replace(
-    _NEAREST_BEFORE,
-    total=lambda value, position: F.min_by(value, F.when(value.isNotNull(), position)),
-    backward=True,
-)
+def _last_present(value: Column) -> Column:
+    return F.last(value, ignorenulls=True)
+
+
+def _own_else_carried(carried: Column, own: Column) -> Column:
+    return F.coalesce(own, carried)
 
 
 @dataclass(frozen=True)
 class Sequences:
     """Rows grouped by ``keys`` and sorted upward by ``order``.
 
-    Each method takes new column names with the values to accumulate, and :meth:`rows` ends the
-    chain::
+    :meth:`add` takes new column names with their running values, and :meth:`rows` ends the chain::
 
-        Sequences.of(payments, ["card"], ["time"], hot).running_sum(spent=F.col("amount")).rows()
+        by_card = Sequences.of(payments, ["card"], ["time"], find_hot_keys(payments, ["card"]))
+        by_card.add(spent=running_sum(amount), last_amount=previous(amount)).rows()
 
     Rows that tie in ``order`` share a slice, so aggregate large groups of copies beforehand.
     """
@@ -101,25 +144,27 @@ class Sequences:
         sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
         return cls(keys, order, rows.where(~hot), sliced)
 
-    def running_sum(self, **values: Column) -> Sequences:
-        """The sum up to and including the row and the rows that tie with it."""
-        return self._scan(values, _SUM, inclusive=True)
-
-    def running_max(self, **values: Column) -> Sequences:
-        """The greatest value up to and including the row and the rows that tie with it."""
-        return self._scan(values, _MAX, inclusive=True)
+    def add(self, **values: Running) -> Sequences:
+        """Add running values. Give them in one call where possible: each reads hot rows twice."""
 
-    def max_before(self, **values: Column) -> Sequences:
-        """The greatest value in the rows before."""
-        return self._scan(values, _MAX)
+        def windowed(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
+            return rows.withColumns({n: v.over(partition, self.order) for n, v in values.items()})
 
-    def previous(self, **values: Column) -> Sequences:
-        """The nearest non-null value in the rows before."""
-        return self._scan(values, _NEAREST_BEFORE)
-
-    def following(self, **values: Column) -> Sequences:
-        """The nearest non-null value in the rows after."""
-        return self._scan(values, _NEAREST_AFTER)
+        result = replace(self, ordinary=windowed(self.ordinary, self.keys))
+        if self.sliced is None:
+            return result
+        totals = self.sliced.groupBy(*self._slice_keys).agg(
+            *[value.slice_total(self.order).alias(name) for name, value in values.items()]
+        )
+        carried = totals.withColumns(
+            {
+                name: replace(value, value=F.col(name), with_row=False).over(self.keys, [_SLICE])
+                for name, value in values.items()
+            }
+        )
+        own = windowed(self.sliced, self._slice_keys)
+        combine = {name: value.combine for name, value in values.items()}
+        return replace(result, sliced=self._carry_into(own, carried, combine))
 
     def recent(self, name: str, column: str, count: int) -> Sequences:
         """An array of the never-null ``column`` in up to ``count`` rows just before, in order."""
@@ -143,13 +188,11 @@ class Sequences:
             .agg(F.max_by(name, "_place").alias(name))
         )
         own = self.sliced.withColumn(name, collected(self._slice_keys))
-        return replace(result, sliced=self._carry_into(own, carried, [name], last_few))
+        return replace(result, sliced=self._carry_into(own, carried, {name: last_few}))
 
     def where(self, condition: Column) -> Sequences:
-        return self._each(lambda rows: rows.where(condition))
-
-    def with_columns(self, **values: Column) -> Sequences:
-        return self._each(lambda rows: rows.withColumns(values))
+        sliced = None if self.sliced is None else self.sliced.where(condition)
+        return replace(self, ordinary=self.ordinary.where(condition), sliced=sliced)
 
     def rows(self) -> DataFrame:
         if self.sliced is None:
@@ -160,45 +203,16 @@ class Sequences:
     def _slice_keys(self) -> list[str]:
         return [*self.keys, _SLICE]
 
-    def _each(self, change: Callable[[DataFrame], DataFrame]) -> Sequences:
-        sliced = None if self.sliced is None else change(self.sliced)
-        return replace(self, ordinary=change(self.ordinary), sliced=sliced)
-
-    def _scan(
-        self, values: Mapping[str, Column], fold: _Fold, inclusive: bool = False
-    ) -> Sequences:
-        def window(partition: Sequence[str], order: Sequence[str], with_row: bool) -> WindowSpec:
-            direction = F.desc if fold.backward else F.asc
-            ordered = Window.partitionBy(*partition).orderBy(*map(direction, order))
-            return ordered if with_row else ordered.rowsBetween(Window.unboundedPreceding, -1)
-
-        def accumulate(rows: DataFrame, inputs: Mapping[str, Column], over: WindowSpec):
-            return rows.withColumns({n: fold.running(v).over(over) for n, v in inputs.items()})
-
-        ordinary = accumulate(self.ordinary, values, window(self.keys, self.order, inclusive))
-        if self.sliced is None:
-            return replace(self, ordinary=ordinary)
-        position = F.struct(*self.order)
-        totals = self.sliced.groupBy(*self._slice_keys).agg(
-            *[fold.total(value, position).alias(name) for name, value in values.items()]
-        )
-        slice_totals = {name: F.col(name) for name in values}
-        carried = accumulate(totals, slice_totals, window(self.keys, [_SLICE], with_row=False))
-        own = accumulate(self.sliced, values, window(self._slice_keys, self.order, inclusive))
-        sliced = self._carry_into(own, carried, list(values), fold.combine)
-        return replace(self, ordinary=ordinary, sliced=sliced)
-
     def _carry_into(
         self,
         own: DataFrame,
         carried: DataFrame,
-        names: Sequence[str],
-        combine: Callable[[Column, Column], Column],
+        combine: Mapping[str, Callable[[Column, Column], Column]],
     ) -> DataFrame:
         """Combine the values that rows gathered within their slice with those carried into it."""
         slice_id = F.struct(*self._slice_keys)
-        summary = carried.select(slice_id.alias("_into"), F.struct(*names).alias("_carried"))
+        summary = carried.select(slice_id.alias("_into"), F.struct(*combine).alias("_carried"))
         # The summary has fewer rows than there are hot keys and shuffle partitions together.
         joined = own.join(F.broadcast(summary), slice_id == F.col("_into"), "left")
-        combined = {name: combine(F.col("_carried")[name], F.col(name)) for name in names}
-        return joined.withColumns(combined).drop("_into", "_carried")
+        whole = {name: how(F.col("_carried")[name], F.col(name)) for name, how in combine.items()}
+        return joined.withColumns(whole).drop("_into", "_carried")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cupel.functions.times import day_of, seconds_between, timestamp
 from cupel.operators.events import running_at_starts
 from cupel.operators.joins import stack
-from cupel.operators.sequences import Sequences, find_hot_keys
+from cupel.operators.sequences import Sequences, find_hot_keys, following, running_sum
 
 _TASK = ["job_id", "task_key"]
 _START, _END = "period_start_time", "period_end_time"
@@ -45,6 +45,35 @@ def table_status(log: DataFrame) -> DataFrame:
     )
 
 
+def job_runs(log: DataFrame) -> DataFrame:
+    """For each run of a job: its span, tasks, attempts, records loaded and ``outcome``.
+
+    A task is settled by any success. The run 'FAILED' if a task failed without one, and is
+    'UNFINISHED' if a task has reported neither.
+    """
+    attempts = log.distinct()
+    tasks = attempts.groupBy("job_id", "run_id", "task_key").agg(
+        F.min(_START).alias("started_at"),
+        F.max(_END).alias("ended_at"),
+        F.expr("count(*) AS attempts"),
+        F.expr(f"coalesce(sum(if({_SUCCEEDED}, record_count, 0)), 0) AS records_loaded"),
+        F.expr(f"count_if({_SUCCEEDED}) > 0 AS succeeded"),
+        F.expr(f"count_if({_FAILED}) > 0 AS failed"),
+    )
+    outcome = """
+        CASE WHEN bool_and(succeeded) THEN 'SUCCESS'
+             WHEN bool_or(failed AND NOT succeeded) THEN 'FAILED'
+             ELSE 'UNFINISHED' END AS outcome"""
+    return tasks.groupBy("job_id", "run_id").agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.count("*").alias("tasks"),
+        F.sum("attempts").alias("attempts"),
+        F.sum("records_loaded").alias("records_loaded"),
+        F.expr(outcome),
+    )
+
+
 def failure_spells(log: DataFrame) -> DataFrame:
     """Each unbroken spell of failures of a task, and when the task recovered from it.
 
@@ -54,7 +83,7 @@ def failure_spells(log: DataFrame) -> DataFrame:
     hot = find_hot_keys(ended, _TASK)
     spells = (
         Sequences.of(ended.distinct(), _TASK, [*_ATTEMPT_ORDER, "run_status"], hot)
-        .following(recovery=F.when(F.expr(_SUCCEEDED), F.struct(*_ATTEMPT_ORDER)))
+        .add(recovery=following(F.when(F.expr(_SUCCEEDED), F.struct(*_ATTEMPT_ORDER))))
         .rows()
         .where(_FAILED)
         .groupBy(*_TASK, "recovery")
@@ -66,7 +95,7 @@ def failure_spells(log: DataFrame) -> DataFrame:
         .withColumn("ongoing", F.isnull("recovery"))
     )
     in_order = Sequences.of(spells, _TASK, ["ongoing", "recovery"], hot)
-    numbered = in_order.running_sum(spell_no=F.lit(1)).rows()
+    numbered = in_order.add(spell_no=running_sum(F.lit(1))).rows()
     return numbered.select(
         *_TASK,
         F.col("spell_no").cast("int"),

@@ -11,7 +11,14 @@ from cupel.functions.times import timestamp
 from cupel.operators.history import OPEN_END, hash_key, newest_versions, tracked_columns
 from cupel.operators.joins import stack
 from cupel.operators.ranking import latest_per_key
-from cupel.operators.sequences import Sequences, find_hot_keys
+from cupel.operators.sequences import (
+    Sequences,
+    find_hot_keys,
+    following,
+    previous,
+    running_max,
+    running_sum,
+)
 from cupel.sources.scratch import materialize
 from cupel.specs import DimensionSpec
 
@@ -29,10 +36,9 @@ def backfill_history(changes: DataFrame, spec: DimensionSpec) -> DataFrame:
     states = materialize(latest_per_key(changes, [*spec.keys, spec.stamp], spec.stamp))
     versions = (
         _histories(states, spec.keys, [spec.stamp])
-        .previous(_before=values)
+        .add(_before=previous(values))
         .where(differs(values, "_before"))
-        .running_sum(version_no=F.lit(1))
-        .following(_next_start=F.col(spec.stamp))
+        .add(version_no=running_sum(F.lit(1)), _next_start=following(F.col(spec.stamp)))
         .rows()
     )
     return versions.select(
@@ -48,7 +54,7 @@ def broken_histories(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys whose versions leave gaps, overlap, or are not active exactly once."""
     ordered = _histories(versions, keys, ["start_date", "end_date", "surrogate_key"])
     return (
-        ordered.previous(_last_end=F.col("end_date"))
+        ordered.add(_last_end=previous(F.col("end_date")))
         .rows()
         .groupBy(*keys)
         .agg(
@@ -72,7 +78,7 @@ def change_trail(versions: DataFrame, spec: DimensionSpec) -> DataFrame:
     state, before = F.struct("surrogate_key", *tracked), F.col("_before")
     successors = (
         _histories(versions, spec.keys, _VERSION_ORDER)
-        .previous(_before=state)
+        .add(_before=previous(state))
         .rows()
         .where(before.isNotNull())
         .withColumn("_changed", changed_names(tracked, before, state))
@@ -94,13 +100,15 @@ def repair_history(versions: DataFrame, spec: DimensionSpec) -> DataFrame:
     A stretch lasts until the next begins; the last is active. The repaired dimension consists of
     the rows whose ``kept_key`` is their own ``surrogate_key``.
     """
-    values, opens = F.struct(*tracked_columns(versions, spec)), F.col("_opens")
+    values = F.struct(*tracked_columns(versions, spec))
+    opens = differs(values, "_before")
     stretches = (
         _histories(versions, spec.keys, _VERSION_ORDER)
-        .previous(_before=values)
-        .with_columns(_opens=differs(values, "_before"))
-        .running_max(_first=F.when(opens, F.struct(*_VERSION_ORDER)))
-        .following(_next_start=F.when(opens, F.col("start_date")))
+        .add(_before=previous(values))
+        .add(
+            _first=running_max(F.when(opens, F.struct(*_VERSION_ORDER))),
+            _next_start=following(F.when(opens, F.col("start_date"))),
+        )
         .rows()
     )
     return stretches.select(

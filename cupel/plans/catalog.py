@@ -36,8 +36,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def writes_tables(job: Callable[..., DataFrame]) -> bool:
-    return "out_dir" in inspect.signature(job).parameters
+def parameters(job: Callable[..., DataFrame]) -> dict[str, object]:
+    """What a job takes besides the session and the folder of its inputs, with the defaults."""
+    _, _, *further = inspect.signature(job).parameters.values()
+    return {parameter.name: parameter.default for parameter in further}
 
 
 def purpose(job: Callable[..., DataFrame]) -> str:

@@ -3,11 +3,12 @@
 import logging
 from dataclasses import replace
 from datetime import datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.loads.dimensions import close_absent_keys, load_dimension
+from cupel.loads.dimensions import close_absent_keys, follow_table, load_dimension
 from cupel.loads.merge import upsert
 from cupel.operators.history import VERSION_COLUMNS, classify_changes
 from cupel.operators.joins import stack_labelled
@@ -23,6 +24,7 @@ from cupel.plans.model import (
     merchant_rows,
 )
 from cupel.plans.workspace import FIRST_RUN, FULL_EXTRACT, REPLAY, SECOND_RUN, Workspace
+from cupel.session import side_by_side
 from cupel.sources.versioned import VersionedTable
 from cupel.specs import DimensionSpec
 
@@ -84,20 +86,22 @@ def gold_dims_from_list(
     """
     space = Workspace(spark, data_dir, out_dir).unused()
     warehouse = space.warehouse()
-    lines = []
-    for run, deliveries in REPLAY:
-        for flow in KEYED_FLOWS:
-            changes = space.refined(flow, deliveries)
-            upsert(warehouse.table(flow.target), changes, flow.keys, flow.stamp)
-        outcomes = warehouse.load([spec.target for spec in HISTORIES], run)
-        for spec in HISTORIES:
-            read, total = warehouse.read(spec.source).count(), warehouse.read(spec.target).count()
-            expired, appended = outcomes[spec.target]["expired"], outcomes[spec.target]["appended"]
-            lines.append((run.number, spec.target, read, expired, appended, read - appended, total))
+
+    def load(spec: DimensionSpec) -> list[tuple]:
+        flow, lines = CARD_PAYMENTS.table(spec.source), []
+        silver, gold = warehouse.table(spec.source), warehouse.table(spec.target)
+        for run, deliveries in REPLAY:
+            upsert(silver, space.refined(flow, deliveries), flow.keys, flow.stamp)
+            figures = follow_table(gold, silver, spec, run.time)
+            read, appended = silver.read().count(), figures["appended"]
+            counts = read, figures["expired"], appended, read - appended, gold.read().count()
+            lines.append((run.number, spec.target, *counts))
+        return lines
+
     columns = """
         run_no int, table_name string, source_rows long, expired long, appended long,
         unchanged long, rows_total long"""
-    return report(spark, lines, columns)
+    return report(spark, list(chain(*side_by_side(spark, load, HISTORIES))), columns)
 
 
 def scd2_composite_key(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

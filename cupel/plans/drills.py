@@ -66,7 +66,7 @@ def warehouse_resume_with_log(
             raise
         log.info("%s, as the drill intended", failure)
 
-    recovered = space.warehouse(workers=1)
+    recovered = space.warehouse(one_at_a_time=True)
     recovered.resume()
     outcome = ("run_id", "period_start_time", "run_status", "record_count")
     return recovered.run_log.read().selectExpr("attempt", "target_table AS table_name", *outcome)
@@ -99,7 +99,7 @@ class _FailingWarehouse(Warehouse):
     """Loads its tables one at a time, up to the versioned table that fails."""
 
     def __init__(self, spark: SparkSession, root: str, failing: str):
-        super().__init__(spark, CARD_PAYMENTS, root, workers=1)
+        super().__init__(spark, CARD_PAYMENTS, root, one_at_a_time=True)
         self._failing = failing
 
     def table(self, name: str):

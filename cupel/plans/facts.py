@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from cupel.functions.money import cents, dollars
 from cupel.functions.times import day_of
-from cupel.loads.facts import FactLoader, correct_facts
+from cupel.loads.dimensions import repair_dimension
+from cupel.loads.facts import FactLoader, correct_facts, remap_facts
 from cupel.loads.merge import accumulate
 from cupel.operators.facts import lacks_key, link_keys_as_of, unseen
-from cupel.plans.model import FACT, UNSTAGED_PAYMENT_FLOW
+from cupel.plans.model import CARD_PAYMENTS, FACT, UNSTAGED_PAYMENT_FLOW
 from cupel.plans.workspace import Workspace
+from cupel.session import side_by_side
 from cupel.sources.versioned import Snapshot, Step, VersionedTable
+from cupel.specs import Link
 
 
 def gold_fact_first_load(
@@ -58,6 +61,23 @@ def fact_apply_corrections(
     return corrected.read_with_notes().fillna({"effect": "kept"}).drop(*FACT.key_columns)
 
 
+def fact_remap_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Repair all three histories, and move the facts off the versions that the repair removes.
+
+    A repair alone would leave those facts with keys that name nothing. Returns all facts, each with
+    the number of its keys that moved.
+    """
+    space = Workspace(spark, data_dir, out_dir)
+
+    def repair(link: Link) -> DataFrame:
+        name, key_map = link.dimension, space.table(f"{link.dimension}_key_map")
+        repair_dimension(space.own_copy(name), key_map, CARD_PAYMENTS.table(name))
+        return key_map.read()
+
+    key_maps = dict(zip(FACT.links, side_by_side(spark, repair, FACT.links)))
+    return remap_facts(space.own_copy(FACT.target), FACT, key_maps).read_with_notes()
+
+
 def daily_totals_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, increment_no: int = 1
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """The expected results of the fact loads, in DuckDB's SQL."""
 
+from cupel.plans.dimensions_sql import DIMENSIONS
+from cupel.plans.histories_sql import key_map
 from cupel.plans.shared_sql import (
     ACTIVE_KEY,
     PAYMENT_VALUES,
@@ -59,6 +61,17 @@ CORRECTED_FACTS = f"""
     FROM winners w
 """
 
+_KEY_MAPS = ", ".join(
+    f"{name}_map AS ({key_map(name, key, attributes)})" for name, key, attributes, _ in DIMENSIONS
+)
+REMAPPED_FACTS = f"""
+    WITH {_KEY_MAPS}
+    SELECT f.* REPLACE ({each("coalesce(@.kept_key, f.@_sk) AS @_sk", ROLES)}),
+           {each("coalesce(@.kept_key != f.@_sk, false)::INT", ROLES, " + ")} AS keys_moved
+    FROM fact_transactions f
+    {each("LEFT JOIN dim_@s_map @ ON @.surrogate_key = f.@_sk", ROLES, " ")}
+"""
+
 DAILY_MERCHANT_TOTALS = f"""
     SELECT merchant_id, transaction_date::DATE AS transaction_day, count(*) AS row_count,
            {TOTAL_AMOUNT} AS total_amount,

@@ -1,5 +1,7 @@
 """The expected results of the jobs on version histories, in DuckDB's SQL."""
 
+from collections.abc import Sequence
+
 from cupel.plans.shared_sql import (
     CARD_ATTRIBUTES,
     CUSTOMER_ATTRIBUTES,
@@ -62,21 +64,26 @@ REBUILT_MERCHANTS = f"""
     FROM changes WINDOW versions AS (PARTITION BY merchant_id ORDER BY loaded_at)
 """
 
-CARD_KEY_MAP = f"""
+
+def key_map(dimension: str, key: str, attributes: Sequence[str]) -> str:
+    """Each stored version with the key and the validity that a repair gives it."""
+    return f"""
     WITH marked AS (
-        SELECT *, row_number() OVER history = 1 OR {each(_MOVED, CARD_ATTRIBUTES, " OR ")} AS opens
-        FROM dim_cards WINDOW history AS (PARTITION BY card_id ORDER BY start_date, surrogate_key)),
+        SELECT *, row_number() OVER history = 1 OR {each(_MOVED, attributes, " OR ")} AS opens
+        FROM {dimension} WINDOW history AS (PARTITION BY {key} ORDER BY start_date, surrogate_key)),
     numbered AS (
-        SELECT *, sum(opens::INT) OVER (PARTITION BY card_id ORDER BY start_date, surrogate_key)
+        SELECT *, sum(opens::INT) OVER (PARTITION BY {key} ORDER BY start_date, surrogate_key)
                   AS stretch
         FROM marked),
     stretches AS (
-        SELECT *, lead(start_date) OVER (PARTITION BY card_id ORDER BY stretch) AS next_start
+        SELECT *, lead(start_date) OVER (PARTITION BY {key} ORDER BY stretch) AS next_start
         FROM numbered WHERE opens)
-    SELECT v.surrogate_key, card_id, s.surrogate_key AS kept_key, next_start IS NULL AS is_active,
+    SELECT v.surrogate_key, {key}, s.surrogate_key AS kept_key, next_start IS NULL AS is_active,
            s.start_date, coalesce(next_start, {OPEN_END}) AS end_date
-    FROM numbered v JOIN stretches s USING (card_id, stretch)
-"""
+    FROM numbered v JOIN stretches s USING ({key}, stretch)"""
+
+
+CARD_KEY_MAP = key_map("dim_cards", "card_id", CARD_ATTRIBUTES)
 
 CUSTOMER_SNAPSHOTS = """
     SELECT t::DATE AS snapshot_date, customer_id, surrogate_key, credit_score, total_debt,

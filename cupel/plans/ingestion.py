@@ -55,9 +55,17 @@ def bronze_ingest_sources(
 
 
 def newest_rows_check(spark: SparkSession, data_dir: str, count: int = 200) -> DataFrame:
-    """The bronze transactions with the highest ids, to confirm by eye that a load has arrived."""
+    """The bronze transactions with the highest ids, to confirm by eye that a load has arrived.
+
+    A scan of the ids alone finds the cut-off, with which the scan for whole rows skips nearly all.
+    """
     rows = query_path(spark, Workspace(spark, data_dir).source("bronze_transactions").path)
-    return rows.orderBy(*[F.desc(name) for name in rows.columns]).limit(count)
+    ids = F.col("transaction_id")
+    highest = rows.select(ids).orderBy(ids.desc()).limit(count)
+    (cut_off,) = highest.agg(F.when(F.count(ids) == count, F.min(ids))).first()
+    if cut_off is not None:
+        rows = rows.where(ids >= cut_off)
+    return rows.orderBy(rows.columns, ascending=False).limit(count)
 
 
 def _ingest(space: Workspace, source: SourceSpec) -> DataFrame:

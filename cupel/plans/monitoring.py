@@ -26,6 +26,11 @@ def monitor_table_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return task_log.table_status(_task_runs(spark, data_dir))
 
 
+def monitor_job_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each run of a job: when it ran, how many attempts it took, and how it ended."""
+    return task_log.job_runs(_task_runs(spark, data_dir))
+
+
 def monitor_failure_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unbroken spell of failures of a task, and when the task recovered."""
     return task_log.failure_spells(_task_runs(spark, data_dir))

@@ -20,6 +20,20 @@ TABLE_STATUS = f"""
     FROM {_LOG} WHERE target_table IS NOT NULL GROUP BY target_table
 """
 
+JOB_RUNS = f"""
+    WITH judged AS (
+        SELECT *, count(*) FILTER (run_status = 'SUCCESS')
+                      OVER (PARTITION BY job_id, run_id, task_key) = 0 AS unsettled
+        FROM {_LOG})
+    SELECT job_id, run_id, min(period_start_time) AS started_at, max(period_end_time) AS ended_at,
+           count(DISTINCT task_key) AS tasks, count(*) AS attempts,
+           coalesce(sum(record_count) FILTER (run_status = 'SUCCESS'), 0)::BIGINT AS records_loaded,
+           CASE WHEN count(*) FILTER (unsettled AND run_status = 'FAILED') > 0 THEN 'FAILED'
+                WHEN count(*) FILTER (unsettled) > 0 THEN 'UNFINISHED'
+                ELSE 'SUCCESS' END AS outcome
+    FROM judged GROUP BY job_id, run_id
+"""
+
 FAILURE_SPELLS = f"""
     WITH counted AS (
         SELECT *, run_status = 'FAILED' AS failed,

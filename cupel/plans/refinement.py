@@ -1,12 +1,13 @@
 """Jobs of the silver layer: rules, the append-only payments, and one current row per key."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.loads.merge import upsert
 from cupel.operators.joins import stack_labelled
 from cupel.operators.rules import keep_valid, refused, rule_outcomes
-from cupel.operators.summaries import report
 from cupel.operators.timelines import diff_states
 from cupel.plans.inputs import INPUT_SCHEMAS
 from cupel.plans.model import (
@@ -21,6 +22,8 @@ from cupel.plans.model import (
     payment_rows,
 )
 from cupel.plans.workspace import FIRST_RUN, REPLAY, Workspace
+from cupel.run_log import figure
+from cupel.session import side_by_side
 from cupel.sources.readers import ParquetSource
 from cupel.sources.scratch import WRITE_OPTIONS
 from cupel.specs import FlowSpec
@@ -59,16 +62,21 @@ def silver_refresh_all(spark: SparkSession, data_dir: str, out_dir: str | None =
         for name in CARD_PAYMENTS.names("bronze")
     }
     warehouse = space.warehouse(external=bronze)
-    lines = []
+
+    def hand_over(deliveries: str, name: str) -> None:
+        arrived = space.read(name).where(deliveries)
+        arrived.write.options(**WRITE_OPTIONS).mode("append").parquet(bronze[name].path)
+
     for run, deliveries in REPLAY:
-        for name, table in bronze.items():
-            arrived = space.read(name).where(deliveries)
-            arrived.write.options(**WRITE_OPTIONS).mode("append").parquet(table.path)
-        for name, figures in warehouse.load(CARD_PAYMENTS.names("silver"), run).items():
-            counts = figures["rows_read"], figures["rows_dropped"], warehouse.read(name).count()
-            lines.append((run.number, name, *counts))
-    columns = "run_no int, table_name string, rows_read long, rows_dropped long, rows_total long"
-    return report(spark, lines, columns)
+        side_by_side(spark, partial(hand_over, deliveries), list(bronze))
+        warehouse.run(run.time, CARD_PAYMENTS.names("silver"))
+    return warehouse.run_log.read().select(
+        "run_no",
+        F.col("target_table").alias("table_name"),
+        figure("rows_read"),
+        figure("rows_dropped"),
+        F.col("record_count").alias("rows_total"),
+    )
 
 
 def silver_version_diff(

@@ -40,8 +40,8 @@ def learn_transaction_errors(
     """Learn from the extract which transactions end in an error, and score all later ones."""
     space = Workspace(spark, data_dir, out_dir)
     bronze, folder = space.read("bronze_transactions"), _model_folder(space, "transaction_errors")
-    ErrorModel.fit(bronze.where(FULL_EXTRACT)).save(folder)
-    scored = ErrorModel.load(folder).score(labelled(bronze.where(INCREMENTS)))
+    ErrorModel.fit(bronze.where(FULL_EXTRACT)).save(spark, folder)
+    scored = ErrorModel.load(spark, folder).score(labelled(bronze.where(INCREMENTS)))
     outcome = ("had_error", "error_probability")
     _report(spark, folder, area_under_roc=area_under_roc(scored, *outcome))
     return scored.select("transaction_id", "batch_no", "amount", "use_chip", *outcome)

@@ -4,7 +4,8 @@ import json
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cupel.sources.readers import file_stream
 from cupel.sources.storage import Storage
@@ -41,6 +42,11 @@ class LogEntry:
     figures: dict[str, int] = field(default_factory=dict)
 
 
+def figure(name: str) -> Column:
+    """One of the ``figures`` in the rows of a :class:`RunLog`; null for loads that lack it."""
+    return F.get_json_object("figures", f"$.{name}").cast("bigint").alias(name)
+
+
 class RunLog:
     """An append-only table with one JSON file per entry.
 

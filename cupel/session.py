@@ -1,9 +1,10 @@
-"""A Spark session with the settings that suit the library's jobs."""
+"""The Spark session: the settings that suit the library's jobs, and ways to hand it work."""
 
 import sys
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results never depend on these settings; jobs also run in a session built elsewhere.
@@ -28,6 +29,22 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of the settings for which the session's owner has not chosen a value."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
+def side_by_side[Item, Result](
+    spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
+) -> list[Result]:
+    """Run an action for all items at once, so that a small table leaves no executor idle."""
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [outcome.result() for outcome in started]
+
+
 def runs_on_executors(function: Callable) -> Callable:
     """Send the function's code along with its tasks, so executors need no copy of this package."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])

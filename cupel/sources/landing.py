@@ -14,7 +14,7 @@ from uuid import uuid4
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from cupel.functions.columns import ColumnOrName, as_column
 from cupel.functions.times import in_utc
@@ -112,12 +112,18 @@ def json_values(body: ColumnOrName) -> Column:
     return F.when(opens_with(body, "["), elements).when(is_object, F.array(body))
 
 
-def archived_records(archive: DataFrame) -> DataFrame:
-    """One row per record of the readable files, its JSON text in ``record`` instead of ``body``."""
+def archived_records(archive: DataFrame, **layouts: DataType) -> DataFrame:
+    """One row per record of the readable files. In place of ``body`` it is read in each layout."""
+    parsed = archive.withColumns({name: _records(layout) for name, layout in layouts.items()})
+    all_records = F.expr(" AND ".join(f"forall({name}, it -> it IS NOT NULL)" for name in layouts))
+    records = F.inline(F.when(all_records, F.arrays_zip(*layouts)))
+    return parsed.select(*archive.drop("body").columns, records)
 
-    def is_record(value: Column) -> Column:
-        return F.coalesce(opens_with(value, "{"), F.lit(False))
 
-    parsed = archive.withColumn("values", json_values("body")).drop("body")
-    records = F.when(F.forall("values", is_record), F.col("values"))
-    return parsed.withColumn("record", F.explode(records)).drop("values")
+def _records(layout: DataType) -> Column:
+    many = F.from_json("body", ArrayType(layout), STRICT_JSON)
+    if isinstance(layout, StructType):
+        # Only for structs does Spark take a lone object as an array of one.
+        return many
+    one = F.array(F.from_json("body", layout, STRICT_JSON))
+    return F.when(opens_with("body", "["), many).otherwise(one)

@@ -8,8 +8,12 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from cupel.functions.columns import quoted
+from cupel.session import prefer
 from cupel.sources.storage import Storage
 
+# A cluster that grows on demand may have hardly any cores when a stream starts.
+_LEAST_LOOKUP_TASKS = 16
+
 
 class Table(Protocol):
     def read(self) -> DataFrame:
@@ -37,6 +41,9 @@ def file_stream(
     By default Spark ignores a file that is a week older than the newest it has seen, which would
     silently lose a held-up delivery.
     """
+    # Spark would look up each file of a micro-batch in a task of its own, up to ten thousand.
+    lookups = str(max(spark.sparkContext.defaultParallelism, _LEAST_LOOKUP_TASKS))
+    prefer(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": lookups})
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
@@ -51,7 +58,6 @@ class ParquetSource:
     spark: SparkSession
     path: str
     schema: StructType | str
-    files_per_batch: int | None = None
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
@@ -61,7 +67,7 @@ class ParquetSource:
         if Storage(self.spark, path).is_file(path):
             # A file stream takes a folder or a glob, so a single file is named by a glob.
             path = f"{path[:-1]}[{path[-1]}]"
-        return file_stream(self.spark, self.schema, self.files_per_batch).parquet(path)
+        return file_stream(self.spark, self.schema).parquet(path)
 
     def empty(self) -> DataFrame:
         return no_rows(self.spark, self.schema)

@@ -1,6 +1,8 @@
-"""Working space in the cluster's shared checkpoint folder, which outlives any executor."""
+"""Intermediate results, kept in ways that survive the loss of any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,3 +37,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = new_folder(rows.sparkSession, "stage")
     rows.write.options(**WRITE_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache the rows for a ``with`` block. They keep their lineage and leave no files behind."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -37,6 +37,10 @@ class Storage:
         """The names of the files and folders that match a glob, in rising order."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
+    def paths(self, pattern: str) -> list[str]:
+        """The absolute paths that match a glob, in rising order."""
+        return [status.getPath().toString() for status in self._matches(pattern)]
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob, if any does."""
         matches = self._matches(pattern)

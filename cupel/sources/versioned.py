@@ -7,8 +7,8 @@ records, in one small numbered file, which folders now make up the table::
     <table>/versions/<version>.json
 
 Readers follow the newest version file. They never see half a load, a failed load leaves only
-files that nobody reads, and earlier versions stay readable. Nothing is ever deleted here. A table
-is meant to have one writer at a time.
+files that nobody reads, and earlier versions stay readable. Nothing is ever deleted here;
+:meth:`VersionedTable.unused_folders` tells what may be. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -143,7 +143,7 @@ class Snapshot:
         self, rows: DataFrame, layout: Layout, counters: Mapping[str, Column]
     ) -> tuple[list[Folder], dict[str, int]]:
         version, storage = self.version + 1, self.table.storage
-        root = f"{self.table.path}/data/{version:010d}-{uuid4().hex}"
+        root = self.table.new_data_folder(version)
         labelled = rows.withColumn(_PART, F.expr(f"string({layout.label})"))
         if layout.many_parts:
             labelled = labelled.hint("rebalance", _PART)
@@ -217,6 +217,24 @@ class VersionedTable:
         self.record(Snapshot(self, 1, source.read().schema, folders=tuple(folders)))
         return self
 
+    def unused_folders(self, keep: int) -> list[str]:
+        """The folders that none of the last ``keep`` versions reads, for an operator to delete.
+
+        Those of a load that is still in progress are not among them.
+        """
+        if keep < 1:
+            raise ValueError("the newest version must be kept")
+        newest = self.snapshot().version
+        kept = [self.snapshot(version) for version in range(newest, max(newest - keep, 0), -1)]
+        used = {folder.path for snapshot in kept for folder in snapshot.folders}
+        in_progress = self._data_prefix(newest + 1)
+        written = self.storage.paths(f"{self.path}/data/*/{_PART}=*")
+        return [path for path in written if path < in_progress and path not in used]
+
+    def new_data_folder(self, version: int) -> str:
+        """A folder for one attempt at writing a version."""
+        return f"{self._data_prefix(version)}{uuid4().hex}"
+
     def record(self, snapshot: Snapshot) -> None:
         """Make a version visible. Raises FileExistsError if another writer got there first."""
         stored = {
@@ -229,6 +247,9 @@ class VersionedTable:
         }
         self.storage.create_text(self._version_file(snapshot.version), json.dumps(stored))
 
+    def _data_prefix(self, version: int) -> str:
+        return f"{self.path}/data/{version:010d}-"
+
     def _version_file(self, version: int) -> str:
         return f"{self.path}/versions/{version:010d}.json"
 

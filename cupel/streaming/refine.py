@@ -10,7 +10,7 @@ from cupel.loads.merge import upsert
 from cupel.operators.rules import keep_valid, rule_counters
 from cupel.sources.versioned import Step, VersionedTable
 from cupel.specs import FlowSpec
-from cupel.streaming.runner import start_appending, start_steps
+from cupel.streaming.runner import await_reports, start_appending, start_steps
 
 
 @dataclass
@@ -20,10 +20,10 @@ class RunningFlow:
 
     def finish(self) -> dict[str, int]:
         """Wait for the stream to stop; return the rows read, dropped and failed per rule."""
-        self.query.awaitTermination()
+        reports = await_reports(self.query)
         figures = Counter(rows_read=0, rows_dropped=0)
         figures.update(self.counted)
-        for report in self.query.recentProgress:
+        for report in reports:
             if counts := report.observedMetrics.get("rules"):
                 figures.update(counts.asDict())
         return dict(figures)

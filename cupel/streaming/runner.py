@@ -6,20 +6,22 @@ looks for new input that often.
 """
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from cupel.sources.readers import no_rows
+from cupel.sources.scratch import cached
 from cupel.sources.versioned import Step
 
 StepHandler = Callable[[DataFrame, Step], object]
 
-_starting = threading.Lock()
+# Spark keeps only the last hundred progress reports, so a long run fetches them as it goes.
+_SECONDS_BETWEEN_REPORTS = 5
 
 
 def start_appending(
@@ -27,7 +29,7 @@ def start_appending(
 ) -> StreamingQuery:
     """Append a stream to a Parquet folder, exactly once; ``progress`` is its checkpoint folder."""
     writer = rows.writeStream.format("parquet").outputMode("append").option("path", path)
-    return _start(rows.sparkSession, writer, progress, interval)
+    return _start(writer, progress, interval)
 
 
 def start_steps(
@@ -40,7 +42,7 @@ def start_steps(
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, Step(stream_id, (number,)))
 
-    return _start(rows.sparkSession, rows.writeStream.foreachBatch(on_batch), progress, interval)
+    return _start(rows.writeStream.foreachBatch(on_batch), progress, interval)
 
 
 def run_steps(rows: DataFrame, handle: StepHandler, progress: str) -> None:
@@ -66,18 +68,24 @@ def per_delivery(handle: StepHandler, column: str = "batch_no") -> StepHandler:
     """
 
     def split(batch: DataFrame, step: Step) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             numbers = [row[0] for row in batch.select(column).distinct().collect()]
             for number in sorted(numbers) or [0]:
                 delivery = batch.where(F.col(column) == number)
                 handle(delivery, Step(step.writer, (*step.position, number)))
-        finally:
-            batch.unpersist()
 
     return split
 
 
+def await_reports(query: StreamingQuery) -> list[StreamingQueryProgress]:
+    """Wait for a stream to stop, and return the progress report of each of its micro-batches."""
+    reports, stopped = {}, False
+    while not stopped:
+        stopped = query.awaitTermination(_SECONDS_BETWEEN_REPORTS)
+        reports |= {report.batchId: report for report in query.recentProgress}
+    return list(reports.values())
+
+
 class StandingStreams:
     """Running streams, each added after those that feed it. Leaving the ``with`` block stops them.
 
@@ -110,31 +118,6 @@ class StandingStreams:
             query.stop()
 
 
-def _start(
-    spark: SparkSession, writer: DataStreamWriter, progress: str, interval: str | None
-) -> StreamingQuery:
+def _start(writer: DataStreamWriter, progress: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    defaults = {
-        # Otherwise every file of a micro-batch is looked up by a task of its own.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            spark.sparkContext.defaultParallelism
-        ),
-    }
-    if not interval:
-        # The figures of a run are summed over the progress reports of all its micro-batches.
-        defaults["spark.sql.streaming.numRecentProgressUpdates"] = "1000000"
-    with _starting, _settings_unless_chosen(spark, defaults):
-        return writer.trigger(**trigger).option("checkpointLocation", progress).start()
-
-
-@contextmanager
-def _settings_unless_chosen(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they need hold only that long."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return writer.trigger(**trigger).option("checkpointLocation", progress).start()

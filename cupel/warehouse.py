@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cupel.functions.times import naive_utc, utc_now
 from cupel.loads.dimensions import follow_table, load_dimension, read_active
-from cupel.loads.facts import FactLoader
+from cupel.loads.facts import FactLoader, active_keys_table
 from cupel.run_log import FAILED, SUCCESS, LogEntry, RunLog
 from cupel.sources.landing import source_folder
 from cupel.sources.readers import ParquetSource, Source
@@ -22,7 +22,7 @@ from cupel.sources.versioned import Step, VersionedTable
 from cupel.specs import DimensionSpec, FactSpec, FlowSpec, SourceSpec, TableSpec, WarehouseSpec
 from cupel.streaming.ingest import bronze_rows, bronze_schema
 from cupel.streaming.refine import RunningFlow, start_flow
-from cupel.streaming.runner import StandingStreams, start_appending, start_steps
+from cupel.streaming.runner import StandingStreams, await_reports, start_appending, start_steps
 
 log = logging.getLogger(__name__)
 
@@ -49,9 +49,9 @@ class Warehouse:
     """The tables of ``spec``, stored as ``<root>/<layer>/<table>``.
 
     Files arrive in ``<landing>/src=<source>``, by default below the root. ``external`` supplies
-    tables that are kept elsewhere, under the names by which the specs refer to them. Up to
-    ``workers`` independent tables are loaded side by side, and ``files_per_batch`` limits how many
-    files a stream takes in one micro-batch.
+    tables that are kept elsewhere, under the names by which the specs refer to them. Tables
+    that do not depend on each other are loaded side by side, unless ``one_at_a_time`` is set. A
+    backlog is ingested ``files_per_batch`` files at a time, so that a failure repeats only those.
     """
 
     def __init__(
@@ -62,13 +62,13 @@ class Warehouse:
         *,
         landing: str | None = None,
         external: Mapping[str, Source] | None = None,
-        workers: int = 4,
-        files_per_batch: int | None = None,
+        one_at_a_time: bool = False,
+        files_per_batch: int = 100_000,
     ):
         self.spark, self.spec, self.root = spark, spec, root
         self.landing = landing or f"{root}/landing"
         self.external = dict(external or {})
-        self.workers, self.files_per_batch = workers, files_per_batch
+        self.one_at_a_time, self.files_per_batch = one_at_a_time, files_per_batch
         self.run_log = RunLog(spark, f"{root}/run_log")
 
     def path(self, name: str) -> str:
@@ -88,7 +88,7 @@ class Warehouse:
                 schema = flow.shape(self.table(flow.source).empty()).schema
             case _:
                 return VersionedTable(self.spark, self.path(name))
-        return ParquetSource(self.spark, self.path(name), schema, self.files_per_batch)
+        return ParquetSource(self.spark, self.path(name), schema)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -99,8 +99,20 @@ class Warehouse:
         for name in self.spec.names(layer):
             self.read(name).createOrReplaceTempView(name)
 
-    def run(self, run_time: datetime | None = None) -> dict[str, Figures]:
-        """Load every table with what has arrived since the last run, and log each load.
+    def unused_folders(self, keep: int) -> list[str]:
+        """The folders that an operator may delete, keeping each table's last ``keep`` versions."""
+        tables = []
+        for spec in self._own(self.spec.names()):
+            if isinstance(table := self.table(spec.target), VersionedTable):
+                tables.append(table)
+            if isinstance(spec, FactSpec):
+                tables.append(active_keys_table(table))
+        return [folder for table in tables for folder in table.unused_folders(keep)]
+
+    def run(
+        self, run_time: datetime | None = None, names: Collection[str] | None = None
+    ) -> dict[str, Figures]:
+        """Load the named tables, by default all, with what has arrived since; log each load.
 
         Returns each table's figures. Raises :class:`LoadFailed` once the loads in progress have
         ended, without starting further ones.
@@ -109,15 +121,16 @@ class Warehouse:
         last = self.run_log.last_run()
         if last and run_time <= last[0].run_time:
             raise ValueError(f"a run must be later than the last one, at {last[0].run_time}")
-        return self._attempt(Run(last[0].run_no + 1 if last else 1, run_time), 1, self.spec.names())
+        run = Run(last[0].run_no + 1 if last else 1, run_time)
+        return self._attempt(run, 1, self.spec.names() if names is None else names)
 
-    def resume(self) -> dict[str, Figures]:
+    def resume(self, names: Collection[str] | None = None) -> dict[str, Figures]:
         """Complete the last run, with its own time, skipping the loads that it has finished."""
         last = self.run_log.last_run()
         if not last:
             raise ValueError(f"no run has been logged in {self.root}")
         finished = {entry.target_table for entry in last if entry.run_status == SUCCESS}
-        remaining = [name for name in self.spec.names() if name not in finished]
+        remaining = set(self.spec.names() if names is None else names) - finished
         return self._attempt(Run(last[0].run_no, last[0].run_time), last[-1].attempt + 1, remaining)
 
     def ingest(self, sources: Collection[str], run: Run) -> dict[str, Figures]:
@@ -134,6 +147,7 @@ class Warehouse:
         """Keep bronze and silver tables, by default all of them, current as files arrive.
 
         Rows ingested this way are stamped with the clock and belong to no run: ``batch_no`` is 0.
+        While the streams stand, give :meth:`run` only the tables that they do not feed.
         """
         streams = StandingStreams()
         try:
@@ -168,7 +182,7 @@ class Warehouse:
                 raise LoadFailed(spec.target) from error
 
         loads: dict[str, Future] = {}
-        with ThreadPoolExecutor(self.workers) as pool:
+        with ThreadPoolExecutor(1 if self.one_at_a_time else len(self.spec.tables)) as pool:
             for spec in self._own(names):
                 inputs = [loads[name] for name in spec.inputs if name in loads]
                 task = inheritable_thread_target(self.spark)(after)
@@ -205,16 +219,15 @@ class Warehouse:
                 record(FAILED, error_text=f"{type(error).__name__}: {error}")
                 raise
             record(SUCCESS, record_count=record_count, figures=figures)
-            return figures
+            return figures | {"rows_total": record_count}
 
         return self._in_order(names, load_and_log)
 
     def _load(self, spec: TableSpec, run: Run) -> Figures:
         match spec:
             case SourceSpec():
-                query = self._start_ingestion(spec, run.number, run.time)
-                query.awaitTermination()
-                figures = {"rows_read": sum(batch.numInputRows for batch in query.recentProgress)}
+                reports = await_reports(self._start_ingestion(spec, run.number, run.time))
+                figures = {"rows_read": sum(report.numInputRows for report in reports)}
             case FlowSpec():
                 figures = self._start_flow(spec).finish()
             case DimensionSpec():

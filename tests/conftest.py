@@ -4,18 +4,25 @@ from pathlib import Path
 import pytest
 
 from cupel import build_session
+from cupel.sources.versioned import VersionedTable
 from tests.awkward import write_awkward_tables, write_empty_tables
+from tests.support import AS_IF_HUGE
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
+    # As on a cluster, a task that fails is tried again.
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "8g",
+            "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
+            # Thousands of tiny queries: compile each once, and spend no time on optimising it.
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -24,9 +31,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_data() -> Path:
-    """The folder that holds the sample tables, one subfolder per scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_data() -> str:
+    """The folder of the mid-sized sample tables."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +46,12 @@ def empty_data(tmp_path_factory) -> str:
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def table(spark, tmp_path) -> VersionedTable:
+    """A table that does not exist yet."""
+    return VersionedTable(spark, str(tmp_path / "table"))
+
+
 @pytest.fixture
 def configure(spark):
     """Changes settings of the session until the test ends."""
@@ -59,12 +72,10 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_huge(configure):
-    """Lowers the size thresholds so far that a few rows take the plans meant for huge tables."""
-    configure(
-        {
-            "spark.cupel.hotKeyRows": 6,
-            "spark.cupel.longHistoryVersions": 3,
-            "spark.cupel.bucketBytes": 3000,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-        }
-    )
+    configure(AS_IF_HUGE)
+
+
+@pytest.fixture(params=["small", "huge"])
+def either_plan(request, configure):
+    """Runs a test with the plans for small tables, and again with those for huge ones."""
+    configure(AS_IF_HUGE if request.param == "huge" else {})

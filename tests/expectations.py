@@ -66,6 +66,7 @@ EXPECTED = {
     facts.fact_late_dimension: facts_sql.LATE_LINKS,
     facts.fact_as_of_link: facts_sql.LINKS_AS_OF,
     facts.fact_apply_corrections: facts_sql.CORRECTED_FACTS,
+    facts.fact_remap_keys: facts_sql.REMAPPED_FACTS,
     facts.daily_totals_upsert: facts_sql.DAILY_MERCHANT_TOTALS,
     runs.warehouse_first_load: runs_sql.STAR_AFTER_ONE_RUN,
     runs.warehouse_second_batch: runs_sql.STAR_AFTER_TWO_RUNS,
@@ -81,6 +82,7 @@ EXPECTED = {
     audits.fact_link_audit: audits_sql.LINK_STATES,
     monitoring.monitor_recent_runs: monitoring_sql.RECENT_ATTEMPTS,
     monitoring.monitor_table_status: monitoring_sql.TABLE_STATUS,
+    monitoring.monitor_job_runs: monitoring_sql.JOB_RUNS,
     monitoring.monitor_failure_spells: monitoring_sql.FAILURE_SPELLS,
     monitoring.monitor_compute_usage: monitoring_sql.COMPUTE_USAGE,
     monitoring.monitor_volume_outliers: monitoring_sql.VOLUME_OUTLIERS,

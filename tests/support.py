@@ -1,17 +1,29 @@
 """Building tables and comparing results."""
 
 import math
+import os
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from cupel.plans.inputs import INPUT_SCHEMAS
 
+# Thresholds so low that a few rows take the plans meant for huge tables.
+AS_IF_HUGE = {
+    "spark.cupel.hotKeyRows": 6,
+    "spark.cupel.longHistoryVersions": 3,
+    "spark.cupel.broadcastKeys": 0,
+    "spark.cupel.bucketBytes": 3000,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -23,6 +35,26 @@ _ARROW_TYPES = {
 }
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, str(value))
+    return session
+
+
+def run_ahead(request: pytest.FixtureRequest, check: Callable) -> Iterator[dict[object, Future]]:
+    """The body of a fixture that starts ``check`` for all selected tests of its module at once.
+
+    Jobs on small tables mostly wait, so they take far less time side by side. ``check`` gets each
+    test's parameters, and the test finds the outcome under its ``request.node``.
+    """
+    selected = [item for item in request.session.items if item.module is request.module]
+    users = [item for item in selected if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(min(os.cpu_count(), 8))
+    yield {item: pool.submit(check, **item.callspec.params) for item in users}
+    pool.shutdown(cancel_futures=True)
+
+
 def add_rows(data_dir: Path, table: str, rows: Sequence[dict]) -> None:
     """Append a file to an input table. Columns that a row leaves out are null."""
     columns = [column.split() for column in INPUT_SCHEMAS[table].split(",")]

@@ -3,28 +3,33 @@
 import pytest
 
 from tests.expectations import EXPECTED
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_HUGE, assert_matches_sql, run_ahead, session_with
 
-each_job = pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
+# For each scenario: the fixture with its tables, and the settings of its session.
+SCENARIOS = {
+    "sample": ("sample_data", {}),
+    "awkward_in_new_york": ("awkward_data", {"spark.sql.session.timeZone": "America/New_York"}),
+    "awkward_as_if_huge": ("awkward_data", AS_IF_HUGE),
+    "empty": ("empty_data", {}),
+}
 
 
-@each_job
-def test_on_the_sample_tables(spark, sample_data, job):
-    data_dir = str(sample_data / "sf0.01")
-    assert assert_matches_sql(job(spark, data_dir), data_dir, EXPECTED[job]) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    setups = {
+        scenario: (session_with(spark, settings), request.getfixturevalue(tables))
+        for scenario, (tables, settings) in SCENARIOS.items()
+    }
 
+    def compare(job, scenario) -> int:
+        session, data_dir = setups[scenario]
+        return assert_matches_sql(job(session, data_dir), data_dir, EXPECTED[job])
 
-@each_job
-def test_on_awkward_tables_in_another_time_zone(spark, configure, awkward_data, job):
-    configure({"spark.sql.session.timeZone": "America/New_York"})
-    assert assert_matches_sql(job(spark, awkward_data), awkward_data, EXPECTED[job]) > 0
+    yield from run_ahead(request, compare)
 
 
-@each_job
-def test_with_the_plans_for_huge_tables(spark, as_if_huge, awkward_data, job):
-    assert_matches_sql(job(spark, awkward_data), awkward_data, EXPECTED[job])
-
-
-@each_job
-def test_on_empty_tables(spark, empty_data, job):
-    assert_matches_sql(job(spark, empty_data), empty_data, EXPECTED[job])
+@pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("scenario", SCENARIOS)
+def test_the_job_matches_its_sql(request, comparisons, job, scenario):
+    rows_compared = comparisons[request.node].result()
+    assert rows_compared > 0 or scenario == "empty"
