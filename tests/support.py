@@ -11,7 +11,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cupel.plans.inputs import INPUT_SCHEMAS
 
@@ -26,6 +28,7 @@ AS_IF_HUGE = {
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
+    "long": pa.int64(),
     "int": pa.int32(),
     "double": pa.float64(),
     "string": pa.string(),
@@ -55,10 +58,32 @@ def run_ahead(request: pytest.FixtureRequest, check: Callable) -> Iterator[dict[
     pool.shutdown(cancel_futures=True)
 
 
+def frame(spark: SparkSession, columns: str, *rows: Sequence) -> DataFrame:
+    """A small table. Passed as Arrow, it needs no Python worker to be read."""
+    schema = _arrow_schema(columns)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    return spark.createDataFrame(table, StructType.fromDDL(columns))
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt dies after it has handed them all on."""
+
+    def hand_on_and_die(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("a failure made up for the test")
+
+    return rows.mapInArrow(hand_on_and_die, rows.schema)
+
+
+def _arrow_schema(columns: str) -> pa.Schema:
+    pairs = [column.split() for column in columns.split(",")]
+    return pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in pairs])
+
+
 def add_rows(data_dir: Path, table: str, rows: Sequence[dict]) -> None:
     """Append a file to an input table. Columns that a row leaves out are null."""
-    columns = [column.split() for column in INPUT_SCHEMAS[table].split(",")]
-    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
+    schema = _arrow_schema(INPUT_SCHEMAS[table])
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     path = folder / f"part-{len(list(folder.iterdir()))}.parquet"
