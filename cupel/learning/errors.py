@@ -37,7 +37,8 @@ class ErrorModel:
         """Learn from all rows, which coarse features collapse into a few thousand weighted cells.
 
         Half a row of each outcome is added, which keeps the model defined when one never occurs.
-        The penalty is worth about one error, so it restrains only channels that were seldom seen.
+        The penalty weighs about as much as one row of the rarer outcome, so it restrains only the
+        weights of what was seldom seen.
         """
         rows = labelled(transactions)
         usage = rows.groupBy("use_chip").agg(
@@ -52,7 +53,7 @@ class ErrorModel:
         )
         prior = transactions.sparkSession.sql("SELECT explode(array(0D, 1D)) label, 0.5D weight")
         vector = array_to_vector(F.expr(f"array({', '.join(_features(channels))})"))
-        penalty = 1 / (1 + sum(row.errors for row in commonest))
+        penalty = 1 / (1 + sum(min(row.errors, row.rows - row.errors) for row in commonest))
         learner = GeneralizedLinearRegression(
             family="binomial", weightCol="weight", regParam=penalty, tol=1e-4
         )

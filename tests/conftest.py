@@ -46,6 +46,16 @@ def empty_data(tmp_path_factory) -> str:
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["awkward_data", "empty_data"])
+def odd_data(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["sample_data", "awkward_data", "empty_data"])
+def any_data(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def table(spark, tmp_path) -> VersionedTable:
     """A table that does not exist yet."""

@@ -76,6 +76,13 @@ def failing_once(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(hand_on_and_die, rows.schema)
 
 
+def forget_last_commit(progress: str | Path) -> None:
+    """Put a stream's checkpoint back to just before it recorded its last batch as finished."""
+    last = max(Path(progress, "commits").glob("[0-9]*"), key=lambda path: int(path.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+
+
 def _arrow_schema(columns: str) -> pa.Schema:
     pairs = [column.split() for column in columns.split(",")]
     return pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in pairs])
