@@ -6,13 +6,14 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import finite, has_text
 from cupel.operators.joins import stack
+from cupel.sources.scratch import cached
 from cupel.sources.storage import Storage
 
 # This many of the commonest channels get a weight of their own; the others share the intercept.
@@ -37,27 +38,24 @@ class ErrorModel:
         """Learn from all rows, which coarse features collapse into a few thousand weighted cells.
 
         Half a row of each outcome is added, which keeps the model defined when one never occurs.
-        The penalty weighs about as much as one row of the rarer outcome, so it restrains only the
-        weights of what was seldom seen.
+        The penalty weighs as much as one row, so it restrains only the weights of what is rare.
         """
-        rows = labelled(transactions)
-        usage = rows.groupBy("use_chip").agg(
-            F.count("*").alias("rows"), F.count_if("had_error").alias("errors")
-        )
-        commonest = usage.orderBy(F.desc("rows"), "use_chip").take(_NAMED_CHANNELS)
-        channels = [row.use_chip for row in commonest if row.use_chip is not None]
+        usage = transactions.groupBy("use_chip").count()
+        commonest = dict(usage.orderBy(F.desc("count"), "use_chip").take(_NAMED_CHANNELS))
+        channels = [channel for channel in commonest if channel is not None]
         cells = (
-            _described(rows, channels)
+            _described(labelled(transactions), channels)
             .groupBy(*_TRAITS, F.col("had_error").cast("double").alias("label"))
             .agg(F.count("*").cast("double").alias("weight"))
         )
         prior = transactions.sparkSession.sql("SELECT explode(array(0D, 1D)) label, 0.5D weight")
         vector = array_to_vector(F.expr(f"array({', '.join(_features(channels))})"))
-        penalty = 1 / (1 + sum(min(row.errors, row.rows - row.errors) for row in commonest))
-        learner = GeneralizedLinearRegression(
-            family="binomial", weightCol="weight", regParam=penalty, tol=1e-4
+        penalty = 1 / (1 + sum(commonest.values()))
+        learner = LogisticRegression(
+            weightCol="weight", regParam=penalty, standardization=False, tol=1e-4
         )
-        fitted = learner.fit(stack(cells, prior).withColumn("features", vector))
+        with cached(stack(cells, prior).select("label", "weight", vector.alias("features"))) as data:
+            fitted = learner.fit(data)
         return cls(channels, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
     @classmethod

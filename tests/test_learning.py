@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cupel.learning.errors import area_under_roc
+from cupel.learning.errors import ErrorModel, area_under_roc
 from cupel.learning.limits import LimitModel
 from cupel.learning.segments import Segmentation
 from cupel.plans import scoring
@@ -47,6 +47,18 @@ def test_errors_are_predicted_better_than_by_the_channel_alone(spark, sample_dat
     assert saved_metrics(tmp_path)["area_under_roc"] == pytest.approx(area, abs=1e-3)
 
 
+def test_the_true_rates_are_learned_from_millions_of_rows(spark):
+    rows = spark.range(3_000_000).selectExpr(
+        "element_at(array('Chip', 'Swipe', NULL), int(id % 3 + 1)) AS use_chip",
+        "if(id DIV 3 % 100 < 2 + 10 * (id % 3), 'bad pin', NULL) AS errors",
+        "double(id % 7) AS amount",
+        "CAST(NULL AS timestamp_ntz) AS transaction_date",
+    )
+    rates = ErrorModel.fit(rows).score(rows).groupBy("use_chip").avg("error_probability")
+    expected = {"Chip": 0.02, "Swipe": 0.12, None: 0.22}
+    assert dict(rates.collect()) == pytest.approx(expected, abs=0.002)
+
+
 def test_every_later_transaction_gets_a_probability(spark, odd_data):
     scored = scoring.learn_transaction_errors(spark, odd_data)
     expected = rows_in(odd_data, "bronze_transactions WHERE batch_no > 1")
