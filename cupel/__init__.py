@@ -1,4 +1,4 @@
-"""Cupel refines nested JSON deliveries into a star schema with history, on plain Spark and Parquet."""
+"""Cupel refines nested JSON deliveries into a star schema with history, on Spark and Parquet."""
 
 from cupel.session import build_session
 from cupel.specs import DimensionSpec, FactSpec, Field, FlowSpec, Link, SourceSpec, WarehouseSpec

@@ -54,8 +54,9 @@ class ErrorModel:
         learner = LogisticRegression(
             weightCol="weight", regParam=penalty, standardization=False, tol=1e-4
         )
-        with cached(stack(cells, prior).select("label", "weight", vector.alias("features"))) as data:
-            fitted = learner.fit(data)
+        # The optimiser reads the cells dozens of times, and their number does not grow.
+        with cached(stack(cells, prior).withColumn("features", vector).coalesce(1)) as examples:
+            fitted = learner.fit(examples)
         return cls(channels, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
     @classmethod

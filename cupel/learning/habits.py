@@ -49,7 +49,7 @@ class Habits:
 
     @property
     def departures(self) -> list[str]:
-        """The columns that :meth:`judge` adds."""
+        """The columns that :meth:`score` adds."""
         return [f"{self.name}_{aspect}" for aspect in ("amount", *self.traits)]
 
     def learn(self, payments: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ class Habits:
         )
         return sizes.join(traits, self.owner)
 
-    def judge(self, payments: DataFrame, learned: DataFrame) -> DataFrame:
+    def score(self, payments: DataFrame, learned: DataFrame) -> DataFrame:
         """Add the departures to the payments from which the habits were ``learned``."""
         weight = f"(sized - 1 + {_PRIOR_PAYMENTS})"
         mean = f"(size_sum - size + {_PRIOR_PAYMENTS} * peer_mean) / {weight}"

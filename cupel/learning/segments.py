@@ -60,7 +60,7 @@ class Segmentation:
         scaled = _scaled(self.scaling)
         distances = F.array(
             *[
-                F.expr(" + ".join(f"pow({value} - {at!r}D, 2)" for value, at in zip(scaled, centre)))
+                F.expr(" + ".join(f"pow({x} - {at!r}D, 2)" for x, at in zip(scaled, centre)))
                 for centre in self.centres
             ]
         )

@@ -21,6 +21,7 @@ from cupel.operators.facts import (
 )
 from cupel.operators.joins import stack
 from cupel.operators.ranking import earliest_per_key
+from cupel.settings import BROADCAST_KEYS
 from cupel.sources.versioned import Folder, Layout, Snapshot, Step, VersionedTable
 from cupel.specs import FactSpec, Link
 
@@ -44,12 +45,12 @@ class FactLoader:
         self._waits = lacks_key(spec.links)
         self._layout = _by_link_state(spec)
         self._keys = self._gather_keys(dimensions)
-        self._lookups = {link: self._read_keys(link.key_column) for link in spec.links}
+        self._lookups = {link: self._lookup(link) for link in spec.links}
         if ambiguous := self._keys.figures["ambiguous"]:
             log.warning("%s: %d ids have several active versions", spec.target, ambiguous)
 
     def ambiguous_ids(self) -> DataFrame:
-        """The ids with several active versions: ``dimension``, business key, ``active_versions``."""
+        """The ids with several ``active_versions``, each with its ``dimension``."""
         return self._read_keys("ambiguous").drop("key_column", "surrogate_key")
 
     def merge(self, source: DataFrame | None = None, step: Step | None = None) -> dict[str, int]:
@@ -78,7 +79,7 @@ class FactLoader:
 
         linked = waiting = new = None
         if reopened or source is None:
-            stored = current.read(reopened).withColumn("inserted", F.lit(False))
+            stored = current.read_to_rewrite(reopened).withColumn("inserted", F.lit(False))
             linked, waiting = stored.where(f"NOT ({self._waits})"), stored.where(self._waits)
         if source is not None:
             new = self._new_rows(current, source).withColumn("inserted", F.lit(True))
@@ -110,11 +111,15 @@ class FactLoader:
             )
             for link in self.spec.links
         ]
-        return active_keys_table(self.table).replace(
-            stack(*per_link),
-            layout=_KEYS_BY_LINK,
-            counters={"ambiguous": F.expr("count_if(active_versions > 1)")},
-        )
+        label = F.expr(_KEYS_BY_LINK.label)
+        sizes = {part: F.count_if(label == part) for part in ("ambiguous", *self.spec.key_columns)}
+        keys = active_keys_table(self.table)
+        return keys.replace(stack(*per_link), layout=_KEYS_BY_LINK, counters=sizes)
+
+    def _lookup(self, link: Link) -> DataFrame:
+        """Keys that were counted to be few are broadcast, which spares the facts a shuffle."""
+        keys, count = self._read_keys(link.key_column), self._keys.figures[link.key_column]
+        return F.broadcast(keys) if count <= BROADCAST_KEYS.value(self.table.spark) else keys
 
     def _read_keys(self, part: str) -> DataFrame:
         return self._keys.read(self._keys.holding(_KEYS_BY_LINK, [part]))

@@ -46,7 +46,7 @@ def merge_into(
 
     def rewrite(parts: Collection[str]) -> Snapshot:
         folders = current.holding(layout, parts)
-        merged = combine(current.read(folders) if current.exists else None, changes)
+        merged = combine(current.read_to_rewrite(folders) if current.exists else None, changes)
         return current.publish(merged, replacing=folders, layout=layout, step=step, **options)
 
     if buckets == 1:

@@ -54,7 +54,7 @@ def trailing_totals(
 
 
 def _summands(amount: Column) -> dict[str, Column]:
-    """An amount as parts that can be added up and taken away again, which NaN and infinity can't."""
+    """An amount as parts that can be added and subtracted again, unlike NaN and infinity."""
     size, infinity = F.abs(amount), float("inf")
     return {
         "_rows": F.lit(1),

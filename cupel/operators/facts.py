@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import count_true, differs, quoted
-from cupel.operators.joins import lookup, stack, without_keys_in
+from cupel.operators.joins import lookup, split_by_repeats, stack, without_keys_in
 from cupel.operators.periods import version_at
 from cupel.settings import BROADCAST_KEYS
 from cupel.specs import FactSpec, Link
@@ -85,7 +85,7 @@ def through_link(
 
 
 def follow_key_maps(facts: DataFrame, key_maps: Mapping[Link, DataFrame]) -> DataFrame:
-    """Replace each map's ``surrogate_key`` by its ``kept_key``; ``keys_moved`` counts the changes."""
+    """Replace each ``surrogate_key`` by its ``kept_key``; ``keys_moved`` counts the changes."""
     offers = {link.key_column: f"_kept_{link.key_column}" for link in key_maps}
     for link, key_map in key_maps.items():
         removed = key_map.where("surrogate_key != kept_key")
@@ -104,10 +104,18 @@ def apply_corrections(stored: DataFrame, source: DataFrame, spec: FactSpec) -> D
     others are left null for the next linking run.
     """
     values = [name for name in source.columns if name not in (*spec.keys, spec.stamp)]
-    is_stored, stamp = F.col("_stored"), F.col(spec.stamp)
     candidates = stack(
         stored.withColumn("_stored", F.lit(True)), source.withColumn("_stored", F.lit(False))
     )
+    alone, contested = split_by_repeats(candidates, spec.keys)
+    winners = _winners(contested, values, spec)
+    unopposed = alone.withColumn("effect", F.expr("if(_stored, 'kept', 'inserted')"))
+    return stack(winners, unopposed.select(*winners.columns))
+
+
+def _winners(candidates: DataFrame, values: Sequence[str], spec: FactSpec) -> DataFrame:
+    """Copies are merged first and variants then, so that no key is gathered in one task."""
+    is_stored, stamp = F.col("_stored"), F.col(spec.stamp)
     whole_row = F.struct(stamp, *values, *spec.key_columns)
     variants = candidates.groupBy(*spec.keys, *values).agg(
         F.max(F.struct(stamp, is_stored)).alias("_rank"),

@@ -83,7 +83,7 @@ def _local_roots(salt: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.Data
 
 
 def hops_from_items(ties: DataFrame, origins: DataFrame) -> DataFrame:
-    """Each ``member`` that the items in ``origins`` reach, with its ``hops`` and nearest ``origin``.
+    """Each ``member`` that the items ``origins`` reach, with its ``hops`` and nearest ``origin``.
 
     Members of an origin have 0 hops; sharing an item with a member adds one. Of origins that are
     equally near, the least counts. ``ties`` is read more than once and must hold neither nulls nor
@@ -97,8 +97,9 @@ def hops_from_items(ties: DataFrame, origins: DataFrame) -> DataFrame:
 
     shared_items = ties.groupBy("item").count().where("count > 1")
     bridges = lookup(ties, shared_items, ["item"], "semi")
-    bridges = lookup(bridges, _roots(_star_edges(ties)).toDF("member", "root"), ["member"], "inner")
-    bridges = materialize(lookup(bridges, starts.drop("hops"), ["member"]))
+    members = _roots(_star_edges(ties)).toDF("member", "root")
+    members = members.join(starts.drop("hops"), "member", "left")
+    bridges = materialize(lookup(bridges, members, ["member"], "inner"))
 
     spark = ties.sparkSession
     too_large = F.col("count") > HOT_KEY_ROWS.value(spark)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import ColumnOrName, as_column, quoted
 from cupel.functions.times import timestamp
-from cupel.operators.joins import lookup, stack, without_keys_in
+from cupel.operators.joins import lookup, stack
 from cupel.operators.ranking import first_per_key, latest_per_key
 from cupel.specs import DimensionSpec
 
@@ -86,7 +86,8 @@ def merge_history(
     superseded = F.expr(f"(_stamp > {quoted(spec.stamp)}) IS TRUE AND _values != {values}")
     judged = lookup(stored.where("is_active"), offers, spec.keys)
     judged = _ended_where(judged, superseded, F.col("_start"), "expired")
-    appended = without_keys_in(offered, judged.where("is_active"), spec.keys)
+    still_active = judged.where("is_active").select(*spec.keys).distinct()
+    appended = offered.join(still_active, list(spec.keys), "anti")
     return stack(
         stored.where("NOT is_active").withColumn("change", F.lit("kept")),
         judged.drop("_stamp", "_values", "_start"),

@@ -11,22 +11,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import quoted
+from cupel.sources.scratch import materialize
 
 
-def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, which may be skewed, to a table with few rows per key. Null matches nothing.
+def lookup(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left", where: str = "true"
+) -> DataFrame:
+    """Join ``rows``, which may be skewed, to a table with few rows per key.
+
+    Null matches nothing. ``where`` is a further SQL condition that a match must meet.
 
     Spark splits a hot partition only if both sides come straight from a shuffle and nothing
     afterwards relies on their partitioning. An aggregate or window on the join key, just before or
     after the join, would silently prevent it. Joining on ``greatest(key, key)``, which equals the
-    key but is a different expression, gives the join shuffles of its own.
+    key but is a different expression, gives the join shuffles of its own. Two lookups in a row on
+    the same keys would still share theirs, so combine such tables first.
     """
     renamed = {key: f"_other_{key}" for key in keys}
     matches = " AND ".join(
         f"greatest({quoted(ours)}, {quoted(ours)}) = greatest({quoted(theirs)}, {quoted(theirs)})"
         for ours, theirs in renamed.items()
     )
-    joined = rows.join(other.withColumnsRenamed(renamed), F.expr(matches), how)
+    joined = rows.join(other.withColumnsRenamed(renamed), F.expr(f"{matches} AND ({where})"), how)
     return joined.drop(*renamed.values())
 
 
@@ -40,6 +46,15 @@ def without_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
     return lookup(rows, other.select(*keys).distinct(), keys, "anti")
 
 
+def split_by_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys occur once or hold a null, and the rows whose keys are repeated.
+
+    Only the keys are shuffled to find out, which pays where repeats are rare and rows are wide.
+    """
+    repeated = materialize(rows.groupBy(*keys).count().where("count > 1").select(*keys))
+    return lookup(rows, repeated, keys, "anti"), lookup(rows, repeated, keys, "semi")
+
+
 def stack(*frames: DataFrame | None) -> DataFrame:
     """All rows of the frames that are not None. A column that one of them lacks is null there."""
     present = [frame for frame in frames if frame is not None]

@@ -9,11 +9,12 @@ thus becomes an equality, which spreads a single id over many tasks and yields n
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.functions.columns import quoted
 from cupel.functions.times import epoch_micros
-from cupel.operators.joins import lookup, stack
+from cupel.operators.joins import lookup, stack, with_keys_in
 from cupel.settings import LONG_HISTORY_VERSIONS
 
 _BITS_PER_LEVEL = 3
@@ -32,17 +33,13 @@ def version_at(rows: DataFrame, versions: DataFrame, key: str, moment: str, name
     """
     version = F.struct("start_date", "surrogate_key", "end_date")
     short, long = _by_history_length(versions, key)
-
-    def is_valid(candidate: Column) -> Column:
-        return (candidate["start_date"] <= F.col(moment)) & (F.col(moment) < candidate["end_date"])
-
-    histories = short.groupBy(key).agg(F.collect_list(version).alias("_history"))
-    found = F.array_max(F.filter("_history", is_valid))["surrogate_key"]
-    result = lookup(rows, histories, [key]).withColumn(name, found).drop("_history")
+    within = f"_from <= {quoted(moment)} AND {quoted(moment)} < _to"
+    spans = _winning_spans(short.groupBy(key).agg(F.collect_list(version).alias("_history")), name)
+    result = lookup(rows, spans, [key], where=within).drop("_from", "_to")
     if long is None:
         return result
 
-    moments = _of_ids(rows.select(key, moment), long, key).distinct()
+    moments = with_keys_in(rows.select(key, moment), long, [key]).distinct()
     best_in_cell = _tiled(long).groupBy(key, *_CELL).agg(F.max(version).alias("_version"))
     best = (
         lookup(_located(moments, moment), best_in_cell, [key, *_CELL], "inner")
@@ -61,10 +58,13 @@ def overlaps(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """
     theirs = {"start_date": "_start", "end_date": "_end"}
     short, long = _by_history_length(right, key)
-    pairs = lookup(left, short.withColumnsRenamed(theirs), [key], "inner")
+    short = short.withColumnsRenamed(theirs)
+    history = F.collect_list(F.struct(*short.drop(key).columns)).alias("_history")
+    pairs = lookup(left, short.groupBy(key).agg(history), [key], "inner")
+    pairs = pairs.select(*left.columns, F.inline("_history"))
     if long is not None:
         # Two periods overlap if one of them starts within the other.
-        left, long = _of_ids(left, long, key), long.withColumnsRenamed(theirs)
+        left, long = with_keys_in(left, long, [key]), long.withColumnsRenamed(theirs)
         cell = [key, *_CELL]
         left_starts = _located(left, "start_date").join(_tiled(long, ["_start", "_end"]), cell)
         right_starts = _tiled(left).join(_located(long, "_start"), cell)
@@ -85,8 +85,18 @@ def _by_history_length(versions: DataFrame, key: str) -> tuple[DataFrame, DataFr
     return lookup(versions, long_ids, [key], "anti"), lookup(versions, long_ids, [key], "semi")
 
 
-def _of_ids(rows: DataFrame, versions: DataFrame, key: str) -> DataFrame:
-    return lookup(rows, versions.select(key).distinct(), [key], "semi")
+def _winning_spans(histories: DataFrame, name: str) -> DataFrame:
+    """Cut each short ``_history`` at all its dates; ``name`` is the key that wins in each span."""
+    dates = "array_sort(array_union(_history.start_date, _history.end_date))"
+    valid = "filter(_history, it -> it.start_date <= _from AND _from < it.end_date)"
+    return (
+        histories.withColumn("_dates", F.expr(dates))
+        .select("*", F.posexplode("_dates").alias("_position", "_from"))
+        .withColumn("_to", F.expr("get(_dates, _position + 1)"))
+        .where("_to IS NOT NULL")
+        .withColumn(name, F.expr(f"array_max({valid}).surrogate_key"))
+        .drop("_history", "_dates", "_position")
+    )
 
 
 def _located(rows: DataFrame, moment: str) -> DataFrame:

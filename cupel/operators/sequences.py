@@ -142,7 +142,7 @@ class Sequences:
         ranges = rows.where(hot).repartitionByRange(slices, *keys, *order)
         # Range bounds are sampled. Written down, they stay the same for every reader and retry.
         sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(keys, order, rows.where(~hot), sliced)
+        return cls(keys, order, rows.where(~hot), sliced.repartitionById(slices, _SLICE))
 
     def add(self, **values: Running) -> Sequences:
         """Add running values. Give them in one call where possible: each reads hot rows twice."""

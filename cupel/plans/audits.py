@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cupel.functions.money import dollars, sum_cents, sum_dollars
 from cupel.operators.deliveries import audit_files, cast_outcomes, schema_drift
 from cupel.operators.facts import through_link
-from cupel.operators.joins import lookup, stack, stack_labelled, without_keys_in
+from cupel.operators.joins import lookup, split_by_repeats, stack, stack_labelled, without_keys_in
 from cupel.operators.profile import profile_columns
 from cupel.operators.ranking import first_per_key
 from cupel.operators.rules import passes
@@ -20,11 +20,12 @@ from cupel.plans.model import (
     payment_rows,
 )
 from cupel.plans.workspace import Workspace
+from cupel.sources.scratch import materialize
 from cupel.specs import Link
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each delivered file: whether it is readable, how many records it holds, what it repeats."""
+    """For each delivered file: its shape, its number of records, and the file that it repeats."""
     return audit_files(Workspace(spark, data_dir).read("landing_files").drop("arrived_at"))
 
 
@@ -71,12 +72,12 @@ def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
         space.read(FACT.target).withColumn("in_fact", F.lit(True)),
         payment_rows(space.read("bronze_transactions")).withColumn("in_fact", F.lit(False)),
     )
-    variants = pooled.groupBy("transaction_id", *PAYMENT_VALUES).agg(
+    _, repeated = split_by_repeats(pooled, FACT.keys)
+    variants = repeated.groupBy("transaction_id", *PAYMENT_VALUES).agg(
         F.expr("count_if(in_fact) AS fact_rows"), F.expr("count_if(NOT in_fact) AS bronze_rows")
     )
     return (
-        variants.where("transaction_id IS NOT NULL")
-        .groupBy("transaction_id")
+        variants.groupBy("transaction_id")
         .agg(
             F.sum("fact_rows").alias("fact_rows"),
             F.sum("bronze_rows").alias("bronze_rows"),
@@ -113,7 +114,7 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants whose transactions disagree about them, so that one row each loses information."""
-    variants = (
+    variants = materialize(
         Workspace(spark, data_dir)
         .read("bronze_transactions")
         .where("merchant_id IS NOT NULL")

@@ -18,7 +18,6 @@ from cupel.plans.model import (
     CARD_PAYMENTS,
     CUSTOMER_HISTORY,
     HISTORIES,
-    KEYED_FLOWS,
     MERCHANT_FLOW,
     MERCHANT_HISTORY,
     merchant_rows,

@@ -98,7 +98,8 @@ VERSIONS_PER_RUN = " UNION ALL ".join(
     f"""
     SELECT {run_no} AS run_no, '{dimension}' AS table_name, count(*) AS source_rows,
            count(*) FILTER (
-               s.modified_date > t.modified_date AND {any_differs("s", "t", attributes)}) AS expired,
+               s.modified_date > t.modified_date
+               AND {any_differs("s", "t", attributes)}) AS expired,
            expired + count(*) - count(t.{key}) AS appended, source_rows - appended AS unchanged,
            count(t.{key}) + appended AS rows_total
     FROM {source(seen)} s LEFT JOIN {source(seen_before)} t ON s.{key} = t.{key}"""

@@ -55,7 +55,7 @@ def bronze_ingest_restart(
 def warehouse_resume_with_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, failing: str = "dim_cards"
 ) -> DataFrame:
-    """Let one load of a full run fail midway, resume the run, and return the log of both attempts."""
+    """Let one load of a full run fail midway, resume, and return the log of both attempts."""
     space = Workspace(spark, data_dir, out_dir).unused()
     doomed = _FailingWarehouse(spark, space.out_dir, failing)
     deliver(space.read("landing_files"), doomed.landing)

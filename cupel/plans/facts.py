@@ -45,7 +45,7 @@ def fact_late_dimension(
 
 
 def fact_as_of_link(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link each fact to the versions valid when it happened, not those active when it was loaded."""
+    """Link each fact to the versions valid when it happened, not to those active at its load."""
     space = Workspace(spark, data_dir)
     dimensions = {link: space.read(link.dimension) for link in FACT.links}
     return link_keys_as_of(space.read(FACT.target), dimensions, "transaction_date")

@@ -49,7 +49,8 @@ CORRECTED_FACTS = f"""
         SELECT * FROM candidates
         QUALIFY row_number() OVER (
             PARTITION BY transaction_id
-            ORDER BY modified_date DESC, held DESC, {each("@ DESC NULLS LAST", PAYMENT_VALUES)}) = 1)
+            ORDER BY modified_date DESC, held DESC,
+                     {each("@ DESC NULLS LAST", PAYMENT_VALUES)}) = 1)
     SELECT * EXCLUDE (held),
            CASE WHEN held THEN 'kept'
                 WHEN transaction_id NOT IN (SELECT transaction_id FROM fact_transactions)

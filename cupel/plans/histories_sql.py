@@ -18,7 +18,8 @@ _MOVED = "@ IS DISTINCT FROM lag(@) OVER history"
 CARDS_WITH_OWNERS = f"""
     SELECT c.surrogate_key AS card_sk, card_id, client_id, card_brand, card_type, expires,
            credit_limit, o.surrogate_key AS customer_sk, credit_score, yearly_income
-    FROM dim_cards c LEFT JOIN {current("dim_customers", "customer_id")} o ON customer_id = client_id
+    FROM dim_cards c
+    LEFT JOIN {current("dim_customers", "customer_id")} o ON customer_id = client_id
     WHERE c.is_active
 """
 

@@ -118,7 +118,11 @@ PAYMENT_RULES = {
 STAGING_FLOW = FlowSpec("bronze_transactions", "stage_transactions")
 PAYMENT_FLOW = FlowSpec("stage_transactions", "transactions_data", payment_rows, PAYMENT_RULES)
 MERCHANT_FLOW = FlowSpec(
-    "bronze_transactions", "merchants_data", merchant_rows, not_null("merchant_id"), ("merchant_id",)
+    "bronze_transactions",
+    "merchants_data",
+    merchant_rows,
+    not_null("merchant_id"),
+    ("merchant_id",),
 )
 CARD_FLOW = FlowSpec("bronze_cards", "cards_data", card_rows, not_null("card_id"), ("card_id",))
 CUSTOMER_FLOW = FlowSpec(

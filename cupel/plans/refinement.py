@@ -93,7 +93,7 @@ def silver_version_diff(
 
 
 def rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each silver table, rule and delivery: the rows that passed and failed, and all dropped."""
+    """For each silver table, rule and delivery: the rows passed, failed and dropped in all."""
     space = Workspace(spark, data_dir)
     checked = [(PAYMENT_FLOW, payment_rows(space.read("bronze_transactions"), "batch_no"))]
     checked += [(flow, space.read(flow.source)) for flow in KEYED_FLOWS]

@@ -47,7 +47,7 @@ def star_spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_as_was_as_is(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spending by the credit band that customers had when linked and the band that they have now."""
+    """Spending by the credit band that customers had when linked and the band they have now."""
     space = Workspace(spark, data_dir)
     versions = space.read("dim_customers")
     band = f"try_subtract(credit_score, pmod(credit_score, {CREDIT_BAND_WIDTH}))"
@@ -107,7 +107,7 @@ def top_merchants_by_state(spark: SparkSession, data_dir: str, places: int = 10)
 
 
 def card_limit_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each card's monthly net spending against the highest limit that its payments were linked to."""
+    """Each card's monthly net spending against the highest limit its payments were linked to."""
     space = Workspace(spark, data_dir)
     paid = space.read(FACT.target).where("transaction_date IS NOT NULL AND amount IS NOT NULL")
     usage = _subtotals(paid, ["card_id", "card_sk", _month()])

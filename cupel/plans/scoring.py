@@ -51,9 +51,9 @@ def learn_credit_limit(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Estimate each active card's limit from card and owner, to fill gaps and spot odd limits."""
     space = Workspace(spark, data_dir, out_dir)
     owners = current_versions(space.read("dim_customers"), ["customer_id"]).select(*USERS.names)
-    active = space.read("dim_cards").where("is_active")
+    columns = ("surrogate_key AS card_sk", *CARDS.names, f"{HELD_OUT_CARDS} AS held_out")
     cards = lookup(
-        active.selectExpr("surrogate_key AS card_sk", *CARDS.names, f"{HELD_OUT_CARDS} AS held_out"),
+        space.read("dim_cards").where("is_active").selectExpr(*columns),
         owners.withColumnRenamed("customer_id", "client_id"),
         ["client_id"],
     )
@@ -87,14 +87,15 @@ def learn_unusual_transactions(
 ) -> DataFrame:
     """Score each payment by how far it departs from its card's and its customer's habits.
 
-    A card is judged by amount, merchant category and channel; a customer by amount, region and time
+    A card is scored by amount, merchant category and channel; a customer by amount, region and time
     of day. Owners with few payments lean on peers with the same card type and similar income. The
     result has each of the six departures, their sum ``unusual_score``, and the largest as
     ``main_reason``. The learned habits are stored as the tables ``card_habits`` and
     ``customer_habits``.
     """
     space = Workspace(spark, data_dir, out_dir)
-    shown = ("transaction_id", "transaction_date", "amount", "customer_id", "card_id", "merchant_id")
+    ids = [link.business_key for link in FACT.links]
+    shown = ("transaction_id", "transaction_date", "amount", *ids)
     context = {
         CUSTOMER_LINK: ["rint(log2(yearly_income)) AS income_band"],
         CARD_LINK: ["card_type"],
@@ -107,14 +108,14 @@ def learn_unusual_transactions(
         payments = through_link(payments, space.read(link.dimension), link, *columns)
     payments = materialize(with_size(payments.drop(*FACT.key_columns), "amount"))
 
-    judged = with_peer_habits(payments, ["card_type", "income_band"])
+    scored = with_peer_habits(payments, ["card_type", "income_band"])
     for habits in PAYMENT_HABITS:
         learned = space.table(f"{habits.name}_habits").replace(habits.learn(payments))
-        judged = habits.judge(judged, learned.read())
+        scored = habits.score(scored, learned.read())
 
     departures = [name for habits in PAYMENT_HABITS for name in habits.departures]
     largest = ", ".join(f"named_struct('size', {name}, 'name', '{name}')" for name in departures)
-    return judged.selectExpr(
+    return scored.selectExpr(
         *shown,
         *departures,
         f"{' + '.join(departures)} AS unusual_score",

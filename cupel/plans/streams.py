@@ -1,4 +1,4 @@
-"""Jobs that keep tables current from streams. Each processes what is waiting and can be restarted."""
+"""Jobs that keep tables current from streams. Each takes what is waiting and can be restarted."""
 
 from datetime import timedelta
 
@@ -120,12 +120,13 @@ def stream_daily_totals(
 
 
 def stream_card_bursts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep a table of bursts: three or more uses of one card, each within 30 minutes of the last."""
+    """Keep a table of bursts: three or more uses of a card, each within 30 minutes of the last."""
     space = Workspace(spark, data_dir, out_dir)
     uses = (
         space.stream("bronze_transactions")
         .where("card_id IS NOT NULL AND transaction_date IS NOT NULL")
-        .selectExpr("card_id AS key", "transaction_date AS moment", "merchant_id AS place", "amount")
+        .select("card_id", "transaction_date", "merchant_id", "amount")
+        .toDF("key", "moment", "place", "amount")
     )
     bursts = space.table("card_bursts")
     tracker = BurstTracker(space.table("card_visits"), bursts, BURST_GAP, BURST_MIN_ROWS)

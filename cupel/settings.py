@@ -20,7 +20,7 @@ HOT_KEY_ROWS = Setting("spark.cupel.hotKeyRows", 200_000)
 # An id with more versions than this is searched by time cells instead of version by version.
 LONG_HISTORY_VERSIONS = Setting("spark.cupel.longHistoryVersions", 128)
 
-# An increment with at most this many rows has its keys broadcast instead of shuffling the table.
+# Up to this many keys, of an increment or a dimension, are broadcast instead of shuffling facts.
 BROADCAST_KEYS = Setting("spark.cupel.broadcastKeys", 1_000_000)
 
 # Keyed tables are cut into buckets of about this size; a merge rewrites those it touches.

@@ -28,6 +28,7 @@ from cupel.sources.scratch import WRITE_OPTIONS
 from cupel.sources.storage import Storage
 
 _PART = "part_label"
+_LEAST_TASK_BYTES = 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -95,6 +96,14 @@ class Snapshot:
         """All rows, or those of some folders. A column added later is null in older rows."""
         return self._scan(self.folders if folders is None else folders, self.schema)
 
+    def read_to_rewrite(self, folders: Collection[Folder]) -> DataFrame:
+        """Like :meth:`read`, in no more tasks than the size warrants.
+
+        Each task writes a file, so a load would otherwise keep every small file of the last.
+        """
+        size = sum(folder.size for folder in folders)
+        return self.read(folders).coalesce(1 + size // _LEAST_TASK_BYTES)
+
     def read_with_notes(self) -> DataFrame:
         """All rows with this version's notes, which are null in rows that it did not write."""
         with_notes = StructType([*self.schema, *self.notes])

@@ -1,7 +1,7 @@
 """Small input tables full of ties, nulls, NaN, copies, broken files and damaged histories.
 
 Everything here is made up for the tests, the card numbers and the corrupted files included. Values
-come from short lists so that they collide, and in each table one id holds about a third of the rows.
+come from short lists so that they collide, and one id holds about a third of each table's rows.
 """
 
 import json
@@ -38,7 +38,7 @@ CITIES = ["Bél", "Bél", "bel", "Ａ", "\U0001f3d9", "", None]
 LEAF_TEXTS = {
     "bigint": ["1", "2", "3", 4, " 2 ", "+3", "004", "5", "6", "abc", "1.0", "", str(2**63), None],
     "int": ["7", 8, "-7", " 0042 ", str(2**31), "4x", "1e2", "", None],
-    "double": ["$-1,077.50", "$900%", "00601", 12.5, "1e3", " 2.5 ", "NaN", "1e999", "1d", "", None],
+    "double": ["$-1,077.50", "$90%", "00601", 12.5, "1e3", " 2.5 ", "NaN", "1e999", "1d", "", None],
     "boolean": ["YES", "No", " y ", "0", True, "maybe", "", None],
     "timestamp_ntz": [
         "2023-03-12 02:30:00",

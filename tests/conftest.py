@@ -22,7 +22,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             # Thousands of tiny queries: compile each once, and spend no time on optimising it.
             "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -80,11 +80,6 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
-@pytest.fixture
-def as_if_huge(configure):
-    configure(AS_IF_HUGE)
-
-
 @pytest.fixture(params=["small", "huge"])
 def either_plan(request, configure):
     """Runs a test with the plans for small tables, and again with those for huge ones."""

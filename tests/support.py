@@ -61,8 +61,8 @@ def run_ahead(request: pytest.FixtureRequest, check: Callable) -> Iterator[dict[
 def frame(spark: SparkSession, columns: str, *rows: Sequence) -> DataFrame:
     """A small table. Passed as Arrow, it needs no Python worker to be read."""
     schema = _arrow_schema(columns)
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    return spark.createDataFrame(table, StructType.fromDDL(columns))
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, schema), StructType.fromDDL(columns))
 
 
 def failing_once(rows: DataFrame) -> DataFrame:

@@ -24,8 +24,8 @@ def test_distinct_customers_are_within_three_percent(spark, any_data):
 def test_stored_sketches_are_extended_by_a_later_increment(spark, tmp_path):
     for number, customers in enumerate([range(60_000), range(30_000, 100_000)], start=1):
         rows = [
-            {"client_id": customer, "mcc": 1, "transaction_date": datetime(2024, 1 + customer % 2, 9)}
-            for customer in customers
+            {"client_id": payer, "mcc": 1, "transaction_date": datetime(2024, 1 + payer % 2, 9)}
+            for payer in customers
         ]
         for folder in (str(number), "both"):
             add_rows(tmp_path / folder, "bronze_transactions", rows)

@@ -26,7 +26,7 @@ def loader(spark, table):
 
 
 def test_a_fact_is_linked_only_to_the_one_active_version_of_its_id(spark, table, loader):
-    load = loader((1, "old", False), (1, "a", True), (2, "b", False), (3, "c", True), (3, "d", True))
+    load = loader((1, "z", False), (1, "a", True), (2, "b", False), (3, "c", True), (3, "d", True))
     figures = load.merge(frame(spark, SALES, *[(shop, shop, 0) for shop in (1, 2, 3, 4)]))
     assert figures == {"inserted": 4, "filled": 1, "waiting": 3}
     assert_rows(table.read().select("shop", "shop_sk"), [(1, "a"), (2, None), (3, None), (4, None)])

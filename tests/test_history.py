@@ -97,6 +97,12 @@ def test_of_two_active_versions_each_is_judged_on_its_own(spark, table):
     assert_rows(read_active(table.snapshot()).select("id", "size"), [(1, 2.0), (2, 3.0)])
 
 
+def test_small_files_do_not_pile_up_from_load_to_load(spark, table):
+    for number in range(1, 5):
+        load_dimension(table, frame(spark, SOURCE, (number, 1.0, 1)), SPEC, day(number))
+    assert len(table.read().inputFiles()) <= 2
+
+
 def test_expired_versions_are_written_once_and_never_read_again(spark, table):
     for number in (1, 2, 3):
         load_dimension(table, frame(spark, SOURCE, (1, float(number), number)), SPEC, day(number))
@@ -148,7 +154,8 @@ def test_a_key_that_was_closed_as_absent_can_return(spark, table):
 
 def test_a_second_repair_leads_keys_that_the_first_removed_onward(spark, table, tmp_path):
     def versions(*rows: tuple):
-        return frame(spark, VERSIONS, *[(1, 1.0, 1, key, True, day(n), OPEN_END) for key, n in rows])
+        equal = [(1, 1.0, 1, key, True, day(start), OPEN_END) for key, start in rows]
+        return frame(spark, VERSIONS, *equal)
 
     key_map = VersionedTable(spark, str(tmp_path / "map"))
     table.replace(versions(("b", 2), ("c", 3)))

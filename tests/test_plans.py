@@ -7,6 +7,7 @@ import pytest
 from cupel import Link
 from cupel.operators.facts import active_keys, link_keys, unseen
 from cupel.operators.joins import lookup
+from cupel.operators.periods import overlaps
 from cupel.operators.ranking import latest_per_key, top_per_key
 from cupel.plans import ingestion, monitoring, reports
 from cupel.sources.scratch import materialize, shared_folder
@@ -48,6 +49,17 @@ def test_linking_splits_a_hot_id_when_the_dimension_is_too_large_to_broadcast(
     assert "Broadcast" not in plan
 
 
+def test_a_long_history_is_split_before_it_is_tiled(spark, configure):
+    configure(SPLIT_EARLY)
+    periods = spark.range(9000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key",
+        "md5(string(id)) AS text",
+        "timestampadd(SECOND, id, TIMESTAMP_NTZ '2023-01-01') AS start_date",
+        "start_date + INTERVAL 1 MICROSECOND AS end_date",
+    )
+    assert "skew=true" in plan_of(overlaps(periods, periods.drop("text"), "key"))
+
+
 def test_winners_are_picked_before_the_only_shuffle(skewed):
     _, before_shuffle = plan_of(latest_per_key(skewed, ["key"], "id")).split("Exchange")
     assert "partial_max" in before_shuffle

@@ -25,10 +25,9 @@ def test_a_row_counts_under_each_rule_that_it_breaks_but_is_dropped_once(rows):
 
 
 def test_outcomes_are_reported_for_groups_without_failures_too(rows):
-    assert_rows(
-        rule_outcomes(rows, RULES, ["batch"]),
-        [("id", 1, 3, 1, 2), ("positive", 1, 2, 2, 2), ("id", 2, 1, 0, 0), ("positive", 2, 1, 0, 0)],
-    )
+    first = [("id", 1, 3, 1, 2), ("positive", 1, 2, 2, 2)]
+    second = [("id", 2, 1, 0, 0), ("positive", 2, 1, 0, 0)]
+    assert_rows(rule_outcomes(rows, RULES, ["batch"]), first + second)
 
 
 def test_without_rules_all_rows_pass(rows):

@@ -3,15 +3,16 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from cupel import DimensionSpec, FactSpec, FlowSpec, Link, LoadFailed, Warehouse, WarehouseSpec
 from cupel.operators.rules import not_null
-from cupel.plans import drills, runs
+from cupel.plans import drills, drills_sql, facts, runs
 from cupel.plans.model import CARD_PAYMENTS
 from cupel.sources.readers import CatalogSource
 from cupel.sources.versioned import VersionedTable
 from tests.deliveries import card, customer, drop_file, payment
-from tests.support import assert_rows, bag, frame
+from tests.support import assert_matches_sql, assert_rows, bag, frame
 
 FIRST, SECOND, THIRD = (datetime(2025, 1, 1, 0, minute) for minute in (0, 20, 40))
 
@@ -54,8 +55,8 @@ def test_an_increment_is_accounted_for_in_every_layer(after_two_runs):
     assert second["cards_data"]["rows_total"] == second["customers_data"]["rows_total"] == 50 + 20
     assert second["dim_customers"] == {"expired": 9, "appended": 29, "rows_total": 50 + 29}
     assert second["dim_merchants"] == {"expired": 1, "appended": 1, "rows_total": 2}
-    facts = {"inserted": 139, "filled": 3 * 139 + 2, "waiting": 0, "rows_total": 2 + 139}
-    assert second["fact_transactions"] == facts
+    linked = {"inserted": 139, "filled": 3 * 139 + 2, "waiting": 0, "rows_total": 2 + 139}
+    assert second["fact_transactions"] == linked
 
 
 def test_old_facts_keep_their_versions_and_waiting_facts_get_late_ones(spark, after_two_runs):
@@ -119,16 +120,29 @@ def test_a_resumed_run_ends_like_an_unbroken_one(spark, awkward_data, tmp_path):
     broken, unbroken = (Warehouse(spark, CARD_PAYMENTS, str(tmp_path / name)) for name in "ab")
     log = drills.warehouse_resume_with_log(spark, awkward_data, broken.root)
     runs.warehouse_first_load(spark, awkward_data, unbroken.root)
-    tables = contents(unbroken)
-    assert contents(broken) == tables
+    assert contents(broken) == contents(unbroken)
 
-    loaded = [(name, "SUCCESS", rows.total()) for name, rows in tables.items()]
-    first, second = [*loaded[:9], ("dim_cards", "FAILED", None)], loaded[9:]
-    in_order = log.orderBy("period_start_time").drop("run_id", "period_start_time").collect()
-    assert in_order == [(1, *line) for line in first] + [(2, *line) for line in second]
+    in_order = log.orderBy("period_start_time").drop("run_id", "period_start_time")
+    assert_matches_sql(in_order, awkward_data, drills_sql.RESUMED_LOADS)
+    names = CARD_PAYMENTS.names()
+    assert [row.table_name for row in in_order.collect()] == names[:10] + names[9:]
     assert_rows(log.groupBy("run_id").count().select("count"), [(10,), (3,)])
 
 
+def test_runs_continue_on_a_warehouse_that_was_repaired_in_place(spark, tmp_path):
+    warehouse = Warehouse(spark, CARD_PAYMENTS, str(tmp_path))
+    drop_file(warehouse.landing, "transactions", payment(1))
+    warehouse.run(FIRST)
+    merchants = warehouse.table("dim_merchants")
+    merchants.snapshot().publish(merchants.read().withColumn("surrogate_key", F.lit("#double")))
+
+    facts.fact_remap_keys(spark, warehouse.root, f"{warehouse.root}/gold")
+    drop_file(warehouse.landing, "transactions", payment(2))
+    warehouse.run(SECOND)
+    assert_rows(merchants.read().select("surrogate_key", "is_active"), [("#double", True)])
+    assert_rows(warehouse.read("fact_transactions").select("merchant_sk"), [("#double",)] * 2)
+
+
 def test_standing_streams_feed_silver_while_runs_load_gold(spark, tmp_path):
     warehouse = Warehouse(spark, CARD_PAYMENTS, str(tmp_path))
     with warehouse.start_streams(interval="500 milliseconds") as streams:
@@ -155,10 +169,11 @@ def test_another_model_can_be_loaded_from_a_catalog_table(spark, tmp_path):
             FactSpec("sales", "fact_sales", ("sale",), (link,)),
         ),
     )
-    warehouse = Warehouse(spark, model, str(tmp_path), external={"sales": CatalogSource(spark, "s")})
+    external = {"sales": CatalogSource(spark, "till_roll")}
+    warehouse = Warehouse(spark, model, str(tmp_path), external=external)
     for time, sale in [(FIRST, (1, "x", "Ava", 1)), (SECOND, (2, "x", "Bel", 2))]:
         sales = frame(spark, "sale int, shop string, city string, sold int", sale)
-        sales.write.mode("append").saveAsTable("s")
+        sales.write.mode("append").saveAsTable("till_roll")
         warehouse.run(time)
 
     versions = warehouse.read("dim_shops").selectExpr("surrogate_key AS shop_sk", "is_active")
