@@ -48,7 +48,7 @@ class LimitModel:
     def fit(cls, cards: DataFrame) -> LimitModel:
         """Learn from the cards that have a plausible limit, in one pass for each of the two parts.
 
-        One made-up card with a factor of 1 keeps the model defined when there are no others.
+        A prior of factor 1, weighted as one dollar, keeps the model defined without any card.
         """
         known = cards.where(F.abs("credit_limit") < _PLAUSIBLE)
         type_means = materialize(

@@ -20,6 +20,9 @@ from cupel.sources.versioned import Layout, Snapshot, Step, VersionedTable
 # The part for rows that no later merge can change.
 SETTLED = "settled"
 
+# Beyond this many, buckets grow instead of multiplying, which keeps their list short.
+_MOST_BUCKETS = 4096
+
 
 def merge_into(
     current: Snapshot,
@@ -127,4 +130,5 @@ def _bucket_count(current: Snapshot) -> int:
     """The least power of two that keeps buckets within their size and does not merge any."""
     folders = [folder for folder in current.folders if folder.part != SETTLED]
     by_size = sum(folder.size for folder in folders) / BUCKET_BYTES.value(current.table.spark)
-    return 2 ** math.ceil(math.log2(max(1, by_size, len({folder.part for folder in folders}))))
+    needed = max(1, by_size, len({folder.part for folder in folders}))
+    return min(2 ** math.ceil(math.log2(needed)), _MOST_BUCKETS)

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.joins import lookup, stack
+from cupel.operators.joins import lookup, stack, with_keys_in
 from cupel.session import runs_on_executors
 from cupel.settings import HOT_KEY_ROWS
 from cupel.sources.scratch import materialize
@@ -90,62 +90,75 @@ def hops_from_items(ties: DataFrame, origins: DataFrame) -> DataFrame:
     repeats.
 
     Small groups are searched side by side, each within one task, so a long thin chain does not
-    cost a Spark job per hop. Groups too large for that are searched by joins, one hop at a time.
+    cost a Spark job per hop. A group too large for that is searched by joins, one hop at a time,
+    until the part that has not been reached is small.
     """
-    direct = lookup(ties, origins.select("item").distinct(), ["item"], "semi")
+    direct = with_keys_in(ties, origins, ["item"])
     starts = direct.groupBy("member").agg(F.lit(0).alias("hops"), F.min("item").alias("origin"))
 
     shared_items = ties.groupBy("item").count().where("count > 1")
     bridges = lookup(ties, shared_items, ["item"], "semi")
     members = _roots(_star_edges(ties)).toDF("member", "root")
     members = members.join(starts.drop("hops"), "member", "left")
-    bridges = materialize(lookup(bridges, members, ["member"], "inner"))
-
-    spark = ties.sparkSession
-    too_large = F.col("count") > HOT_KEY_ROWS.value(spark)
-    large_groups = bridges.groupBy("root").count().where(too_large)
-    in_large = None
-    if not large_groups.isEmpty():
-        in_large = _search_by_joins(materialize(lookup(bridges, large_groups, ["root"], "semi")))
-        bridges = lookup(bridges, large_groups, ["root"], "anti")
+    # The ties of the members that were reached last have an origin; the others have none yet.
+    open_ties = materialize(lookup(bridges, members, ["member"], "inner"))
 
+    found, too_large = [starts], F.col("ties") > HOT_KEY_ROWS.value(ties.sparkSession)
+    for hops in count(1):
+        groups = open_ties.groupBy("root").agg(
+            F.count("*").alias("ties"), F.count("origin").alias("reached")
+        )
+        groups = groups.where("reached > 0")
+        small, large = groups.where(~too_large), groups.where(too_large)
+        found.append(_search_in_tasks(lookup(open_ties, small, ["root"], "semi"), hops))
+        if large.isEmpty():
+            return stack(*found)
+        open_ties = materialize(_one_hop(lookup(open_ties, large, ["root"], "semi")))
+        reached = open_ties.where("origin IS NOT NULL").select("member", "origin").distinct()
+        found.append(reached.withColumn("hops", F.lit(hops)))
+
+
+def _one_hop(ties: DataFrame) -> DataFrame:
+    """The ties that had no origin, with one where their member has now been reached."""
+    offers = ties.where("origin IS NOT NULL").groupBy("item").agg(F.min("origin").alias("origin"))
+    waiting = ties.where("origin IS NULL").drop("origin")
+    near = lookup(waiting, offers, ["item"], "inner")
+    return lookup(waiting, near.groupBy("member").agg(F.min("origin").alias("origin")), ["member"])
+
+
+def _search_in_tasks(ties: DataFrame, first_hop: int) -> DataFrame:
     # Origins travel without nulls, which would turn their ids into floats in pandas.
-    in_small = (
-        bridges.repartition("root")
-        .selectExpr("member", "item", "origin IS NOT NULL AS starts", "nvl(origin, 0) AS origin")
-        .mapInPandas(_search_partition, "member long, hops int, origin long")
+    origin = ("origin IS NOT NULL AS starts", "nvl(origin, 0) AS origin")
+    return (
+        ties.repartition("root")
+        .sortWithinPartitions("root")
+        .selectExpr("root", "member", "item", *origin)
+        .mapInPandas(partial(_search_partition, first_hop), "member long, hops int, origin long")
     )
-    return stack(starts, in_small, in_large)
 
 
 @runs_on_executors
-def _search_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Breadth-first search in all the whole groups of one partition at once."""
-    frames = list(batches)
-    if not frames:
-        return
-    ties = pd.concat(frames, ignore_index=True)
-    frontier, waiting = ties[ties.starts], ties.loc[~ties.starts, ["member", "item"]]
-    for hops in count(1):
-        offers = frontier.groupby("item", as_index=False).origin.min()
-        reached = waiting.merge(offers).groupby("member", as_index=False).origin.min()
-        if reached.empty:
-            return
-        yield reached.assign(hops=np.int32(hops))
-        frontier, waiting = waiting.merge(reached), waiting[~waiting.member.isin(reached.member)]
-
-
-def _search_by_joins(ties: DataFrame) -> DataFrame | None:
-    """Breadth-first search with one written table per hop."""
-    levels = [ties.where("origin IS NOT NULL").select("member", "origin").distinct()]
-    ties = ties.select("member", "item")
-    for hops in count(1):
-        used = lookup(ties, levels[-1].select("member", "origin"), ["member"], "inner")
-        offers = used.groupBy("item").agg(F.min("origin").alias("origin"))
-        near = lookup(ties, offers, ["item"], "inner").groupBy("member")
-        near = near.agg(F.lit(hops).alias("hops"), F.min("origin").alias("origin"))
-        # A neighbour of the last level that is not new lies in that level or the one before.
-        reached = materialize(near.join(stack(*levels[-2:]).select("member"), "member", "anti"))
-        if reached.isEmpty():
-            return stack(*levels[1:]) if levels[1:] else None
-        levels.append(reached)
+def _search_partition(first_hop: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Breadth-first search in many groups at once."""
+    for ties in _whole_groups(batches):
+        frontier, waiting = ties[ties.starts], ties.loc[~ties.starts, ["member", "item"]]
+        for hops in count(first_hop):
+            offers = frontier.groupby("item", as_index=False).origin.min()
+            reached = waiting.merge(offers).groupby("member", as_index=False).origin.min()
+            if reached.empty:
+                break
+            yield reached.assign(hops=np.int32(hops))
+            frontier = waiting.merge(reached)
+            waiting = waiting[~waiting.member.isin(reached.member)]
+
+
+def _whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Batches that are sorted by ``root``, recut so that no group lies in two of them."""
+    unfinished = None
+    for batch in batches:
+        rows = pd.concat([unfinished, batch], ignore_index=True)
+        in_last_group = rows.root == rows.root.iloc[-1]
+        yield rows[~in_last_group]
+        unfinished = rows[in_last_group]
+    if unfinished is not None:
+        yield unfinished

@@ -25,30 +25,49 @@ from cupel.specs import Link
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each delivered file: its shape, its number of records, and the file that it repeats."""
+    """For each delivered file: its shape, its number of records, and the file that it repeats.
+
+    The shape is 'array', 'object', 'blank' or 'unparsable'. Run it before a load: ingestion loses
+    the records of a cut-off file, and loads a file that was sent twice both times.
+    """
     return audit_files(Workspace(spark, data_dir).read("landing_files").drop("arrived_at"))
 
 
 def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each source and typed column: the delivered values that typing turns into null."""
+    """For each source and typed column: the delivered values that typing turns into null.
+
+    In bronze they look like values that were missing all along. Here the two are counted apart,
+    with the least failed text as an example.
+    """
     archive = Workspace(spark, data_dir).read("landing_files")
     return stack(*[cast_outcomes(archive, source) for source in SOURCES])
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fields that files carry but the declared layouts ignore, and declared fields left out."""
+    """Fields that files carry but the declared layouts ignore, and declared fields left out.
+
+    A fixed layout keeps a source's changes from breaking the load, but also hides them. One row per
+    source, field and kind of drift, with the records and files affected and when it began.
+    """
     archive = Workspace(spark, data_dir).read("landing_files")
     return stack(*[schema_drift(archive, source) for source in SOURCES])
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each delivery and transaction column: its nulls, its variety and its commonest value."""
+    """For each delivery and transaction column: its nulls, its variety and its commonest value.
+
+    All counts are exact. A jump from one delivery to the next usually means that the source broke.
+    """
     bronze = Workspace(spark, data_dir).read("bronze_transactions")
     return profile_columns(bronze, TRANSACTIONS.names, ["batch_no"])
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for each delivery's rows and money: dropped by a rule, already loaded or inserted."""
+    """Account for each delivery's rows and money: dropped by a rule, already loaded or inserted.
+
+    Every bronze transaction has exactly one of these outcomes, so the counts and amounts add up to
+    those of bronze.
+    """
     space = Workspace(spark, data_dir)
     payments = payment_rows(space.read("bronze_transactions"), "batch_no")
     loaded = space.read(FACT.target).select(*FACT.keys).distinct().withColumn("loaded", F.lit(True))
@@ -66,7 +85,11 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids held more than once in gold and bronze; more than one variant means a correction."""
+    """Ids held more than once in gold and bronze; more than one variant means a correction.
+
+    An insert-only merge ignores a correction to a stored id and loads both rows of a new one. One
+    row per such id, with its rows in each table and the range of their amounts.
+    """
     space = Workspace(spark, data_dir)
     pooled = stack(
         space.read(FACT.target).withColumn("in_fact", F.lit(True)),
@@ -90,7 +113,11 @@ def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers and cards that transactions refer to but no master data has ever delivered."""
+    """Customers and cards that transactions refer to but no master data has ever delivered.
+
+    Their facts can never be linked. One row per kind and id, with the rows, dates and money at
+    stake.
+    """
     space = Workspace(spark, data_dir)
     payments = payment_rows(space.read("bronze_transactions"))
 
@@ -113,7 +140,11 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merchant_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merchants whose transactions disagree about them, so that one row each loses information."""
+    """Merchants whose transactions disagree about them, so that one row each loses information.
+
+    ``tied_variants`` above 1 means that the silver row was chosen by the tie rule alone.
+    ``usual_city`` is the city that most of the merchant's transactions name.
+    """
     variants = materialize(
         Workspace(spark, data_dir)
         .read("bronze_transactions")
@@ -142,7 +173,11 @@ def merchant_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each dimension: the facts whose key is unlinked, dangling, wrong, expired or active."""
+    """For each dimension: the facts whose key is unlinked, dangling, wrong, expired or active.
+
+    A dangling key names no version, and a wrong one a version of another id; both are damage.
+    Expired versions are normal for older facts.
+    """
     space = Workspace(spark, data_dir)
 
     def states(link: Link) -> DataFrame:

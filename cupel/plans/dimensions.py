@@ -40,7 +40,11 @@ def gold_dim_first_load(
     out_dir: str | None = None,
     run_time: datetime = FIRST_RUN.time,
 ) -> DataFrame:
-    """Create the customer dimension where none exists yet, with one active version per customer."""
+    """Create the customer dimension where none exists yet, with one active version per customer.
+
+    Each version gets a surrogate key and is valid from ``run_time`` with an open end. Once the
+    table exists, the same call merges into it.
+    """
     space, spec = Workspace(spark, data_dir, out_dir), CUSTOMER_HISTORY
     return _merged(space.table(spec.target), _source(space, spec), spec, run_time)
 
@@ -51,7 +55,11 @@ def gold_dim_customers(
     out_dir: str | None = None,
     run_time: datetime = FIRST_RUN.time,
 ) -> DataFrame:
-    """Merge the latest customers into their stored history, and return all versions."""
+    """Merge the latest customers into their stored history, and return all versions.
+
+    Where a customer's latest row is newer than the active version and differs from it, that version
+    ends at ``run_time`` and the next begins. Customers that were not delivered stay as they are.
+    """
     return _merged_into_stored(Workspace(spark, data_dir, out_dir), CUSTOMER_HISTORY, run_time)
 
 
@@ -61,7 +69,11 @@ def gold_dim_cards(
     out_dir: str | None = None,
     run_time: datetime = FIRST_RUN.time,
 ) -> DataFrame:
-    """Merge the latest cards into their stored history, and return all versions."""
+    """Merge the latest cards into their stored history, and return all versions.
+
+    Months are compared as dates, so ``2/26`` after ``02/2026`` is no change. Otherwise the rules
+    are those of :func:`gold_dim_customers`.
+    """
     return _merged_into_stored(Workspace(spark, data_dir, out_dir), CARD_HISTORY, run_time)
 
 
@@ -71,7 +83,11 @@ def gold_dim_merchants(
     out_dir: str | None = None,
     run_time: datetime = FIRST_RUN.time,
 ) -> DataFrame:
-    """Merge the merchants found in transactions into their stored history; return all versions."""
+    """Merge the merchants found in transactions into their stored history; return all versions.
+
+    A merchant is what its most recently loaded transaction says. Otherwise the rules are those of
+    :func:`gold_dim_customers`.
+    """
     return _merged_into_stored(Workspace(spark, data_dir, out_dir), MERCHANT_HISTORY, run_time)
 
 
@@ -104,7 +120,11 @@ def gold_dims_from_list(
 
 
 def scd2_composite_key(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Version merchant outlets, keyed by merchant and city, over the extract and the increments."""
+    """Version merchant outlets, keyed by merchant and city, over the extract and the increments.
+
+    A chain trades in many cities under one id, which a history keyed by the id alone would record
+    as constant moves. Transactions without a city describe no outlet.
+    """
     space, spec = Workspace(spark, data_dir, out_dir), OUTLET_HISTORY
     table = space.table(spec.target)
     load_dimension(table, space.refined(MERCHANT_FLOW, FULL_EXTRACT), spec, FIRST_RUN.time)
@@ -132,7 +152,11 @@ def scd2_close_absent(
     out_dir: str | None = None,
     run_time: datetime = FIRST_RUN.time,
 ) -> DataFrame:
-    """Take the delivered cards as a full extract, and close the versions of cards that it lacks."""
+    """Take the delivered cards as a full extract, and close the versions of cards that it lacks.
+
+    An ordinary merge never does this, because an increment says nothing about the cards that it
+    leaves out. Returns every version, with ``closed_now`` marking those that this call ended.
+    """
     space, spec = Workspace(spark, data_dir, out_dir), CARD_HISTORY
     table = space.own_copy(spec.target)
     close_absent_keys(table, space.read("bronze_cards"), spec, run_time)

@@ -55,7 +55,11 @@ def bronze_ingest_restart(
 def warehouse_resume_with_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, failing: str = "dim_cards"
 ) -> DataFrame:
-    """Let one load of a full run fail midway, resume, and return the log of both attempts."""
+    """Let one load of a full run fail midway, resume, and return the log of both attempts.
+
+    The table ``failing`` dies after writing its files and before publishing them. The second
+    attempt knows only what is stored, and skips the loads that the log shows as finished.
+    """
     space = Workspace(spark, data_dir, out_dir).unused()
     doomed = _FailingWarehouse(spark, space.out_dir, failing)
     deliver(space.read("landing_files"), doomed.landing)

@@ -52,7 +52,11 @@ def approx_customer_reach(
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and the tail of purchase amounts per category, as thresholds for new loads."""
+    """The median and the tail of purchase amounts per category, as thresholds for new loads.
+
+    Refunds are left out. Each estimate is an amount that occurs; the count and the maximum are
+    exact.
+    """
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     estimates = F.percentile_approx("amount", list(quantiles.values()), QUANTILE_ACCURACY)
     purchases = Workspace(spark, data_dir).read("bronze_transactions").where(finite("amount") > 0)
@@ -64,7 +68,11 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """The merchants, cards and customers that hold enough of the transactions to skew a join."""
+    """The merchants, cards and customers that hold enough of the transactions to skew a join.
+
+    A sketch proposes the candidates, which are then counted exactly. A value is listed if it holds
+    at least ``share`` of the rows that have one.
+    """
     bronze = Workspace(spark, data_dir).read("bronze_transactions")
     hot = dominant_values(bronze, ["merchant_id", "card_id", "client_id"], share)
     return hot.withColumnRenamed("value_rows", "estimated_rows")

@@ -19,13 +19,21 @@ from cupel.specs import Link
 def gold_fact_first_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Create the fact table from the valid transactions, linked to the active versions."""
+    """Create the fact table from the valid transactions, linked to the active versions.
+
+    A key stays null if its id has no active version, or several; ids of the second kind are
+    reported. Linking never drops or multiplies a row.
+    """
     space = Workspace(spark, data_dir, out_dir)
     return _merged(space, space.table(FACT.target))
 
 
 def gold_fact_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add unseen transactions to the stored facts, and fill every missing surrogate key."""
+    """Add unseen transactions to the stored facts, and fill every missing surrogate key.
+
+    A stored id is ignored even if its values differ; :func:`fact_apply_corrections` is for those. A
+    key that is filled stays, so a fact goes on showing its customer as they were then.
+    """
     space = Workspace(spark, data_dir, out_dir)
     return _merged(space, space.own_copy(FACT.target))
 
@@ -45,7 +53,11 @@ def fact_late_dimension(
 
 
 def fact_as_of_link(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link each fact to the versions valid when it happened, not to those active at its load."""
+    """Link each fact to the versions valid when it happened, not to those active at its load.
+
+    The two differ for payments that arrive late. A key is null where no version covers the date,
+    and ``keys_moved`` counts the keys that differ from the stored ones. Nothing is written.
+    """
     space = Workspace(spark, data_dir)
     dimensions = {link: space.read(link.dimension) for link in FACT.links}
     return link_keys_as_of(space.read(FACT.target), dimensions, "transaction_date")
@@ -54,7 +66,11 @@ def fact_as_of_link(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_apply_corrections(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Upsert re-sent and corrected transactions, so that each id holds its latest values once."""
+    """Upsert re-sent and corrected transactions, so that each id holds its latest values once.
+
+    One row per id, whose ``effect`` is 'kept', 'inserted', 'resent' with the same values, or
+    'corrected'.
+    """
     space = Workspace(spark, data_dir, out_dir)
     source = space.refined(UNSTAGED_PAYMENT_FLOW)
     corrected = correct_facts(space.own_copy(FACT.target), source, FACT)

@@ -26,7 +26,10 @@ _PERIOD = ("start_date", "end_date")
 
 
 def scd2_current_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The present state: every active card version with its owner's current credit standing."""
+    """The present state: every active card version with its owner's current credit standing.
+
+    A card whose owner is unknown or inactive keeps its row, with nulls for the owner.
+    """
     space = Workspace(spark, data_dir)
     details = ("card_id", "client_id", "card_brand", "card_type", "expires", "credit_limit")
     cards = space.read("dim_cards").where("is_active")
@@ -37,7 +40,11 @@ def scd2_current_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids of all dimensions that have no active version, several, or gaps or overlaps."""
+    """The ids of all dimensions that have no active version, several, or gaps or overlaps.
+
+    Stopped or doubled runs leave such damage, and facts of an id that is not active exactly once
+    cannot be linked. Sound ids have no row; :func:`scd2_repair` shows the cure.
+    """
     space = Workspace(spark, data_dir)
     versions = {
         spec.target: space.read(spec.target).selectExpr(
@@ -49,12 +56,19 @@ def scd2_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_changed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An audit trail that names the attributes which each new customer version changed."""
+    """An audit trail that names the attributes which each new customer version changed.
+
+    One row per version that has a predecessor. An empty list marks a redundant version.
+    """
     return change_trail(Workspace(spark, data_dir).read("dim_customers"), CUSTOMER_HISTORY)
 
 
 def scd2_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the merchant history from bronze, with a version per change instead of per run."""
+    """Rebuild the merchant history from bronze, with a version per change instead of per run.
+
+    A run sees only the latest state, and so misses changes that came and went between two runs.
+    Here each version starts when its row was loaded.
+    """
     space = Workspace(spark, data_dir, out_dir)
     versions = backfill_history(space.refined(MERCHANT_FLOW), MERCHANT_HISTORY)
     return space.table(MERCHANT_HISTORY.target).replace(versions).read()
@@ -77,7 +91,11 @@ def scd2_monthly_snapshots(
     out_dir: str | None = None,
     dates: Sequence[date] = REPORTING_DATES,
 ) -> DataFrame:
-    """Store the customer book as it stood on each reporting date, one replaceable part per date."""
+    """Store the customer book as it stood on each reporting date, one replaceable part per date.
+
+    One row per date and customer that had a valid version as that day began. Dates that were stored
+    before and are not given again stay as they are.
+    """
     space = Workspace(spark, data_dir, out_dir)
     columns = ("customer_id", "surrogate_key", "credit_score", "total_debt", "yearly_income")
     versions = space.read("dim_customers").select(*columns, *_PERIOD)
@@ -86,7 +104,11 @@ def scd2_monthly_snapshots(
 
 
 def scd2_joint_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which both a card's limit and its owner's credit standing were constant."""
+    """The periods in which both a card's limit and its owner's credit standing were constant.
+
+    One row for each card version and version of its owner that were valid together, so that the two
+    can be read side by side for any moment.
+    """
     space = Workspace(spark, data_dir)
     cards = space.read("dim_cards").selectExpr(
         "surrogate_key AS card_sk", "card_id", "client_id AS customer_id", "credit_limit", *_PERIOD

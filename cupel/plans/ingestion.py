@@ -16,21 +16,33 @@ from cupel.specs import SourceSpec
 def bronze_ingest_users(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Ingest the customer files that are not loaded yet; return the flat, typed bronze rows."""
+    """Ingest the customer files that are not loaded yet; return the flat, typed bronze rows.
+
+    One row per record, repeats included. Dollar signs and thousands separators are stripped from
+    the numbers; a value that still cannot be read becomes null.
+    """
     return _ingest(Workspace(spark, data_dir, out_dir), USERS)
 
 
 def bronze_ingest_cards(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Ingest the card files that are not loaded yet; return the flat, typed bronze rows."""
+    """Ingest the card files that are not loaded yet; return the flat, typed bronze rows.
+
+    One row per record, repeats included. Flags such as ``YES`` become booleans and the credit limit
+    a number; the two month columns stay text until silver.
+    """
     return _ingest(Workspace(spark, data_dir, out_dir), CARDS)
 
 
 def bronze_ingest_transactions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Ingest the transaction files that are not loaded yet; return the flat, typed bronze rows."""
+    """Ingest the transaction files that are not loaded yet; return the flat, typed bronze rows.
+
+    One row per record, and one row of nulls for a file that cannot be parsed, so that no bad
+    delivery stops the load or passes unseen. The key rules of silver drop that row.
+    """
     return _ingest(Workspace(spark, data_dir, out_dir), TRANSACTIONS)
 
 

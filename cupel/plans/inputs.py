@@ -23,20 +23,25 @@ _VALIDITY = """
     end_date timestamp_ntz"""
 
 INPUT_SCHEMAS = {
+    # An archive with the whole text of each delivered file. Delivery 1 is the full extract.
     "landing_files": """
         file_id bigint, src string, batch_no int, arrived_at timestamp_ntz, body string""",
+    # One typed row per delivered record, which no rule has checked yet.
     "bronze_users": f"{_CUSTOMER}, {_DELIVERY}",
     "bronze_cards": f"{_CARD.format(month='string')}, {_DELIVERY}",
     "bronze_transactions": f"""
         transaction_id bigint, transaction_date timestamp_ntz, amount double, client_id bigint,
         card_id bigint, use_chip string, {_MERCHANT}, errors string, {_DELIVERY}""",
+    # One row per version.
     "dim_customers": f"surrogate_key string, {_CUSTOMER}, {_VALIDITY}",
     "dim_cards": f"surrogate_key string, {_CARD.format(month='date')}, {_VALIDITY}",
     "dim_merchants": f"surrogate_key string, {_MERCHANT}, {_VALIDITY}",
+    # One row per loaded payment; a refund has a negative amount.
     "fact_transactions": """
         transaction_id bigint, transaction_date timestamp_ntz, amount double, customer_id bigint,
         card_id bigint, use_chip string, merchant_id bigint, modified_date timestamp_ntz,
         customer_sk string, card_sk string, merchant_sk string""",
+    # A scheduler's log, with one row per attempt at a task.
     "task_runs": """
         run_id bigint, job_id bigint, task_key string, attempt int, target_table string,
         compute_name string, period_start_time timestamp_ntz, period_end_time timestamp_ntz,

@@ -17,37 +17,62 @@ REPORT_TIME = datetime(2024, 9, 30)
 def monitor_recent_runs(
     spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME, days: int = 7
 ) -> DataFrame:
-    """What ran in the days before ``now``: job, task, time, cluster, outcome and duration."""
+    """What ran in the days before ``now``: job, task, time, cluster, outcome and duration.
+
+    One row per attempt. One that never reported back has no duration.
+    """
     return task_log.recent_attempts(_task_runs(spark, data_dir), now, timedelta(days=days))
 
 
 def monitor_table_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each table: its latest load status, last success, failures and records processed."""
+    """For each table: its latest load status, last success, failures and records processed.
+
+    The first place to look when a table seems stale. Only successful loads count towards the
+    records.
+    """
     return task_log.table_status(_task_runs(spark, data_dir))
 
 
 def monitor_job_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each run of a job: when it ran, how many attempts it took, and how it ended."""
+    """For each run of a job: when it ran, how many attempts it took, and how it ended.
+
+    A failure that a retry made good does not fail the run.
+    """
     return task_log.job_runs(_task_runs(spark, data_dir))
 
 
 def monitor_failure_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each unbroken spell of failures of a task, and when the task recovered."""
+    """Each unbroken spell of failures of a task, and when the task recovered.
+
+    A spell may span several runs of the job. ``recovered_at`` is null while it lasts.
+    """
     return task_log.failure_spells(_task_runs(spark, data_dir))
 
 
 def monitor_compute_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each cluster and day: how many tasks ran, for how long, and how many at once."""
+    """For each cluster and day: how many tasks ran, for how long, and how many at once.
+
+    An attempt counts on the day that it began, but adds to the peak for as long as it runs. The
+    peak is what a cluster must be sized for.
+    """
     return task_log.compute_usage(_task_runs(spark, data_dir))
 
 
 def monitor_volume_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loads that succeeded but processed far more or far fewer records than their task does."""
+    """Loads that succeeded but processed far more or far fewer records than their task does.
+
+    An empty or doubled delivery raises no error. A load is flagged beyond three times, or below a
+    third of, the median of the seven before it.
+    """
     return task_log.volume_outliers(_task_runs(spark, data_dir))
 
 
 def monitor_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each delivery: the reporting months that it touches, and how late its rows came."""
+    """For each delivery: the reporting months that it touches, and how late its rows came.
+
+    An old month here is one whose published figures have just changed. Negative delays point to
+    wrong clocks at the source.
+    """
     delay = F.date_diff(day_of("loaded_at"), day_of("transaction_date"))
     return (
         Workspace(spark, data_dir)
@@ -63,7 +88,11 @@ def monitor_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monitor_transaction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each month and channel: the faults that transactions ended in, and their rates."""
+    """For each month and channel: the faults that transactions ended in, and their rates.
+
+    It reads bronze, because silver leaves the comma-separated error text behind. A transaction
+    counts once under each fault that it names.
+    """
     channel = F.struct(month_of("transaction_date").alias("transaction_month"), "use_chip")
     # Every row also counts under a null fault, which gives the channel's total in the same pass.
     faults = """explode(array_append(

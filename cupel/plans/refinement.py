@@ -32,22 +32,38 @@ from cupel.specs import FlowSpec
 def silver_transactions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Stream bronze transactions through staging and the key rules into the silver payments."""
+    """Stream bronze transactions through staging and the key rules into the silver payments.
+
+    A payment needs its own id and those of its customer, card and merchant. The merchant's
+    attributes and the error text stay behind. Repeats are kept; the fact load decides about them.
+    """
     return _refine(Workspace(spark, data_dir, out_dir), STAGING_FLOW, PAYMENT_FLOW)
 
 
 def silver_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the customer stream into a table with the latest row of each customer."""
+    """Upsert the customer stream into a table with the latest row of each customer.
+
+    Latest means the greatest ``loaded_at``, so a held-up row never overwrites a newer one. The
+    winner replaces the whole row, nulls included. Rows without an id are dropped and counted.
+    """
     return _refine(Workspace(spark, data_dir, out_dir), CUSTOMER_FLOW)
 
 
 def silver_cards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the card stream into a table with the latest row of each card, months as dates."""
+    """Upsert the card stream into a table with the latest row of each card, months as dates.
+
+    ``expires`` and ``acct_open_date`` become the first day of their month, or null, before rows are
+    compared. Otherwise the rules are those of :func:`silver_customers`.
+    """
     return _refine(Workspace(spark, data_dir, out_dir), CARD_FLOW)
 
 
 def silver_merchants(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the merchants that transactions describe into a table with the latest row of each."""
+    """Upsert the merchants that transactions describe into a table with the latest row of each.
+
+    No source delivers merchants as such. Every transaction that names one counts, even if the
+    payment itself is refused. Otherwise the rules are those of :func:`silver_customers`.
+    """
     return _refine(Workspace(spark, data_dir, out_dir), MERCHANT_FLOW)
 
 
@@ -82,7 +98,12 @@ def silver_refresh_all(spark: SparkSession, data_dir: str, out_dir: str | None =
 def silver_version_diff(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Load the customers in two runs, and list those whose row differs between the two versions."""
+    """Load the customers in two runs, and list those whose row differs between the two versions.
+
+    A customer is 'inserted', 'updated' with the number of changed attributes, or merely
+    'restamped'. The table keeps no history of its own, so this is how to learn what an upsert
+    overwrote.
+    """
     space, flow = Workspace(spark, data_dir, out_dir).unused(), CUSTOMER_FLOW
     table = space.table(flow.target)
     first, second = (
@@ -93,7 +114,11 @@ def silver_version_diff(
 
 
 def rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each silver table, rule and delivery: the rows passed, failed and dropped in all."""
+    """For each silver table, rule and delivery: the rows passed, failed and dropped in all.
+
+    A row counts under every rule that it breaks, but only once in ``rows_dropped``. Rules without
+    failures are listed too, so that a clean delivery can be told from an unchecked one.
+    """
     space = Workspace(spark, data_dir)
     checked = [(PAYMENT_FLOW, payment_rows(space.read("bronze_transactions"), "batch_no"))]
     checked += [(flow, space.read(flow.source)) for flow in KEYED_FLOWS]

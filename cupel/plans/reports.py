@@ -23,7 +23,10 @@ CREDIT_BAND_WIDTH = 50
 
 
 def star_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly spending by gender, card brand and merchant state, as they were when linked."""
+    """Monthly spending by gender, card brand and merchant state, as they were when linked.
+
+    Unlinked facts count under null attributes, so the groups add up to the whole fact table.
+    """
     space = Workspace(spark, data_dir)
     shown = {CUSTOMER_LINK: "gender", CARD_LINK: "card_brand", MERCHANT_LINK: "merchant_state"}
     star = space.read(FACT.target)
@@ -37,7 +40,11 @@ def star_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spending by merchant state, city and category, with subtotals; depth 0 is the grand total."""
+    """Spending by merchant state, city and category, with subtotals; depth 0 is the grand total.
+
+    ``depth`` tells how many of the three columns a row is grouped by, which sets a subtotal apart
+    from a merchant that has no state.
+    """
     space, levels = Workspace(spark, data_dir), ("merchant_state", "merchant_city", "mcc")
     usage = _subtotals(space.read(FACT.target), ["merchant_sk", "card_id"])
     located = through_link(usage, space.read("dim_merchants"), MERCHANT_LINK, *levels)
@@ -47,7 +54,11 @@ def star_spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_as_was_as_is(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spending by the credit band that customers had when linked and the band they have now."""
+    """Spending by the credit band that customers had when linked and the band they have now.
+
+    Rows in which the two differ show the money that a report moves from one band to another when it
+    joins by customer id instead of by surrogate key.
+    """
     space = Workspace(spark, data_dir)
     versions = space.read("dim_customers")
     band = f"try_subtract(credit_score, pmod(credit_score, {CREDIT_BAND_WIDTH}))"
@@ -63,7 +74,10 @@ def star_as_was_as_is(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_summary_mart(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store one reporting row per current customer, with their cards, credit and spending."""
+    """Store one reporting row per current customer, with their cards, credit and spending.
+
+    Cards are those that are active now; spending covers all of the customer's facts, linked or not.
+    """
     space = Workspace(spark, data_dir, out_dir)
     customers = current_versions(space.read("dim_customers"), ["customer_id"])
     wallets = (
@@ -92,7 +106,10 @@ def customer_summary_mart(
 
 
 def top_merchants_by_state(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """The merchants with the highest net takings in each state."""
+    """The merchants with the highest net takings in each state.
+
+    Refunds are deducted. A merchant that has moved counts in each state for what it took there.
+    """
     space = Workspace(spark, data_dir)
     paid = space.read(FACT.target).where("amount IS NOT NULL")
     usage, versions = _subtotals(paid, ["merchant_id", "merchant_sk"]), space.read("dim_merchants")
@@ -107,7 +124,10 @@ def top_merchants_by_state(spark: SparkSession, data_dir: str, places: int = 10)
 
 
 def card_limit_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each card's monthly net spending against the highest limit its payments were linked to."""
+    """Each card's monthly net spending against the highest limit its payments were linked to.
+
+    One row per card and month. The share and the flag are null without a positive limit.
+    """
     space = Workspace(spark, data_dir)
     paid = space.read(FACT.target).where("transaction_date IS NOT NULL AND amount IS NOT NULL")
     usage = _subtotals(paid, ["card_id", "card_sk", _month()])

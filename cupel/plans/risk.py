@@ -18,7 +18,11 @@ VELOCITY_SPANS = {"24h": timedelta(hours=24), "30d": timedelta(days=30)}
 
 
 def risky_card_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments made with a leaked or expired card, or by someone other than the card's owner."""
+    """Payments made with a leaked or expired card, or by someone other than the card's owner.
+
+    Each payment is held against the card version that it is linked to, so unlinked payments are
+    left out. A card is good until its month of expiry is over.
+    """
     space = Workspace(spark, data_dir)
     facts, cards = space.read(FACT.target), space.read("dim_cards")
     details = ("client_id AS owner_id", "expires", "card_on_dark_web")
@@ -36,14 +40,22 @@ def risky_card_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def card_rolling_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each payment with its card's count and sum over the last day and the last thirty days."""
+    """Each payment with its card's count and sum over the last day and the last thirty days.
+
+    These are the inputs of velocity checks. Both spans include the payment itself and any others at
+    the same moment. Undated payments are left out.
+    """
     dated = Workspace(spark, data_dir).read(FACT.target).where("transaction_date IS NOT NULL")
     payments = dated.select("transaction_id", "card_id", "transaction_date", "amount")
     return trailing_totals(payments, ["card_id"], "transaction_date", "amount", VELOCITY_SPANS)
 
 
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each refund with the latest earlier purchase of the same amount, card and merchant."""
+    """Each refund with the latest earlier purchase of the same amount, card and merchant.
+
+    Facts do not say which purchase a refund reverses. Each refund is matched on its own, so one
+    purchase may serve several, and a refund without any keeps its row.
+    """
     columns = ("transaction_id", "transaction_date", "card_id", "merchant_id", "amount")
     facts = Workspace(spark, data_dir).read(FACT.target).selectExpr(*columns, "abs(amount) AS size")
     refunds, purchases = facts.where("amount < 0"), facts.where("amount > 0")
@@ -54,7 +66,11 @@ def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Households or rings: customers connected, by chains of any length, through shared cards."""
+    """Households or rings: customers connected, by chains of any length, through shared cards.
+
+    One row per customer. A group is named after its least customer id, and a customer who shares no
+    card is a group of one.
+    """
     ties = _ties(Workspace(spark, data_dir).read("bronze_transactions"), "client_id")
     members = member_groups(ties)
     # All users of a card are in one group, so any one of them can stand for the card.
@@ -70,7 +86,11 @@ def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leak_exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many shared cards lie between each customer and the nearest leaked card."""
+    """How many shared cards lie between each customer and the nearest leaked card.
+
+    It orders a review: 0 for those who used a leaked card, 1 for those who share a card with them,
+    and so on without limit. Both columns are null where no chain leads to a leak.
+    """
     space = Workspace(spark, data_dir)
     ties = _ties(space.read(FACT.target), "customer_id")
     leaked = space.read("dim_cards").where("is_active AND card_on_dark_web")

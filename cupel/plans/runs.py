@@ -11,7 +11,11 @@ from cupel.sources.landing import deliver
 def warehouse_first_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Build all twelve tables in one run; return the facts with attributes of their versions."""
+    """Build all twelve tables in one run; return the facts with attributes of their versions.
+
+    The archived files are put into the landing folders, and an ordinary run takes them from there.
+    It is the way to rebuild a warehouse from nothing.
+    """
     space = Workspace(spark, data_dir, out_dir).unused()
     warehouse = space.warehouse()
     deliver(space.read("landing_files"), warehouse.landing)

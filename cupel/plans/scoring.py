@@ -37,7 +37,11 @@ PAYMENT_HABITS = (
 def learn_transaction_errors(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Learn from the extract which transactions end in an error, and score all later ones."""
+    """Learn from the extract which transactions end in an error, and score all later ones.
+
+    One row per later transaction, with what happened and the ``error_probability`` that the saved
+    model gave it. The area under the ROC curve is saved beside the model.
+    """
     space = Workspace(spark, data_dir, out_dir)
     bronze, folder = space.read("bronze_transactions"), _model_folder(space, "transaction_errors")
     ErrorModel.fit(bronze.where(FULL_EXTRACT)).save(spark, folder)
@@ -48,7 +52,11 @@ def learn_transaction_errors(
 
 
 def learn_credit_limit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Estimate each active card's limit from card and owner, to fill gaps and spot odd limits."""
+    """Estimate each active card's limit from card and owner, to fill gaps and spot odd limits.
+
+    One row per active card version. The mean absolute error on the cards that are ``held_out`` from
+    training is saved beside the model.
+    """
     space = Workspace(spark, data_dir, out_dir)
     owners = current_versions(space.read("dim_customers"), ["customer_id"]).select(*USERS.names)
     columns = ("surrogate_key AS card_sk", *CARDS.names, f"{HELD_OUT_CARDS} AS held_out")
@@ -69,7 +77,11 @@ def learn_credit_limit(spark: SparkSession, data_dir: str, out_dir: str | None =
 def learn_customer_segments(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, segments: int = 5
 ) -> DataFrame:
-    """Divide current customers into segments of similar age, credit score, income and debt."""
+    """Divide current customers into segments of similar age, credit score, income and debt.
+
+    One row per active customer version. One that lacks a feature is not ``complete`` and gets no
+    segment.
+    """
     space = Workspace(spark, data_dir, out_dir)
     customers = space.read("dim_customers").where("is_active")
     model = Segmentation.fit(customers, SEGMENT_FEATURES, segments)

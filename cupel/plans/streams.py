@@ -62,7 +62,11 @@ def stream_landing_to_silver(
 def stream_dedup_transactions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Pass each transaction id on to silver only once, however much later it is sent again."""
+    """Pass each transaction id on to silver only once, however much later it is sent again.
+
+    The first valid delivery wins, and later rows never replace it. The table itself is the memory
+    of the ids seen. The number of repeats dropped is logged.
+    """
     space = Workspace(spark, data_dir, out_dir)
     table = space.table("unique_transactions")
     first_only = FirstDeliveries(table, FACT.keys, order=["modified_date"])
@@ -73,7 +77,11 @@ def stream_dedup_transactions(
 def stream_scd2_customers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Maintain the customer history straight from the change stream, one delivery at a time."""
+    """Maintain the customer history straight from the change stream, one delivery at a time.
+
+    A version starts when its row was loaded rather than at the time of a run, and ``opened_batch``
+    names the delivery that brought it.
+    """
     space, flow, spec = Workspace(spark, data_dir, out_dir), CUSTOMER_FLOW, CUSTOMER_HISTORY
     history = ChangeHistory(space.table(flow.target), space.table(spec.target), spec)
 
@@ -99,7 +107,10 @@ def stream_fact_link(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def stream_daily_totals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep daily totals per merchant category current, correcting past days as late rows arrive."""
+    """Keep daily totals per merchant category current, correcting past days as late rows arrive.
+
+    There is no watermark, because a single row from a wrong clock would move it past all real ones.
+    """
     space, keys = Workspace(spark, data_dir, out_dir), ["transaction_day", "mcc"]
     table = space.table("daily_category_totals")
     dated = _payments(space, "mcc", "errors").where("transaction_date IS NOT NULL")
@@ -120,7 +131,11 @@ def stream_daily_totals(
 
 
 def stream_card_bursts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep a table of bursts: three or more uses of a card, each within 30 minutes of the last."""
+    """Keep a table of bursts: three or more uses of a card, each within 30 minutes of the last.
+
+    Stolen cards are tried out in quick succession. A late row may lengthen a burst, or join two
+    into one.
+    """
     space = Workspace(spark, data_dir, out_dir)
     uses = (
         space.stream("bronze_transactions")
@@ -138,7 +153,11 @@ def stream_card_bursts(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_failure_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Watch the scheduler's log, and keep one alert for each job run in which a task failed."""
+    """Watch the scheduler's log, and keep one alert for each job run in which a task failed.
+
+    An alert is updated rather than repeated as more of its run is logged. ``unresolved_tasks``
+    falls to 0 once every failed task has succeeded on a retry.
+    """
     space = Workspace(spark, data_dir, out_dir)
     watch = FailureAlerts(space.table("task_outcomes"), space.table("failure_alerts"))
     run_steps(space.stream("task_runs"), watch, space.progress("failure_alerts"))

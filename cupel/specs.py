@@ -32,6 +32,10 @@ class SourceSpec:
     layer = "bronze"
     inputs = ()
 
+    def __post_init__(self) -> None:
+        if repeated := sorted({name for name in self.names if self.names.count(name) > 1}):
+            raise ValueError(f"{self.name} has several fields named {repeated[0]}; use an alias")
+
     @property
     def target(self) -> str:
         return f"bronze_{self.name}"
@@ -160,6 +164,8 @@ class WarehouseSpec:
                 raise ValueError(f"{spec.target} is listed twice")
             if later := set(spec.inputs) & set(names[position:]):
                 raise ValueError(f"{spec.target} must be listed after {', '.join(sorted(later))}")
+            if isinstance(spec, FlowSpec | FactSpec) and self._is_updated(spec.source):
+                raise ValueError(f"{spec.target} cannot stream {spec.source}, whose rows change")
 
     def names(self, layer: str | None = None) -> list[str]:
         return [spec.target for spec in self.tables if layer in (None, spec.layer)]
@@ -175,3 +181,7 @@ class WarehouseSpec:
         if name not in sources:
             raise ValueError(f"unknown source {name!r}; choose from {', '.join(sources)}")
         return sources[name]
+
+    def _is_updated(self, name: str) -> bool:
+        """Tables with keys are merged into; all others are only appended to."""
+        return any(spec.target == name and getattr(spec, "keys", ()) for spec in self.tables)

@@ -18,6 +18,7 @@ from cupel.loads.facts import FactLoader, active_keys_table
 from cupel.run_log import FAILED, SUCCESS, LogEntry, RunLog
 from cupel.sources.landing import source_folder
 from cupel.sources.readers import ParquetSource, Source
+from cupel.sources.storage import Storage
 from cupel.sources.versioned import Step, VersionedTable
 from cupel.specs import DimensionSpec, FactSpec, FlowSpec, SourceSpec, TableSpec, WarehouseSpec
 from cupel.streaming.ingest import bronze_rows, bronze_schema
@@ -93,10 +94,17 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def exists(self, name: str) -> bool:
+        """Whether a load has created the table yet."""
+        table = self.table(name)
+        if isinstance(table, VersionedTable):
+            return table.snapshot().exists
+        return name in self.external or Storage(self.spark, self.root).exists(self.path(name))
+
     def create_views(self, layer: str | None = None) -> None:
-        """Let SQL in this session name the tables, as they stand now, and the ``run_log``."""
+        """Let SQL in this session name the tables that exist, as they stand, and ``run_log``."""
         self.run_log.read().createOrReplaceTempView("run_log")
-        for name in self.spec.names(layer):
+        for name in filter(self.exists, self.spec.names(layer)):
             self.read(name).createOrReplaceTempView(name)
 
     def unused_folders(self, keep: int) -> list[str]:

@@ -68,6 +68,8 @@ def test_a_failed_run_of_another_model_ends_with_an_error_and_is_resumed(spark,
     obstacle.touch()
     assert main(["run", *where]) == 1
     obstacle.unlink()
+    main(["sql", *where, "SELECT run_status FROM run_log"])
+    assert "FAILED" in capsys.readouterr().out
     assert main(["resume", *where]) == 0
     assert capsys.readouterr().out.split() == "bronze_users rows_read 1, rows_total 1".split()
 

@@ -40,7 +40,8 @@ def test_each_member_is_grouped_with_the_least_member_that_it_reaches(spark, eit
     assert_rows(member_groups(frame(spark, TIES, *tangle)), expected.items())
 
 
-def test_each_member_gets_the_least_of_its_nearest_origins(spark, either_plan, tangle):
+def test_each_member_gets_the_least_of_its_nearest_origins(spark, configure, either_plan, tangle):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 5})
     origins, nearest = range(-60, -40), {}
     for origin in origins:
         for member, hops in distances(tangle, origin).items():
@@ -61,7 +62,12 @@ def test_a_long_chain_that_is_scattered_over_partitions_is_one_group(spark, conf
     assert_rows(member_groups(frame(spark, TIES, *ties)), [(member, BIG) for member in members])
 
 
-def test_there_is_no_limit_on_hops(spark):
+def test_a_long_chain_behind_a_crowd_is_followed_to_its_end(spark, configure):
+    configure({"spark.cupel.hotKeyRows": 1000})
     members, ties = chain(300)
-    found = hops_from_items(frame(spark, TIES, *ties), frame(spark, "item long", (0,)))
-    assert_rows(found, [(member, hops, 0) for hops, member in enumerate(members)])
+    crowd = range(2000)
+    tied = frame(spark, TIES, *ties, *[(member, 1) for member in crowd])
+    assert_rows(
+        hops_from_items(tied, frame(spark, "item long", (0,))),
+        [(member, hops, 0) for hops, member in enumerate(members)] + [(m, 1, 0) for m in crowd],
+    )

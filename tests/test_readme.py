@@ -4,6 +4,7 @@ import re
 from pathlib import Path
 
 from cupel import Warehouse, settings
+from cupel.plans.catalog import JOBS
 from tests.deliveries import drop_file
 from tests.support import assert_rows
 
@@ -23,6 +24,10 @@ def test_the_declared_warehouse_loads(spark, tmp_path):
     assert_rows(warehouse.read("fact_sales"), [(1, 5.0, 7, shop.surrogate_key)])
 
 
+def test_every_job_is_listed():
+    assert set(JOBS) <= set(re.findall(r"`(\w+)`", README))
+
+
 def test_every_setting_is_described():
     known = {item.name for item in vars(settings).values() if isinstance(item, settings.Setting)}
     assert set(re.findall(r"spark\.cupel\.\w+", README)) == known

@@ -32,6 +32,17 @@ def test_a_table_may_be_listed_only_once():
         WarehouseSpec("shops", (SHOPS, COPY, COPY))
 
 
+def test_only_appended_tables_can_be_streamed():
+    latest = FlowSpec("bronze_shops", "latest", keys=("shop_id",))
+    with pytest.raises(ValueError, match="copy cannot stream latest"):
+        WarehouseSpec("shops", (SHOPS, latest, FlowSpec("latest", "copy")))
+
+
+def test_leaves_of_the_same_name_need_an_alias():
+    with pytest.raises(ValueError, match="several fields named id"):
+        SourceSpec("sales", (Field("sale.id"), Field("sale.shop.id")))
+
+
 def test_unknown_names_are_refused_with_the_choices():
     with pytest.raises(ValueError, match="unknown source 'loans'; choose from cards, users"):
         CARD_PAYMENTS.source("loans")
