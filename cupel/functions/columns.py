@@ -35,7 +35,8 @@ def count_true(conditions: Sequence[Column]) -> Column:
 def finite(value: ColumnOrName) -> Column:
     """The value as a double, or null where it is NaN or infinite."""
     number = as_column(value).cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    # Named twice in the condition, a costly value is computed once and shared with the result.
+    return F.when((number > float("-inf")) & (number < float("inf")), number)
 
 
 def has_text(value: ColumnOrName) -> Column:

@@ -27,8 +27,8 @@ class Parser:
 
     def __call__(self, text: ColumnOrName) -> Column:
         value = as_column(text)
-        if self.ignore:
-            value = F.translate(value, self.ignore, "")
+        for character in self.ignore:
+            value = F.replace(value, F.lit(character))
         if self.notation:
             value = F.regexp_extract(value, rf"\A\s*({self.notation})\s*\z", 1)
         if self.sql_type == "string":

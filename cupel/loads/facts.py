@@ -1,7 +1,7 @@
 """Loads of a stored fact table.
 
 Fully linked rows are written once and never again. Rows that still lack a surrogate key lie in a
-part of their own, which is all that a later run has to rewrite.
+part of their own, of which a later run rewrites only the folders where it can fill a key.
 """
 
 import logging
@@ -56,7 +56,7 @@ class FactLoader:
     def merge(self, source: DataFrame | None = None, step: Step | None = None) -> dict[str, int]:
         """Insert the unseen rows of ``source``, then fill the missing keys of old and new rows."""
         current = self.table.snapshot()
-        return self._load(current, source, current.holding(self._layout, ["waiting"]), step)
+        return self._load(current, source, self._worth_reopening(current), step)
 
     def append(self, source: DataFrame, step: Step | None = None) -> dict[str, int]:
         """Insert and link the unseen rows of ``source``, and leave all stored rows as they are."""
@@ -95,6 +95,17 @@ class FactLoader:
         log.info("%s: %s", self.spec.target, figures)
         return figures
 
+    def _worth_reopening(self, current: Snapshot) -> list[Folder]:
+        """The folders in which a key can now be filled, and those that another writer left."""
+        folders = current.holding(self._layout, ["waiting"])
+        waiting = [folder for folder in folders if folder.layout == self._layout.label]
+        unsorted = [folder for folder in folders if folder.layout != self._layout.label]
+
+        def fillable(rows: DataFrame) -> DataFrame:
+            return link_keys(rows, self._lookups).where("keys_filled > 0")
+
+        return unsorted + current.containing(waiting, fillable)
+
     def _new_rows(self, current: Snapshot, source: DataFrame) -> DataFrame:
         if current.exists:
             source = unseen(source, current.read(), self.spec.keys)

@@ -48,8 +48,9 @@ def fact_late_dimension(
     space = Workspace(spark, data_dir, out_dir)
     table = space.own_copy(FACT.target)
     FactLoader(table, FACT, space.dimensions()).merge()
-    examined = table.snapshot().read_with_notes().where("keys_filled IS NOT NULL").drop("inserted")
-    return examined.withColumn("pending", F.expr(lacks_key(FACT.links)))
+    rows = table.snapshot().read_with_notes().drop("inserted").fillna({"keys_filled": 0})
+    pending = F.expr(lacks_key(FACT.links))
+    return rows.withColumn("pending", pending).where("keys_filled > 0 OR pending")
 
 
 def fact_as_of_link(spark: SparkSession, data_dir: str) -> DataFrame:

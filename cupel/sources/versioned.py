@@ -14,7 +14,7 @@ files that nobody reads, and earlier versions stay readable. Nothing is ever del
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 from uuid import uuid4
@@ -92,6 +92,18 @@ class Snapshot:
         """The folders that may hold rows of these parts. A folder of another layout always may."""
         return [f for f in self.folders if f.layout != layout.label or f.part in parts]
 
+    def containing(
+        self, folders: Sequence[Folder], pick: Callable[[DataFrame], DataFrame]
+    ) -> list[Folder]:
+        """Those of the folders, all written by loads, that hold a row which ``pick`` keeps."""
+        if not folders:
+            return []
+        write_and_part = F.expr("slice(split(_metadata.file_path, '/'), -3, 2)")
+        picked = pick(self.read(folders).withColumn("_folder", write_and_part))
+        names = picked.select(F.array_join("_folder", "/")).distinct().collect()
+        endings = tuple(unquote(name) for (name,) in names)
+        return [folder for folder in folders if folder.path.endswith(endings)]
+
     def read(self, folders: Iterable[Folder] | None = None) -> DataFrame:
         """All rows, or those of some folders. A column added later is null in older rows."""
         return self._scan(self.folders if folders is None else folders, self.schema)

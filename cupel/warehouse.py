@@ -275,8 +275,7 @@ class Warehouse:
         if not steps:
             # Nothing is new, but a late dimension row may have come for facts that wait for it.
             steps.append(loader.merge(source.empty()))
-        totals = {name: sum(step[name] for step in steps) for name in ("inserted", "filled")}
-        return steps[-1] | totals
+        return {name: sum(step[name] for step in steps) for name in steps[0]}
 
     def _versions(self, name: str) -> DataFrame:
         table = self.table(name)

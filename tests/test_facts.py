@@ -52,6 +52,15 @@ def test_a_late_dimension_row_fills_waiting_facts_and_rewrites_no_others(spark,
     assert_rows(table.read(), [(1, 1, 0, "a"), (2, 2, 0, "b")])
 
 
+def test_facts_that_go_on_waiting_are_not_rewritten(spark, either_plan, table, loader):
+    for number in (1, 2):
+        loader().merge(frame(spark, SALES, (number, number, 0)))
+    orphans, _ = table.snapshot().folders
+    loader((2, "b", True)).merge()
+    assert orphans in table.snapshot().folders
+    assert_rows(table.read(), [(1, 1, 0, None), (2, 2, 0, "b")])
+
+
 def test_appending_leaves_waiting_facts_as_they_are(spark, table, loader):
     loader().merge(frame(spark, SALES, (1, 1, 0)))
     loader((1, "a", True)).append(frame(spark, SALES, (2, 1, 0)))
