@@ -7,7 +7,7 @@ part of their own, of which a later run rewrites only the folders where it can f
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.loads.merge import merge_into
@@ -19,8 +19,9 @@ from cupel.operators.facts import (
     link_keys,
     unseen,
 )
-from cupel.operators.joins import stack
+from cupel.operators.joins import lookup, stack
 from cupel.operators.ranking import earliest_per_key
+from cupel.operators.skew import find_hot_keys
 from cupel.settings import BROADCAST_KEYS
 from cupel.sources.versioned import Folder, Layout, Snapshot, Step, VersionedTable
 from cupel.specs import FactSpec, Link
@@ -33,8 +34,10 @@ _KEYS_BY_LINK = Layout("if(active_versions = 1, key_column, 'ambiguous')")
 class FactLoader:
     """Loads ``table`` and links it to the versions that are active in ``dimensions`` right now.
 
-    The active keys of all dimensions are gathered once, into a narrow table beside the facts. An
-    id with several active versions is not linked but reported by :meth:`ambiguous_ids`.
+    The active keys of all dimensions are gathered once, into a narrow table beside the facts. A
+    dimension that is counted there to be small is broadcast; to meet a large one, the facts are
+    shuffled with their hot ids salted. An id with several active versions is not linked but
+    reported by :meth:`ambiguous_ids`.
 
     Each load returns how many rows it ``inserted``, how many keys it ``filled``, and how many of
     the rows that it wrote are still ``waiting`` for a key.
@@ -83,8 +86,9 @@ class FactLoader:
             linked, waiting = stored.where(f"NOT ({self._waits})"), stored.where(self._waits)
         if source is not None:
             new = self._new_rows(current, source).withColumn("inserted", F.lit(True))
+        hot = self._hot_ids(stack(waiting, source))
         published = current.publish(
-            stack(linked, link_keys(stack(waiting, new), self._lookups)),
+            stack(linked, link_keys(stack(waiting, new), self._lookups, hot)),
             replacing=reopened,
             layout=self._layout,
             step=step,
@@ -100,11 +104,16 @@ class FactLoader:
         folders = current.holding(self._layout, ["waiting"])
         waiting = [folder for folder in folders if folder.layout == self._layout.label]
         unsorted = [folder for folder in folders if folder.layout != self._layout.label]
+        return unsorted + current.containing(waiting, self._fillable)
 
-        def fillable(rows: DataFrame) -> DataFrame:
-            return link_keys(rows, self._lookups).where("keys_filled > 0")
-
-        return unsorted + current.containing(waiting, fillable)
+    def _fillable(self, rows: DataFrame) -> DataFrame:
+        """The distinct ids, with their ``_folder``, that lack a key which is now available."""
+        per_link = []
+        for link, keys in self._lookups.items():
+            wanted = rows.where(F.isnull(link.key_column)).select("_folder", link.business_key)
+            available = keys.where("surrogate_key IS NOT NULL")
+            per_link.append(lookup(wanted.distinct(), available, [link.business_key], "semi"))
+        return stack(*per_link)
 
     def _new_rows(self, current: Snapshot, source: DataFrame) -> DataFrame:
         if current.exists:
@@ -127,10 +136,16 @@ class FactLoader:
         keys = active_keys_table(self.table)
         return keys.replace(stack(*per_link), layout=_KEYS_BY_LINK, counters=sizes)
 
+    def _is_small(self, link: Link) -> bool:
+        return self._keys.figures[link.key_column] <= BROADCAST_KEYS.value(self.table.spark)
+
     def _lookup(self, link: Link) -> DataFrame:
-        """Keys that were counted to be few are broadcast, which spares the facts a shuffle."""
-        keys, count = self._read_keys(link.key_column), self._keys.figures[link.key_column]
-        return F.broadcast(keys) if count <= BROADCAST_KEYS.value(self.table.spark) else keys
+        keys = self._read_keys(link.key_column)
+        return F.broadcast(keys) if self._is_small(link) else keys
+
+    def _hot_ids(self, facts: DataFrame) -> dict[Link, Column | None]:
+        shuffled = [link for link in self.spec.links if not self._is_small(link)]
+        return {link: find_hot_keys(facts, [link.business_key]) for link in shuffled}
 
     def _read_keys(self, part: str) -> DataFrame:
         return self._keys.read(self._keys.holding(_KEYS_BY_LINK, [part]))

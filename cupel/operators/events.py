@@ -11,13 +11,13 @@ from cupel.functions.times import epoch_micros, interval
 from cupel.operators.joins import lookup, stack, with_keys_in
 from cupel.operators.sequences import (
     Sequences,
-    find_hot_keys,
     following,
     max_after,
     max_before,
     running_max,
     running_sum,
 )
+from cupel.operators.skew import find_hot_keys
 
 # Dollar amounts of this size get a running sum of their own, so that they cannot drown cents.
 _OUTSIZED = 1e9

@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import count_true, differs, quoted
 from cupel.operators.joins import lookup, split_by_repeats, stack, without_keys_in
 from cupel.operators.periods import version_at
+from cupel.operators.skew import salted_lookup
 from cupel.settings import BROADCAST_KEYS
 from cupel.specs import FactSpec, Link
 
@@ -47,10 +48,15 @@ def lacks_key(links: Sequence[Link]) -> str:
     return " OR ".join(f"{quoted(link.key_column)} IS NULL" for link in links) or "false"
 
 
-def link_keys(facts: DataFrame, keys: Mapping[Link, DataFrame]) -> DataFrame:
+def link_keys(
+    facts: DataFrame,
+    keys: Mapping[Link, DataFrame],
+    hot: Mapping[Link, Column | None] | None = None,
+) -> DataFrame:
     """Fill the null or absent key columns from each link's :func:`active_keys`.
 
-    A key that is already filled never changes. ``keys_filled`` counts those filled now.
+    A key that is already filled never changes. ``keys_filled`` counts those filled now. ``hot``
+    tells for some links which business keys to salt.
     """
     present = facts.columns
     empty = {link.key_column: F.lit(None).cast("string") for link in keys}
@@ -58,7 +64,8 @@ def link_keys(facts: DataFrame, keys: Mapping[Link, DataFrame]) -> DataFrame:
     offers = {link.key_column: f"_offered_{link.key_column}" for link in keys}
     for link, active in keys.items():
         offer = F.col("surrogate_key").alias(offers[link.key_column])
-        facts = lookup(facts, active.select(link.business_key, offer), [link.business_key])
+        offered = active.select(link.business_key, offer)
+        facts = salted_lookup(facts, offered, [link.business_key], (hot or {}).get(link))
     filled = count_true([F.isnull(held) & F.isnotnull(offer) for held, offer in offers.items()])
     linked = {held: F.coalesce(held, offer) for held, offer in offers.items()}
     return facts.withColumns({**linked, "keys_filled": filled}).drop(*offers.values())

@@ -14,34 +14,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import quoted
 from cupel.operators.ranking import top_per_key
-from cupel.settings import HOT_KEY_ROWS
+from cupel.settings import shuffle_partitions
 from cupel.sources.scratch import materialize
 
 _SLICE = "_slice"
 
-# A key right at the threshold is expected this often in the sample that looks for hot keys.
-_SAMPLE_HITS = 100
-
-# A key that is not among this many largest holds less than a thousandth of the rows.
-_MOST_HOT_KEYS = 1000
-
-
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that is true for the keys too large for one task; None if there are none.
-
-    The keys are estimated from a sample. The answer decides where rows are processed and has no
-    bearing on results, so it may be taken from a cheaper relative of the rows in question.
-    """
-    threshold = HOT_KEY_ROWS.value(rows.sparkSession)
-    fraction = min(1.0, _SAMPLE_HITS / threshold)
-    fingerprint = f"xxhash64({', '.join(map(quoted, keys))})"
-    sample = rows.selectExpr(f"{fingerprint} AS key").sample(fraction, seed=0)
-    large = sample.groupBy("key").count().where(F.col("count") > threshold * fraction)
-    found = [f"{row.key}L" for row in large.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
-    return F.expr(f"{fingerprint} IN ({', '.join(found)})") if found else None
-
 
 @dataclass(frozen=True)
 class Running:
@@ -135,10 +113,10 @@ class Sequences:
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: Column | None
     ) -> Sequences:
-        """``hot`` is a condition on the keys, as :func:`find_hot_keys` gives."""
+        """``hot`` is a condition on the keys, as ``skew.find_hot_keys`` gives."""
         if hot is None:
             return cls(keys, order, rows)
-        slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slices = shuffle_partitions(rows.sparkSession)
         ranges = rows.where(hot).repartitionByRange(slices, *keys, *order)
         # Range bounds are sampled. Written down, they stay the same for every reader and retry.
         sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from cupel.functions.times import day_of, seconds_between, timestamp
 from cupel.operators.events import running_at_starts
 from cupel.operators.joins import stack
-from cupel.operators.sequences import Sequences, find_hot_keys, following, running_sum
+from cupel.operators.sequences import Sequences, following, running_sum
+from cupel.operators.skew import find_hot_keys
 
 _TASK = ["job_id", "task_key"]
 _START, _END = "period_start_time", "period_end_time"

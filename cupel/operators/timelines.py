@@ -11,14 +11,8 @@ from cupel.functions.times import timestamp
 from cupel.operators.history import OPEN_END, hash_key, newest_versions, tracked_columns
 from cupel.operators.joins import stack
 from cupel.operators.ranking import latest_per_key
-from cupel.operators.sequences import (
-    Sequences,
-    find_hot_keys,
-    following,
-    previous,
-    running_max,
-    running_sum,
-)
+from cupel.operators.sequences import Sequences, following, previous, running_max, running_sum
+from cupel.operators.skew import find_hot_keys
 from cupel.sources.scratch import materialize
 from cupel.specs import DimensionSpec
 

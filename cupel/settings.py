@@ -25,3 +25,8 @@ BROADCAST_KEYS = Setting("spark.cupel.broadcastKeys", 1_000_000)
 
 # Keyed tables are cut into buckets of about this size; a merge rewrites those it touches.
 BUCKET_BYTES = Setting("spark.cupel.bucketBytes", 512 * 1024 * 1024)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which a hot key is spread."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

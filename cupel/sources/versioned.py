@@ -95,7 +95,10 @@ class Snapshot:
     def containing(
         self, folders: Sequence[Folder], pick: Callable[[DataFrame], DataFrame]
     ) -> list[Folder]:
-        """Those of the folders, all written by loads, that hold a row which ``pick`` keeps."""
+        """Those of the folders, all written by loads, that hold a row which ``pick`` keeps.
+
+        ``pick`` gets their rows with the further column ``_folder``, and must pass that on.
+        """
         if not folders:
             return []
         write_and_part = F.expr("slice(split(_metadata.file_path, '/'), -3, 2)")

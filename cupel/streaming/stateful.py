@@ -21,7 +21,7 @@ from cupel.operators.events import join_into_sessions
 from cupel.operators.facts import unseen
 from cupel.operators.joins import stack, with_keys_in, without_keys_in
 from cupel.operators.ranking import earliest_per_key
-from cupel.operators.sequences import find_hot_keys
+from cupel.operators.skew import find_hot_keys
 from cupel.sources.versioned import Step, VersionedTable
 from cupel.specs import DimensionSpec
 

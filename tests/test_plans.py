@@ -1,17 +1,20 @@
 """Properties of the physical plans that small results cannot show but large tables depend on."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from cupel import Link
 from cupel.operators.facts import active_keys, link_keys, unseen
 from cupel.operators.joins import lookup
 from cupel.operators.periods import overlaps
 from cupel.operators.ranking import latest_per_key, top_per_key
+from cupel.operators.skew import find_hot_keys, salted_lookup
 from cupel.plans import ingestion, monitoring, reports
 from cupel.sources.scratch import materialize, shared_folder
-from tests.support import plan_of
+from tests.support import assert_rows, plan_of
 
 # Adaptive execution as it treats gigabytes, scaled down to the test's kilobytes.
 SPLIT_EARLY = {
@@ -49,6 +52,15 @@ def test_linking_splits_a_hot_id_when_the_dimension_is_too_large_to_broadcast(
     assert "Broadcast" not in plan
 
 
+def test_salting_evens_out_a_hot_key_without_adaptive_execution(spark, configure, skewed):
+    configure({**SPLIT_EARLY, "spark.sql.adaptive.enabled": False, "spark.cupel.hotKeyRows": 1000})
+    names = spark.range(900).selectExpr("int(id) AS key", "string(id) AS name")
+    joined = salted_lookup(skewed, names, ["key"], find_hot_keys(skewed, ["key"]))
+    rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 15
+    assert_rows([row[:-1] for row in rows], skewed.join(names, "key", "left"))
+
+
 def test_a_long_history_is_split_before_it_is_tiled(spark, configure):
     configure(SPLIT_EARLY)
     periods = spark.range(9000, numPartitions=8).selectExpr(

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cupel.operators import sequences
-from cupel.operators.sequences import Sequences, find_hot_keys
+from cupel.operators.sequences import Sequences
+from cupel.operators.skew import find_hot_keys
 from tests.support import assert_rows, frame
 
 # Each running value, from the non-null values before a row, in it and after it.
