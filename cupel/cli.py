@@ -2,6 +2,8 @@
 
 import argparse
 import logging
+import signal
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timedelta
 from pkgutil import resolve_name
@@ -44,11 +46,12 @@ def resume(options: argparse.Namespace) -> None:
 
 def stream(options: argparse.Namespace) -> None:
     """Keep the bronze and silver tables current as files arrive, until interrupted."""
+    stop_requested = threading.Event()
     with _warehouse(options).start_streams(interval=options.interval) as streams:
-        try:
-            streams.wait()
-        except KeyboardInterrupt:
-            log.info("stopping the streams")
+        for number in (signal.SIGINT, signal.SIGTERM):
+            signal.signal(number, lambda *_: stop_requested.set())
+        streams.wait(stop_requested)
+        log.info("stopping the streams")
 
 
 def status(options: argparse.Namespace) -> None:

@@ -108,10 +108,13 @@ class StandingStreams:
             query.processAllAvailable()
             query.processAllAvailable()
 
-    def wait(self) -> None:
-        """Wait until one of the streams ends, and raise its error if it failed."""
-        while self.queries and not any(query.awaitTermination(1) for query in self.queries):
+    def wait(self, stop_requested: threading.Event) -> None:
+        """Wait for the request or for one of the streams to end; raise its error if it failed."""
+        while all(query.isActive for query in self.queries) and not stop_requested.wait(1):
             pass
+        for query in self.queries:
+            if failure := query.exception():
+                raise failure
 
     def stop(self) -> None:
         for query in self.queries:

@@ -3,11 +3,13 @@
 import json
 import os
 from datetime import datetime
+from threading import Event
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from cupel import Run, Warehouse
-from cupel.plans.model import CARD_PAYMENTS
+from cupel import FlowSpec, Run, Warehouse, WarehouseSpec
+from cupel.plans.model import CARD_PAYMENTS, TRANSACTIONS
 from cupel.sources.landing import deliver, file_id_of
 from cupel.sources.readers import query_path
 from cupel.sources.storage import Storage
@@ -78,6 +80,21 @@ def test_a_backlog_is_taken_in_several_batches_and_counted_whole(spark, tmp_path
     assert len(list(tmp_path.glob(f"progress/{BRONZE}/commits/[0-9]*"))) == 3
 
 
+def test_standing_streams_end_on_request_or_with_the_error_of_one_of_them(spark, tmp_path):
+    def reject(rows):
+        return rows.selectExpr("string(raise_error('a failure made up for the test')) AS never")
+
+    model = WarehouseSpec("doomed", (TRANSACTIONS, FlowSpec(BRONZE, "rejected", reject)))
+    warehouse, requested = Warehouse(spark, model, str(tmp_path)), Event()
+    requested.set()
+    with warehouse.start_streams(interval="100 milliseconds") as streams:
+        streams.wait(requested)
+        drop_file(warehouse.landing, "transactions", payment(1))
+        with pytest.raises(StreamingQueryException, match="made up for the test"):
+            streams.wait(Event())
+    assert not spark.streams.active
+
+
 def test_an_unknown_source_is_refused_before_anything_is_loaded(warehouse, tmp_path):
     with pytest.raises(ValueError, match="unknown source 'loans'"):
         warehouse.ingest(["cards", "loans"], Run(1, datetime(2025, 1, 1)))
