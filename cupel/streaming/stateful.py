@@ -13,7 +13,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.money import dollars, sum_cents
+from cupel.functions.columns import ColumnOrName
+from cupel.functions.money import cents, dollars
 from cupel.functions.times import day_of, interval, month_of
 from cupel.loads.dimensions import load_dimension
 from cupel.loads.merge import merge_into, rederive, upsert
@@ -87,13 +88,15 @@ class BurstTracker:
     min_rows: int
 
     def __call__(self, events: DataFrame, step: Step) -> None:
-        moment = F.col("moment")
-        touched = events.select("key", F.explode(F.array(*_zones(moment))).alias("zone")).distinct()
-        arrivals = events.groupBy("key", moment.alias("first_date"), "place").agg(
-            F.max(moment).alias("last_date"),
-            F.count("*").alias("row_count"),
-            sum_cents("amount").alias("cents"),
-            F.lit(True).alias("_new"),
+        days = events.select("key", day_of("moment").alias("day")).distinct()
+        touched = days.select("key", F.explode(F.array(*_zones("day"))).alias("zone"))
+        arrivals = events.select(
+            "key",
+            F.col("moment").alias("first_date"),
+            F.col("moment").alias("last_date"),
+            "place",
+            F.lit(1).alias("row_count"),
+            cents("amount").alias("cents"),
         )
 
         def combine(stored: DataFrame | None, zones: DataFrame) -> DataFrame:
@@ -101,21 +104,28 @@ class BurstTracker:
             if stored is not None:
                 near = with_keys_in(stored, zones, zones.columns)
                 far = without_keys_in(stored, zones, zones.columns)
-            hot = find_hot_keys(stack(events, stored), ["key"])
-            return stack(self._regrouped(stack(arrivals, near), hot), far)
+            visits, sliced = stack(arrivals, near), None
+            hot = find_hot_keys(stack(arrivals, stored), ["key"])
+            if hot is not None:
+                visits, sliced = visits.where(~hot), self._regrouped(visits.where(hot), F.lit(True))
+            # Once an ordinary key's rows are together, regrouping them needs no further shuffle.
+            return stack(self._regrouped(visits.repartition("key"), None), sliced, far)
 
         state = merge_into(self.visits.snapshot(), touched, ["zone"], combine, step=step)
         rederive(self.bursts, state, touched, self._bursts, bucket_by=["zone"], step=step)
 
     def _regrouped(self, visits: DataFrame, hot: Column | None) -> DataFrame:
-        period, tie_break = ("first_date", "last_date"), ["place", "_new"]
-        joined = join_into_sessions(visits, ["key"], *period, tie_break, self.gap, hot)
-        places = joined.groupBy("key", "first_date", "last_date", "place").agg(
-            F.sum("row_count").alias("row_count"), F.sum("cents").alias("cents")
-        )
+        period = ("first_date", "last_date")
+        joined = join_into_sessions(_summed(visits), ["key"], *period, ["place"], self.gap, hot)
         reach = interval(self.gap)
-        ends = zip(_zones(F.col("first_date") - reach), _zones(F.col("last_date") + reach))
-        return places.withColumn("zone", F.coalesce(*[F.when(a == b, a) for a, b in ends]))
+        earliest, latest = F.col("first_date") - reach, F.col("last_date") + reach
+        day, month, all_time = _zones(earliest)
+        zone = (
+            F.when(day_of(earliest) == day_of(latest), day)
+            .when(month_of(earliest) == month_of(latest), month)
+            .otherwise(all_time)
+        )
+        return _summed(joined).withColumn("zone", zone)
 
     def _bursts(self, visits: DataFrame) -> DataFrame:
         runs = visits.groupBy("key", "first_date", "last_date", "zone").agg(
@@ -126,7 +136,13 @@ class BurstTracker:
         return runs.where(F.col("row_count") >= self.min_rows)
 
 
-def _zones(moment: Column) -> list[Column]:
+def _summed(visits: DataFrame) -> DataFrame:
+    return visits.groupBy("key", "first_date", "last_date", "place").agg(
+        F.sum("row_count").alias("row_count"), F.sum("cents").alias("cents")
+    )
+
+
+def _zones(moment: ColumnOrName) -> list[Column]:
     """The names of the moment's day, of its month and of all time."""
     month = F.concat(F.lit("month "), month_of(moment).cast("string"))
     return [day_of(moment).cast("string"), month, F.lit("all")]
