@@ -1,4 +1,4 @@
-"""Merges into keyed tables whose cost follows the increment, not the table.
+"""Merges into keyed tables.
 
 Rows are stored in hash buckets, and a merge rewrites only the buckets that its changes fall into.
 The number of buckets doubles as the table grows; a small table is a single bucket.
@@ -55,7 +55,9 @@ def merge_into(
     if buckets == 1:
         return rewrite(["0"])
     with cached(changes):
-        touched = changes.selectExpr(f"string({bucket})").distinct().collect()
+        # A key's hash depends on its type, and the changes may use a narrower one than the table.
+        keys = changes.select(*[F.col(key).cast(current.schema[key].dataType) for key in bucket_by])
+        touched = keys.selectExpr(f"string({bucket})").distinct().collect()
         return rewrite({part for (part,) in touched})
 
 

@@ -41,7 +41,7 @@ def test_any_cut_into_batches_gives_the_same_table(spark, either_plan, table, se
 
 def test_a_large_table_rewrites_only_the_bucket_that_a_change_falls_into(spark, configure, table):
     configure({"spark.cupel.bucketBytes": 20_000})
-    rows = spark.range(20_000).selectExpr("int(id)", "0 AS value", "0 AS stamp")
+    rows = spark.range(20_000).selectExpr("bigint(id)", "0 AS value", "0 AS stamp")
     upsert(table, rows, ["id"], "stamp")
     divided = upsert(table, frame(spark, CHANGES, (1, 1, 1)), ["id"], "stamp")
     changed = upsert(table, frame(spark, CHANGES, (2, 1, 1)), ["id"], "stamp")
