@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from cupel.functions.columns import finite
 from cupel.operators.joins import lookup, stack
 from cupel.sources.scratch import materialize
+from cupel.sources.storage import Storage
 
 # What the regression knows of a card and of its owner.
 FEATURES = {
@@ -30,6 +33,9 @@ FEATURES = {
 # Values beyond this are taken for errors in the data and treated as missing.
 _PLAUSIBLE = 1e12
 
+# The quantiles of a feature in training that serve as its lowest, its usual and its highest value.
+_RANGE = (0.005, 0.5, 0.995)
+
 _TYPE_MEANS = "card_kind struct<card_type: string>, usual_limit double"
 
 
@@ -39,14 +45,16 @@ class LimitModel:
 
     Limits scale with income within each type, so one regression serves all types. ``type_means``
     has a row per ``card_kind``, and one with a null kind for types that training did not see.
+    ``ranges`` holds the lowest, usual and highest value of each feature.
     """
 
     type_means: DataFrame
+    ranges: Mapping[str, Sequence[float]]
     regression: LinearRegressionModel
 
     @classmethod
     def fit(cls, cards: DataFrame) -> LimitModel:
-        """Learn from the cards that have a plausible limit, in one pass for each of the two parts.
+        """Learn from the cards that have a plausible limit.
 
         A prior of factor 1, weighted as one dollar, keeps the model defined without any card.
         """
@@ -56,24 +64,31 @@ class LimitModel:
             .rollup("card_kind")
             .agg(F.avg("credit_limit").alias("usual_limit"))
         )
+        quantiles = [f"percentile_approx({_known(x)}, array{_RANGE})" for x in FEATURES.values()]
+        measured = zip(FEATURES, known.selectExpr(*quantiles).first())
+        ranges = {name: values or [0.0] * len(_RANGE) for name, values in measured}
         examples = _with_usual_limit(known, type_means).where("usual_limit > 0")
         examples = examples.selectExpr("*", "credit_limit / usual_limit AS label")
         neutral = cards.sparkSession.sql("SELECT 1D AS label, 1D AS usual_limit")
         learner = LinearRegression(weightCol="usual_limit", regParam=0.003, solver="normal")
-        return cls(type_means, learner.fit(_vectors(stack(examples, neutral))))
+        return cls(type_means, ranges, learner.fit(_vectors(stack(examples, neutral), ranges)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LimitModel:
         type_means = spark.read.schema(_TYPE_MEANS).parquet(f"{path}/type_means")
-        return cls(type_means, LinearRegressionModel.load(f"{path}/regression"))
+        ranges = json.loads(Storage(spark, path).read_text(f"{path}/ranges.json"))
+        return cls(type_means, ranges, LinearRegressionModel.load(f"{path}/regression"))
 
     def save(self, path: str) -> None:
         self.type_means.write.parquet(f"{path}/type_means")
+        storage = Storage(self.type_means.sparkSession, path)
+        storage.create_text(f"{path}/ranges.json", json.dumps(self.ranges))
         self.regression.save(f"{path}/regression")
 
     def predict(self, cards: DataFrame) -> DataFrame:
         """Add ``predicted_limit``, which is finite and not negative whatever is missing."""
-        scored = self.regression.transform(_vectors(_with_usual_limit(cards, self.type_means)))
+        described = _vectors(_with_usual_limit(cards, self.type_means), self.ranges)
+        scored = self.regression.transform(described)
         limit = F.greatest(finite(F.expr("usual_limit * prediction")), F.lit(0.0))
         return scored.select(*cards.columns, limit.alias("predicted_limit"))
 
@@ -84,12 +99,14 @@ def _with_usual_limit(cards: DataFrame, type_means: DataFrame) -> DataFrame:
     return typed.withColumn("usual_limit", F.coalesce("usual_limit", overall))
 
 
-def _vectors(cards: DataFrame) -> DataFrame:
-    """A missing value is 0 beside a flag, so the regression learns what to put in its place."""
-    inputs = {}
-    for name, value in FEATURES.items():
-        is_known = f"abs(double({value})) < {_PLAUSIBLE}"
-        inputs[f"_{name}"] = F.expr(f"if({is_known}, double({value}), 0D)")
-        inputs[f"_{name}_missing"] = F.expr(f"if({is_known}, 0D, 1D)")
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    return assembler.transform(cards.withColumns(inputs))
+def _known(value: str) -> str:
+    return f"if(abs(double({value})) < {_PLAUSIBLE}, double({value}), NULL)"
+
+
+def _vectors(cards: DataFrame, ranges: Mapping[str, Sequence[float]]) -> DataFrame:
+    """A missing value counts as the usual one, and none goes beyond what training has seen."""
+    inputs = [
+        f"least(greatest(nvl({_known(FEATURES[name])}, {usual!r}D), {lowest!r}D), {highest!r}D)"
+        for name, (lowest, usual, highest) in ranges.items()
+    ]
+    return cards.withColumn("features", array_to_vector(F.expr(f"array({', '.join(inputs)})")))

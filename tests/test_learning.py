@@ -102,6 +102,22 @@ def test_every_active_card_gets_a_finite_limit(spark, odd_data):
     assert cards.where("predicted_limit BETWEEN 0 AND 1e15").count() == expected
 
 
+def test_a_missing_or_absurd_owner_gives_no_absurd_limit(spark, tmp_path):
+    incomes = {number: 20_000.0 + 100 * number for number in range(1, 500)}
+    cards = [
+        {"card_id": number, "client_id": number, "credit_limit": income / 5, "is_active": True}
+        for number, income in incomes.items()
+    ]
+    incomes[5] = 1e11
+    del incomes[10]
+    owners = [{"customer_id": n, "yearly_income": x, "is_active": True} for n, x in incomes.items()]
+    add_rows(tmp_path, "dim_cards", cards)
+    add_rows(tmp_path, "dim_customers", owners)
+    predicted = scoring.learn_credit_limit(spark, str(tmp_path))
+    limits = dict(predicted.select("card_id", "predicted_limit").collect())
+    assert [limits[5], limits[10], limits[100]] == pytest.approx([14_000, 9_000, 6_000], rel=0.02)
+
+
 def test_the_limits_of_held_out_cards_have_no_influence(spark, awkward_data, tmp_path):
     tables = awkward_rows()
     for card in tables["dim_cards"]:
