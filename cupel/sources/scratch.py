@@ -1,15 +1,19 @@
 """Intermediate results, kept in ways that survive the loss of any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.sources.storage import Storage
+
 # Each write has a folder of its own, and nothing looks for a _SUCCESS file in it.
 WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -32,11 +36,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder and read them back.
 
     This cuts their lineage, fixes whatever was not deterministic, and gives Spark their true
-    size for planning the joins that follow.
+    size for planning the joins that follow. The files are removed when the application ends.
     """
     path = new_folder(rows.sparkSession, "stage")
-    rows.write.options(**WRITE_OPTIONS).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = _stored(rows, path)
+    Storage(rows.sparkSession, path).remove_on_exit(path)
+    return stored
+
+
+@contextmanager
+def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like :func:`materialize`, whose files are removed when the block ends."""
+    made = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        path = new_folder(rows.sparkSession, "stage")
+        made.append((Storage(rows.sparkSession, path), path))
+        return _stored(rows, path)
+
+    try:
+        yield store
+    finally:
+        for storage, path in made:
+            storage.remove(path)
 
 
 @contextmanager
@@ -46,3 +68,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """The rows, read from ``path``. Unless the session says otherwise, the shuffle files that led
+    to them are released at once rather than at some later garbage collection."""
+    spark = rows.sparkSession
+    undecided = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+    if undecided:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.options(**WRITE_OPTIONS).parquet(path)
+    finally:
+        if undecided:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+    return spark.read.schema(rows.schema).parquet(path)

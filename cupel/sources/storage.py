@@ -33,6 +33,14 @@ class Storage:
     def make_folder(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
 
+    def remove(self, path: str) -> None:
+        """Remove a folder that the caller has just made for itself."""
+        self._files.delete(self._path(path), True)
+
+    def remove_on_exit(self, path: str) -> None:
+        """Like :meth:`remove`, once the application ends."""
+        self._files.deleteOnExit(self._path(path))
+
     def names(self, pattern: str) -> list[str]:
         """The names of the files and folders that match a glob, in rising order."""
         return [status.getPath().getName() for status in self._matches(pattern)]
