@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cupel.operators.joins import lookup, stack, with_keys_in
 from cupel.session import runs_on_executors
 from cupel.settings import HOT_KEY_ROWS
-from cupel.sources.scratch import materialize
+from cupel.sources.scratch import materialize, temporary_tables
 
 
 def member_groups(ties: DataFrame) -> DataFrame:
@@ -24,13 +24,16 @@ def member_groups(ties: DataFrame) -> DataFrame:
 
     ``ties`` is read more than once and must not hold nulls.
     """
-    roots = _roots(_star_edges(ties))
-    members = lookup(ties.select("member").distinct(), roots.toDF("member", "root"), ["member"])
-    members = members.select("member", F.coalesce("root", "member").alias("root"))
-    least = roots.groupBy("root").agg(F.min("node").alias("group"))
-    return lookup(members, least, ["root"]).select(
-        "member", F.coalesce("group", "member").alias("group")
-    )
+    linked = components(_star_edges(ties)).toDF("member", "group")
+    members = lookup(ties.select("member").distinct(), linked, ["member"])
+    return members.select("member", F.coalesce("group", "member").alias("group"))
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """Each ``node`` of the edges ``a``, ``b`` with its ``component``: the least node it reaches."""
+    roots = _roots(edges)
+    least = roots.groupBy("root").agg(F.min("node").alias("component"))
+    return lookup(roots, least, ["root"], "inner").drop("root")
 
 
 def _star_edges(ties: DataFrame) -> DataFrame:
@@ -45,26 +48,30 @@ def _roots(edges: DataFrame) -> DataFrame:
 
     Every pass merges the nodes that are connected within one partition, then keeps only the edges
     between different merged nodes. Nodes are ranked by a new hash each time, so even a long chain
-    that is scattered over partitions shrinks by a constant factor per pass.
+    that is scattered over partitions shrinks by a constant factor per pass, until the edges that
+    are left fit one task.
     """
-    edges, merges = materialize(edges), []
-    for pass_no in count():
-        local = edges.mapInPandas(partial(_local_roots, pass_no), "node long, root long, rank long")
-        merged = materialize(local.groupBy("node").agg(F.min_by("root", "rank").alias("root")))
-        merges.append(merged)
-        for end in ("a", "b"):
-            edges = lookup(edges, merged.toDF(end, f"root_{end}"), [end], "inner")
-        between = edges.where("root_a != root_b")
-        ends = ("least(root_a, root_b) AS a", "greatest(root_a, root_b) AS b")
-        edges = materialize(between.selectExpr(*ends).distinct())
-        if edges.isEmpty():
-            break
-
-    roots = merges.pop()
-    for earlier in reversed(merges):
-        followed = lookup(earlier, roots.toDF("root", "final"), ["root"])
-        roots = followed.select("node", F.coalesce("final", "root").alias("root"))
-    return materialize(roots) if merges else roots
+    with temporary_tables() as store:
+        edges, merges = store(edges), []
+        for pass_no in count():
+            # The more edges a task sees, the more it can merge.
+            tasks = edges.count() // HOT_KEY_ROWS.value(edges.sparkSession) + 1
+            merge = partial(_local_roots, pass_no)
+            local = edges.coalesce(tasks).mapInPandas(merge, "node long, root long, rank long")
+            if tasks == 1:
+                break
+            merges.append(store(local.groupBy("node").agg(F.min_by("root", "rank").alias("root"))))
+            for end in ("a", "b"):
+                edges = lookup(edges, merges[-1].toDF(end, f"root_{end}"), [end], "inner")
+            between = edges.where("root_a != root_b")
+            ends = ("least(root_a, root_b) AS a", "greatest(root_a, root_b) AS b")
+            edges = store(between.selectExpr(*ends).distinct())
+
+        roots = local.drop("rank")
+        for earlier in reversed(merges):
+            followed = lookup(earlier, roots.toDF("root", "final"), ["root"])
+            roots = followed.select("node", F.coalesce("final", "root").alias("root"))
+        return materialize(roots)
 
 
 @runs_on_executors
