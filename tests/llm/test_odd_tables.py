@@ -45,7 +45,9 @@ OPERATORS = {
     "copies": production_mixture,
     "n_removed": remove_repeated_passages,
     "n_edited_lines": remove_similar_lines,
-    "language": lambda docs: identify_languages(docs, fit_text_model(docs, "host"), declared="lang"),
+    "language": lambda docs: identify_languages(
+        docs, fit_text_model(docs, F.lit("en")), host="source", declared="lang"
+    ),
     "n_tokens": lambda docs: score_documents(docs, fit_masked_model(docs)),
     "contaminated": lambda docs: find_contamination(docs, frame(docs.sparkSession, *BENCHMARK)),
     "n_shingles": group_similar_documents,
