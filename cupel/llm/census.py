@@ -1,6 +1,6 @@
 """Corpus-wide tallies of things that are too numerous to be given a Spark row each.
 
-Tasks pack them into arrays, and Spark shuffles slices of those arrays to the tasks that add them up.
+Tasks pack them into arrays, and Spark shuffles slices of those to the tasks that add them up.
 """
 
 from collections.abc import Callable
@@ -46,11 +46,13 @@ def records_with_shared_keys(
     )
 
 
-def sum_over_tasks(rows: DataFrame, tally: Callable[[Batches], np.ndarray], size: int) -> np.ndarray:
+def sum_over_tasks(
+    rows: DataFrame, tally: Callable[[Batches], np.ndarray], size: int
+) -> np.ndarray:
     """The sum of the ``size`` integers that ``tally`` makes of each partition.
 
-    Pieces of the arrays are added up within teams of tasks and then across teams, so no task and
-    not the application's own process receives more than a few hundred arrays' worth.
+    Pieces of the arrays are added up within teams of tasks and then across teams, so a task
+    receives few pieces however many tasks there are, and only the sum itself is collected.
     """
     schema = from_arrow_schema(_PIECES)
     pieces = rows.mapInArrow(partial(_cut_tally, tally), schema)

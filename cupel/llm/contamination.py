@@ -3,8 +3,8 @@
 Rare n-grams of the items are the seeds. They are joined to every document as it streams by, and
 the passage around each hit is aligned with its item word by word (Smith and Waterman, 1981).
 
-An n-gram is rare if its words are so infrequent in the corpus that chance would hardly put them side
-by side. Counting the n-gram itself would not do, since an item that has leaked a million times
+An n-gram is rare if its words are so infrequent in the corpus that chance would hardly put them
+side by side. Counting the n-gram itself would not do, since an item that has leaked a million times
 would then lose its seeds.
 """
 
@@ -61,7 +61,7 @@ def find_contamination(
     *,
     block_bytes: int = 1 << 24,
 ) -> DataFrame:
-    """Say whether each document is ``contaminated`` by one of the ``items`` (``item_id``, ``text``).
+    """Say whether each document is ``contaminated`` by the ``items`` (``item_id``, ``text``).
 
     Case and punctuation are ignored. Also returns the ``item_ids`` that it holds, the best
     alignment ``score``, and the best ``similarity``: a score as a share of a verbatim copy's. A
@@ -81,7 +81,8 @@ def find_contamination(
     found = []
     for block in _blocks(items, block_bytes):
         index = docs.sparkSession.sparkContext.broadcast(_seed_index(block, surprise, evidence))
-        found.append(texts.mapInArrow(partial(_match, index, evidence), from_arrow_schema(_MATCHES)))
+        match = partial(_match, index, evidence)
+        found.append(texts.mapInArrow(match, from_arrow_schema(_MATCHES)))
     leaks = stack(*found).groupBy(*KEY)
     findings = leaks.agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
@@ -110,7 +111,7 @@ def alignment_score(item: np.ndarray, passage: np.ndarray) -> int:
 
 
 def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The items in at least one block, none of which exceeds ``block_bytes`` by more than an item."""
+    """The items in one or more blocks, each of at most ``block_bytes`` plus one item."""
     rows = items.select(F.col("item_id").cast("long"), readable(F.col("text")).alias("text"))
     rows = rows.distinct().withColumn("bytes", F.octet_length("text") + 8)
     (total,) = rows.agg(F.sum("bytes")).first()
@@ -189,7 +190,8 @@ def _seed_hits(words: Words, index: dict, evidence: Evidence) -> dict[tuple[int,
         places = np.repeat(places, hits)
         texts = words.text_no[places]
         starts = places - words.bounds[texts] - index["seed_offsets"][seeds]
-        for text, item, start in np.column_stack([texts, index["seed_items"][seeds], starts]).tolist():
+        items = index["seed_items"][seeds]
+        for text, item, start in np.column_stack([texts, items, starts]).tolist():
             origins[text, item].add(start)
     return origins
 

@@ -34,7 +34,7 @@ class Boxes(NamedTuple):
 
 
 class CountTree:
-    """A packed R-tree over ``points`` in their given order, of which only the ``indexed`` are found.
+    """A packed R-tree over ``points`` in their given order. Only the ``indexed`` are found.
 
     Sets are similar if their intersection is at least ``percent`` of their union.
     """

@@ -178,11 +178,10 @@ def _points(shingles: DataFrame, percent: int) -> DataFrame:
         F.count("*").alias("holders"), F.bit_xor(F.xxhash64("set_no")).alias("block")
     )
     per_set = lookup(held, shared.where("holders > 1"), ["shingle"], "inner")
-    described = per_set.select(
-        "set_no", "size", "holders", "block", F.pmod("shingle", _GROUPS).cast("short").alias("group")
-    )
+    group = F.pmod("shingle", _GROUPS).cast("short").alias("group")
     return (
-        described.repartition("set_no")
+        per_set.select("set_no", "size", "holders", "block", group)
+        .repartition("set_no")
         .sortWithinPartitions("set_no")
         .mapInArrow(partial(_describe_sets, percent), from_arrow_schema(_POINTS))
     )
@@ -243,11 +242,12 @@ def _digest(shingles: np.ndarray) -> list[int]:
 
 def _profiles(similarity: Similarity, batches: Batches) -> Batches:
     for batch in small_batches(batches):
-        rows = zip(rows_of(batch, *KEY), similarity.shingle_sets(batch["text"]), strict=True)
-        yield batch_of(
-            [(*key, *_digest(held), len(held), len(similarity.witnesses(held))) for key, held in rows],
-            _PROFILES,
-        )
+        sets = similarity.shingle_sets(batch["text"])
+        profiles = [
+            (*key, *_digest(shingles), len(shingles), len(similarity.witnesses(shingles)))
+            for key, shingles in zip(rows_of(batch, *KEY), sets, strict=True)
+        ]
+        yield batch_of(profiles, _PROFILES)
 
 
 def _witnesses(similarity: Similarity, batch: pa.RecordBatch) -> np.ndarray:

@@ -1,7 +1,8 @@
 """Each operator, applied with its production settings to the whole of a folder's tables.
 
 The folder holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``),
-``benchmark.parquet`` (``item_id``, ``text``) and ``pages.parquet`` (``page_id``, ``url``, ``html``).
+``benchmark.parquet`` (``item_id``, ``text``) and ``pages.parquet`` (``page_id``, ``url``,
+``html``).
 """
 
 from pyspark.sql import DataFrame, SparkSession

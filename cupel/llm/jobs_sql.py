@@ -34,7 +34,8 @@ WORDS_LEFT_BY_PASSAGE_REMOVAL = f"""
     runs AS (
         SELECT doc_id, place, string_agg(word, ' ') OVER twenty AS run
         FROM placed
-        WINDOW twenty AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 19 FOLLOWING)
+        WINDOW twenty AS (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 19 FOLLOWING)
         QUALIFY count(*) OVER twenty = 20),
     repeats AS (
         SELECT doc_id, place FROM runs

@@ -10,6 +10,7 @@ host. A host with few pages leans on its domain, a domain on its address suffix,
 the corpus. So a template that declares English everywhere is believed as far as it deserves.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -166,10 +167,11 @@ def _count(languages: tuple[str, ...], batches: Batches) -> np.ndarray:
 
 
 def _read(model: TextModel, batches: Batches) -> Batches:
-    """Each text's log-``likelihood`` per language, and the ``belief`` that follows from it alone."""
+    """Each text's log-``likelihood`` per language, and the ``belief`` that it alone gives."""
     for batch in small_batches(batches):
         slots, starts = _trigram_slots(batch["text"])
-        sums = [np.add.reduceat(table[slots], starts, dtype=float) for table in model.log_probabilities]
+        tables = model.log_probabilities
+        sums = [np.add.reduceat(table[slots], starts, dtype=float) for table in tables]
         # Trigrams overlap, so each byte has been counted three times.
         likelihood = np.column_stack(sums) / 3
         belief = _softmax(likelihood) * likelihood.any(axis=1, keepdims=True)
@@ -178,7 +180,7 @@ def _read(model: TextModel, batches: Batches) -> Batches:
 
 
 def _fuse(
-    languages: tuple[str, ...], overall: np.ndarray, smoothing: float, trust: float, batches: Batches
+    languages: Sequence[str], overall: np.ndarray, smoothing: float, trust: float, batches: Batches
 ) -> Batches:
     names = np.array(languages, object)
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.batches import Batches, begins_run, slices, whole_groups
+from cupel.llm.batches import Batches, slices, whole_groups
 from cupel.llm.census import records_with_shared_keys
 from cupel.llm.documents import KEY, WORD, annotate, keyed_texts, without_lines
 from cupel.llm.spreading import in_cells

@@ -60,8 +60,8 @@ def pack_documents(
     ``input_ids`` and ``position_ids`` are rows of two matrices: ``sequence_length`` little-endian
     integers, of 16 bits where both fit and otherwise of 32. The first ``n_tokens`` are segments of
     documents, and the rest is padding with the end-of-text id at position 0. Positions restart in
-    each segment. Segment i spans ``cu_seqlens[i]`` to ``cu_seqlens[i + 1]``, and holds the tokens of
-    ``doc_ids[i]`` from ``doc_offsets[i]`` on, so every text can be put together again exactly.
+    each segment. Segment i spans ``cu_seqlens[i]`` to ``cu_seqlens[i + 1]``, and holds the tokens
+    of ``doc_ids[i]`` from ``doc_offsets[i]`` on, so every text can be put together again exactly.
 
     Every row is packed once, repeated ones too, and ends in the end-of-text id; a null or empty
     text is that id alone. A null id is carried along, and further columns are ignored. Ties are
@@ -89,7 +89,7 @@ def pack_documents(
 
 
 def write_packed(sequences: DataFrame, path: str) -> None:
-    """Store the sequences as Parquet, without the dictionaries that matrix rows would only bloat."""
+    """Store the sequences as Parquet, without dictionaries, which matrix rows only bloat."""
     sequences.write.option("parquet.enable.dictionary", "false").parquet(path)
 
 
@@ -121,7 +121,7 @@ class _OpenSequences:
         self._update(room)
 
     def take_tightest(self, needed: int) -> tuple[list[Piece], int] | None:
-        """Remove and return the sequence with the least room of at least ``needed``, and the room."""
+        """Take out the sequence with the least room of at least ``needed``; give its room too."""
         if self._largest[1] < needed:
             return None
         node = 1

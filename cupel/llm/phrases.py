@@ -13,7 +13,6 @@ shard of it would cost the square of its size. So passages and text are sharded
    letter for letter. All but the earliest are cut out of their documents.
 """
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
@@ -163,7 +162,7 @@ def _cut(keys: list[tuple], texts: list[bytes], *columns: np.ndarray) -> Iterato
 
 
 class _HotWindows:
-    """Pre-aggregates the windows of hot anchors: of equal ones, a task passes on only its earliest."""
+    """Pre-aggregates the windows of hot anchors: of equal ones, a task sends only its earliest."""
 
     def __init__(self):
         self._earliest: dict[bytes, tuple] = {}

@@ -108,7 +108,7 @@ def _scaled(points: DataFrame, axes: Sequence[str]) -> tuple[DataFrame, int]:
 
 
 def _grow_tree(points: DataFrame, axes: Sequence[str], shards: int, total: int) -> DataFrame:
-    """The points with their ``shard``. The children of node n are the next level's 2n and 2n + 1."""
+    """The points with their ``shard``. Node n's children are the next level's 2n and 2n + 1."""
     level, points = [_Node(0, shards, 0, total)], points.withColumn("node", F.lit(0))
     while any(node.shards > 1 for node in level):
         # Aiming at the corpus-wide boundary keeps the rounding of earlier cuts from adding up.

@@ -31,7 +31,8 @@ class Tokenizer:
         """Read a rank file; by default the 50,000-token one in the folder ``$TOKENIZER_DIR``."""
         if path is None and "TOKENIZER_DIR" not in os.environ:
             raise ValueError("name a rank file, or set TOKENIZER_DIR to the folder of the default")
-        return Tokenizer(Path(path or f"{os.environ['TOKENIZER_DIR']}/{_DEFAULT_FILE}").read_bytes())
+        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], _DEFAULT_FILE)
+        return Tokenizer(file.read_bytes())
 
     @property
     def end_of_text(self) -> int:

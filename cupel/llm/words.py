@@ -77,7 +77,8 @@ def _words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> Words:
     starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
     bounds = np.searchsorted(starts, offsets)
     text_no = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
-    return Words(_hashes(data, starts, lengths), text_no, starts - offsets[text_no], lengths, bounds)
+    hashes = _hashes(data, starts, lengths)
+    return Words(hashes, text_no, starts - offsets[text_no], lengths, bounds)
 
 
 def _hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -38,7 +38,8 @@ def test_edited_and_partial_copies_are_found_and_chance_overlaps_are_not(spark,
             " ".join(words[1:14]),
         ]
         harmless = [" ".join(words[:6]), " ".join(sorted(words))]
-        texts += [f"{prose(chance, number * 9)} {part} {prose(chance, 30)}" for part in leaks + harmless]
+        for part in leaks + harmless:
+            texts.append(f"{prose(chance, number * 9)} {part} {prose(chance, 30)}")
         expected += [[number]] * len(leaks) + [[]] * len(harmless)
     texts.append(f"{items[3]} {items[0]}")
     expected.append([0, 3])

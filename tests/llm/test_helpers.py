@@ -52,7 +52,8 @@ def test_only_keys_of_differing_records_are_shared(spark):
 
 def test_tallies_are_added_over_all_tasks(spark):
     def tally(batches):
-        return np.bincount(np.concatenate([batch["id"] for batch in batches]) // 2, minlength=30_000)
+        ids = np.concatenate([batch["id"] for batch in batches])
+        return np.bincount(ids // 2, minlength=30_000)
 
     total = sum_over_tasks(spark.range(40_000).repartition(5), tally, 30_000)
     assert total.tolist() == [2] * 20_000 + [0] * 10_000
@@ -71,11 +72,12 @@ def test_running_totals_carry_across_the_ranges_of_a_hot_group(spark, configure)
 
 def test_every_probe_meets_every_indexed_row_in_exactly_one_small_cell(spark):
     rows = spark.range(90).selectExpr(
-        "id", "0 AS block", "id < 60 AS indexed", "id >= 20 AS probes", "60 n_indexed", "70 n_probing"
+        "id", "0 block", "id < 60 indexed", "id >= 20 probes", "60 n_indexed", "70 n_probing"
     )
     cells = defaultdict(list)
     for row in in_cells(rows, "block", "id", 10).collect():
         cells[row.cell].append(row)
-    met = [(a.id, b.id) for cell in cells.values() for a in cell for b in cell if a.indexed & b.probes]
+    pairs = [(a, b) for cell in cells.values() for a in cell for b in cell]
+    met = [(a.id, b.id) for a, b in pairs if a.indexed and b.probes]
     assert sorted(met) == [(a, b) for a in range(60) for b in range(20, 90)]
     assert max(map(len, cells.values())) < 40

@@ -64,7 +64,8 @@ def test_every_verbatim_benchmark_item_is_found(spark, sample_data, texts):
 
 def test_each_stage_removes_what_was_planted_for_it_although_tasks_fail(spark, tmp_path):
     chance = random.Random(1)
-    item, footer, clean = prose(chance, 30), prose(chance, 8), [prose(chance, 150) for _ in range(30)]
+    item, footer = prose(chance, 30), prose(chance, 8)
+    clean = [prose(chance, 150) for _ in range(30)]
     planted = ["too short", footer * 2, clean[0], reworded(chance, clean[1], 1)]
     planted.append(f"{prose(chance, 100)} {reworded(chance, item, 3)}")
     docs = documents(spark, [f"{text}\n{footer}" for text in clean + planted], "s")

@@ -16,7 +16,8 @@ PAGES = "doc_id long, text string, host string, declared string"
 def model(spark):
     chance = random.Random(1)
     rows = [(prose(chance, 3000, letters), name) for name, letters in LETTERS.items()]
-    return fit_text_model(frame(spark, "text string, lang string", *rows, ("klm", None), (None, "aa")))
+    rows += [("klm", None), (None, "aa")]
+    return fit_text_model(frame(spark, "text string, lang string", *rows))
 
 
 def verdicts(spark, model, background: list[tuple], *cases: tuple) -> list[str]:
@@ -34,7 +35,8 @@ def verdicts(spark, model, background: list[tuple], *cases: tuple) -> list[str]:
 def test_held_out_documents_get_their_label(spark, sample_data):
     docs = spark.read.parquet(f"{sample_data}/documents.parquet")
     model = fit_text_model(docs.where("doc_id % 2 = 0"))
-    told = identify_languages(docs.where("doc_id % 2 = 1"), model, host="source", declared=F.lit(None))
+    held_out = docs.where("doc_id % 2 = 1")
+    told = identify_languages(held_out, model, host="source", declared=F.lit(None))
     assert told.agg(F.avg(F.expr("int(language = lang)"))).first()[0] > 0.97
 
 
@@ -46,7 +48,8 @@ def test_a_silent_text_follows_its_host_then_its_domain_then_its_suffix(spark, m
         (20, "zz", "local.expats.co.zz", None),
     ]
     hosts = ["local.expats.co.zz", "new.expats.co.zz", "new.co.zz", "new.org", None]
-    cases = [("12:30", host, None) for host in hosts] + [("fade bead cafe deaf", "shop.co.zz", "zz")]
+    cases = [("12:30", host, None) for host in hosts]
+    cases.append(("fade bead cafe deaf", "shop.co.zz", "zz"))
     assert verdicts(spark, model, background, *cases) == ["zz", "aa", "zz", "aa", "aa", "aa"]
 
 

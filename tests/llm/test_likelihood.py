@@ -42,7 +42,8 @@ def test_a_score_is_the_sum_over_words_that_are_hidden_one_at_a_time(spark, mode
         symbols, total = [0, 0, *model.symbols[entries], 0, 0], 0
         for n, entry in enumerate(entries):
             context = np.array([symbols[n : n + 2] + symbols[n + 3 : n + 5]])
-            (chance,) = model.network.log_probabilities(model.weights, context, model.classes[[entry]])
+            hidden = model.classes[[entry]]
+            (chance,) = model.network.log_probabilities(model.weights, context, hidden)
             total += chance + model.log_shares[entry]
         expected.append((len(entries), pytest.approx(total, rel=1e-4)))
     scored = score_documents(documents(spark, texts), model)

@@ -42,7 +42,8 @@ def test_every_source_comes_within_one_document_of_its_target(spark, share):
     assert len(rows) == len(texts)
     assert all(abs(taken[name] - target) <= longest[name] for name, target in targets.items())
     for row in rows:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         rate = row.target / row.source_size
         assert math.floor(rate) <= row.copies <= math.ceil(rate)
 

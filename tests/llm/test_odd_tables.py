@@ -1,4 +1,4 @@
-"""Every operator and stage keeps the rules of ``cupel.llm.documents`` on tables that are awkward."""
+"""Every operator and stage keeps the rules of ``cupel.llm.documents`` on awkward tables."""
 
 import random
 

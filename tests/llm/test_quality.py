@@ -64,5 +64,6 @@ def test_depleted_documents_are_rejected_but_mere_copies_are_not(spark):
 def test_texts_are_not_shuffled_for_the_verdicts_alone(spark, sample_data, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     judged = apply_quality_rules(spark.read.parquet(f"{sample_data}/documents.parquet"))
-    uses = [line for line in plan_of(judged.select("doc_id", "kept")).splitlines() if "text#" in line]
+    plan = plan_of(judged.select("doc_id", "kept"))
+    uses = [line for line in plan.splitlines() if "text#" in line]
     assert len(uses) == 2 and "xxhash64(text#" in uses[0] and uses[0].count("text#") == 1

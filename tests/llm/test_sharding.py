@@ -28,7 +28,7 @@ def test_shards_are_even_despite_a_hot_source_and_copies(spark, shards):
 
 
 def test_cuts_are_the_weighted_medians_of_the_widest_dimension(spark):
-    """The points fill two flat strips, so the first cut parts those and the next ones run along x."""
+    """The points fill two flat strips, so the first cut parts those and the next ones cut x."""
     chance = random.Random(2)
     points = [
         (n, "t" * chance.randrange(50), 100.0 * (n % 2) + chance.random(), chance.random())
@@ -45,7 +45,8 @@ def test_cuts_are_the_weighted_medians_of_the_widest_dimension(spark):
         sums = [before + sum(len(point[1]) + 8 for point in box[:n]) for n in range(len(box) + 1)]
         half = shards // 2
         cut = min(range(len(sums)), key=lambda n: (abs(sums[n] - total * (first + half) // 8), -n))
-        return leaves(box[:cut], first, half, before) | leaves(box[cut:], first + half, half, sums[cut])
+        left = leaves(box[:cut], first, half, before)
+        return left | leaves(box[cut:], first + half, half, sums[cut])
 
     docs = frame(spark, "doc_id long, text string, y double, x double", *points)
     placed = assign_shards(docs, ["y", "x"], target_bytes=total // 8 + 1)
