@@ -37,7 +37,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document that is taken twice keeps its id both times."""
+    """Bring the sources to their weights. A document taken twice keeps its id both times."""
     return _unwrapped(draw_mixture(production_mixture(_wrapped(docs, "source"))), docs)
 
 
