@@ -3,75 +3,112 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import finite, has_text
-from cupel.operators.joins import stack
-from cupel.sources.scratch import cached
+from cupel.operators.joins import lookup, stack
+from cupel.sources.scratch import materialize, temporary_tables
 from cupel.sources.storage import Storage
 
-# This many of the commonest channels get a weight of their own; the others share the intercept.
-_NAMED_CHANNELS = 32
+_TRAITS = ("channel_odds", "day_part", "size", "is_refund")
+_FLAGS = (*[f"day_part = {number}" for number in range(4)], "size IS NULL", "is_refund")
+# SQL for the regression's inputs, which are never null.
+_FEATURES = ("channel_odds", "nvl(size, 0D)", *[f"if({flag}, 1D, 0D)" for flag in _FLAGS])
 
-_TRAITS = ("channel_no", "day_part", "size", "is_refund")
+_CHANNEL_RATES = "channel struct<use_chip: string>, error_rate double"
 
-# Probabilities are compared to this many digits when the ROC curve is measured.
-_ROC_DIGITS = 5
+# Rates are drawn this far towards one half, which keeps their odds finite and their order as it is.
+_DOUBT = 0.002
+
+_ROC_BANDS = 10_000
 
 
 @dataclass(frozen=True)
 class ErrorModel:
-    """A logistic regression on the channel, the time of day and the size of the amount."""
+    """A logistic regression on the channel's error rate, the time of day and the amount's size.
+
+    ``channel_rates`` has a row for every channel of the training rows, null included. With the
+    default weights, the model predicts just that rate.
+    """
 
-    channels: Sequence[str]
-    weights: Sequence[float]
-    intercept: float
+    channel_rates: DataFrame
+    overall_rate: float
+    weights: Sequence[float] = (1.0,) + (0.0,) * (len(_FEATURES) - 1)
+    intercept: float = 0.0
 
     @classmethod
     def fit(cls, transactions: DataFrame) -> ErrorModel:
-        """Learn from all rows, which coarse features collapse into a few thousand weighted cells.
+        """Learn from all rows, which coarse features collapse into far fewer weighted cells.
 
         Half a row of each outcome is added, which keeps the model defined when one never occurs.
-        The penalty weighs as much as one row, so it restrains only the weights of what is rare.
+        Unless the regression explains more than the Bayesian information criterion asks for its
+        weights, the channel's rate alone is kept.
         """
-        usage = transactions.groupBy("use_chip").count()
-        commonest = dict(usage.orderBy(F.desc("count"), "use_chip").take(_NAMED_CHANNELS))
-        channels = [channel for channel in commonest if channel is not None]
-        cells = (
-            _described(labelled(transactions), channels)
-            .groupBy(*_TRAITS, F.col("had_error").cast("double").alias("label"))
-            .agg(F.count("*").cast("double").alias("weight"))
-        )
-        prior = transactions.sparkSession.sql("SELECT explode(array(0D, 1D)) label, 0.5D weight")
-        vector = array_to_vector(F.expr(f"array({', '.join(_features(channels))})"))
-        penalty = 1 / (1 + sum(commonest.values()))
+        rows = labelled(transactions).withColumn("label", F.col("had_error").cast("double"))
+        channels = rows.groupBy(F.struct("use_chip").alias("channel"))
+        rates = materialize(channels.agg(F.expr("avg(label) error_rate"), F.expr("count(*) n")))
+        count, errors = rates.selectExpr("nvl(sum(n), 0)", "sum(n * error_rate)").first()
+        by_channel = cls(rates.drop("n"), errors / count if count else 0.5)
+
+        cells = by_channel._described(rows).groupBy(*_TRAITS, "label")
+        cells = cells.agg(F.count("*").cast("double").alias("weight"))
+        prior = "SELECT explode(array(0D, 1D)) label, 0.5D weight, 0D channel_odds"
+        vector = array_to_vector(F.expr(f"array({', '.join(_FEATURES)})"))
+        # The penalty weighs as much as one row, so it restrains only the weights of what is rare.
         learner = LogisticRegression(
-            weightCol="weight", regParam=penalty, standardization=False, tol=1e-4
+            weightCol="weight", regParam=1 / (1 + count), standardization=False, tol=1e-5
         )
-        # The optimiser reads the cells dozens of times, and their number does not grow.
-        with cached(stack(cells, prior).withColumn("features", vector).coalesce(1)) as examples:
-            fitted = learner.fit(examples)
-        return cls(channels, fitted.coefficients.toArray().tolist(), fitted.intercept)
+        with temporary_tables() as store:
+            cells = store(stack(cells, transactions.sparkSession.sql(prior)).hint("rebalance"))
+            fitted = learner.fit(cells.withColumn("features", vector))
+            weights = fitted.coefficients.toArray().tolist()
+            refined = replace(by_channel, weights=weights, intercept=fitted.intercept)
+            per_row = refined._log_likelihood() - by_channel._log_likelihood()
+            (gain,) = cells.agg(F.sum(F.col("weight") * per_row)).first()
+        return refined if gain > len(weights) * math.log(2 + count) / 2 else by_channel
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ErrorModel:
-        return cls(**json.loads(Storage(spark, path).read_text(f"{path}/regression.json")))
+        rates = spark.read.schema(_CHANNEL_RATES).parquet(f"{path}/channel_rates")
+        return cls(rates, **json.loads(Storage(spark, path).read_text(f"{path}/regression.json")))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        Storage(spark, path).create_text(f"{path}/regression.json", json.dumps(asdict(self)))
+        self.channel_rates.write.parquet(f"{path}/channel_rates")
+        numbers = {name: getattr(self, name) for name in ("overall_rate", "weights", "intercept")}
+        Storage(spark, path).create_text(f"{path}/regression.json", json.dumps(numbers))
 
     def score(self, transactions: DataFrame) -> DataFrame:
-        """Add ``error_probability``, as a plain expression. Null and unseen values are neutral."""
-        terms = zip(self.weights, _features(self.channels), strict=True)
-        log_odds = " + ".join([f"{self.intercept!r}D", *[f"{w!r}D * {x}" for w, x in terms]])
-        probability = F.expr(f"1 / (1 + exp(-({log_odds}))) AS error_probability")
-        return _described(transactions, self.channels).select(*transactions.columns, probability)
+        """Add ``error_probability``. An unseen channel takes the overall rate."""
+        probability = 1 / (1 + F.exp(-self._log_odds()))
+        described = self._described(transactions)
+        return described.select(*transactions.columns, probability.alias("error_probability"))
+
+    def _log_odds(self) -> Column:
+        terms = [f"{weight!r}D * {x}" for weight, x in zip(self.weights, _FEATURES, strict=True)]
+        return F.expr(" + ".join([f"{self.intercept!r}D", *terms]))
+
+    def _log_likelihood(self) -> Column:
+        return F.col("label") * self._log_odds() - F.log1p(F.exp(self._log_odds()))
+
+    def _described(self, transactions: DataFrame) -> DataFrame:
+        """Add the ``_TRAITS``. The size is the logarithm of the amount, in steps of a quarter."""
+        named = transactions.withColumn("channel", F.struct("use_chip"))
+        rate = (1 - _DOUBT) * F.coalesce("error_rate", F.lit(self.overall_rate)) + _DOUBT / 2
+        return lookup(named, self.channel_rates, ["channel"]).withColumns(
+            {
+                "channel_odds": F.ln(rate / (1 - rate)),
+                "day_part": F.expr("hour(transaction_date) DIV 6"),
+                "size": F.rint(F.log1p(F.abs(finite("amount"))) * 4) / 4,
+                "is_refund": F.expr("amount < 0"),
+            }
+        )
 
 
 def labelled(transactions: DataFrame) -> DataFrame:
@@ -81,37 +118,24 @@ def labelled(transactions: DataFrame) -> DataFrame:
 def area_under_roc(rows: DataFrame, label: str, probability: str) -> float | None:
     """The chance that a true row outscores a false one, ties counting half; None if one is absent.
 
-    The window runs over rounded probabilities, of which there is a fixed number.
+    Probabilities are compared exactly within each of a fixed number of bands, and then band with
+    band, so no task has to rank them all.
     """
-    levels = rows.groupBy(F.rint(F.col(probability) * 10**_ROC_DIGITS).alias("level")).agg(
+
+    def beaten(order: Window) -> Column:
+        return F.sum("misses").over(order) - F.col("misses")
+
+    levels = rows.groupBy(F.floor(F.col(probability) * _ROC_BANDS).alias("band"), probability).agg(
         F.count_if(label).cast("double").alias("hits"),
         F.count_if(~F.col(label)).cast("double").alias("misses"),
     )
-    beaten = F.sum("misses").over(Window.orderBy("level")) - F.col("misses") / 2
-    area = "try_divide(sum(hits * beaten), sum(hits) * sum(misses))"
-    return levels.withColumn("beaten", beaten).selectExpr(area).first()[0]
-
-
-def _described(transactions: DataFrame, channels: Sequence[str]) -> DataFrame:
-    """Add the ``_TRAITS``. The size is the logarithm of the amount, in steps of a quarter."""
-    return transactions.withColumns(
-        {
-            "channel_no": F.array_position(
-                F.lit(list(channels)).cast("array<string>"), F.col("use_chip")
-            ),
-            "day_part": F.expr("hour(transaction_date) DIV 6"),
-            "size": F.rint(F.log1p(F.abs(finite("amount"))) * 4) / 4,
-            "is_refund": F.expr("amount < 0"),
-        }
+    bands = (
+        levels.withColumn("beaten", beaten(Window.partitionBy("band").orderBy(probability)))
+        .groupBy("band")
+        .agg(
+            F.expr("sum(hits * (beaten + misses / 2)) AS wins"),
+            *[F.sum(name).alias(name) for name in ("hits", "misses")],
+        )
     )
-
-
-def _features(channels: Sequence[str]) -> list[str]:
-    """SQL for the regression's inputs, which are never null."""
-    flags = [
-        *[f"channel_no = {number + 1}" for number in range(len(channels))],
-        *[f"day_part = {number}" for number in range(4)],
-        "size IS NULL",
-        "is_refund",
-    ]
-    return ["nvl(size, 0D)", *[f"if({flag}, 1D, 0D)" for flag in flags]]
+    area = "try_divide(sum(wins + hits * beaten), sum(hits) * sum(misses))"
+    return bands.withColumn("beaten", beaten(Window.orderBy("band"))).selectExpr(area).first()[0]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import finite
 from cupel.operators.joins import lookup
+from cupel.operators.skew import salted_lookup
 
 # An owner's habit starts as that of their peers, weighted as this many payments.
 _PRIOR_PAYMENTS = 4
@@ -21,9 +22,6 @@ _PRIOR_PAYMENTS = 4
 # The least variance of log amounts, so that a fixed subscription does not make every change huge.
 _LEAST_VARIANCE = 0.05
 
-# The values of a trait are hashed into this many slots, which bounds the size of a habit.
-_SLOTS = 1024
-
 
 def with_size(payments: DataFrame, amount: str) -> DataFrame:
     """Add ``size``, the logarithm of the amount, on which spending is roughly normal."""
@@ -53,45 +51,45 @@ class Habits:
         return [f"{self.name}_{aspect}" for aspect in ("amount", *self.traits)]
 
     def learn(self, payments: DataFrame) -> DataFrame:
-        """One row per owner, from sums and counts that Spark can combine before the shuffle."""
-        sizes = payments.groupBy(self.owner).agg(
+        """One row per owner and combination of traits that occurs, with its counts and sums."""
+        return self._keyed(payments).groupBy(self.owner, "traits").agg(
             F.count("*").alias("payments"),
             F.count("size").alias("sized"),
             F.sum("size").alias("size_sum"),
             F.expr("sum(size * size) AS size_squares"),
         )
-        slots = F.explode(F.array(*map(self._slot, self.traits))).alias("slot")
-        concentrations = [
-            F.expr(f"sum(if(slot DIV {_SLOTS} = {number}, count * ln(count), 0))")
-            for number in range(len(self.traits))
-        ]
-        traits = (
-            payments.select(self.owner, slots)
-            .groupBy(self.owner, "slot")
-            .count()
-            .groupBy(self.owner)
-            .agg(
-                F.map_from_entries(F.collect_list(F.struct("slot", "count"))).alias("slot_counts"),
-                F.array(*concentrations).alias("concentrations"),
-            )
-        )
-        return sizes.join(traits, self.owner)
 
-    def score(self, payments: DataFrame, learned: DataFrame) -> DataFrame:
-        """Add the departures to the payments from which the habits were ``learned``."""
+    def score(self, payments: DataFrame, learned: DataFrame, hot: Column | None) -> DataFrame:
+        """Add the departures to the payments from which the habits were ``learned``.
+
+        Each payment meets one narrow row, and those of ``hot`` owners are salted for that.
+        """
         weight = f"(sized - 1 + {_PRIOR_PAYMENTS})"
         mean = f"(size_sum - size + {_PRIOR_PAYMENTS} * peer_mean) / {weight}"
         peer_square = "(peer_variance + peer_mean * peer_mean)"
         square = f"(size_squares - size * size + {_PRIOR_PAYMENTS} * {peer_square}) / {weight}"
         variance = f"greatest({square} - pow({mean}, 2), {_LEAST_VARIANCE})"
-        scores = [F.expr(f"nvl(pow(size - {mean}, 2) / (2 * {variance}), 0)")]
-        for number, trait in enumerate(self.traits):
-            times_seen = F.col("slot_counts")[self._slot(trait)]
-            # How much rarer this value is than the value of the owner's typical payment.
-            typical = F.expr(f"concentrations[{number}] / payments")
-            scores.append(F.greatest(typical - F.ln(times_seen), F.lit(0.0)))
-        named = [score.alias(name) for name, score in zip(self.departures, scores)]
-        return lookup(payments, learned, [self.owner]).select(*payments.columns, *named)
-
-    def _slot(self, trait: str) -> Column:
-        return F.pmod(F.hash(trait), _SLOTS) + self.traits.index(trait) * _SLOTS
+        in_size = F.expr(f"nvl(pow(size - {mean}, 2) / (2 * {variance}), 0)")
+
+        sums = [F.sum(name).alias(name) for name in ("sized", "size_sum", "size_squares")]
+        sizes = learned.groupBy(self.owner).agg(*sums)
+        habits = lookup(learned.select(self.owner, "traits"), sizes, [self.owner])
+        for trait in self.traits:
+            valued = habits.withColumn("value", F.struct(f"traits.{trait}"))
+            habits = lookup(valued, self._rarity(learned, trait), [self.owner, "value"])
+        met = salted_lookup(self._keyed(payments), habits, [self.owner, "traits"], hot)
+        size_name, *trait_names = self.departures
+        return met.select(*payments.columns, in_size.alias(size_name), *trait_names)
+
+    def _rarity(self, learned: DataFrame, trait: str) -> DataFrame:
+        """How much rarer each ``value`` is for an owner than the value of their typical payment."""
+        value = F.struct(f"traits.{trait}").alias("value")
+        seen = learned.groupBy(self.owner, value).agg(F.sum("payments").alias("times"))
+        usual = F.expr("sum(times * ln(times)) / sum(times) AS usual")
+        typical = seen.groupBy(self.owner).agg(usual)
+        rarity = F.expr("greatest(usual - ln(times), 0D)").alias(f"{self.name}_{trait}")
+        return lookup(seen, typical, [self.owner]).select(self.owner, "value", rarity)
+
+    def _keyed(self, payments: DataFrame) -> DataFrame:
+        """Within a struct, null is a value like any other."""
+        return payments.withColumn("traits", F.struct(*self.traits))

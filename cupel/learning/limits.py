@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import finite
@@ -27,16 +27,32 @@ FEATURES = {
     "cards_held": "num_credit_cards",
     "cards_issued": "num_cards_issued",
     "chip": "int(has_chip)",
-    "years_since_2000": "year(acct_open_date) - 2000",
+    "opened": "unix_date(acct_open_date)",
+    "expiry": "unix_date(expires)",
+    "pin_year": "year_pin_last_changed",
+    "leaked": "int(card_on_dark_web)",
+    "number": "card_number",
+    "cvv": "cvv",
+    "birth_year": "birth_year",
+    "retirement_age": "retirement_age",
+    "latitude": "latitude",
+    "longitude": "longitude",
 }
 
-# Values beyond this are taken for errors in the data and treated as missing.
-_PLAUSIBLE = 1e12
+# Texts correct the regression's factor, each by the mean error among the cards that share it.
+TEXT_FEATURES = ("card_brand", "gender", "birth_month", "address")
+
+# That mean is shrunk as if this many more cards had shown no error.
+_PRIOR_CARDS = 50
+
+# Limits are summed in these units, in which no sum of finite ones overflows.
+_UNIT = 2.0**64
 
 # The quantiles of a feature in training that serve as its lowest, its usual and its highest value.
 _RANGE = (0.005, 0.5, 0.995)
 
 _TYPE_MEANS = "card_kind struct<card_type: string>, usual_limit double"
+_TEXT_EFFECTS = "text struct<feature: string, value: string>, effect double"
 
 
 @dataclass(frozen=True)
@@ -45,42 +61,53 @@ class LimitModel:
 
     Limits scale with income within each type, so one regression serves all types. ``type_means``
     has a row per ``card_kind``, and one with a null kind for types that training did not see.
-    ``ranges`` holds the lowest, usual and highest value of each feature.
+    ``ranges`` holds the lowest, usual and highest value of each feature, and ``text_effects`` what
+    each value of the :data:`TEXT_FEATURES` adds to the factor.
     """
 
     type_means: DataFrame
     ranges: Mapping[str, Sequence[float]]
     regression: LinearRegressionModel
+    text_effects: DataFrame
 
     @classmethod
     def fit(cls, cards: DataFrame) -> LimitModel:
-        """Learn from the cards that have a plausible limit.
+        """Learn from the cards that have a finite limit.
 
-        A prior of factor 1, weighted as one dollar, keeps the model defined without any card.
+        A prior of factor 1, with hardly any weight, keeps the model defined without any card.
         """
-        known = cards.where(F.abs("credit_limit") < _PLAUSIBLE)
+        known = cards.where(finite("credit_limit").isNotNull())
         type_means = materialize(
             known.withColumn("card_kind", F.struct("card_type"))
             .rollup("card_kind")
-            .agg(F.avg("credit_limit").alias("usual_limit"))
+            .agg((F.avg(F.col("credit_limit") / _UNIT) * _UNIT).alias("usual_limit"))
         )
-        quantiles = [f"percentile_approx({_known(x)}, array{_RANGE})" for x in FEATURES.values()]
-        measured = zip(FEATURES, known.selectExpr(*quantiles).first())
-        ranges = {name: values or [0.0] * len(_RANGE) for name, values in measured}
+        quantiles = [F.percentile_approx(finite(F.expr(x)), _RANGE) for x in FEATURES.values()]
+        highest_limit, *measured = known.agg(F.max("credit_limit"), *quantiles).first()
+        ranges = {name: values or [0.0] * len(_RANGE) for name, values in zip(FEATURES, measured)}
+        label = F.try_divide("credit_limit", "usual_limit")
+        weight = F.col("usual_limit") / (highest_limit or 1.0)
         examples = _with_usual_limit(known, type_means).where("usual_limit > 0")
-        examples = examples.selectExpr("*", "credit_limit / usual_limit AS label")
-        neutral = cards.sparkSession.sql("SELECT 1D AS label, 1D AS usual_limit")
-        learner = LinearRegression(weightCol="usual_limit", regParam=0.003, solver="normal")
-        return cls(type_means, ranges, learner.fit(_vectors(stack(examples, neutral), ranges)))
+        examples = examples.withColumns({"label": label, "weight": weight})
+        neutral = cards.sparkSession.sql("SELECT 1D AS label, 1e-9D AS weight")
+        learner = LinearRegression(weightCol="weight", regParam=0.003, solver="normal")
+        regression = learner.fit(_vectors(stack(examples, neutral), ranges))
+
+        fitted = regression.transform(_vectors(examples, ranges))
+        texts = fitted.withColumn("text", F.explode(F.array(*map(_text, TEXT_FEATURES))))
+        effect = F.expr(f"sum(label - prediction) / (count(*) + {_PRIOR_CARDS}) AS effect")
+        return cls(type_means, ranges, regression, materialize(texts.groupBy("text").agg(effect)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LimitModel:
         type_means = spark.read.schema(_TYPE_MEANS).parquet(f"{path}/type_means")
         ranges = json.loads(Storage(spark, path).read_text(f"{path}/ranges.json"))
-        return cls(type_means, ranges, LinearRegressionModel.load(f"{path}/regression"))
+        effects = spark.read.schema(_TEXT_EFFECTS).parquet(f"{path}/text_effects")
+        return cls(type_means, ranges, LinearRegressionModel.load(f"{path}/regression"), effects)
 
     def save(self, path: str) -> None:
         self.type_means.write.parquet(f"{path}/type_means")
+        self.text_effects.write.parquet(f"{path}/text_effects")
         storage = Storage(self.type_means.sparkSession, path)
         storage.create_text(f"{path}/ranges.json", json.dumps(self.ranges))
         self.regression.save(f"{path}/regression")
@@ -89,6 +116,11 @@ class LimitModel:
         """Add ``predicted_limit``, which is finite and not negative whatever is missing."""
         described = _vectors(_with_usual_limit(cards, self.type_means), self.ranges)
         scored = self.regression.transform(described)
+        for name in TEXT_FEATURES:
+            own = self.text_effects.where(F.col("text.feature") == name)
+            scored = lookup(scored.withColumn("text", _text(name)), own, ["text"])
+            scored = scored.withColumn("prediction", F.expr("prediction + nvl(effect, 0)"))
+            scored = scored.drop("effect")
         limit = F.greatest(finite(F.expr("usual_limit * prediction")), F.lit(0.0))
         return scored.select(*cards.columns, limit.alias("predicted_limit"))
 
@@ -99,14 +131,17 @@ def _with_usual_limit(cards: DataFrame, type_means: DataFrame) -> DataFrame:
     return typed.withColumn("usual_limit", F.coalesce("usual_limit", overall))
 
 
-def _known(value: str) -> str:
-    return f"if(abs(double({value})) < {_PLAUSIBLE}, double({value}), NULL)"
+def _text(name: str) -> Column:
+    return F.struct(F.lit(name).alias("feature"), F.col(name).alias("value"))
 
 
 def _vectors(cards: DataFrame, ranges: Mapping[str, Sequence[float]]) -> DataFrame:
-    """A missing value counts as the usual one, and none goes beyond what training has seen."""
-    inputs = [
-        f"least(greatest(nvl({_known(FEATURES[name])}, {usual!r}D), {lowest!r}D), {highest!r}D)"
-        for name, (lowest, usual, highest) in ranges.items()
-    ]
+    """Each value's place from 0 to 1 in what training has seen. A missing one is the usual one."""
+    inputs = []
+    for name, limits in ranges.items():
+        # Halved, even the largest finite numbers have a finite difference.
+        value, (lowest, usual, highest) = f"double({FEATURES[name]})", [x / 2 for x in limits]
+        known = f"if(abs({value}) < double('inf'), {value} / 2, {usual!r}D)"
+        place = f"({known} - ({lowest!r}D)) / {highest - lowest!r}D" if highest > lowest else "0D"
+        inputs.append(f"least(greatest({place}, 0D), 1D)")
     return cards.withColumn("features", array_to_vector(F.expr(f"array({', '.join(inputs)})")))

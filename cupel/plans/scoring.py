@@ -16,6 +16,7 @@ from cupel.learning.segments import Segmentation, is_complete
 from cupel.operators.facts import through_link
 from cupel.operators.history import current_versions
 from cupel.operators.joins import lookup
+from cupel.operators.skew import find_hot_keys
 from cupel.plans.model import CARD_LINK, CARDS, CUSTOMER_LINK, FACT, MERCHANT_LINK, USERS
 from cupel.plans.workspace import FULL_EXTRACT, INCREMENTS, Workspace
 from cupel.sources.scratch import materialize
@@ -123,7 +124,7 @@ def learn_unusual_transactions(
     scored = with_peer_habits(payments, ["card_type", "income_band"])
     for habits in PAYMENT_HABITS:
         learned = space.table(f"{habits.name}_habits").replace(habits.learn(payments))
-        scored = habits.score(scored, learned.read())
+        scored = habits.score(scored, learned.read(), find_hot_keys(payments, [habits.owner]))
 
     departures = [name for habits in PAYMENT_HABITS for name in habits.departures]
     largest = ", ".join(f"named_struct('size', {name}, 'name', '{name}')" for name in departures)

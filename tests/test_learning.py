@@ -7,8 +7,10 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cupel.learning.errors import ErrorModel, area_under_roc
+from cupel.learning.habits import Habits
 from cupel.learning.limits import LimitModel
 from cupel.learning.segments import Segmentation
 from cupel.plans import scoring
@@ -44,7 +46,7 @@ def test_errors_are_predicted_better_than_by_the_channel_alone(spark, sample_dat
 
     area = roc_area(scored.had_error, scored.error_probability)
     assert area > roc_area(scored.had_error, by_channel) + 0.03
-    assert saved_metrics(tmp_path)["area_under_roc"] == pytest.approx(area, abs=1e-3)
+    assert saved_metrics(tmp_path)["area_under_roc"] == pytest.approx(area, abs=1e-12)
 
 
 def test_the_true_rates_are_learned_from_millions_of_rows(spark):
@@ -59,6 +61,26 @@ def test_the_true_rates_are_learned_from_millions_of_rows(spark):
     assert dict(rates.collect()) == pytest.approx(expected, abs=0.002)
 
 
+def test_sixty_channels_are_ranked_at_least_as_well_as_by_their_own_rates(spark, tmp_path):
+    chance = random.Random(1)
+    rows = [
+        {
+            "batch_no": 1 + number % 2,
+            "use_chip": f"channel {channel}",
+            "amount": chance.uniform(1, 500),
+            "errors": "bad pin" if chance.random() < channel / 70 else None,
+        }
+        for channel in range(60)
+        for number in range(200 - 2 * channel)
+    ]
+    add_rows(tmp_path, "bronze_transactions", rows)
+    scored = scoring.learn_transaction_errors(spark, str(tmp_path)).toPandas()
+    known = pd.DataFrame(rows).query("batch_no == 1")
+    by_channel = scored.use_chip.map(known.errors.notna().groupby(known.use_chip).mean())
+    area = roc_area(scored.had_error, scored.error_probability)
+    assert area >= roc_area(scored.had_error, by_channel) > 0.75
+
+
 def test_every_later_transaction_gets_a_probability(spark, odd_data):
     scored = scoring.learn_transaction_errors(spark, odd_data)
     expected = rows_in(odd_data, "bronze_transactions WHERE batch_no > 1")
@@ -79,6 +101,8 @@ def test_the_area_under_the_curve_counts_ties_half(spark):
     rows = frame(spark, "hit boolean, p double", (True, 0.9), (True, 0.5), (False, 0.5), (False, 0))
     assert area_under_roc(rows, "hit", "p") == 3.5 / 4
     assert area_under_roc(rows.where("hit"), "hit", "p") is None
+    close = frame(spark, "hit boolean, p double", (True, 0.5 + 1e-12), (False, 0.5))
+    assert area_under_roc(close, "hit", "p") == 1
 
 
 def test_limits_are_predicted_better_than_by_the_card_type_alone(spark, sample_data, tmp_path):
@@ -118,6 +142,23 @@ def test_a_missing_or_absurd_owner_gives_no_absurd_limit(spark, tmp_path):
     assert [limits[5], limits[10], limits[100]] == pytest.approx([14_000, 9_000, 6_000], rel=0.02)
 
 
+@pytest.mark.parametrize("unit", [1e3, 1e306])
+def test_limits_of_any_size_are_learned_from_brand_and_pin_year(spark, tmp_path, unit):
+    cards = [
+        {
+            "card_id": number,
+            "card_brand": "ab"[number % 2],
+            "year_pin_last_changed": 2000 + number % 7,
+            "credit_limit": unit * (10 + 5 * (number % 2) + number % 7),
+            "is_active": True,
+        }
+        for number in range(4000)
+    ]
+    add_rows(tmp_path, "dim_cards", cards)
+    predicted = scoring.learn_credit_limit(spark, write_empty_tables(tmp_path)).toPandas()
+    assert list(predicted.predicted_limit) == pytest.approx(list(predicted.credit_limit), rel=0.02)
+
+
 def test_the_limits_of_held_out_cards_have_no_influence(spark, awkward_data, tmp_path):
     tables = awkward_rows()
     for card in tables["dim_cards"]:
@@ -191,6 +232,16 @@ def test_payments_that_break_a_habit_score_highest_and_say_why(spark, tmp_path):
     )
 
 
+def test_no_two_values_of_a_trait_share_a_count(spark):
+    """Of 3,000 categories, the even ones were used five times and the odd ones once."""
+    uses = spark.range(3000).selectExpr("id AS kind", "explode(sequence(1, if(id % 2 = 0, 5, 1)))")
+    payments = uses.selectExpr("kind", "1 owner", "1D size", "1D peer_mean", "1D peer_variance")
+    habits = Habits("card", "owner", ["kind"])
+    scored = habits.score(payments, habits.learn(payments), F.col("owner") == 1)
+    departures = scored.selectExpr("kind % 2", "round(card_kind, 9)").distinct()
+    assert_rows(departures, [(0, 0), (1, round(5 / 6 * np.log(5), 9))])
+
+
 def test_every_payment_gets_a_finite_score(spark, odd_data):
     scored = scoring.learn_unusual_transactions(spark, odd_data)
     expected = rows_in(odd_data, "fact_transactions")
