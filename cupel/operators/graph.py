@@ -4,7 +4,7 @@ The input is a table of ``member`` and ``item`` ids, such as customers and the c
 item with many members is never expanded into their pairs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import count
 
@@ -98,7 +98,8 @@ def hops_from_items(ties: DataFrame, origins: DataFrame) -> DataFrame:
 
     Small groups are searched side by side, each within one task, so a long thin chain does not
     cost a Spark job per hop. A group too large for that is searched by joins, one hop at a time,
-    until the part that has not been reached is small.
+    until the part that has not been reached is small. Its ties are stored once, and a hop writes
+    only the members and the items that it reaches.
     """
     direct = with_keys_in(ties, origins, ["item"])
     starts = direct.groupBy("member").agg(F.lit(0).alias("hops"), F.min("item").alias("origin"))
@@ -106,31 +107,51 @@ def hops_from_items(ties: DataFrame, origins: DataFrame) -> DataFrame:
     shared_items = ties.groupBy("item").count().where("count > 1")
     bridges = lookup(ties, shared_items, ["item"], "semi")
     members = _roots(_star_edges(ties)).toDF("member", "root")
-    members = members.join(starts.drop("hops"), "member", "left")
-    # The ties of the members that were reached last have an origin; the others have none yet.
-    open_ties = materialize(lookup(bridges, members, ["member"], "inner"))
+    too_large = F.col("ties") > HOT_KEY_ROWS.value(ties.sparkSession)
+    with temporary_tables() as store:
+        members = members.join(starts.drop("hops"), "member", "left")
+        # The ties of the members that a search starts from have an origin; the others have none.
+        bridges = store(lookup(bridges, members, ["member"], "inner"))
+        groups = bridges.groupBy("root").agg(F.expr("count(*) ties"), F.expr("count(origin) n"))
+        small, large = (groups.where((F.col("n") > 0) & size) for size in (~too_large, too_large))
+        found = [starts, _search_in_tasks(lookup(bridges, small, ["root"], "semi"), 1)]
+        if not large.isEmpty():
+            found += _search_by_joins(store(lookup(bridges, large, ["root"], "semi")), store)
+        return materialize(stack(*found))
+
+
+def _search_by_joins(ties: DataFrame, store: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
+    """The members that are reached hop by hop, and those that are left for a search in tasks.
+
+    A member's neighbours were reached one hop earlier at the most, so only the last hop's members
+    and items have to be kept out of the next.
+    """
+
+    def nearest(tied: DataFrame, column: str) -> DataFrame:
+        return tied.groupBy(column).agg(F.min("origin").alias("origin"), F.count("*").alias("ties"))
 
-    found, too_large = [starts], F.col("ties") > HOT_KEY_ROWS.value(ties.sparkSession)
+    plain, starts = ties.drop("origin"), nearest(ties.where("origin IS NOT NULL"), "member")
+    frontier, items = store(starts.withColumn("hops", F.lit(0))), ties.select("item").limit(0)
+    unreached, passed = ties.count(), []
     for hops in count(1):
-        groups = open_ties.groupBy("root").agg(
-            F.count("*").alias("ties"), F.count("origin").alias("reached")
-        )
-        groups = groups.where("reached > 0")
-        small, large = groups.where(~too_large), groups.where(too_large)
-        found.append(_search_in_tasks(lookup(open_ties, small, ["root"], "semi"), hops))
-        if large.isEmpty():
-            return stack(*found)
-        open_ties = materialize(_one_hop(lookup(open_ties, large, ["root"], "semi")))
-        reached = open_ties.where("origin IS NOT NULL").select("member", "origin").distinct()
-        found.append(reached.withColumn("hops", F.lit(hops)))
-
-
-def _one_hop(ties: DataFrame) -> DataFrame:
-    """The ties that had no origin, with one where their member has now been reached."""
-    offers = ties.where("origin IS NOT NULL").groupBy("item").agg(F.min("origin").alias("origin"))
-    waiting = ties.where("origin IS NULL").drop("origin")
-    near = lookup(waiting, offers, ["item"], "inner")
-    return lookup(waiting, near.groupBy("member").agg(F.min("origin").alias("origin")), ["member"])
+        (reached,) = frontier.agg(F.sum("ties")).first()
+        unreached -= reached or 0
+        passed += frontier.inputFiles()
+        offers = nearest(lookup(plain, frontier, ["member"], "inner"), "item")
+        if not reached or unreached <= HOT_KEY_ROWS.value(ties.sparkSession):
+            break
+        items = store(offers.join(items, "item", "anti"))
+        members = nearest(lookup(plain, items, ["item"], "inner"), "member")
+        frontier = store(members.join(frontier, "member", "anti").withColumn("hops", F.lit(hops)))
+
+    # One scan of all hops' files, where a union would have a branch for each.
+    by_joins = ties.sparkSession.read.schema(frontier.schema).parquet(*passed).drop("ties")
+    found = [by_joins.where("hops > 0")]
+    if reached and unreached:
+        waiting = lookup(plain, by_joins, ["member"], "anti")
+        entries = lookup(waiting, offers, ["item"], "inner")
+        found.append(_search_in_tasks(stack(waiting, entries), hops))
+    return found
 
 
 def _search_in_tasks(ties: DataFrame, first_hop: int) -> DataFrame:

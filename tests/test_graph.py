@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from cupel.operators import graph
 from cupel.operators.graph import hops_from_items, member_groups
 from tests.awkward import BIG
 from tests.support import assert_rows, frame
@@ -56,6 +57,7 @@ def test_a_long_chain_that_is_scattered_over_partitions_is_one_group(spark, conf
         {
             "spark.sql.adaptive.coalescePartitions.enabled": False,
             "spark.sql.files.minPartitionNum": 8,
+            "spark.cupel.hotKeyRows": 100,
         }
     )
     members, ties = chain(2000)
@@ -71,3 +73,23 @@ def test_a_long_chain_behind_a_crowd_is_followed_to_its_end(spark, configure):
         hops_from_items(tied, frame(spark, "item long", (0,))),
         [(member, hops, 0) for hops, member in enumerate(members)] + [(m, 1, 0) for m in crowd],
     )
+
+
+def test_a_hop_in_a_large_group_writes_only_what_it_reaches(spark, configure, monkeypatch):
+    configure({"spark.cupel.hotKeyRows": 1000})
+    members, ties = chain(8)
+    sizes, search = [], graph._search_by_joins
+
+    def measured_search(large, store):
+        def measured(rows):
+            sizes.append((stored := store(rows)).count())
+            return stored
+
+        return search(large, measured)
+
+    monkeypatch.setattr(graph, "_search_by_joins", measured_search)
+    tied = frame(spark, TIES, *ties, *[(member, 8) for member in range(2000)])
+    expected = [(member, hops, 0) for hops, member in enumerate(members)]
+    expected += [(member, 8, 0) for member in range(2000)]
+    assert_rows(hops_from_items(tied, frame(spark, "item long", (0,))), expected)
+    assert sizes == [1] * 16 + [2000]
