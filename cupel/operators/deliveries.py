@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType
 
 from cupel.operators.joins import lookup
-from cupel.sources.landing import archived_records, json_values, opens_with
+from cupel.sources.landing import (
+    archived_records,
+    json_values,
+    opens_with,
+    with_numbers_as_written,
+    without_mark,
+)
 from cupel.sources.scratch import materialize
 from cupel.specs import SourceSpec
 
@@ -19,9 +25,9 @@ def audit_files(archive: DataFrame) -> DataFrame:
     hold records. Texts are read once and compared by digest, so none of them is shuffled.
     """
     shape = (
-        F.when(~F.col("body").rlike(r"\S"), "blank")
+        F.when(~F.col("_text").rlike(r"\S"), "blank")
         .when(F.isnull("_values"), "unparsable")
-        .when(opens_with("body", "["), "array")
+        .when(opens_with("_text", "["), "array")
         .otherwise("object")
     )
     measures = {
@@ -30,8 +36,9 @@ def audit_files(archive: DataFrame) -> DataFrame:
         "size_bytes": F.octet_length("body").cast("bigint"),
         "_digest": F.sha2("body", 256),
     }
-    parsed = archive.withColumn("_values", json_values("body"))
-    files = materialize(parsed.withColumns(measures).drop("body", "_values"))
+    parsed = archive.withColumn("_text", without_mark("body"))
+    parsed = parsed.withColumn("_values", json_values("_text"))
+    files = materialize(parsed.withColumns(measures).drop("body", "_text", "_values"))
     originals = (
         files.where("record_count > 0")
         .groupBy("src", "_digest")
@@ -48,6 +55,7 @@ def audit_files(archive: DataFrame) -> DataFrame:
 def cast_outcomes(archive: DataFrame, source: SourceSpec) -> DataFrame:
     """Per typed column: how many values were ``missing``, ``failed`` or were ``converted``."""
     typed = [leaf for leaf in source.fields if leaf.parser.sql_type != "string"]
+    archive = archive.withColumn("body", with_numbers_as_written("body"))
     records = _records_of(archive, source, record=source.record_schema).select("record.*")
     texts = records.select(
         *[F.col(leaf.path).alias(leaf.name) for leaf in typed],

@@ -25,6 +25,13 @@ from cupel.sources.storage import Storage
 # Spark's parser takes these two departures from JSON unless told otherwise.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# All of a JSON text up to its next bare number with a fraction or an exponent, and that number.
+_INTEGER = r"-?(?:0|[1-9]\d*+)"
+_UP_TO_FRACTION = (
+    rf'''(?s)\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|{_INTEGER}(?![.eE]))*+)'''
+    rf"({_INTEGER}(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)"
+)
+
 
 def source_folder(landing: str, source: str) -> str:
     """Where the files of one source arrive."""
@@ -73,8 +80,9 @@ def deliver(archive: DataFrame, landing: str) -> None:
     mounted = storage.mounted_path(landing)
     if mounted:
         # Hadoop's local file system starts a process for every file that it creates.
-        writing = files.mapInArrow(partial(_write_files, mounted), "file_id bigint")
-        writing.write.format("noop").mode("append").save()
+        witnesses = files.mapInArrow(partial(_write_files, mounted), "path string").collect()
+        if not all(Path(path).exists() for (path,) in witnesses):
+            raise OSError(f"the executors do not share {landing}; use a folder that all can reach")
         return
     present = archive.sparkSession.read.load(landing, "binaryFile", recursiveFileLookup=True)
     missing = files.join(present.select(file_id_of("path").alias("file_id")), "file_id", "anti")
@@ -83,6 +91,8 @@ def deliver(archive: DataFrame, landing: str) -> None:
 
 @runs_on_executors
 def _write_files(landing: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gives the path of the task's last file, by which to check that others can see them."""
+    path = None
     for batch in batches:
         for source, file_id, body in zip(batch["src"], batch["file_id"], batch["body"]):
             folder = Path(source_folder(landing, source.as_py()))
@@ -92,7 +102,8 @@ def _write_files(landing: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
                 draft = folder / f"_draft-{uuid4().hex}"
                 draft.write_bytes(body.as_buffer())
                 draft.rename(path)
-        yield batch.select(["file_id"])
+    if path:
+        yield pa.record_batch({"path": [str(path)]})
 
 
 def file_id_of(path: ColumnOrName) -> Column:
@@ -100,6 +111,17 @@ def file_id_of(path: ColumnOrName) -> Column:
     return F.regexp_extract(path, r".*/file_id=(-?\d+)", 1).try_cast("bigint")
 
 
+def without_mark(body: ColumnOrName) -> Column:
+    """A file's text without the byte order mark that ingestion passes over."""
+    body = as_column(body)
+    return F.when(body.startswith("\ufeff"), F.substr(body, F.lit(2))).otherwise(body)
+
+
+def with_numbers_as_written(body: ColumnOrName) -> Column:
+    """JSON text with its fractions in quotes. ``from_json`` would make 5.1 of a bare 5.10."""
+    return F.regexp_replace(body, _UP_TO_FRACTION, '$1"$2"')
+
+
 def opens_with(body: ColumnOrName, bracket: str) -> Column:
     return F.regexp_like(body, F.lit(rf"\A\s*\{bracket}"))
 
@@ -114,6 +136,7 @@ def json_values(body: ColumnOrName) -> Column:
 
 def archived_records(archive: DataFrame, **layouts: DataType) -> DataFrame:
     """One row per record of the readable files. In place of ``body`` it is read in each layout."""
+    archive = archive.withColumn("body", without_mark("body"))
     parsed = archive.withColumns({name: _records(layout) for name, layout in layouts.items()})
     all_records = F.expr(" AND ".join(f"forall({name}, it -> it IS NOT NULL)" for name in layouts))
     records = F.inline(F.when(all_records, F.arrays_zip(*layouts)))

@@ -3,12 +3,14 @@
 import json
 import os
 from datetime import datetime
+from pathlib import Path
 from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cupel import FlowSpec, Run, Warehouse, WarehouseSpec
+from cupel.plans import audits
 from cupel.plans.model import CARD_PAYMENTS, TRANSACTIONS
 from cupel.sources.landing import deliver, file_id_of
 from cupel.sources.readers import query_path
@@ -112,3 +114,26 @@ def test_archived_files_are_delivered_once_despite_retries(spark, monkeypatch, w
     ingest(warehouse, 1)
     rows = warehouse.read(BRONZE).select(file_id_of("source_file"), "transaction_id")
     assert_rows(rows, [(-1, 1), (2, 1), (3, 2)])
+
+
+def test_a_landing_folder_that_only_the_executors_see_is_reported(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(Path, "exists", lambda _: False)
+    archive = frame(spark, "file_id long, src string, body string", (1, "transactions", ONE))
+    with pytest.raises(OSError, match="the executors do not share"):
+        deliver(archive, str(tmp_path))
+
+
+def test_the_cast_report_counts_what_ingestion_loads_and_quotes_it_as_delivered(spark, warehouse):
+    tricky = r'"errors": "a \\\" 1.50 \\", "amount": -2.50e1, "merchant": {"mcc": 1E2, "zip": 7}'
+    texts = [
+        f"\ufeff[{ONE}, {TWO}]",
+        f'{{"transaction": {{{tricky}, "id": 5.10}}}}',
+        json.dumps([payment(number) for number in range(5000)]),
+    ]
+    for text in texts:
+        drop_file(warehouse.landing, "transactions", text)
+    report = audits.cast_failure_report(spark, warehouse.root).where("src = 'transactions'")
+    totals = report.selectExpr("missing + failed + converted").distinct()
+    assert_rows(totals, [(ingest(warehouse, 1),)])
+    failures = report.where("failed > 0").select("column_name", "first_failed")
+    assert_rows(failures, [("transaction_id", "5.10"), ("mcc", "1E2")])
