@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.functions.money import dollars, sum_cents, sum_dollars
+from cupel.functions.money import cents, dollars, sum_dollars
 from cupel.operators.deliveries import audit_files, cast_outcomes, schema_drift
-from cupel.operators.facts import through_link
-from cupel.operators.joins import lookup, split_by_repeats, stack, stack_labelled, without_keys_in
+from cupel.operators.joins import lookup, split_by_repeats, stack, stack_labelled
 from cupel.operators.profile import profile_columns
 from cupel.operators.ranking import first_per_key
 from cupel.operators.rules import passes
@@ -21,7 +20,6 @@ from cupel.plans.model import (
 )
 from cupel.plans.workspace import Workspace
 from cupel.sources.scratch import materialize
-from cupel.specs import Link
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,24 +117,25 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     stake.
     """
     space = Workspace(spark, data_dir)
-    payments = payment_rows(space.read("bronze_transactions"))
-
-    def orphans(key: str, *masters: str) -> DataFrame:
-        usage = payments.groupBy(key).agg(
+    masters = {"customer": ("bronze_users", "dim_customers"), "card": ("bronze_cards", "dim_cards")}
+    known = {
+        kind: stack(*[space.read(name).selectExpr(f"{kind}_id AS business_id") for name in names])
+        for kind, names in masters.items()
+    }
+    ids = [F.col(f"{kind}_id").alias(kind) for kind in masters]
+    usage = (
+        payment_rows(space.read("bronze_transactions"))
+        .unpivot(["transaction_date", "amount"], ids, "kind", "business_id")
+        .where("business_id IS NOT NULL")
+        .groupBy("kind", "business_id")
+        .agg(
             F.count("*").alias("row_count"),
             F.min("transaction_date").alias("first_date"),
             F.max("transaction_date").alias("last_date"),
             sum_dollars("amount").alias("total_amount"),
         )
-        known = stack(*[space.read(name).select(key) for name in masters])
-        unknown = without_keys_in(usage.where(F.isnotnull(key)), known, [key])
-        return unknown.withColumnRenamed(key, "business_id")
-
-    kinds = {
-        "customer": orphans("customer_id", "bronze_users", "dim_customers"),
-        "card": orphans("card_id", "bronze_cards", "dim_cards"),
-    }
-    return stack_labelled("kind", kinds)
+    )
+    return usage.join(stack_labelled("kind", known).distinct(), ["kind", "business_id"], "anti")
 
 
 def merchant_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,25 +178,27 @@ def fact_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Expired versions are normal for older facts.
     """
     space = Workspace(spark, data_dir)
-
-    def states(link: Link) -> DataFrame:
-        usage = (
-            space.read(FACT.target)
-            .groupBy(F.col(link.business_key).alias("id"), link.key_column)
-            .agg(F.count("*").alias("rows"), sum_cents("amount").alias("cents"))
-        )
-        details = (f"{link.business_key} AS version_of", "is_active")
-        link_state = f"""
-            CASE WHEN {link.key_column} IS NULL THEN 'unlinked'
-                 WHEN version_of IS NULL THEN 'dangling'
-                 WHEN version_of != id THEN 'wrong_id'
-                 WHEN is_active THEN 'active'
-                 ELSE 'expired' END AS link_state"""
-        linked = through_link(usage, space.read(link.dimension), link, *details)
-        return linked.selectExpr(link_state, "id", "rows", "cents")
-
+    links, versions = [], {}
+    for link in FACT.links:
+        named = F.col(link.business_key).alias("id"), F.col(link.key_column).alias("surrogate_key")
+        links.append(F.struct(F.lit(link.dimension).alias("table_name"), *named))
+        details = ("surrogate_key", f"{link.business_key} AS version_of", "is_active")
+        versions[link.dimension] = space.read(link.dimension).selectExpr(*details)
+    usage = (
+        space.read(FACT.target)
+        .select(cents("amount").alias("cents"), F.inline(F.array(*links)))
+        .groupBy("table_name", "id", "surrogate_key")
+        .agg(F.count("*").alias("rows"), F.sum("cents").alias("cents"))
+    )
+    link_state = """
+        CASE WHEN surrogate_key IS NULL THEN 'unlinked'
+             WHEN version_of IS NULL THEN 'dangling'
+             WHEN version_of != id THEN 'wrong_id'
+             WHEN is_active THEN 'active'
+             ELSE 'expired' END"""
     return (
-        stack_labelled("table_name", {link.dimension: states(link) for link in FACT.links})
+        lookup(usage, stack_labelled("table_name", versions), ["table_name", "surrogate_key"])
+        .withColumn("link_state", F.expr(link_state))
         .groupBy("table_name", "link_state")
         .agg(
             F.sum("rows").alias("row_count"),
