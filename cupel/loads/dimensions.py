@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.times import timestamp
 from cupel.loads.merge import SETTLED, merge_into
-from cupel.operators.history import close_absent, merge_history
+from cupel.operators.history import close_absent, merge_history, rolled_back_versions
 from cupel.operators.joins import lookup, stack, without_keys_in
 from cupel.operators.timelines import repair_history, versions_on
 from cupel.sources.scratch import materialize
@@ -49,11 +49,15 @@ def load_dimension(
 def follow_table(
     table: VersionedTable, source: VersionedTable, spec: DimensionSpec, run_time: datetime
 ) -> dict[str, int]:
-    """Like :func:`load_dimension`, reading only what ``source`` rewrote since the last call."""
+    """Like :func:`load_dimension`, for the keys that ``source`` was sent since the last call.
+
+    Their number is returned as ``rows_read``.
+    """
     state = source.snapshot()
     (seen,) = table.snapshot().positions.get(state.table_id, (0,))
-    rows = state.read(state.written_after(seen))
-    return load_dimension(table, rows, spec, run_time, Step(state.table_id, (state.version,)))
+    rows = state.read_delivered_after(seen)
+    figures = load_dimension(table, rows, spec, run_time, Step(state.table_id, (state.version,)))
+    return {"rows_read": rows.count() if seen else state.row_count(), **figures}
 
 
 def close_absent_keys(
@@ -74,6 +78,22 @@ def read_active(dimension: Snapshot) -> DataFrame:
     return dimension.read(f for f in dimension.folders if f.part != SETTLED).where("is_active")
 
 
+def roll_back_dimension(table: VersionedTable, back_to: datetime) -> DataFrame:
+    """Undo all that happened to the history after a time, rewriting only the files concerned.
+
+    Returns the versions on which this had an ``effect``.
+    """
+    current = table.snapshot()
+
+    def affected(versions: DataFrame) -> DataFrame:
+        return rolled_back_versions(versions, timestamp(back_to)).where("effect IS NOT NULL")
+
+    if files := current.files_holding(current.folders, affected):
+        judged = rolled_back_versions(current.read_to_rewrite(files), timestamp(back_to))
+        current.publish(judged.where("NOT effect <=> 'removed'").drop("effect"), replacing=files)
+    return affected(current.read(files))
+
+
 def repair_dimension(table: VersionedTable, key_map: VersionedTable, spec: DimensionSpec) -> None:
     """Rewrite a damaged history as a sound one, and record in ``key_map`` what became of each key.
 
@@ -128,10 +148,11 @@ def _change_versions(
         spec.keys,
         combine,
         settled="NOT is_active",
+        changed="change != 'kept'",
         step=step,
         notes=["change"],
         counters={kind: F.count_if(F.col("change") == kind) for kind in kinds},
     )
-    figures = {kind: published.figures[kind] for kind in kinds}
+    figures = {kind: published.figures.get(kind, 0) for kind in kinds}
     log.info("%s: %s", spec.target, figures)
     return figures

@@ -1,69 +1,93 @@
-"""Loads of a stored fact table.
+"""Loads of a stored fact table, which cost about as much as what they change.
 
-Fully linked rows are written once and never again. Rows that still lack a surrogate key lie in a
-part of their own, of which a later run rewrites only the folders where it can fill a key.
+New rows are appended in files that are sorted by id, so a later search for a few ids reads little.
+Rows that still lack a surrogate key lie in a part of their own. Whatever changes stored rows first
+finds the files that hold them, and rewrites only those.
 """
 
 import logging
 from collections.abc import Mapping, Sequence
+from datetime import datetime
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.loads.merge import merge_into
+from cupel.functions.times import timestamp
+from cupel.loads.dimensions import read_active
 from cupel.operators.facts import (
     active_keys,
-    apply_corrections,
+    corrected_rows,
     follow_key_maps,
     lacks_key,
     link_keys,
+    rolled_back_facts,
     unseen,
 )
-from cupel.operators.joins import lookup, stack
+from cupel.operators.joins import lookup, measure_ids, stack
 from cupel.operators.ranking import earliest_per_key
 from cupel.operators.skew import find_hot_keys
+from cupel.session import side_by_side
 from cupel.settings import BROADCAST_KEYS
+from cupel.sources.scratch import temporary_tables
+from cupel.sources.storage import Storage
 from cupel.sources.versioned import Folder, Layout, Snapshot, Step, VersionedTable
 from cupel.specs import FactSpec, Link
 
 log = logging.getLogger(__name__)
 
-_KEYS_BY_LINK = Layout("if(active_versions = 1, key_column, 'ambiguous')")
+_BY_USABILITY = Layout("if(active_versions = 1, 'usable', 'ambiguous')")
+_CORRECTIONS = "corrections"
 
 
 class FactLoader:
     """Loads ``table`` and links it to the versions that are active in ``dimensions`` right now.
 
-    The active keys of all dimensions are gathered once, into a narrow table beside the facts. A
-    dimension that is counted there to be small is broadcast; to meet a large one, the facts are
-    shuffled with their hot ids salted. An id with several active versions is not linked but
-    reported by :meth:`ambiguous_ids`.
+    The active keys of each dimension are gathered into a narrow table beside the facts, and for a
+    versioned dimension only when it has changed. One that is counted there to be small is
+    broadcast; to meet a large one, the facts are shuffled with their hot ids salted. An id with
+    several active versions is not linked but reported by :meth:`ambiguous_ids`.
 
     Each load returns how many rows it ``inserted``, how many keys it ``filled``, and how many of
     the rows that it wrote are still ``waiting`` for a key.
     """
 
-    def __init__(self, table: VersionedTable, spec: FactSpec, dimensions: Mapping[str, DataFrame]):
+    def __init__(
+        self, table: VersionedTable, spec: FactSpec, dimensions: Mapping[str, DataFrame | Snapshot]
+    ):
         self.table, self.spec = table, spec
         self._waits = lacks_key(spec.links)
         self._layout = _by_link_state(spec)
-        self._keys = self._gather_keys(dimensions)
+
+        def gather(link: Link) -> Snapshot:
+            return _gather_keys(active_keys_table(table, link), dimensions[link.dimension], link)
+
+        self._keys = dict(zip(spec.links, side_by_side(table.spark, gather, spec.links)))
         self._lookups = {link: self._lookup(link) for link in spec.links}
-        if ambiguous := self._keys.figures["ambiguous"]:
+        if ambiguous := sum(keys.figures["ambiguous"] for keys in self._keys.values()):
             log.warning("%s: %d ids have several active versions", spec.target, ambiguous)
 
     def ambiguous_ids(self) -> DataFrame:
         """The ids with several ``active_versions``, each with its ``dimension``."""
-        return self._read_keys("ambiguous").drop("key_column", "surrogate_key")
+        per_link = [
+            self._read_keys(link, "ambiguous").select(F.lit(link.dimension).alias("dimension"), "*")
+            for link in self.spec.links
+        ]
+        return stack(*per_link).drop("surrogate_key")
 
     def merge(self, source: DataFrame | None = None, step: Step | None = None) -> dict[str, int]:
         """Insert the unseen rows of ``source``, then fill the missing keys of old and new rows."""
         current = self.table.snapshot()
         return self._load(current, source, self._worth_reopening(current), step)
 
-    def append(self, source: DataFrame, step: Step | None = None) -> dict[str, int]:
-        """Insert and link the unseen rows of ``source``, and leave all stored rows as they are."""
-        return self._load(self.table.snapshot(), source, [], step)
+    def append(
+        self, source: DataFrame, step: Step | None = None, seen: DataFrame | None = None
+    ) -> dict[str, int]:
+        """Insert and link the unseen rows of ``source``, and leave all stored rows as they are.
+
+        ``seen`` are the stored rows whose ids keep a row out; by default all of them.
+        """
+        return self._load(self.table.snapshot(), source, [], step, seen)
 
     def _load(
         self,
@@ -71,6 +95,7 @@ class FactLoader:
         source: DataFrame | None,
         reopened: Sequence[Folder],
         step: Step | None,
+        seen: DataFrame | None = None,
     ) -> dict[str, int]:
         counters = {
             "inserted": F.expr("count_if(inserted)"),
@@ -85,7 +110,9 @@ class FactLoader:
             stored = current.read_to_rewrite(reopened).withColumn("inserted", F.lit(False))
             linked, waiting = stored.where(f"NOT ({self._waits})"), stored.where(self._waits)
         if source is not None:
-            new = self._new_rows(current, source).withColumn("inserted", F.lit(True))
+            if current.exists:
+                seen = current.read() if seen is None else seen
+            new = self._new_rows(source, seen).withColumn("inserted", F.lit(True))
         hot = self._hot_ids(stack(waiting, source))
         published = current.publish(
             stack(linked, link_keys(stack(waiting, new), self._lookups, hot)),
@@ -100,72 +127,78 @@ class FactLoader:
         return figures
 
     def _worth_reopening(self, current: Snapshot) -> list[Folder]:
-        """The folders in which a key can now be filled, and those that another writer left."""
+        """The files in which a key can now be filled.
+
+        A table that began as one foreign file is sorted into its parts at once, which costs hardly
+        more than searching it.
+        """
         folders = current.holding(self._layout, ["waiting"])
-        waiting = [folder for folder in folders if folder.layout == self._layout.label]
-        unsorted = [folder for folder in folders if folder.layout != self._layout.label]
-        return unsorted + current.containing(waiting, self._fillable)
+        if len(folders) == 1 and Storage(self.table.spark, path := folders[0].path).is_file(path):
+            return folders
+        return current.files_holding(folders, self._fillable)
 
     def _fillable(self, rows: DataFrame) -> DataFrame:
-        """The distinct ids, with their ``_folder``, that lack a key which is now available."""
-        per_link = []
-        for link, keys in self._lookups.items():
-            wanted = rows.where(F.isnull(link.key_column)).select("_folder", link.business_key)
-            available = keys.where("surrogate_key IS NOT NULL")
-            per_link.append(lookup(wanted.distinct(), available, [link.business_key], "semi"))
-        return stack(*per_link)
-
-    def _new_rows(self, current: Snapshot, source: DataFrame) -> DataFrame:
-        if current.exists:
-            source = unseen(source, current.read(), self.spec.keys)
+        per_link = [
+            _files_with(rows.where(F.isnull(link.key_column)), keys, link.business_key)
+            for link, keys in self._lookups.items()
+        ]
+        return stack(rows.select("_file").limit(0), *per_link)
+
+    def _new_rows(self, source: DataFrame, seen: DataFrame | None) -> DataFrame:
+        if seen is not None:
+            source = unseen(source, seen, self.spec.keys)
         if self.spec.drop_repeats:
             source = earliest_per_key(source, self.spec.keys, self.spec.stamp)
         return source
 
-    def _gather_keys(self, dimensions: Mapping[str, DataFrame]) -> Snapshot:
-        per_link = [
-            active_keys(dimensions[link.dimension], link).select(
-                F.lit(link.dimension).alias("dimension"),
-                F.lit(link.key_column).alias("key_column"),
-                "*",
-            )
-            for link in self.spec.links
-        ]
-        label = F.expr(_KEYS_BY_LINK.label)
-        sizes = {part: F.count_if(label == part) for part in ("ambiguous", *self.spec.key_columns)}
-        keys = active_keys_table(self.table)
-        return keys.replace(stack(*per_link), layout=_KEYS_BY_LINK, counters=sizes)
-
     def _is_small(self, link: Link) -> bool:
-        return self._keys.figures[link.key_column] <= BROADCAST_KEYS.value(self.table.spark)
+        return self._keys[link].figures["usable"] <= BROADCAST_KEYS.value(self.table.spark)
 
     def _lookup(self, link: Link) -> DataFrame:
-        keys = self._read_keys(link.key_column)
+        keys = self._read_keys(link, "usable")
         return F.broadcast(keys) if self._is_small(link) else keys
 
     def _hot_ids(self, facts: DataFrame) -> dict[Link, Column | None]:
         shuffled = [link for link in self.spec.links if not self._is_small(link)]
         return {link: find_hot_keys(facts, [link.business_key]) for link in shuffled}
 
-    def _read_keys(self, part: str) -> DataFrame:
-        return self._keys.read(self._keys.holding(_KEYS_BY_LINK, [part]))
+    def _read_keys(self, link: Link, part: str) -> DataFrame:
+        keys = self._keys[link]
+        return keys.read(keys.holding(_BY_USABILITY, [part]))
 
 
-def active_keys_table(facts: VersionedTable) -> VersionedTable:
-    """Where each load of the facts records the keys that it links to, and the ambiguous ids."""
-    return VersionedTable(facts.spark, f"{facts.path}/active_keys")
+def active_keys_table(facts: VersionedTable, link: Link) -> VersionedTable:
+    """Where loads of the facts record the keys that they link to, and the ambiguous ids."""
+    return VersionedTable(facts.spark, f"{facts.path}/active_keys/{link.key_column}")
 
 
 def correct_facts(table: VersionedTable, source: DataFrame, spec: FactSpec) -> Snapshot:
     """Upsert ``source`` into stored facts, so that each key holds its latest values once.
 
-    The note ``effect`` tells what happened to each row that was written.
+    What an earlier call left has no repeats, so it is searched only for the ids of the source and
+    of the rows loaded since. The note ``effect`` tells what happened to each row that was written.
     """
-
-    def combine(stored: DataFrame, rows: DataFrame) -> DataFrame:
-        return apply_corrections(stored, rows, spec)
-
-    return merge_into(table.snapshot(), source, spec.keys, combine, notes=["effect"])
+    current, keys = table.snapshot(), spec.keys
+    (checked,) = current.positions.get(_CORRECTIONS, (0,))
+    suspects = current.read()
+    if checked:
+        _, near = measure_ids(stack(source, current.read(current.written_after(checked))), keys[0])
+        suspects = suspects.where(near)
+    with temporary_tables() as store:
+        winners = store(corrected_rows(suspects, source, spec))
+        outdated = winners.where("effect != 'inserted'").select(*keys)
+        _, near = measure_ids(outdated, keys[0])
+        files = current.files_holding(
+            current.folders, lambda rows: lookup(rows.where(near), outdated, keys, "semi")
+        )
+        others = lookup(current.read_to_rewrite(files), outdated, keys, "anti")
+        return current.publish(
+            stack(others.withColumn("effect", F.lit("kept")), winners),
+            replacing=files,
+            layout=_by_link_state(spec),
+            step=Step(_CORRECTIONS, (current.version + 1,)),
+            notes=["effect"],
+        )
 
 
 def remap_facts(
@@ -173,10 +206,14 @@ def remap_facts(
 ) -> Snapshot:
     """After dimensions were repaired, lead the facts from the removed versions to the kept ones.
 
-    The note ``keys_moved`` counts the keys that were replaced in each row.
+    The note ``keys_moved`` counts the keys that were replaced in each row that was written.
     """
-    published = table.replace(
-        follow_key_maps(table.read(), key_maps),
+    current = table.snapshot()
+    removed = {link: keys.where("surrogate_key != kept_key") for link, keys in key_maps.items()}
+    files = current.files_holding(current.folders, lambda rows: _files_naming(rows, removed))
+    published = current.publish(
+        follow_key_maps(current.read_to_rewrite(files), key_maps),
+        replacing=files,
         layout=_by_link_state(spec),
         notes=["keys_moved"],
         counters={"moved": F.sum("keys_moved")},
@@ -185,5 +222,55 @@ def remap_facts(
     return published
 
 
+def roll_back_facts(
+    table: VersionedTable, spec: FactSpec, dimensions: Mapping[Link, DataFrame], back_to: datetime
+) -> DataFrame:
+    """Remove the facts that were loaded after a time, and unlink the rest from later versions.
+
+    The ``dimensions`` must still hold those versions. Returns the rows that this had an ``effect``
+    on.
+    """
+    current, time = table.snapshot(), timestamp(back_to)
+    later = {link: rows.where(F.col("start_date") > time) for link, rows in dimensions.items()}
+
+    def affected(rows: DataFrame) -> DataFrame:
+        return stack(rows.where(F.col(spec.stamp) > time), _files_naming(rows, later))
+
+    files = current.files_holding(current.folders, affected)
+    judged = rolled_back_facts(current.read_to_rewrite(files), spec.stamp, time, dimensions)
+    if files:
+        kept = judged.where("NOT effect <=> 'removed'").drop("effect", "keys_cleared")
+        current.publish(kept, replacing=files, layout=_by_link_state(spec))
+    return judged.where("effect IS NOT NULL")
+
+
+def _gather_keys(table: VersionedTable, dimension: DataFrame | Snapshot, link: Link) -> Snapshot:
+    gathered, state = table.snapshot(), 0
+    if isinstance(dimension, Snapshot):
+        # Files never change, so the same ones hold the same keys.
+        state = int.from_bytes(sha256(repr(dimension.folders).encode()).digest())
+        if state in gathered.positions.get("dimension", ()):
+            return gathered
+        dimension = read_active(dimension)
+    part = F.expr(_BY_USABILITY.label)
+    sizes = {name: F.count_if(part == name) for name in ("usable", "ambiguous")}
+    keys, step = active_keys(dimension, link), Step("dimension", (state,))
+    return table.replace(keys, layout=_BY_USABILITY, counters=sizes, step=step)
+
+
+def _files_with(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The ``_file`` of rows with a wanted value. A hot value is shuffled once per file."""
+    return lookup(rows.select("_file", column).distinct(), wanted, [column], "semi").select("_file")
+
+
+def _files_naming(rows: DataFrame, versions: Mapping[Link, DataFrame]) -> DataFrame:
+    """The ``_file`` of rows that are linked to one of the versions."""
+    per_link = [
+        _files_with(rows, named.select("surrogate_key").toDF(link.key_column), link.key_column)
+        for link, named in versions.items()
+    ]
+    return stack(rows.select("_file").limit(0), *per_link)
+
+
 def _by_link_state(spec: FactSpec) -> Layout:
-    return Layout(f"if({lacks_key(spec.links)}, 'waiting', 'linked')")
+    return Layout(f"if({lacks_key(spec.links)}, 'waiting', 'linked')", order=spec.keys)

@@ -15,7 +15,7 @@ from cupel.operators.joins import stack, with_keys_in, without_keys_in
 from cupel.operators.ranking import latest_per_key
 from cupel.settings import BUCKET_BYTES
 from cupel.sources.scratch import cached
-from cupel.sources.versioned import Layout, Snapshot, Step, VersionedTable
+from cupel.sources.versioned import DELIVERED_IN, Layout, Snapshot, Step, VersionedTable
 
 # The part for rows that no later merge can change.
 SETTLED = "settled"
@@ -31,6 +31,7 @@ def merge_into(
     combine: Callable[[DataFrame | None, DataFrame], DataFrame],
     *,
     settled: str = "false",
+    changed: str | None = None,
     step: Step | None = None,
     **options,
 ) -> Snapshot:
@@ -38,8 +39,9 @@ def merge_into(
 
     ``combine`` gets None for the rows of a new table, and must pass on the rows that it has no
     reason to change. Rows for which the SQL condition ``settled`` holds are set aside and not read
-    again. A step that the table has already taken leaves it as it is. Further options are those of
-    ``Snapshot.publish``.
+    again. If the condition ``changed`` tells the rows that are new or differ, a bucket without such
+    a row is not written. A step that the table has already taken leaves it as it is. Further
+    options are those of ``Snapshot.publish``.
     """
     if current.has_applied(step):
         return current
@@ -47,18 +49,31 @@ def merge_into(
     bucket = f"pmod(xxhash64({', '.join(map(quoted, bucket_by))}), {buckets})" if buckets > 1 else 0
     layout = Layout(f"if({settled}, '{SETTLED}', string({bucket}))", many_parts=buckets > 1)
 
+    def buckets_of(rows: DataFrame) -> set[str]:
+        return {part for (part,) in rows.selectExpr(f"string({bucket})").distinct().collect()}
+
+    def publish(rows: DataFrame, parts: Collection[str]) -> Snapshot:
+        folders = current.holding(layout, parts)
+        return current.publish(rows, replacing=folders, layout=layout, step=step, **options)
+
     def rewrite(parts: Collection[str]) -> Snapshot:
         folders = current.holding(layout, parts)
         merged = combine(current.read_to_rewrite(folders) if current.exists else None, changes)
-        return current.publish(merged, replacing=folders, layout=layout, step=step, **options)
+        # A first load, a new column and a new number of buckets are written in any case.
+        reshaped = current.holding(layout, []) or set(changes.columns) - set(current.schema.names)
+        if changed is None or reshaped:
+            return publish(merged, parts)
+        with cached(merged):
+            if parts := buckets_of(merged.where(changed)):
+                return publish(merged.where(F.expr(f"string({bucket})").isin(parts)), parts)
+        return current.unchanged_by(step)
 
     if buckets == 1:
         return rewrite(["0"])
     with cached(changes):
         # A key's hash depends on its type, and the changes may use a narrower one than the table.
         keys = changes.select(*[F.col(key).cast(current.schema[key].dataType) for key in bucket_by])
-        touched = keys.selectExpr(f"string({bucket})").distinct().collect()
-        return rewrite({part for (part,) in touched})
+        return rewrite(buckets_of(keys))
 
 
 def upsert(
@@ -68,12 +83,28 @@ def upsert(
     stamp: str,
     step: Step | None = None,
 ) -> Snapshot:
-    """Keep the row with the greatest stamp for each key (SCD type 1). No key is ever deleted."""
+    """Keep the row with the greatest stamp for each key (SCD type 1). No key is ever deleted.
 
-    def latest(*frames: DataFrame | None) -> DataFrame:
-        return latest_per_key(stack(*frames), keys, stamp)
-
-    return merge_into(table.snapshot(), latest(changes), keys, latest, step=step)
+    The figures count the keys ``inserted`` and those ``replaced``, that is, held and sent again.
+    ``Snapshot.read_delivered_after`` finds the rows of both kinds later.
+    """
+    current = table.snapshot()
+    version = current.version + 1
+    summaries = {DELIVERED_IN: F.max(DELIVERED_IN), "_held": F.count("_held") > 0}
+
+    def combine(stored: DataFrame | None, offered: DataFrame) -> DataFrame:
+        offered = offered.withColumn(DELIVERED_IN, F.lit(version))
+        if not current.folders:
+            return offered.withColumn("_held", F.lit(False))
+        both = stack(stored.withColumn("_held", F.lit(True)), offered)
+        return latest_per_key(both, keys, stamp, **summaries)
+
+    counters = {
+        "inserted": F.expr("count_if(NOT _held)"),
+        "replaced": F.expr(f"count_if(_held AND {DELIVERED_IN} = {version})"),
+    }
+    latest = latest_per_key(changes, keys, stamp)
+    return merge_into(current, latest, keys, combine, step=step, notes=["_held"], counters=counters)
 
 
 def accumulate(

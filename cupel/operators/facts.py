@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import count_true, differs, quoted
-from cupel.operators.joins import lookup, split_by_repeats, stack, without_keys_in
+from cupel.operators.joins import lookup, measure_ids, split_by_repeats, stack
 from cupel.operators.periods import version_at
 from cupel.operators.skew import salted_lookup
 from cupel.settings import BROADCAST_KEYS
@@ -17,16 +17,13 @@ def unseen(source: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFra
     """The source rows whose keys are not stored yet.
 
     The stored table is usually far larger than the source, which is therefore measured first.
-    Numeric ids tend to rise with time, so their range lets Parquet skip old row groups. A source
-    that proves small has its keys broadcast, and then neither side is shuffled.
+    Numeric ids tend to rise with time, so their ranges let Parquet skip most of what is stored. A
+    source that proves small has its keys broadcast, and then neither side is shuffled.
     """
-    leading = F.col(keys[0])
-    size, least, greatest = source.agg(F.count("*"), F.min(leading), F.max(leading)).first()
-    candidates = stored.select(*keys)
-    if isinstance(least, int):
-        candidates = candidates.where(leading.between(least, greatest))
+    size, near = measure_ids(source, keys[0])
+    candidates = stored.where(near).select(*keys)
     if size > BROADCAST_KEYS.value(source.sparkSession):
-        return without_keys_in(source, candidates, keys)
+        return source.join(candidates, list(keys), "anti").select(*source.columns)
     known = lookup(candidates, F.broadcast(source.select(*keys)), keys, "semi").distinct()
     return lookup(source, F.broadcast(known), keys, "anti")
 
@@ -102,9 +99,30 @@ def follow_key_maps(facts: DataFrame, key_maps: Mapping[Link, DataFrame]) -> Dat
     return facts.withColumns({**linked, "keys_moved": moved}).drop(*offers.values())
 
 
-def apply_corrections(stored: DataFrame, source: DataFrame, spec: FactSpec) -> DataFrame:
-    """One row per key with its latest values, and the ``effect`` that the source had on it.
+def rolled_back_facts(
+    facts: DataFrame, stamp: str, back_to: Column, dimensions: Mapping[Link, DataFrame]
+) -> DataFrame:
+    """The facts as they stood at a time, each with the ``effect`` of going back, or null.
+
+    A row that was loaded later is 'removed'. Another is 'unlinked' from versions that started
+    later, and ``keys_cleared`` counts those.
+    """
+    flags = {link.key_column: f"_undone_{link.key_column}" for link in dimensions}
+    for link, versions in dimensions.items():
+        later = versions.where(F.col("start_date") > back_to)
+        facts = through_link(facts, later, link, f"true AS {quoted(flags[link.key_column])}")
+    removed = F.col(stamp) > back_to
+    cleared = F.when(removed, 0).otherwise(count_true([F.col(flag) for flag in flags.values()]))
+    keys = {held: F.when(F.isnull(flag), F.col(held)) for held, flag in flags.items()}
+    effect = F.when(removed, "removed").when(cleared > 0, "unlinked")
+    judged = facts.withColumns({**keys, "effect": effect, "keys_cleared": cleared})
+    return judged.drop(*flags.values())
+
+
+def corrected_rows(stored: DataFrame, source: DataFrame, spec: FactSpec) -> DataFrame:
+    """The latest row, and the ``effect`` that the source had, for each key that needs writing.
 
+    A key does unless it is stored once and that row wins.
     The greatest stamp wins, then a stored row, then the greatest values. The effect is 'kept' if a
     stored row wins, 'inserted' for a new key, 'resent' if the winner repeats the values of a stored
     row, and otherwise 'corrected'. A surrogate key survives as long as its business key does; the
@@ -116,7 +134,7 @@ def apply_corrections(stored: DataFrame, source: DataFrame, spec: FactSpec) -> D
     )
     alone, contested = split_by_repeats(candidates, spec.keys)
     winners = _winners(contested, values, spec)
-    unopposed = alone.withColumn("effect", F.expr("if(_stored, 'kept', 'inserted')"))
+    unopposed = alone.where("NOT _stored").withColumn("effect", F.lit("inserted"))
     return stack(winners, unopposed.select(*winners.columns))
 
 
@@ -127,10 +145,12 @@ def _winners(candidates: DataFrame, values: Sequence[str], spec: FactSpec) -> Da
     variants = candidates.groupBy(*spec.keys, *values).agg(
         F.max(F.struct(stamp, is_stored)).alias("_rank"),
         F.max(F.when(is_stored, whole_row)).alias("_held"),
+        F.count_if(is_stored).alias("_copies"),
     )
     decided = variants.groupBy(*spec.keys).agg(
         F.max(F.struct("_rank", *values, F.isnotnull("_held").alias("_known"))).alias("_winner"),
         F.max("_held").alias("_held"),
+        F.sum("_copies").alias("_copies"),
     )
     winner, held = F.col("_winner"), F.col("_held")
     effect = (
@@ -145,7 +165,7 @@ def _winners(candidates: DataFrame, values: Sequence[str], spec: FactSpec) -> Da
         )
         for link in spec.links
     ]
-    return decided.select(
+    return decided.where("_copies > 1 OR NOT _winner._rank._stored").select(
         *spec.keys,
         *[winner[name].alias(name) for name in values],
         winner["_rank"][spec.stamp].alias(spec.stamp),

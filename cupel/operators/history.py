@@ -7,7 +7,7 @@ A version is valid from ``start_date`` until just before ``end_date``. The one i
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import ColumnOrName, as_column, quoted
@@ -70,28 +70,30 @@ def merge_history(
 
     A column that only the source has counts as null in the stored versions. ``stored`` is None for
     a first load.
+
+    One shuffle brings each key's active versions and its source row together, and there is no join.
     """
     offered = open_versions(source, spec, valid_from, load_no)
     if stored is None:
         return offered.withColumn("change", F.lit("appended"))
 
-    stored = stack(stored, offered.limit(0))
+    key, stamp = Window.partitionBy(*spec.keys), quoted(spec.stamp)
     values = _values(tracked_columns(source, spec))
-    offers = offered.selectExpr(
-        *map(quoted, spec.keys),
-        f"{quoted(spec.stamp)} AS _stamp",
-        f"{values} AS _values",
-        "start_date AS _start",
+    offer = F.expr(f"if(_offered, struct({stamp} AS stamp, {values} AS values, start_date), NULL)")
+    ends = F.expr(f"(_offer.stamp > {stamp}) IS TRUE AND _offer.values != {values}")
+    active = stored.where("is_active").withColumn("_offered", F.lit(False))
+    judged = (
+        stack(active, offered.withColumn("_offered", F.lit(True)))
+        .withColumn("_offer", F.first(offer, ignorenulls=True).over(key))
+        .withColumn("_ends", ends)
+        .withColumn("_vacant", F.expr("bool_and(_offered OR _ends)").over(key))
+        .where("_vacant OR NOT _offered")
     )
-    superseded = F.expr(f"(_stamp > {quoted(spec.stamp)}) IS TRUE AND _values != {values}")
-    judged = lookup(stored.where("is_active"), offers, spec.keys)
-    judged = _ended_where(judged, superseded, F.col("_start"), "expired")
-    still_active = judged.where("is_active").select(*spec.keys).distinct()
-    appended = offered.join(still_active, list(spec.keys), "anti")
+    judged = _ended_where(judged, F.col("_ends"), F.col("_offer.start_date"), "expired")
+    judged = judged.withColumn("change", F.expr("if(_offered, 'appended', change)"))
     return stack(
         stored.where("NOT is_active").withColumn("change", F.lit("kept")),
-        judged.drop("_stamp", "_values", "_start"),
-        appended.withColumn("change", F.lit("appended")),
+        judged.drop("_offered", "_offer", "_ends", "_vacant"),
     )
 
 
@@ -137,6 +139,20 @@ def close_absent(
     return stack(inactive, ended.drop("_delivered"))
 
 
+def rolled_back_versions(versions: DataFrame, back_to: Column) -> DataFrame:
+    """The versions as they stood at a time, each with the ``effect`` of going back, or null.
+
+    One that started later is 'removed'. One that only ended later is 'reopened', and active again.
+    """
+    effect = F.when(F.col("start_date") > back_to, "removed")
+    effect = effect.when(~F.col("is_active") & (F.col("end_date") > back_to), "reopened")
+    reopened = effect.eqNullSafe("reopened")
+    end_date = F.when(reopened, timestamp(OPEN_END)).otherwise(F.col("end_date"))
+    return versions.withColumns(
+        {"effect": effect, "is_active": F.col("is_active") | reopened, "end_date": end_date}
+    )
+
+
 def _keyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
 

@@ -6,13 +6,18 @@ adaptive execution splits the partitions of hot keys.
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import quoted
 from cupel.sources.scratch import materialize
 
+# Ids are counted into this many bins, and the widest gaps between those part them into ranges.
+_RANGE_BINS = 4096
+_RANGES = 16
+
 
 def lookup(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left", where: str = "true"
@@ -32,8 +37,10 @@ def lookup(
         f"greatest({quoted(ours)}, {quoted(ours)}) = greatest({quoted(theirs)}, {quoted(theirs)})"
         for ours, theirs in renamed.items()
     )
-    joined = rows.join(other.withColumnsRenamed(renamed), F.expr(f"{matches} AND ({where})"), how)
-    return joined.drop(*renamed.values())
+    # Spark cannot tell from such a condition that null keys need not be read.
+    filled = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in (*keys, *renamed.values()))
+    condition = F.expr(f"{matches} AND {filled} AND ({where})")
+    return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -46,6 +53,26 @@ def without_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
     return lookup(rows, other.select(*keys).distinct(), keys, "anti")
 
 
+def measure_ids(rows: DataFrame, column: str) -> tuple[int, Column]:
+    """The number of rows, and a condition that all their values of an integer column meet.
+
+    The condition names the few ranges in which the values lie, so that one stray id does not widen
+    it. Parquet skips by it what a much larger table holds elsewhere. Other types get no ranges.
+    """
+    ids = F.col(column)
+    size, least, greatest = rows.agg(F.count("*"), F.min(ids), F.max(ids)).first()
+    if not isinstance(least, int):
+        return size, F.lit(least is not None)
+    position = F.floor((ids.cast("double") - least) * (_RANGE_BINS / (greatest - least + 1)))
+    filled = rows.where(ids.isNotNull()).groupBy(position).agg(F.min(ids), F.max(ids))
+    bins = sorted(row[1:] for row in filled.collect())
+    by_gap = sorted(range(1, len(bins)), key=lambda n: bins[n - 1][1] - bins[n][0])
+    cuts = [0, *sorted(by_gap[: _RANGES - 1]), len(bins)]
+    spans = [(bins[start][0], bins[end - 1][1]) for start, end in pairwise(cuts)]
+    ranges = [f"({quoted(column)} >= {low} AND {quoted(column)} <= {high})" for low, high in spans]
+    return size, F.expr(" OR ".join(ranges))
+
+
 def split_by_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows whose keys occur once or hold a null, and the rows whose keys are repeated.
 

@@ -4,7 +4,7 @@ The winners are picked on both sides of the shuffle, so every map task sends onl
 of a key, however many rows that key has.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,27 +24,37 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     return top_per_key(rows, keys, order, 1, "_place").drop("_place")
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], *stamps: str) -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], *stamps: str, **summaries: Column
+) -> DataFrame:
     """Each key's row with the greatest stamps.
 
     Ties go to the greatest remaining columns, compared in column order with null lowest and NaN
-    highest, so the winner never depends on the order in which rows arrive.
+    highest, so the winner never depends on the order in which rows arrive. The columns named in
+    ``summaries`` come not from the winner but from these aggregates over all rows of the key.
     """
-    return _extreme_per_key(rows, keys, stamps, F.max)
+    return _extreme_per_key(rows, keys, stamps, F.max, summaries)
 
 
 def earliest_per_key(rows: DataFrame, keys: Sequence[str], *stamps: str) -> DataFrame:
     """Each key's row with the least stamps; ties go to the least remaining columns."""
-    return _extreme_per_key(rows, keys, stamps, F.min)
+    return _extreme_per_key(rows, keys, stamps, F.min, {})
 
 
 def _extreme_per_key(
-    rows: DataFrame, keys: Sequence[str], stamps: Sequence[str], pick: Callable[[Column], Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    stamps: Sequence[str],
+    pick: Callable[[Column], Column],
+    summaries: Mapping[str, Column],
 ) -> DataFrame:
     """An aggregate sorts by the key alone, where a window would sort by every column."""
-    ranked = [name for name in dict.fromkeys([*stamps, *rows.columns]) if name not in keys]
+    apart = {*keys, *summaries}
+    ranked = [name for name in dict.fromkeys([*stamps, *rows.columns]) if name not in apart]
     whole_row = F.expr(f"struct({', '.join(map(quoted, ranked))})")
-    winners = rows.groupBy(*keys).agg(pick(whole_row).alias("_winner"))
+    named = [summary.alias(name) for name, summary in summaries.items()]
+    winners = rows.groupBy(*keys).agg(pick(whole_row).alias("_winner"), *named)
+    names = dict.fromkeys([*rows.columns, *summaries])
     return winners.selectExpr(
-        *[quoted(name) if name in keys else f"_winner.{quoted(name)}" for name in rows.columns]
+        *[quoted(name) if name in apart else f"_winner.{quoted(name)}" for name in names]
     )

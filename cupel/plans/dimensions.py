@@ -43,7 +43,7 @@ def gold_dim_first_load(
     """Create the customer dimension where none exists yet, with one active version per customer.
 
     Each version gets a surrogate key and is valid from ``run_time`` with an open end. Once the
-    table exists, the same call merges into it.
+    table exists, the same call merges into it, and writes nothing if nothing has changed.
     """
     space, spec = Workspace(spark, data_dir, out_dir), CUSTOMER_HISTORY
     return _merged(space.table(spec.target), _source(space, spec), spec, run_time)
@@ -159,8 +159,8 @@ def scd2_close_absent(
     """
     space, spec = Workspace(spark, data_dir, out_dir), CARD_HISTORY
     table = space.own_copy(spec.target)
-    close_absent_keys(table, space.read("bronze_cards"), spec, run_time)
-    closed_now = F.expr("change <=> 'closed' AS closed_now")
+    closed = close_absent_keys(table, space.read("bronze_cards"), spec, run_time)
+    closed_now = F.expr("change <=> 'closed'" if closed else "false").alias("closed_now")
     versions = table.snapshot().read_with_notes()
     return versions.select("surrogate_key", "card_id", *VERSION_COLUMNS[1:], closed_now)
 

@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +32,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/cupel/{purpose}-{uuid4().hex}"
 
 
+def is_scratch(spark: SparkSession, path: str) -> bool:
+    """Whether an absolute path lies in a folder that :func:`new_folder` named."""
+    root = f"{shared_folder(spark)}/cupel"
+    return path.startswith(f"{Storage(spark, root).absolute(root)}/")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder and read them back.
 
@@ -45,20 +51,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Gives a function like :func:`materialize`, whose files are removed when the block ends."""
-    made = []
-
-    def store(rows: DataFrame) -> DataFrame:
-        path = new_folder(rows.sparkSession, "stage")
-        made.append((Storage(rows.sparkSession, path), path))
-        return _stored(rows, path)
-
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new path in the shared folder, which is removed when the block ends."""
+    path = new_folder(spark, "stage")
     try:
-        yield store
+        yield path
     finally:
-        for storage, path in made:
-            storage.remove(path)
+        Storage(spark, path).remove(path)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like :func:`materialize`, whose files are removed when the block ends."""
+    with ExitStack() as folders:
+        yield lambda rows: _stored(rows, folders.enter_context(temporary_folder(rows.sparkSession)))
 
 
 @contextmanager

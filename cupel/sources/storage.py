@@ -1,5 +1,6 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,10 @@ class Storage:
     def absolute(self, path: str) -> str:
         return self._files.makeQualified(self._path(path)).toString()
 
+    def from_uri(self, uri: str) -> str:
+        """The absolute path of a file that Spark has named by an escaped URI."""
+        return self.absolute(unquote(uri))
+
     def mounted_path(self, path: str) -> str | None:
         """The operating system's name for ``path``, or None on a remote file system."""
         uri = self._files.makeQualified(self._path(path)).toUri()

@@ -8,7 +8,8 @@ records, in one small numbered file, which folders now make up the table::
 
 Readers follow the newest version file. They never see half a load, a failed load leaves only
 files that nobody reads, and earlier versions stay readable. Nothing is ever deleted here;
-:meth:`VersionedTable.unused_folders` tells what may be. A table has one writer at a time.
+:meth:`VersionedTable.unused_folders` tells what may be. A table has one writer at a time, and can
+be copied or moved as a whole.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ from cupel.sources.readers import ParquetSource, no_rows
 from cupel.sources.scratch import WRITE_OPTIONS
 from cupel.sources.storage import Storage
 
+# A column in which a load may note, for each row, the last version that was sent its key. It is
+# stored and rewritten with the row, but not shown to readers.
+DELIVERED_IN = "_delivered_in"
+
 _PART = "part_label"
 _LEAST_TASK_BYTES = 1024 * 1024
 
@@ -44,25 +49,35 @@ class Layout:
     """Divides rows into parts that can be read and replaced alone.
 
     ``label`` is a SQL expression that names a row's part and is never null. Set ``many_parts`` to
-    gather the rows of each part before writing, so that not every task writes to every part.
+    gather the rows of each part before writing, so that not every task writes to every part. Each
+    file is sorted by the columns ``order``, which lets a filter on them skip most of it.
     """
 
     label: str
     many_parts: bool = False
+    order: tuple[str, ...] = ()
 
 
 UNDIVIDED = Layout("'all'")
 
 
+def sorted_by(*order: str) -> Layout:
+    return replace(UNDIVIDED, order=order)
+
+
 @dataclass(frozen=True)
 class Folder:
-    """The files that one version wrote for one part."""
+    """The files that one version wrote for one part, or just one of them.
+
+    ``retired`` names the files whose rows a later version has written anew.
+    """
 
     path: str
     version: int
     layout: str
     part: str
     size: int
+    retired: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -77,11 +92,16 @@ class Snapshot:
     positions: Mapping[str, Sequence[int]] = field(default_factory=dict)
     figures: Mapping[str, int] = field(default_factory=dict)
     table_id: str = field(default_factory=lambda: uuid4().hex)
+    known_rows: int | None = 0
 
     @property
     def exists(self) -> bool:
         return self.version > 0
 
+    def row_count(self) -> int:
+        """Loads keep this up to date. Only a table that began with foreign files is counted."""
+        return self.read().count() if self.known_rows is None else self.known_rows
+
     def written_after(self, version: int) -> list[Folder]:
         return [folder for folder in self.folders if folder.version > version]
 
@@ -92,36 +112,43 @@ class Snapshot:
         """The folders that may hold rows of these parts. A folder of another layout always may."""
         return [f for f in self.folders if f.layout != layout.label or f.part in parts]
 
-    def containing(
+    def files_holding(
         self, folders: Sequence[Folder], pick: Callable[[DataFrame], DataFrame]
     ) -> list[Folder]:
-        """Those of the folders, all written by loads, that hold a row which ``pick`` keeps.
+        """Those files of the folders that hold a row which ``pick`` keeps, to be read and replaced.
 
-        ``pick`` gets their rows with the further column ``_folder``, and must pass that on.
+        ``pick`` gets the rows with the further column ``_file``, and must pass that on.
         """
         if not folders:
             return []
-        write_and_part = F.expr("slice(split(_metadata.file_path, '/'), -3, 2)")
-        picked = pick(self.read(folders).withColumn("_folder", write_and_part))
-        names = picked.select(F.array_join("_folder", "/")).distinct().collect()
-        endings = tuple(unquote(name) for (name,) in names)
-        return [folder for folder in folders if folder.path.endswith(endings)]
+        file = F.struct("_metadata.file_path", "_metadata.file_size")
+        picked = pick(self.read(folders).withColumn("_file", file)).select("_file.*").distinct()
+        sizes = {self.table.storage.from_uri(uri): size for uri, size in picked.collect()}
+        owners = _owners(folders, sizes)
+        return [replace(owners[path], path=path, size=sizes[path], retired=()) for path in sizes]
 
     def read(self, folders: Iterable[Folder] | None = None) -> DataFrame:
         """All rows, or those of some folders. A column added later is null in older rows."""
-        return self._scan(self.folders if folders is None else folders, self.schema)
+        return self._scan(self.folders if folders is None else folders, self._shown())
+
+    def read_delivered_after(self, version: int) -> DataFrame:
+        """The rows whose :data:`DELIVERED_IN` is later, or without it, all rows written later."""
+        rows = self._scan(self.written_after(version), self.schema)
+        if DELIVERED_IN not in self.schema.names:
+            return rows
+        return rows.where(F.col(DELIVERED_IN) > version).drop(DELIVERED_IN)
 
     def read_to_rewrite(self, folders: Collection[Folder]) -> DataFrame:
-        """Like :meth:`read`, in no more tasks than the size warrants.
+        """All stored columns of some folders, in no more tasks than the size warrants.
 
         Each task writes a file, so a load would otherwise keep every small file of the last.
         """
         size = sum(folder.size for folder in folders)
-        return self.read(folders).coalesce(1 + size // _LEAST_TASK_BYTES)
+        return self._scan(folders, self.schema).coalesce(1 + size // _LEAST_TASK_BYTES)
 
     def read_with_notes(self) -> DataFrame:
         """All rows with this version's notes, which are null in rows that it did not write."""
-        with_notes = StructType([*self.schema, *self.notes])
+        with_notes = StructType([*self._shown(), *self.notes])
         noted = self._scan(self.written_after(self.version - 1), with_notes)
         older = self.read(folder for folder in self.folders if folder.version < self.version)
         return noted.unionByName(older, allowMissingColumns=True)
@@ -136,7 +163,7 @@ class Snapshot:
         notes: Collection[str] = (),
         counters: Mapping[str, Column] | None = None,
     ) -> Snapshot:
-        """Write the next version: this one without the folders ``replacing``, plus ``rows``.
+        """Write the next version: this one without the files in ``replacing``, plus ``rows``.
 
         ``notes`` names columns that tell what the load did to a row; they are written but do not
         become columns of the table. ``counters`` are aggregates that are taken during the write
@@ -145,22 +172,57 @@ class Snapshot:
         schema = _widened(self.schema, StructType([f for f in rows.schema if f.name not in notes]))
         written, figures = self._write(rows, layout, counters or {})
         replaced = set(replacing)
-        published = replace(
-            self,
-            version=self.version + 1,
+        kept = self._without(replaced)
+        kept_rows = self.known_rows if kept else 0
+        if kept_rows and replaced:
+            kept_rows -= self.read(replaced).count()
+        return self._record_next(
+            step,
             schema=schema,
             notes=StructType([rows.schema[name] for name in notes]),
-            folders=(*[f for f in self.folders if f not in replaced], *written),
-            positions={**self.positions, **({step.writer: step.position} if step else {})},
+            folders=(*kept, *written),
             figures=figures,
+            known_rows=None if kept_rows is None else kept_rows + figures["rows_written"],
         )
-        self.table.record(published)
-        return published
+
+    def unchanged_by(self, step: Step | None) -> Snapshot:
+        """The table after a load that found nothing to write. At most the step is recorded."""
+        if step is None:
+            return replace(self, figures={})
+        return self._record_next(step, figures={})
+
+    def _record_next(self, step: Step | None, **changes) -> Snapshot:
+        positions = {**self.positions, **({step.writer: step.position} if step else {})}
+        following = replace(self, version=self.version + 1, positions=positions, **changes)
+        self.table.record(following)
+        return following
+
+    def _shown(self) -> StructType:
+        return StructType([column for column in self.schema if column.name != DELIVERED_IN])
+
+    def _without(self, replaced: Collection[Folder]) -> list[Folder]:
+        """The folders that are left when some folders and single files go."""
+        left = {folder.path: folder for folder in self.folders}
+        owners = _owners(self.folders, [gone.path for gone in replaced])
+        for gone in replaced:
+            folder = left.pop(owners[gone.path].path)
+            if gone.path != folder.path:
+                retired = (*folder.retired, gone.path.removeprefix(f"{folder.path}/"))
+                left[folder.path] = replace(folder, size=folder.size - gone.size, retired=retired)
+        thinned = {owner.path for owner in owners.values()}
+        return [f for f in left.values() if f.path not in thinned or self._paths(f)]
+
+    def _paths(self, folder: Folder) -> list[str]:
+        if not folder.retired:
+            return [folder.path]
+        listed = self.table.spark.read.schema(self.schema).parquet(folder.path).inputFiles()
+        retired = {f"{folder.path}/{name}" for name in folder.retired}
+        return sorted(set(map(self.table.storage.from_uri, listed)) - retired)
 
     def _scan(self, folders: Iterable[Folder], schema: StructType) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"no table has been loaded at {self.table.path}")
-        spark, paths = self.table.spark, [folder.path for folder in folders]
+        spark, paths = self.table.spark, [path for f in folders for path in self._paths(f)]
         return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
 
     def _write(
@@ -175,6 +237,8 @@ class Snapshot:
         observation = Observation()
         aggregates = [aggregate.alias(name) for name, aggregate in counters.items()]
         observed = labelled.observe(observation, F.expr("count(1) AS rows_written"), *aggregates)
+        if layout.order:
+            observed = observed.sortWithinPartitions(_PART, *layout.order)
         observed.write.options(**WRITE_OPTIONS).partitionBy(_PART).parquet(root)
 
         folders = []
@@ -205,10 +269,11 @@ class VersionedTable:
             version=version,
             schema=StructType.fromJson(stored["schema"]),
             notes=StructType.fromJson(stored["notes"]),
-            folders=tuple(Folder(**folder) for folder in stored["folders"]),
+            folders=tuple(self._resolved(Folder(**folder)) for folder in stored["folders"]),
             positions=stored["positions"],
             figures=stored["figures"],
             table_id=stored["table_id"],
+            known_rows=stored.get("known_rows"),
         )
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -238,7 +303,8 @@ class VersionedTable:
             storage = Storage(self.spark, source.path)
             path, size = storage.absolute(source.path), storage.size(source.path)
             folders = [Folder(path, 1, UNDIVIDED.label, "all", size)]
-        self.record(Snapshot(self, 1, source.read().schema, folders=tuple(folders)))
+        schema = source.read().schema
+        self.record(Snapshot(self, 1, schema, folders=tuple(folders), known_rows=None))
         return self
 
     def unused_folders(self, keep: int) -> list[str]:
@@ -264,13 +330,22 @@ class VersionedTable:
         stored = {
             "schema": snapshot.schema.jsonValue(),
             "notes": snapshot.notes.jsonValue(),
-            "folders": [asdict(folder) for folder in snapshot.folders],
+            "folders": [asdict(self._relative(folder)) for folder in snapshot.folders],
             "positions": snapshot.positions,
             "figures": snapshot.figures,
             "table_id": snapshot.table_id,
+            "known_rows": snapshot.known_rows,
         }
         self.storage.create_text(self._version_file(snapshot.version), json.dumps(stored))
 
+    def _relative(self, folder: Folder) -> Folder:
+        own = folder.path.startswith(f"{self.path}/data/")
+        return replace(folder, path=folder.path.removeprefix(f"{self.path}/")) if own else folder
+
+    def _resolved(self, folder: Folder) -> Folder:
+        path = f"{self.path}/{folder.path}" if folder.path.startswith("data/") else folder.path
+        return replace(folder, path=path, retired=tuple(folder.retired))
+
     def _data_prefix(self, version: int) -> str:
         return f"{self.path}/data/{version:010d}-"
 
@@ -278,6 +353,15 @@ class VersionedTable:
         return f"{self.path}/versions/{version:010d}.json"
 
 
+def _owners(folders: Iterable[Folder], paths: Iterable[str]) -> dict[str, Folder]:
+    """For each path, the folder that it is or lies in."""
+    by_path, owners = {folder.path: folder for folder in folders}, {}
+    for path in paths:
+        above = (path.rsplit("/", levels)[0] for levels in range(path.count("/")))
+        owners[path] = next(by_path[place] for place in above if place in by_path)
+    return owners
+
+
 def _widened(stored: StructType, incoming: StructType) -> StructType:
     """The stored columns followed by the new ones. A stored column may not change its type."""
     types = {column.name: column.dataType.simpleString() for column in stored}

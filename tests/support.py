@@ -141,3 +141,10 @@ def plan_of(rows: DataFrame) -> str:
     """The physical plan as it finally ran."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows Parquet could not skip for a query that only filters one table."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()

@@ -5,10 +5,12 @@ from dataclasses import replace
 import pytest
 
 from cupel import FactSpec, Link
-from cupel.loads.facts import FactLoader, correct_facts
+from cupel.loads.facts import FactLoader, correct_facts, remap_facts
 from cupel.operators.facts import unseen
+from cupel.operators.joins import measure_ids
+from cupel.sources.readers import ParquetSource
 from cupel.sources.versioned import Step
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, rows_scanned
 
 SPEC = FactSpec("sales", "fact_sales", ("id",), (Link("dim_shops", "shop", "shop_sk"),), "stamp")
 SALES = "id int, shop int, stamp int"
@@ -87,7 +89,7 @@ def test_a_correction_keeps_a_link_only_while_the_id_stays_the_same(spark, table
     load.merge(frame(spark, SALES, (1, 1, 5), (2, 1, 5), (3, 1, 5)))
     corrections = frame(spark, SALES, (1, 1, 6), (2, 2, 6), (3, 2, 5), (4, 2, 1))
     assert_rows(
-        correct_facts(table, corrections, SPEC).read_with_notes(),
+        correct_facts(table, corrections, SPEC).read_with_notes().fillna({"effect": "kept"}),
         [
             (1, 1, 6, "a", "resent"),
             (2, 2, 6, None, "corrected"),
@@ -96,3 +98,42 @@ def test_a_correction_keeps_a_link_only_while_the_id_stays_the_same(spark, table
         ],
     )
     assert load.merge() == {"inserted": 0, "filled": 2, "waiting": 0}
+
+
+def test_small_changes_to_a_table_of_many_files_write_only_the_files_concerned(
+    spark, table, tmp_path, loader
+):
+    """Twenty files of a hundred facts each, of which one fact waits for its shop."""
+    columns = ("int(id)", "if(id = 777, 2, 1) shop", "5 stamp", "if(id = 777, NULL, 'a') shop_sk")
+    facts = spark.range(2000, numPartitions=20).selectExpr(*columns)
+    facts.write.parquet(str(tmp_path / "given"))
+    table.start_from(ParquetSource(spark, str(tmp_path / "given"), facts.schema))
+    both, key_map = [(1, "a", True), (2, "b", True)], "surrogate_key string, kept_key string"
+
+    def rows_written() -> int:
+        return table.snapshot().figures["rows_written"]
+
+    loader(both[0]).merge(frame(spark, SALES, (3, 1, 6), (2000, 1, 6)))
+    assert rows_written() == 1
+    loader(*both).merge()
+    assert rows_written() == 100
+    for expected in (100, 0):
+        correct_facts(table, frame(spark, SALES, (150, 1, 9)), SPEC)
+        assert rows_written() == expected
+    loader(*both).merge(frame(spark, SALES, (2001, 1, 6), (2001, 1, 7)))
+    assert rows_written() == 2
+    remap_facts(table, SPEC, {SPEC.links[0]: frame(spark, key_map, ("b", "c"))})
+    assert rows_written() == 100
+    correct_facts(table, frame(spark, SALES), SPEC)
+    assert rows_written() == 1
+
+    changed = [(150, 1, 9, "a"), (777, 2, 5, "c"), (2000, 1, 6, "a"), (2001, 1, 7, "a")]
+    assert_rows(table.read(), facts.where("id NOT IN (150, 777)").collect() + changed)
+
+
+def test_one_very_old_id_does_not_make_the_search_read_all_of_history(spark, table, loader):
+    loader().merge(spark.range(400_000, 0, -1, 2).selectExpr("int(id)", "1 shop", "0 stamp"))
+    increment = frame(spark, "id int", *zip([3, *range(399_990, 400_100)]))
+    size, near = measure_ids(increment, "id")
+    assert size == 111 and rows_scanned(table.read().where(near)) <= 400_000 / 8
+    assert unseen(increment, table.read(), ["id"]).count() == 99

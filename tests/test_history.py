@@ -10,12 +10,14 @@ import pytest
 from cupel import DimensionSpec
 from cupel.loads.dimensions import (
     close_absent_keys,
+    follow_table,
     load_dimension,
     read_active,
     read_snapshot,
     repair_dimension,
     store_snapshots,
 )
+from cupel.loads.merge import upsert
 from cupel.operators.history import OPEN_END, classify_changes
 from cupel.operators.timelines import broken_histories
 from cupel.sources.versioned import VersionedTable
@@ -152,6 +154,33 @@ def test_a_key_that_was_closed_as_absent_can_return(spark, table):
     assert_rows(periods, [(day(1), day(2)), (day(4), OPEN_END)])
 
 
+@pytest.mark.parametrize("bucket_bytes", [10**9, 400])
+def test_closed_keys_stay_closed_when_only_their_neighbours_are_delivered(
+    spark, configure, table, tmp_path, bucket_bytes
+):
+    configure({"spark.cupel.bucketBytes": bucket_bytes})
+    silver = VersionedTable(spark, str(tmp_path / "silver"))
+    extract = frame(spark, SOURCE, *[(key, 1.0, 1) for key in range(200)])
+    upsert(silver, extract, SPEC.keys, SPEC.stamp)
+    follow_table(table, silver, SPEC, day(1))
+    close_absent_keys(table, extract.where("id < 100"), SPEC, day(2))
+    for change in [(7, 2.0, 2), (150, 1.0, 1)]:
+        upsert(silver, frame(spark, SOURCE, change), SPEC.keys, SPEC.stamp)
+    figures = follow_table(table, silver, SPEC, day(3))
+    assert figures == {"rows_read": 2, "expired": 1, "appended": 2}
+    assert_rows(read_active(table.snapshot()).select("id"), zip([*range(100), 150]))
+
+
+def test_a_merge_writes_only_the_buckets_in_which_something_changes(spark, configure, table):
+    configure({"spark.cupel.bucketBytes": 20_000})
+    for number in (1, 2, 3, 3):
+        columns = ("id", f"if(id = 0, {number}, 0) AS size", f"{number} AS stamp")
+        load_dimension(table, spark.range(2000).selectExpr(*columns), SPEC, day(number))
+    latest = table.snapshot()
+    assert latest.version == 3 and latest.figures["rows_written"] < 2000 / 3
+    assert latest.row_count() == latest.read().count() == 2002
+
+
 def test_a_second_repair_leads_keys_that_the_first_removed_onward(spark, table, tmp_path):
     def versions(*rows: tuple):
         equal = [(1, 1.0, 1, key, True, day(start), OPEN_END) for key, start in rows]

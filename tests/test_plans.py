@@ -2,18 +2,24 @@
 
 import re
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from cupel import Link
+from cupel.functions.times import clock
 from cupel.operators.facts import active_keys, link_keys, unseen
+from cupel.operators.history import merge_history
 from cupel.operators.joins import lookup
 from cupel.operators.periods import overlaps
 from cupel.operators.ranking import latest_per_key, top_per_key
 from cupel.operators.skew import find_hot_keys, salted_lookup
-from cupel.plans import ingestion, monitoring, reports
-from cupel.sources.scratch import materialize, shared_folder
+from cupel.plans import audits, ingestion, monitoring, reports
+from cupel.plans.model import CUSTOMER_FLOW, CUSTOMER_HISTORY
+from cupel.plans.workspace import Workspace
+from cupel.sources.scratch import materialize, shared_folder, temporary_tables
 from tests.support import assert_rows, plan_of
 
 # Adaptive execution as it treats gigabytes, scaled down to the test's kilobytes.
@@ -89,6 +95,33 @@ def test_an_increment_is_broadcast_only_while_it_is_small(spark, configure):
     assert "Broadcast" not in plan_of(unseen(spark.range(990, 1011), stored, ["id"]))
 
 
+def test_a_history_is_merged_without_a_join_and_reads_each_version_once(spark, sample_data):
+    space, spec = Workspace(spark, sample_data), CUSTOMER_HISTORY
+    merged = merge_history(space.read(spec.target), space.refined(CUSTOMER_FLOW), spec, clock())
+    plan = plan_of(merged)
+    assert "Join" not in plan and plan.count("Exchange") == 2
+    halves = re.findall(r"DataFilters: \[isnotnull\(is_active\S+ (NOT )?is_active", plan)
+    assert sorted(halves) == ["", "NOT "] and plan.count("FileScan") == 3
+
+
+@pytest.mark.parametrize("job", [audits.fact_link_audit, audits.orphan_keys])
+def test_an_audit_of_several_keys_reads_the_payments_once(spark, sample_data, job):
+    assert len(re.findall(r"FileScan parquet \[\S*amount#", plan_of(job(spark, sample_data)))) == 1
+
+
+def test_a_lookup_does_not_read_null_keys(spark):
+    rows, other = (materialize(spark.range(9).selectExpr("nullif(id, 3) AS id")) for _ in range(2))
+    assert plan_of(lookup(rows, other, ["id"], "inner")).count("PushedFilters: [IsNotNull(id)") == 2
+
+
+def test_temporary_tables_leave_no_files(spark):
+    with temporary_tables() as store:
+        (file,) = store(spark.range(3, numPartitions=1)).inputFiles()
+        folder = Path(urlparse(file).path).parent
+        assert folder.exists()
+    assert not folder.exists()
+
+
 def test_filters_reach_the_scan(spark, configure, sample_data):
     configure({"spark.sql.maxMetadataStringLength": 1000})
     recent = plan_of(monitoring.monitor_recent_runs(spark, sample_data))

@@ -1,6 +1,7 @@
 """Tables that change all at once or not at all."""
 
 import shutil
+from operator import methodcaller
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -118,3 +119,21 @@ def test_paths_and_labels_may_hold_blanks_and_punctuation(spark, tmp_path):
     current = table.snapshot()
     assert_rows(current.read(current.holding(by_city, ["New Ava: 100%"])), [("New Ava: 100%",)])
     assert table.unused_folders(keep=1) == []
+
+
+def test_single_files_are_replaced_until_their_folder_is_empty(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "my tables 100%"))
+    current = table.replace(spark.range(4, numPartitions=2), layout=Layout("'a: 1%'"))
+    for gone, left, folders in [(0, [1, 2, 3], 2), (3, [1, 2], 2)]:
+        files = current.files_holding(current.folders, methodcaller("where", f"id = {gone}"))
+        current = current.publish(current.read(files).where(F.col("id") != gone), replacing=files)
+        assert_rows(table.read(), zip(left))
+        assert (len(current.folders), table.snapshot().known_rows) == (folders, len(left))
+
+
+def test_a_copied_table_reads_its_own_files(spark, table, tmp_path):
+    table.replace(spark.range(3))
+    shutil.copytree(tmp_path / "table", tmp_path / "copy")
+    copied = VersionedTable(spark, str(tmp_path / "copy")).read()
+    assert_rows(copied, table.read())
+    assert all("/copy/" in path for path in copied.inputFiles())
