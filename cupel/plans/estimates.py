@@ -10,6 +10,7 @@ from cupel.operators.joins import stack
 from cupel.operators.profile import dominant_values
 from cupel.plans.workspace import Workspace
 from cupel.sources.versioned import Step
+from cupel.streaming.runner import run_steps
 
 # 2 ** 14 registers give a standard error of 0.8 percent in at most 16 KB.
 SKETCH_BITS = 14
@@ -19,33 +20,30 @@ QUANTILE_ACCURACY = 5000
 
 
 def approx_customer_reach(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, increment_no: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Distinct customers per merchant category, by month and (with a null month) overall.
 
     One HyperLogLog sketch per category and month is stored, and the overall figures are unions of
-    them. Calling again with later transactions and the next ``increment_no`` extends the sketches.
+    them. Each call extends the sketches by the transactions that have come since the last.
     """
     space, keys = Workspace(spark, data_dir, out_dir), ["mcc", "transaction_month"]
-    sketches = (
-        space.read("bronze_transactions")
-        .where("client_id IS NOT NULL AND mcc IS NOT NULL AND transaction_date IS NOT NULL")
-        .withColumn("transaction_month", month_of("transaction_date"))
-        .groupBy(*keys)
-        .agg(
+    table, measures = space.table("customer_reach"), {"row_count": F.sum, "sketch": F.hll_union_agg}
+    visits = (
+        space.stream("bronze_transactions")
+        .select("mcc", month_of("transaction_date").alias("transaction_month"), "client_id")
+        .dropna()
+    )
+
+    def extend(batch: DataFrame, step: Step) -> None:
+        sketches = batch.groupBy(*keys).agg(
             F.count("*").alias("row_count"),
             F.hll_sketch_agg("client_id", SKETCH_BITS).alias("sketch"),
         )
-    )
-    measures = {"row_count": F.sum, "sketch": F.hll_union_agg}
-    monthly = accumulate(
-        space.table("customer_reach"),
-        sketches,
-        keys,
-        measures,
-        bucket_by=["transaction_month"],
-        step=Step("increments", (increment_no,)),
-    ).read()
+        accumulate(table, sketches, keys, measures, bucket_by=["transaction_month"], step=step)
+
+    run_steps(visits, extend, space.progress("customer_reach"))
+    monthly = table.read()
     overall = monthly.groupBy("mcc").agg(*[fold(n).alias(n) for n, fold in measures.items()])
     customers = F.hll_sketch_estimate("sketch").alias("customers")
     return stack(monthly, overall).select(*keys, "row_count", customers)

@@ -9,11 +9,13 @@ from cupel.loads.dimensions import repair_dimension
 from cupel.loads.facts import FactLoader, correct_facts, remap_facts
 from cupel.loads.merge import accumulate
 from cupel.operators.facts import lacks_key, link_keys_as_of, unseen
+from cupel.operators.rules import keep_valid
 from cupel.plans.model import CARD_PAYMENTS, FACT, UNSTAGED_PAYMENT_FLOW
 from cupel.plans.workspace import Workspace
 from cupel.session import side_by_side
-from cupel.sources.versioned import Snapshot, Step, VersionedTable
+from cupel.sources.versioned import Step, VersionedTable, sorted_by
 from cupel.specs import Link
+from cupel.streaming.runner import run_steps
 
 
 def gold_fact_first_load(
@@ -92,25 +94,35 @@ def fact_remap_keys(spark: SparkSession, data_dir: str, out_dir: str | None = No
         return key_map.read()
 
     key_maps = dict(zip(FACT.links, side_by_side(spark, repair, FACT.links)))
-    return remap_facts(space.own_copy(FACT.target), FACT, key_maps).read_with_notes()
+    remapped = remap_facts(space.own_copy(FACT.target), FACT, key_maps)
+    return remapped.read_with_notes().fillna({"keys_moved": 0})
 
 
 def daily_totals_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, increment_no: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Build daily merchant totals from the stored facts, then merge in only the new transactions.
 
-    The table remembers ``increment_no``, so an increment that is applied again changes nothing.
+    Each call takes the bronze rows that have come since the last. They are new unless the facts
+    had their id when the totals were first built, so the facts may go on being loaded meanwhile. A
+    total is 'kept' with only rows of those facts, 'inserted' with only new ones, or else 'updated'.
     """
     space = Workspace(spark, data_dir, out_dir)
-    table, stored = space.table("daily_merchant_totals"), space.read(FACT.target)
-    _add_daily_totals(table, stored, 0)
-    new = unseen(space.refined(UNSTAGED_PAYMENT_FLOW), stored, FACT.keys)
-    totals = _add_daily_totals(table, new, increment_no).read_with_notes()
-    total_amount = dollars("cents").alias("total_amount")
-    return totals.fillna({"effect": "kept"}).select(
-        "merchant_id", "transaction_day", "row_count", total_amount, "effect"
-    )
+    totals, base = space.table("daily_merchant_totals"), space.table("facts_first_counted")
+    counted = (*FACT.keys, "merchant_id", "transaction_date", "amount")
+    if not base.snapshot().exists:
+        base.replace(space.read(FACT.target).select(*counted), layout=sorted_by(*FACT.keys))
+    _add_daily_totals(totals, base.read(), Step("stored facts"), new=False)
+
+    def add(payments: DataFrame, step: Step) -> None:
+        _add_daily_totals(totals, unseen(payments, base.read(), FACT.keys), step, new=True)
+
+    flow = UNSTAGED_PAYMENT_FLOW
+    payments = keep_valid(flow.shape(space.stream(flow.source)), flow.rules)
+    run_steps(payments.select(*counted), add, space.progress("daily_merchant_totals"))
+    effect = "CASE new_rows WHEN 0 THEN 'kept' WHEN row_count THEN 'inserted' ELSE 'updated' END"
+    shown = {"total_amount": dollars("cents"), "effect": F.expr(effect)}
+    return totals.read().withColumns(shown).drop("cents", "new_rows")
 
 
 def _merged(space: Workspace, table: VersionedTable) -> DataFrame:
@@ -118,18 +130,13 @@ def _merged(space: Workspace, table: VersionedTable) -> DataFrame:
     return table.read()
 
 
-def _add_daily_totals(table: VersionedTable, payments: DataFrame, increment_no: int) -> Snapshot:
+def _add_daily_totals(table: VersionedTable, payments: DataFrame, step: Step, new: bool) -> None:
     dated = payments.where("transaction_date IS NOT NULL").select(
         "merchant_id",
         day_of("transaction_date").alias("transaction_day"),
         F.lit(1).alias("row_count"),
+        F.lit(int(new)).alias("new_rows"),
         cents("amount").alias("cents"),
     )
-    return accumulate(
-        table,
-        dated,
-        ["merchant_id", "transaction_day"],
-        {"row_count": F.sum, "cents": F.sum},
-        bucket_by=["transaction_day"],
-        step=Step("increments", (increment_no,)),
-    )
+    keys, measures = dated.columns[:2], dict.fromkeys(dated.columns[2:], F.sum)
+    accumulate(table, dated, keys, measures, bucket_by=["transaction_day"], step=step)

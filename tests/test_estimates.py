@@ -21,18 +21,16 @@ def test_distinct_customers_are_within_three_percent(spark, any_data):
     assert_reach_is_close(estimates.approx_customer_reach(spark, any_data), any_data)
 
 
-def test_stored_sketches_are_extended_by_a_later_increment(spark, tmp_path):
-    for number, customers in enumerate([range(60_000), range(30_000, 100_000)], start=1):
-        rows = [
-            {"client_id": payer, "mcc": 1, "transaction_date": datetime(2024, 1 + payer % 2, 9)}
-            for payer in customers
-        ]
-        for folder in (str(number), "both"):
-            add_rows(tmp_path / folder, "bronze_transactions", rows)
-        reach = estimates.approx_customer_reach(
-            spark, str(tmp_path / str(number)), str(tmp_path / "out"), increment_no=number
-        )
-    assert_reach_is_close(reach, tmp_path / "both")
+def test_stored_sketches_follow_a_growing_bronze_table(spark, tmp_path):
+    for customers in [range(60_000), range(30_000, 100_000), range(5), None]:
+        if customers:
+            rows = [
+                {"client_id": payer, "mcc": 1, "transaction_date": datetime(2024, 1 + payer % 2, 9)}
+                for payer in customers
+            ]
+            add_rows(tmp_path, "bronze_transactions", rows)
+        reach = estimates.approx_customer_reach(spark, str(tmp_path), str(tmp_path / "out"))
+        assert_reach_is_close(reach, tmp_path)
 
 
 def test_quantiles_are_amounts_whose_rank_is_off_by_a_thousandth_at_most(spark, any_data):
