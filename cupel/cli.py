@@ -14,6 +14,7 @@ from cupel.functions.times import utc_now
 from cupel.operators import task_log
 from cupel.plans.catalog import JOBS, parameters, purpose
 from cupel.plans.model import CARD_PAYMENTS
+from cupel.run_log import COUNTS, TaskRuns
 from cupel.session import build_session
 from cupel.warehouse import Figures, LoadFailed, Warehouse
 
@@ -55,11 +56,11 @@ def stream(options: argparse.Namespace) -> None:
 
 
 def status(options: argparse.Namespace) -> None:
-    """Show each table's latest outcome, and the loads of the last days."""
-    loads = _warehouse(options).run_log.read()
-    _show(task_log.table_status(loads).drop("records_loaded").orderBy("target_table"), options)
-    recent = task_log.recent_attempts(loads, utc_now(), timedelta(days=options.days))
-    shown = ("run_no", "attempt", "target_table", "run_status", "record_count", "duration_seconds")
+    """Show each table's latest outcome, and what the loads of the last days processed."""
+    run_log = _warehouse(options).run_log
+    _show(task_log.table_status(TaskRuns(run_log).read()).orderBy("target_table"), options)
+    recent = task_log.recent_attempts(run_log.read(), utc_now(), timedelta(days=options.days))
+    shown = ("run_no", "attempt", "target_table", "run_status", *COUNTS, "duration_seconds")
     _show(recent.orderBy("period_start_time", ascending=False).select(*shown), options)
 
 
@@ -104,6 +105,7 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--landing", help="where files arrive; by default <root>/landing")
         about = "a WarehouseSpec as module:NAME; by default the card payments"
         added.add_argument("--model", type=resolve_name, default=CARD_PAYMENTS, help=about)
+        added.set_defaults(gold_schema=None)
         return added
 
     running, resuming = add_for_warehouse(run), add_for_warehouse(resume)
@@ -112,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     for loading in (running, resuming):
         loading.add_argument("--layers", nargs="+", choices=_LAYERS, default=_LAYERS)
+        loading.add_argument("--gold-schema", help="show the gold tables in this catalog schema")
     add_for_warehouse(stream).add_argument("--interval", default="1 minute")
     add_for_warehouse(status).add_argument("--days", type=int, default=7)
     add_for_warehouse(sql).add_argument("query")
@@ -142,7 +145,9 @@ def _add_job_arguments(parser: argparse.ArgumentParser, function: Callable) -> N
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
     spark = build_session(options.master)
-    return Warehouse(spark, options.model, options.root, landing=options.landing)
+    return Warehouse(
+        spark, options.model, options.root, landing=options.landing, gold_schema=options.gold_schema
+    )
 
 
 def _chosen_tables(options: argparse.Namespace) -> list[str]:

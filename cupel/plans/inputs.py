@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from cupel.plans.model import CARD_PAYMENTS
+from cupel.run_log import TaskRuns
 from cupel.sources.landing import LandingArchive
 from cupel.sources.readers import ParquetSource, Table
 from cupel.sources.storage import Storage
@@ -62,7 +63,7 @@ def open_input(spark: SparkSession, data_dir: str, name: str) -> Table:
     if name == "landing_files":
         table = LandingArchive(spark, warehouse.landing)
     elif name == "task_runs":
-        table = warehouse.run_log
+        table = TaskRuns(warehouse.run_log)
     elif name in CARD_PAYMENTS.names("bronze"):
         table = ParquetSource(spark, warehouse.path(name), INPUT_SCHEMAS[name])
     else:

@@ -22,7 +22,6 @@ from cupel.plans.model import (
     payment_rows,
 )
 from cupel.plans.workspace import FIRST_RUN, REPLAY, Workspace
-from cupel.run_log import figure
 from cupel.session import side_by_side
 from cupel.sources.readers import ParquetSource
 from cupel.sources.scratch import WRITE_OPTIONS
@@ -89,8 +88,8 @@ def silver_refresh_all(spark: SparkSession, data_dir: str, out_dir: str | None =
     return warehouse.run_log.read().select(
         "run_no",
         F.col("target_table").alias("table_name"),
-        figure("rows_read"),
-        figure("rows_dropped"),
+        F.col("records_processed").alias("rows_read"),
+        "rows_dropped",
         F.col("record_count").alias("rows_total"),
     )
 

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cupel.operators.facts import through_link
 from cupel.plans.model import CARD_LINK, CUSTOMER_LINK, FACT, MERCHANT_LINK
-from cupel.plans.workspace import FIRST_RUN, REPLAY, Workspace
+from cupel.plans.workspace import FIRST_RUN, REPLAY, SECOND_RUN, Workspace
+from cupel.run_log import COUNTS
 from cupel.sources.landing import deliver
+from cupel.warehouse import Warehouse
 
 
 def warehouse_first_load(
@@ -39,12 +41,7 @@ def warehouse_second_batch(
 
     Returns the facts, each with the start of its linked versions and whether they are still active.
     """
-    space = Workspace(spark, data_dir, out_dir).unused()
-    warehouse = space.warehouse()
-    for run, deliveries in REPLAY:
-        deliver(space.read("landing_files").where(deliveries), warehouse.landing)
-        warehouse.run(run.time)
-
+    warehouse = _replayed(Workspace(spark, data_dir, out_dir).unused())
     star = facts = warehouse.read(FACT.target)
     roles = [link.key_column.removesuffix("_sk") for link in FACT.links]
     for link, role in zip(FACT.links, roles):
@@ -54,3 +51,26 @@ def warehouse_second_batch(
         *facts.drop(*FACT.key_columns).columns,
         *[f"{role}_{detail}" for detail in ("since", "active") for role in roles],
     )
+
+
+def warehouse_records_processed(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Run the extract, the increments and a run without files, and return what each load logged.
+
+    A load's ``records_processed`` are its source's new rows, or for a dimension their keys.
+    Beside them stand the table's growth, the keys sent again or versions expired, and the rows that
+    broke a rule. Unlike a table's size, these show an empty or a doubled delivery at a glance.
+    """
+    warehouse = _replayed(Workspace(spark, data_dir, out_dir).unused())
+    warehouse.run(SECOND_RUN.time + (SECOND_RUN.time - FIRST_RUN.time))
+    shown = ("run_no", "target_table AS table_name", "run_time", "run_status", *COUNTS)
+    return warehouse.run_log.read().selectExpr(*shown)
+
+
+def _replayed(space: Workspace) -> Warehouse:
+    warehouse = space.warehouse()
+    for run, deliveries in REPLAY:
+        deliver(space.read("landing_files").where(deliveries), warehouse.landing)
+        warehouse.run(run.time)
+    return warehouse

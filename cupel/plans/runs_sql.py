@@ -2,7 +2,7 @@
 
 from cupel.plans.dimensions_sql import DIMENSIONS, merged, opened
 from cupel.plans.ingestion_sql import typed_records
-from cupel.plans.shared_sql import FIRST_RUN, ROLES, SECOND_RUN, each, payments
+from cupel.plans.shared_sql import FIRST_RUN, HAS_ALL_IDS, ROLES, SECOND_RUN, each, payments
 
 _INGESTED = {"dim_merchants": "transactions", "dim_cards": "cards", "dim_customers": "users"}
 
@@ -55,3 +55,44 @@ STAR_AFTER_TWO_RUNS = f"""
     WHERE batch_no <= 1
        OR transaction_id NOT IN (SELECT transaction_id FROM accepted WHERE batch_no <= 1)
 """
+
+
+def _logged(table: str, source: str, *counts: str) -> str:
+    """A table's log row for each run, from aggregates over the run's rows ``s`` of a source."""
+    return f"""
+        SELECT r.run_no, '{table}', r.run_time, 'SUCCESS', {", ".join(counts)}
+        FROM runs r LEFT JOIN {source} s ON s.loaded_at = r.run_time
+        GROUP BY r.run_no, r.run_time"""
+
+
+def _keyed_loads(name: str, key: str) -> list[str]:
+    source, silver = _INGESTED[name], f"{name.removeprefix('dim_')}_data"
+    ids = f"count(DISTINCT s.{key})"
+    again = f"""{ids} FILTER (
+        s.batch_no > 1 AND s.{key} IN (SELECT {key} FROM {source} WHERE batch_no <= 1))"""
+    versions = f"(SELECT count(*) FROM new_{name} WHERE @_date = r.run_time)"
+    return [
+        _logged(silver, source, _ROWS, f"{ids} - {again}", again, f"{_ROWS} - count(s.{key})"),
+        _logged(name, source, ids, each(versions, ["start", "end"]), "0"),
+    ]
+
+
+_ROWS = "count(s.loaded_at)"
+_VALID = f"{_ROWS} FILTER ({HAS_ALL_IDS})"
+_UNSEEN = f"""{_ROWS} FILTER ({HAS_ALL_IDS} AND (s.batch_no <= 1 OR s.transaction_id NOT IN (
+    SELECT transaction_id FROM {payments("transactions")} WHERE batch_no <= 1)))"""
+_LOADS = [
+    *[_logged(f"bronze_{name}", name, _ROWS, _ROWS, "0", "0") for name in _INGESTED.values()],
+    _logged("stage_transactions", "transactions", _ROWS, _ROWS, "0", "0"),
+    _logged("transactions_data", "transactions", _ROWS, _VALID, "0", f"{_ROWS} - {_VALID}"),
+    *[load for name, key, _, _ in DIMENSIONS for load in _keyed_loads(name, key)],
+    _logged("fact_transactions", "transactions", _VALID, _UNSEEN, "0", "0"),
+]
+COUNTS_PER_LOAD = f"""
+    WITH {ingested(f"if(batch_no <= 1, {FIRST_RUN}, {SECOND_RUN})")}, {_ALL_VERSIONS},
+    runs(run_no, run_time) AS (
+        VALUES (1, {FIRST_RUN}), (2, {SECOND_RUN}), (3, {SECOND_RUN} + INTERVAL 20 MINUTE))
+    SELECT * FROM ({" UNION ALL ".join(_LOADS)}) AS log(
+        run_no, table_name, run_time, run_status,
+        records_processed, rows_added, rows_replaced, rows_dropped)
+"""

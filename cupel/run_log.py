@@ -1,10 +1,11 @@
 """The warehouse's own record of its loads, from which an interrupted run is resumed."""
 
 import json
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.sources.readers import file_stream
@@ -17,14 +18,20 @@ _SCHEMA = """
     run_no int, run_time timestamp_ntz, attempt int, run_id string, job_id string, task_key string,
     target_table string, compute_name string, period_start_time timestamp_ntz,
     period_end_time timestamp_ntz, run_status string, record_count bigint, error_text string,
+    records_processed bigint, rows_added bigint, rows_replaced bigint, rows_dropped bigint,
     figures string
 """
+COUNTS = ("records_processed", "rows_added", "rows_replaced", "rows_dropped")
 _TIMES = ("run_time", "period_start_time", "period_end_time")
 
 
 @dataclass(frozen=True)
 class LogEntry:
-    """One attempt at loading one table. ``record_count`` is the table's size afterwards."""
+    """One attempt at loading one table.
+
+    ``record_count`` is the table's size afterwards. The :data:`COUNTS` say what the load did, under
+    the same names in every layer, and ``figures`` has the details that only some loads know.
+    """
 
     run_no: int
     run_time: datetime
@@ -39,19 +46,25 @@ class LogEntry:
     run_status: str
     record_count: int | None = None
     error_text: str | None = None
+    records_processed: int | None = None
+    rows_added: int | None = None
+    rows_replaced: int | None = None
+    rows_dropped: int | None = None
     figures: dict[str, int] = field(default_factory=dict)
 
 
-def figure(name: str) -> Column:
-    """One of the ``figures`` in the rows of a :class:`RunLog`; null for loads that lack it."""
-    return F.get_json_object("figures", f"$.{name}").cast("bigint").alias(name)
+def load_counts(figures: Mapping[str, int]) -> dict[str, int]:
+    """The :data:`COUNTS` of a load, from the figures that its kind of table reports."""
+    read, dropped = figures["rows_read"], figures.get("rows_dropped", 0)
+    added = figures.get("inserted", figures.get("appended", read - dropped))
+    replaced = figures.get("replaced", figures.get("expired", 0))
+    return dict(zip(COUNTS, (read, added, replaced, dropped), strict=True))
 
 
 class RunLog:
     """An append-only table with one JSON file per entry.
 
-    Writing needs no Spark job, so a failure is recorded even when no executor is left. The
-    columns are those of a scheduler's task log, which the monitoring reports read as well.
+    Writing needs no Spark job, so a failure is recorded even when no executor is left.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -81,3 +94,29 @@ class RunLog:
     def _entry(self, path: str) -> LogEntry:
         stored = json.loads(self._storage.read_text(path))
         return LogEntry(**stored | {name: datetime.fromisoformat(stored[name]) for name in _TIMES})
+
+
+@dataclass(frozen=True)
+class TaskRuns:
+    """A :class:`RunLog` as a scheduler would have kept it, which is what the monitors expect.
+
+    All attempts at a run share its number as ``run_id``, and ``record_count`` is the number of
+    records that a load processed.
+    """
+
+    log: RunLog
+
+    @property
+    def path(self) -> str:
+        return self.log.path
+
+    def read(self) -> DataFrame:
+        return self._converted(self.log.read())
+
+    def stream(self) -> DataFrame:
+        return self._converted(self.log.stream())
+
+    @staticmethod
+    def _converted(entries: DataFrame) -> DataFrame:
+        renamed = {"run_id": F.expr("bigint(run_no)"), "record_count": F.col("records_processed")}
+        return entries.withColumns(renamed).drop("run_no", "run_time", *COUNTS, "figures")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import quoted
-from cupel.functions.times import clock, timestamp
+from cupel.functions.times import clock, seconds_between, timestamp
 from cupel.sources.landing import stream_records
 from cupel.specs import SourceSpec
 
@@ -23,17 +23,19 @@ def bronze_rows(
     spark: SparkSession,
     source: SourceSpec,
     folder: str,
-    batch_no: int,
+    batch_no: int | None,
     loaded_at: datetime | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The stream of typed rows from the files in ``folder``.
 
     Without ``loaded_at``, each micro-batch is stamped with the time at which it is processed.
+    Without ``batch_no``, it is a delivery of its own, numbered by the seconds since 2020.
     """
+    seconds = seconds_between(timestamp(datetime(2020, 1, 1)), clock()).cast("int")
     return stream_records(spark, folder, source.record_schema, files_per_batch).select(
         *source.columns(),
-        F.lit(batch_no).alias("batch_no"),
+        (seconds if batch_no is None else F.lit(batch_no)).alias("batch_no"),
         (timestamp(loaded_at) if loaded_at else clock()).alias("loaded_at"),
         F.col("_metadata.file_path").alias("source_file"),
     )

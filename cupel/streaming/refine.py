@@ -39,11 +39,13 @@ def start_flow(
         valid = keep_valid(shaped.observe("rules", *counters), flow.rules)
         return RunningFlow(start_appending(valid, path, progress, interval))
 
-    table, counted = VersionedTable(source.sparkSession, path).create(shaped.schema), Counter()
+    table = VersionedTable(source.sparkSession, path).create(shaped.schema)
+    counted = Counter(inserted=0, replaced=0)
 
     def merge(batch: DataFrame, step: Step) -> None:
         # Counted on their own: a count observed before a shuffle grows if a task is repeated.
         counted.update(batch.agg(*counters).first().asDict())
-        upsert(table, keep_valid(batch, flow.rules), flow.keys, flow.stamp, step)
+        merged = upsert(table, keep_valid(batch, flow.rules), flow.keys, flow.stamp, step)
+        counted.update({name: merged.figures[name] for name in ("inserted", "replaced")})
 
     return RunningFlow(start_steps(shaped, merge, progress, interval), counted)

@@ -13,17 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cupel.functions.times import naive_utc, utc_now
-from cupel.loads.dimensions import follow_table, load_dimension, read_active
+from cupel.loads.dimensions import follow_table, load_dimension
 from cupel.loads.facts import FactLoader, active_keys_table
-from cupel.run_log import FAILED, SUCCESS, LogEntry, RunLog
+from cupel.run_log import FAILED, SUCCESS, LogEntry, RunLog, load_counts
+from cupel.sources.catalog import show_as
 from cupel.sources.landing import source_folder
 from cupel.sources.readers import ParquetSource, Source
 from cupel.sources.storage import Storage
-from cupel.sources.versioned import Step, VersionedTable
+from cupel.sources.versioned import Snapshot, Step, VersionedTable
 from cupel.specs import DimensionSpec, FactSpec, FlowSpec, SourceSpec, TableSpec, WarehouseSpec
 from cupel.streaming.ingest import bronze_rows, bronze_schema
 from cupel.streaming.refine import RunningFlow, start_flow
 from cupel.streaming.runner import StandingStreams, await_reports, start_appending, start_steps
+from cupel.streaming.sizes import SinkSize
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +55,7 @@ class Warehouse:
     tables that are kept elsewhere, under the names by which the specs refer to them. Tables
     that do not depend on each other are loaded side by side, unless ``one_at_a_time`` is set. A
     backlog is ingested ``files_per_batch`` files at a time, so that a failure repeats only those.
+    With ``gold_schema``, each gold table is shown under its name in that schema of the catalog.
     """
 
     def __init__(
@@ -65,11 +68,13 @@ class Warehouse:
         external: Mapping[str, Source] | None = None,
         one_at_a_time: bool = False,
         files_per_batch: int = 100_000,
+        gold_schema: str | None = None,
     ):
         self.spark, self.spec, self.root = spark, spec, root
         self.landing = landing or f"{root}/landing"
         self.external = dict(external or {})
         self.one_at_a_time, self.files_per_batch = one_at_a_time, files_per_batch
+        self.gold_schema = gold_schema
         self.run_log = RunLog(spark, f"{root}/run_log")
 
     def path(self, name: str) -> str:
@@ -114,7 +119,7 @@ class Warehouse:
             if isinstance(table := self.table(spec.target), VersionedTable):
                 tables.append(table)
             if isinstance(spec, FactSpec):
-                tables.append(active_keys_table(table))
+                tables += [active_keys_table(table, link) for link in spec.links]
         return [folder for table in tables for folder in table.unused_folders(keep)]
 
     def run(
@@ -154,23 +159,33 @@ class Warehouse:
     ) -> StandingStreams:
         """Keep bronze and silver tables, by default all of them, current as files arrive.
 
-        Rows ingested this way are stamped with the clock and belong to no run: ``batch_no`` is 0.
-        While the streams stand, give :meth:`run` only the tables that they do not feed.
+        Rows ingested this way belong to no run; the clock gives them their stamp and a rising
+        ``batch_no``. While the streams stand, give :meth:`run` only tables that they do not feed.
         """
         streams = StandingStreams()
         try:
-            for spec in self._own(names or self.spec.names("bronze") + self.spec.names("silver")):
-                if isinstance(spec, SourceSpec):
-                    streams.queries.append(self._start_ingestion(spec, 0, None, interval))
-                elif isinstance(spec, FlowSpec):
-                    streams.queries.append(self._start_flow(spec, interval).query)
-                else:
-                    raise ValueError(f"{spec.target} is loaded by runs, not by a standing stream")
+            for spec in self._streamed(names):
+                streams.queries.append(self._start_stream(spec, interval))
         except BaseException:
             streams.stop()
             raise
         return streams
 
+    def drain_streams(self, names: Collection[str] | None = None) -> None:
+        """Once standing streams have stopped, pass on what they would have found next."""
+        for spec in self._streamed(names):
+            self._start_stream(spec, None).awaitTermination()
+
+    def _streamed(self, names: Collection[str] | None) -> list[TableSpec]:
+        return self._own(names or self.spec.names("bronze") + self.spec.names("silver"))
+
+    def _start_stream(self, spec: TableSpec, interval: str | None) -> StreamingQuery:
+        if isinstance(spec, SourceSpec):
+            return self._start_ingestion(spec, None, None, interval)
+        if isinstance(spec, FlowSpec):
+            return self._start_flow(spec, interval).query
+        raise ValueError(f"{spec.target} is loaded by runs, not by a standing stream")
+
     def _own(self, names: Collection[str]) -> list[TableSpec]:
         """The specs of the named tables that are not external, in the order of the warehouse."""
         wanted = {self.spec.table(name).target for name in names} - set(self.external)
@@ -221,16 +236,24 @@ class Warehouse:
                 self.run_log.append(entry)
 
             try:
-                figures = self._load(spec, run)
-                record_count = self.read(spec.target).count()
+                figures, size = self._load_and_measure(spec, run)
             except Exception as error:
                 record(FAILED, error_text=f"{type(error).__name__}: {error}")
                 raise
-            record(SUCCESS, record_count=record_count, figures=figures)
-            return figures | {"rows_total": record_count}
+            record(SUCCESS, record_count=size, figures=figures, **load_counts(figures))
+            return figures | {"rows_total": size}
 
         return self._in_order(names, load_and_log)
 
+    def _load_and_measure(self, spec: TableSpec, run: Run) -> tuple[Figures, int]:
+        """A load's figures and the table's size after it, found without counting the table."""
+        table = self.table(spec.target)
+        if isinstance(table, VersionedTable):
+            return self._load(spec, run), table.snapshot().row_count()
+        size = SinkSize(table)
+        before, figures = size.rows(), self._load(spec, run)
+        return figures, size.note(before + load_counts(figures)["rows_added"])
+
     def _load(self, spec: TableSpec, run: Run) -> Figures:
         match spec:
             case SourceSpec():
@@ -239,14 +262,21 @@ class Warehouse:
             case FlowSpec():
                 figures = self._start_flow(spec).finish()
             case DimensionSpec():
-                return self._load_dimension(spec, run.time)
+                figures = self._load_dimension(spec, run.time)
             case FactSpec():
-                return self._load_fact(spec)
-        log.info("%s: %s", spec.target, figures)
+                figures = self._load_fact(spec)
+        if spec.layer != "gold":
+            log.info("%s: %s", spec.target, figures)
+        elif self.gold_schema:
+            show_as(self.table(spec.target).snapshot(), f"{self.gold_schema}.{spec.target}")
         return figures
 
     def _start_ingestion(
-        self, source: SourceSpec, batch_no: int, time: datetime | None, interval: str | None = None
+        self,
+        source: SourceSpec,
+        batch_no: int | None,
+        time: datetime | None,
+        interval: str | None = None,
     ) -> StreamingQuery:
         folder, name = source_folder(self.landing, source.name), source.target
         rows = bronze_rows(self.spark, source, folder, batch_no, time, self.files_per_batch)
@@ -260,7 +290,8 @@ class Warehouse:
         source, target = self.table(spec.source), self.table(spec.target)
         if isinstance(source, VersionedTable):
             return follow_table(target, source, spec, run_time)
-        return load_dimension(target, source.read(), spec, run_time)
+        rows = source.read()
+        return {"rows_read": rows.count(), **load_dimension(target, rows, spec, run_time)}
 
     def _load_fact(self, spec: FactSpec) -> Figures:
         source = self.table(spec.source)
@@ -269,14 +300,14 @@ class Warehouse:
         steps: list[Figures] = []
 
         def merge(batch: DataFrame, step: Step) -> None:
-            steps.append(loader.merge(batch, step))
+            steps.append({"rows_read": batch.count(), **loader.merge(batch, step)})
 
         start_steps(source.stream(), merge, self.progress(spec.target)).awaitTermination()
         if not steps:
             # Nothing is new, but a late dimension row may have come for facts that wait for it.
-            steps.append(loader.merge(source.empty()))
+            steps.append({"rows_read": 0, **loader.merge(source.empty())})
         return {name: sum(step[name] for step in steps) for name in steps[0]}
 
-    def _versions(self, name: str) -> DataFrame:
+    def _versions(self, name: str) -> DataFrame | Snapshot:
         table = self.table(name)
-        return read_active(table.snapshot()) if isinstance(table, VersionedTable) else table.read()
+        return table.snapshot() if isinstance(table, VersionedTable) else table.read()

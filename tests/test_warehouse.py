@@ -1,13 +1,14 @@
 """Whole runs, from JSON files to the star schema."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from cupel import DimensionSpec, FactSpec, FlowSpec, Link, LoadFailed, Warehouse, WarehouseSpec
 from cupel.operators.rules import not_null
-from cupel.plans import drills, drills_sql, facts, runs
+from cupel.plans import drills, drills_sql, facts, monitoring, runs, streams
 from cupel.plans.model import CARD_PAYMENTS
 from cupel.sources.readers import CatalogSource
 from cupel.sources.versioned import VersionedTable
@@ -53,10 +54,11 @@ def test_an_increment_is_accounted_for_in_every_layer(after_two_runs):
     assert read["bronze_users"] == read["customers_data"] == 37
     assert read["bronze_transactions"] == read["transactions_data"] == 139
     assert second["cards_data"]["rows_total"] == second["customers_data"]["rows_total"] == 50 + 20
-    assert second["dim_customers"] == {"expired": 9, "appended": 29, "rows_total": 50 + 29}
-    assert second["dim_merchants"] == {"expired": 1, "appended": 1, "rows_total": 2}
+    changes = {"rows_read": 37, "expired": 9, "appended": 29, "rows_total": 50 + 29}
+    assert second["dim_customers"] == changes
+    assert second["dim_merchants"] == {"rows_read": 1, "expired": 1, "appended": 1, "rows_total": 2}
     linked = {"inserted": 139, "filled": 3 * 139 + 2, "waiting": 0, "rows_total": 2 + 139}
-    assert second["fact_transactions"] == linked
+    assert second["fact_transactions"] == {"rows_read": 139, **linked}
 
 
 def test_old_facts_keep_their_versions_and_waiting_facts_get_late_ones(spark, after_two_runs):
@@ -80,13 +82,32 @@ def test_old_facts_keep_their_versions_and_waiting_facts_get_late_ones(spark, af
     )
 
 
-def test_a_run_without_new_files_changes_nothing(after_two_runs):
-    warehouse, _, _ = after_two_runs
-    before = contents(warehouse)
-    warehouse.run(THIRD)
+def test_a_run_without_new_files_changes_nothing_and_is_monitored_as_empty(spark, after_two_runs):
+    warehouse, _, second = after_two_runs
+    before, files = contents(warehouse), set(Path(warehouse.root).rglob("*.parquet"))
+    third = warehouse.run(THIRD)
     assert contents(warehouse) == before
+    assert set(Path(warehouse.root).rglob("*.parquet")) == files
+    assert all(third[name]["rows_total"] == rows.total() for name, rows in before.items())
     assert warehouse.resume() == {}
 
+    monitored = monitoring.monitor_job_runs(spark, warehouse.root).where("run_id > 1")
+    increment = sum(figures["rows_read"] for figures in second.values())
+    assert_rows(monitored.select("run_id", "records_loaded"), [(2, increment), (3, 0)])
+    status = monitoring.monitor_table_status(spark, warehouse.root)
+    loaded = dict(status.select("target_table", "records_loaded").collect())
+    assert [loaded[name] for name in CARD_PAYMENTS.names("bronze")] == [50 + 34, 50 + 37, 4 + 139]
+
+
+def test_a_load_does_not_open_the_files_of_earlier_ones_to_tell_the_size(spark, tmp_path):
+    warehouse, names = Warehouse(spark, CARD_PAYMENTS, str(tmp_path)), ["bronze_cards"]
+    drop_file(warehouse.landing, "cards", [card(1), card(2)])
+    warehouse.run(FIRST, names)
+    for path in tmp_path.rglob("*.parquet"):
+        path.write_text("unreadable, as made up for the test")
+    drop_file(warehouse.landing, "cards", card(3))
+    assert warehouse.run(SECOND, names) == {"bronze_cards": {"rows_read": 1, "rows_total": 3}}
+
 
 def test_a_run_cannot_go_back_in_time(after_two_runs):
     warehouse, _, _ = after_two_runs
@@ -128,6 +149,11 @@ def test_a_resumed_run_ends_like_an_unbroken_one(spark, awkward_data, tmp_path):
     assert [row.table_name for row in in_order.collect()] == names[:10] + names[9:]
     assert_rows(log.groupBy("run_id").count().select("count"), [(10,), (3,)])
 
+    monitored = monitoring.monitor_job_runs(spark, broken.root)
+    assert_rows(monitored.select("attempts", "outcome"), [(13, "SUCCESS")])
+    alerts = streams.stream_failure_alerts(spark, broken.root)
+    assert_rows(alerts.select("failed_tasks", "unresolved_tasks"), [(1, 0)])
+
 
 def test_runs_continue_on_a_warehouse_that_was_repaired_in_place(spark, tmp_path):
     warehouse = Warehouse(spark, CARD_PAYMENTS, str(tmp_path))
@@ -145,12 +171,14 @@ def test_runs_continue_on_a_warehouse_that_was_repaired_in_place(spark, tmp_path
 
 def test_standing_streams_feed_silver_while_runs_load_gold(spark, tmp_path):
     warehouse = Warehouse(spark, CARD_PAYMENTS, str(tmp_path))
-    with warehouse.start_streams(interval="500 milliseconds") as streams:
+    with warehouse.start_streams(interval="500 milliseconds") as standing:
         for city, time in [("Ava", FIRST), ("Bel", SECOND)]:
             drop_file(warehouse.landing, "transactions", payment(time.minute, city=city))
-            streams.catch_up()
+            standing.catch_up()
             warehouse.run(time, CARD_PAYMENTS.names("gold"))
     assert not spark.streams.active
+    first, second = warehouse.read("bronze_transactions").orderBy("transaction_id").collect()
+    assert 0 < first.batch_no < second.batch_no
     versions = warehouse.read("dim_merchants").withColumnRenamed("surrogate_key", "merchant_sk")
     star = warehouse.read("fact_transactions").join(versions, "merchant_sk")
     assert_rows(star.select("transaction_id", "merchant_city"), [(0, "Ava"), (20, "Bel")])
