@@ -28,8 +28,9 @@ from cupel.plans.workspace import REPLAY, Workspace
 from cupel.sources.landing import deliver
 from cupel.sources.versioned import Step
 from cupel.streaming.alerts import FailureAlerts
-from cupel.streaming.runner import per_delivery, run_steps
-from cupel.streaming.stateful import BurstTracker, ChangeHistory, FirstDeliveries
+from cupel.streaming.deliveries import Delivery, per_delivery
+from cupel.streaming.runner import run_steps
+from cupel.streaming.stateful import BurstTracker, ChangeHistory, FirstDeliveries, UnseenFacts
 from cupel.warehouse import Warehouse
 
 BURST_GAP = timedelta(minutes=30)
@@ -42,64 +43,70 @@ def stream_landing_to_silver(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    interval: str = "100 milliseconds",
+    interval: str = "1 minute",
 ) -> DataFrame:
     """Replay the transaction files into standing bronze and silver streams; return silver.
 
-    A replay has no reason to wait, so it looks for files far more often than the once a minute of
-    ``Warehouse.start_streams``.
+    Both streams look for input once per ``interval`` while the files arrive. After the last file
+    they are stopped, and restarted from their progress records to take what is left without delay.
     """
     space = Workspace(spark, data_dir, out_dir)
     warehouse = Warehouse(spark, LIVE_PAYMENTS, space.out_dir)
     archive = space.read("landing_files").where(F.col("src") == TRANSACTIONS.name)
-    with warehouse.start_streams(interval=interval) as streams:
+    with warehouse.start_streams(interval=interval):
         for _, deliveries in REPLAY:
             deliver(archive.where(deliveries), warehouse.landing)
-        streams.catch_up()
+    warehouse.drain_streams()
     return warehouse.read(PAYMENT_FLOW.target)
 
 
 def stream_dedup_transactions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, late_rows: str = "refuse"
 ) -> DataFrame:
     """Pass each transaction id on to silver only once, however much later it is sent again.
 
     The first valid delivery wins, and later rows never replace it. The table itself is the memory
-    of the ids seen. The number of repeats dropped is logged.
+    of the ids seen. The number of repeats dropped is logged. If a delivery comes in pieces and a
+    later piece has a row that should have won, the stream stops unless ``late_rows`` is 'accept'.
     """
     space = Workspace(spark, data_dir, out_dir)
     table = space.table("unique_transactions")
-    first_only = FirstDeliveries(table, FACT.keys, order=["modified_date"])
-    run_steps(_payments(space), per_delivery(first_only), space.progress("unique_transactions"))
+    first_only = FirstDeliveries(table, FACT.keys, order=["batch_no", "modified_date"])
+    steps = per_delivery(first_only, table, late_rows)
+    run_steps(_payments(space), steps, space.progress("unique_transactions"))
     return table.read().select(*_PAYMENT_COLUMNS, "batch_no")
 
 
 def stream_scd2_customers(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, late_rows: str = "refuse"
 ) -> DataFrame:
     """Maintain the customer history straight from the change stream, one delivery at a time.
 
     A version starts when its row was loaded rather than at the time of a run, and ``opened_batch``
-    names the delivery that brought it.
+    names the delivery that brought it. If a delivery comes in pieces and a later piece would undo a
+    version, the stream stops; with ``late_rows`` set to 'accept', it adds a further version.
     """
     space, flow, spec = Workspace(spark, data_dir, out_dir), CUSTOMER_FLOW, CUSTOMER_HISTORY
     history = ChangeHistory(space.table(flow.target), space.table(spec.target), spec)
 
-    def merge(delivery: DataFrame, step: Step) -> None:
-        history(keep_valid(flow.shape(delivery), flow.rules), step)
+    def merge(rows: DataFrame, delivery: Delivery) -> None:
+        history(keep_valid(flow.shape(rows), flow.rules), delivery)
 
-    run_steps(space.stream(flow.source), per_delivery(merge), space.progress(spec.target))
+    steps = per_delivery(merge, history.dimension, late_rows)
+    run_steps(space.stream(flow.source), steps, space.progress(spec.target))
     return history.dimension.read().select(*USERS.names, "opened_batch", *VERSION_COLUMNS)
 
 
 def stream_fact_link(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append each delivery's unseen transactions to the stored facts, linked on arrival.
 
-    Returns the appended rows, each with the number of its delivery.
+    Repeats within one delivery all go in, even if it comes in pieces. Returns the appended rows,
+    each with the number of its delivery.
     """
     space = Workspace(spark, data_dir, out_dir)
     loader = FactLoader(space.own_copy(FACT.target), FACT, space.dimensions())
-    run_steps(_payments(space), per_delivery(loader.append), space.progress(FACT.target))
+    steps = per_delivery(UnseenFacts(loader), loader.table)
+    run_steps(_payments(space), steps, space.progress(FACT.target))
     appended = loader.table.read().where("batch_no IS NOT NULL")
     return appended.select(*_PAYMENT_COLUMNS, *FACT.key_columns, "batch_no")
 

@@ -10,12 +10,10 @@ from collections.abc import Callable
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from cupel.sources.readers import no_rows
-from cupel.sources.scratch import cached
 from cupel.sources.versioned import Step
 
 StepHandler = Callable[[DataFrame, Step], object]
@@ -61,22 +59,6 @@ def run_steps(rows: DataFrame, handle: StepHandler, progress: str) -> None:
         handle(no_rows(rows.sparkSession, rows.schema), Step("no input"))
 
 
-def per_delivery(handle: StepHandler, column: str = "batch_no") -> StepHandler:
-    """Make a step of each delivery in a micro-batch, in rising order of the number in ``column``.
-
-    A stream that has fallen behind then gives the same result as one that kept up.
-    """
-
-    def split(batch: DataFrame, step: Step) -> None:
-        with cached(batch):
-            numbers = [row[0] for row in batch.select(column).distinct().collect()]
-            for number in sorted(numbers) or [0]:
-                delivery = batch.where(F.col(column) == number)
-                handle(delivery, Step(step.writer, (*step.position, number)))
-
-    return split
-
-
 def await_reports(query: StreamingQuery) -> list[StreamingQueryProgress]:
     """Wait for a stream to stop, and return the progress report of each of its micro-batches."""
     reports, stopped = {}, False

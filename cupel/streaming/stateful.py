@@ -6,7 +6,7 @@ not tied to a fixed number of partitions, and need not fit on the executors.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
@@ -17,17 +17,23 @@ from cupel.functions.columns import ColumnOrName
 from cupel.functions.money import cents, dollars
 from cupel.functions.times import day_of, interval, month_of
 from cupel.loads.dimensions import load_dimension
-from cupel.loads.merge import merge_into, rederive, upsert
+from cupel.loads.facts import FactLoader
+from cupel.loads.merge import rederive, upsert
 from cupel.operators.events import join_into_sessions
 from cupel.operators.facts import unseen
-from cupel.operators.joins import stack, with_keys_in, without_keys_in
-from cupel.operators.ranking import earliest_per_key
+from cupel.operators.joins import lookup, measure_ids, stack, with_keys_in
+from cupel.operators.ranking import earliest_per_key, latest_per_key
 from cupel.operators.skew import find_hot_keys
-from cupel.sources.versioned import Step, VersionedTable
+from cupel.sources.scratch import temporary_tables
+from cupel.sources.versioned import Snapshot, Step, VersionedTable, sorted_by
 from cupel.specs import DimensionSpec
+from cupel.streaming.deliveries import DELIVERY_NO, Delivery
 
 log = logging.getLogger(__name__)
 
+_ZONE = ["key", "zone"]
+_GROWTH = 4
+
 
 @dataclass
 class FirstDeliveries:
@@ -38,35 +44,69 @@ class FirstDeliveries:
     order: Sequence[str]
     repeats_dropped: int = 0
 
-    def __call__(self, rows: DataFrame, step: Step) -> None:
+    def __call__(self, rows: DataFrame, delivery: Delivery) -> None:
         current = self.table.snapshot()
-        if current.has_applied(step):
-            return
+        if delivery.is_late:
+            held = with_keys_in(current.read(), rows, self.keys)
+            displaced = held.exceptAll(self._earliest(stack(held, rows)))
+            delivery.object_to(displaced, "have a row that precedes the one passed on")
         new = unseen(rows, current.read(), self.keys) if current.folders else rows
-        published = current.publish(earliest_per_key(new, self.keys, *self.order), step=step)
+        layout = sorted_by(*self.keys)
+        published = current.publish(self._earliest(new), layout=layout, step=delivery.step)
         repeats = rows.count() - published.figures["rows_written"]
         self.repeats_dropped += repeats
         log.info("%s: %d repeats dropped", self.table.path, repeats)
 
+    def _earliest(self, rows: DataFrame) -> DataFrame:
+        return earliest_per_key(rows, self.keys, *self.order)
+
+
+@dataclass(frozen=True)
+class UnseenFacts:
+    """Appends the facts whose ids no other delivery has brought, however it is cut up."""
+
+    loader: FactLoader
+
+    def __call__(self, rows: DataFrame, delivery: Delivery) -> None:
+        seen = None
+        if delivery.is_late:
+            current = self.loader.table.snapshot()
+            own = current.written_after(delivery.base_version)
+            others = current.read(own).where(~F.col(DELIVERY_NO).eqNullSafe(delivery.number))
+            seen = stack(current.read(set(current.folders) - set(own)), others)
+        self.loader.append(rows, delivery.step, seen)
+
 
 @dataclass(frozen=True)
 class ChangeHistory:
     """Versions a dimension straight from a change stream; a version starts at its row's stamp.
 
     ``latest`` holds each key's newest row so far, which keeps a held-up change from replacing a
-    version that a newer row has already confirmed. ``opened_batch`` is the last number of the step.
+    version that a newer row has already confirmed. ``opened_batch`` names a version's delivery.
     """
 
     latest: VersionedTable
     dimension: VersionedTable
     spec: DimensionSpec
 
-    def __call__(self, rows: DataFrame, step: Step) -> None:
-        state = upsert(self.latest, rows, self.spec.keys, self.spec.stamp, step)
-        rewritten = state.read(state.written_after(state.version - 1))
-        source = rewritten.withColumn("opened_batch", F.lit(step.position[-1]))
+    def __call__(self, rows: DataFrame, delivery: Delivery) -> None:
+        if delivery.is_late:
+            delivery.object_to(self._overtaken(rows, delivery), "were versioned without these rows")
+        state = upsert(self.latest, rows, self.spec.keys, self.spec.stamp, delivery.step)
+        delivered = state.read_delivered_after(state.version - 1)
+        source = delivered.withColumn("opened_batch", F.lit(delivery.number))
         spec = replace(self.spec, untracked=(*self.spec.untracked, "opened_batch"))
-        load_dimension(self.dimension, source, spec, F.col(spec.stamp), step)
+        load_dimension(self.dimension, source, spec, F.col(spec.stamp), delivery.step)
+
+    def _overtaken(self, rows: DataFrame, delivery: Delivery) -> DataFrame:
+        """The keys whose history might differ, had these rows come with their delivery."""
+        keys = self.spec.keys
+        held = with_keys_in(self.latest.read(), rows, keys)
+        if delivery.number < delivery.newest_taken:
+            return held
+        beaten = held.exceptAll(latest_per_key(stack(held, rows), keys, self.spec.stamp))
+        opened = self.dimension.read().where(F.col("opened_batch") == delivery.number)
+        return with_keys_in(beaten, opened, keys)
 
 
 @dataclass(frozen=True)
@@ -80,6 +120,10 @@ class BurstTracker:
     Both tables are divided into zones, so that new events need not meet all of history. A run that
     keeps its distance from midnight can be reached only by events of its own day, which is its
     zone. Failing that the zone is its month, or else one zone for all the rest.
+
+    ``visits`` is only appended to: a step writes the zones that it touches of the keys that it
+    touches, under a new ``revision``. Outdated revisions are cleared out whenever the table has
+    grown fourfold, which adds a constant share to the cost of the steps.
     """
 
     visits: VersionedTable
@@ -89,8 +133,23 @@ class BurstTracker:
 
     def __call__(self, events: DataFrame, step: Step) -> None:
         days = events.select("key", day_of("moment").alias("day")).distinct()
-        touched = days.select("key", F.explode(F.array(*_zones("day"))).alias("zone"))
-        arrivals = events.select(
+        zones = days.select("key", F.explode(F.array(*_zones("day"))).alias("zone"))
+        with temporary_tables() as store:
+            touched, state = store(zones.distinct()), self.visits.snapshot()
+            if not state.has_applied(step):
+                state = self._revise(state, events, touched, store, step)
+            # Most zones never hold a burst, and leave the table of bursts alone.
+            concerned = self._bursts(state.read(state.written_after(state.version - 1)))
+            if self.bursts.snapshot().exists:
+                concerned = lookup(stack(concerned, self.bursts.read()), touched, _ZONE, "semi")
+                concerned = store(concerned.select(*_ZONE))
+            keys = concerned.select(*_ZONE)
+            rederive(self.bursts, state, keys, self._bursts, bucket_by=["zone"], step=step)
+
+    def _revise(
+        self, state: Snapshot, events: DataFrame, touched: DataFrame, store: Callable, step: Step
+    ) -> Snapshot:
+        visits = events.select(
             "key",
             F.col("moment").alias("first_date"),
             F.col("moment").alias("last_date"),
@@ -98,21 +157,23 @@ class BurstTracker:
             F.lit(1).alias("row_count"),
             cents("amount").alias("cents"),
         )
-
-        def combine(stored: DataFrame | None, zones: DataFrame) -> DataFrame:
-            near = far = None
-            if stored is not None:
-                near = with_keys_in(stored, zones, zones.columns)
-                far = without_keys_in(stored, zones, zones.columns)
-            visits, sliced = stack(arrivals, near), None
-            hot = find_hot_keys(stack(arrivals, stored), ["key"])
-            if hot is not None:
-                visits, sliced = visits.where(~hot), self._regrouped(visits.where(hot), F.lit(True))
-            # Once an ordinary key's rows are together, regrouping them needs no further shuffle.
-            return stack(self._regrouped(visits.repartition("key"), None), sliced, far)
-
-        state = merge_into(self.visits.snapshot(), touched, ["zone"], combine, step=step)
-        rederive(self.bursts, state, touched, self._bursts, bucket_by=["zone"], step=step)
+        sliced, carried, outdated = None, None, ()
+        if state.folders:
+            near = state.read().where(measure_ids(touched, "zone")[1])
+            near = store(_current_visits(lookup(near, touched, _ZONE, "semi")))
+            visits = stack(visits, near)
+            if sum(folder.size for folder in state.folders) > _GROWTH * state.folders[0].size:
+                carried = _current_visits(lookup(state.read(), touched, _ZONE, "anti"))
+                outdated = state.folders
+            else:
+                # A row without a visit ends the old revision even if all its runs move elsewhere.
+                carried = near.select(*_ZONE).distinct()
+        if (hot := find_hot_keys(visits, ["key"])) is not None:
+            visits, sliced = visits.where(~hot), self._regrouped(visits.where(hot), F.lit(True))
+        # Once an ordinary key's rows are together, regrouping them needs no further shuffle.
+        rows = stack(self._regrouped(visits.repartition("key"), None), sliced, carried)
+        rows = rows.withColumn("revision", F.lit(state.version + 1))
+        return state.publish(rows, replacing=outdated, layout=sorted_by("zone", "key"), step=step)
 
     def _regrouped(self, visits: DataFrame, hot: Column | None) -> DataFrame:
         period = ("first_date", "last_date")
@@ -136,6 +197,11 @@ class BurstTracker:
         return runs.where(F.col("row_count") >= self.min_rows)
 
 
+def _current_visits(visits: DataFrame) -> DataFrame:
+    latest = visits.groupBy(*_ZONE).agg(F.max("revision").alias("revision"))
+    return lookup(visits.where("row_count > 0"), latest, latest.columns, "semi")
+
+
 def _summed(visits: DataFrame) -> DataFrame:
     return visits.groupBy("key", "first_date", "last_date", "place").agg(
         F.sum("row_count").alias("row_count"), F.sum("cents").alias("cents")
@@ -143,6 +209,5 @@ def _summed(visits: DataFrame) -> DataFrame:
 
 
 def _zones(moment: ColumnOrName) -> list[Column]:
-    """The names of the moment's day, of its month and of all time."""
-    month = F.concat(F.lit("month "), month_of(moment).cast("string"))
-    return [day_of(moment).cast("string"), month, F.lit("all")]
+    """Numbers for the moment's day, for its month and for all time, of which no two are equal."""
+    return [2 * F.unix_date(day_of(moment)), 2 * F.unix_date(month_of(moment)) + 1, F.lit(-1)]
