@@ -15,6 +15,7 @@ from cupel.plans import (
     ingestion,
     monitoring,
     refinement,
+    releases,
     reports,
     risk,
     runs,
@@ -23,7 +24,7 @@ from cupel.plans import (
 )
 
 _MODULES = (
-    *(ingestion, refinement, dimensions, histories, facts, runs, streams, drills),
+    *(ingestion, refinement, dimensions, histories, facts, runs, releases, streams, drills),
     *(audits, monitoring, reports, risk, estimates, scoring),
 )
 

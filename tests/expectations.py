@@ -19,6 +19,8 @@ from cupel.plans import (
     monitoring_sql,
     refinement,
     refinement_sql,
+    releases,
+    releases_sql,
     reports,
     reports_sql,
     risk,
@@ -70,6 +72,9 @@ EXPECTED = {
     facts.daily_totals_upsert: facts_sql.DAILY_MERCHANT_TOTALS,
     runs.warehouse_first_load: runs_sql.STAR_AFTER_ONE_RUN,
     runs.warehouse_second_batch: runs_sql.STAR_AFTER_TWO_RUNS,
+    runs.warehouse_records_processed: runs_sql.COUNTS_PER_LOAD,
+    releases.gold_publish_catalog: releases_sql.PUBLISHED_VERSIONS,
+    releases.gold_rollback: releases_sql.UNDONE_ROWS,
     drills.bronze_ingest_restart: drills_sql.ROWS_PER_FILE,
     audits.landing_file_audit: audits_sql.FILE_FINDINGS,
     audits.cast_failure_report: audits_sql.CAST_OUTCOMES,

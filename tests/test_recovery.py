@@ -4,7 +4,17 @@ from pathlib import Path
 
 import pytest
 
-from cupel.plans import dimensions, drills, refinement, runs, scoring, streams, streams_sql
+from cupel.plans import (
+    dimensions,
+    drills,
+    facts,
+    refinement,
+    releases,
+    runs,
+    scoring,
+    streams,
+    streams_sql,
+)
 from cupel.plans.catalog import JOBS, parameters
 from cupel.sources.versioned import VersionedTable
 from tests.awkward import awkward_rows
@@ -26,6 +36,8 @@ REPLAYS = (
     dimensions.gold_dims_from_list,
     runs.warehouse_first_load,
     runs.warehouse_second_batch,
+    runs.warehouse_records_processed,
+    releases.gold_publish_catalog,
     drills.bronze_ingest_restart,
     drills.warehouse_resume_with_log,
 )
@@ -41,6 +53,7 @@ STREAMS = {
     refinement.silver_transactions: ("bronze_transactions", False, None),
     refinement.silver_cards: ("bronze_cards", False, None),
     refinement.silver_merchants: ("bronze_transactions", False, None),
+    facts.daily_totals_upsert: ("bronze_transactions", False, None),
     streams.stream_dedup_transactions: ("bronze_transactions", True, None),
     streams.stream_scd2_customers: ("bronze_users", True, "dim_customers"),
     streams.stream_fact_link: ("bronze_transactions", True, None),
@@ -128,12 +141,17 @@ def test_a_stream_that_is_fed_in_pieces_and_dies_once_ends_the_same(
     assert interruptions[request.node].result() > 0
 
 
-def test_standing_streams_pass_on_every_record_once_across_a_restart(spark, tmp_path):
+def test_standing_streams_look_for_files_once_a_minute_by_default():
+    assert parameters(streams.stream_landing_to_silver)["interval"] == "1 minute"
+
+
+@pytest.mark.parametrize("interval", ["1 minute", "100 milliseconds"])
+def test_standing_streams_pass_on_every_record_once_across_a_restart(spark, tmp_path, interval):
     data_dir, out_dir = tmp_path / "data", str(tmp_path / "out")
     files = awkward_rows()["landing_files"]
     for piece in (files[::2], files[1::2]):
         add_rows(data_dir, "landing_files", piece)
-        silver = streams.stream_landing_to_silver(spark, str(data_dir), out_dir)
+        silver = streams.stream_landing_to_silver(spark, str(data_dir), out_dir, interval)
 
     unstamped = silver.drop("modified_date")
     assert assert_matches_sql(unstamped, data_dir, streams_sql.LANDED_PAYMENTS) > 0
