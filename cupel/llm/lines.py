@@ -5,9 +5,12 @@ So each line is indexed by its length and its segments, and probes that index wi
 substrings that could be a segment of a line that is as long or a little shorter (Li et al.,
 "Pass-Join", 2011). Only hashes are shuffled for that. The lines that do meet are then fetched, and
 compared by a banded bit-parallel edit distance.
+
+A template can give a million different lines the same segment. Such a crowd is divided again by the
+rarest character n-grams of its lines, of which any two close lines must share one.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
@@ -22,12 +25,14 @@ from cupel.llm.census import records_with_shared_keys
 from cupel.llm.documents import KEY, WORD, annotate, keyed_texts, without_lines
 from cupel.llm.spreading import in_cells
 from cupel.llm.words import STEP, scrambled
-from cupel.operators.joins import lookup
+from cupel.operators.joins import lookup, stack
+from cupel.operators.ranking import top_per_key
 from cupel.sources.scratch import materialize, temporary_tables
 
 _SEGMENT = np.dtype([("key", "<i8"), ("line", "<i8"), ("indexed", "?")])
 _STEP_BACK = np.uint64(pow(int(STEP), -1, 1 << 64))
 _COMPARED_ROWS = 2000
+_GRAM_CHARACTERS = 4
 
 
 @dataclass(frozen=True)
@@ -57,8 +62,8 @@ def remove_similar_lines(
 
     Lines without a word always stay, as does a null or empty text. A repeated row is not earlier
     than itself; see :mod:`cupel.llm.documents` for that, null ids and clashing names. No documents
-    give no rows. Where more than ``cell_rows`` different lines share a segment, they are compared
-    in several tasks, which changes no result.
+    give no rows. Where more than ``cell_rows`` different lines share a segment, they are divided
+    among several tasks, which changes no result.
     """
     texts = keyed_texts(docs)
     split = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
@@ -70,8 +75,9 @@ def remove_similar_lines(
         meetings = store(records_with_shared_keys(lines.select("line", "text"), segments, _SEGMENT))
         places = store(lines.drop("text"))
         firsts = store(places.groupBy("line").agg(F.min(place).alias("first")))
+        members = store(_with_texts(_with_sizes(store(meetings.distinct())), firsts, texts))
         edited = store(
-            _with_texts(_cells(store(meetings.distinct()), cell_rows), firsts, texts)
+            _cells(members, tolerance, cell_rows, store)
             .repartition("cell")
             .sortWithinPartitions("cell", "first")
             .mapInArrow(partial(_edited_lines, tolerance), "line long")
@@ -124,27 +130,49 @@ def within_edits(first: np.ndarray, second: np.ndarray, limit: int) -> bool:
     return True
 
 
-def _cells(meetings: DataFrame, cell_rows: int) -> DataFrame:
-    """Each ``line`` with the ``cells`` in which it meets others over an indexed segment."""
+def _with_sizes(meetings: DataFrame) -> DataFrame:
+    """The rows whose ``key`` brings an indexed line and another together, with its counts."""
     sizes = meetings.groupBy("key").agg(
         F.count_if("indexed").alias("n_indexed"), F.count("*").alias("n_probing")
     )
-    members = lookup(meetings, sizes.where("n_indexed > 0"), ["key"], "inner")
-    placed = in_cells(members.withColumn("probes", F.lit(True)), "key", "line", cell_rows)
-    return placed.groupBy("line").agg(
-        F.collect_list(F.struct("cell", "indexed", "probes")).alias("cells")
-    )
+    return lookup(meetings, sizes.where("n_indexed > 0 AND n_probing > 1"), ["key"], "inner")
 
 
-def _with_texts(cells: DataFrame, firsts: DataFrame, texts: DataFrame) -> DataFrame:
-    """One row per line and cell, with the line's text as fetched from its ``first`` place."""
-    wanted = cells.join(firsts, "line").groupBy("first.id", "first.variant")
-    wanted = wanted.agg(F.collect_list(F.struct("line", "first", "cells")).alias("wanted"))
+def _with_texts(meetings: DataFrame, firsts: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each ``line`` with its ``meetings``, and its ``text`` as fetched from its ``first`` place."""
+    meeting = F.struct("key", "indexed", "n_indexed", "n_probing")
+    wanted = meetings.groupBy("line").agg(F.collect_list(meeting).alias("meetings"))
+    wanted = wanted.join(firsts, "line").groupBy("first.id", "first.variant")
+    wanted = wanted.agg(F.collect_list(F.struct("line", "first", "meetings")).alias("wanted"))
     fetched = """transform(array(split(text, '\\n')), lines -> transform(wanted, one ->
-        struct(one.line, one.first, one.cells, lines[one.first.line_no] AS text)))[0]"""
-    found = texts.join(wanted, KEY).select(F.inline(F.expr(fetched)))
-    named = found.toDF("line", "first", "cells", "text")
-    return named.select("line", "first", "text", F.inline("cells"))
+        struct(one.line, one.first, one.meetings, lines[one.first.line_no])))[0]"""
+    found = texts.join(wanted, KEY).dropDuplicates(KEY).select(F.inline(F.expr(fetched)))
+    return found.toDF("line", "first", "meetings", "text")
+
+
+def _cells(members: DataFrame, tolerance: Tolerance, cell_rows: int, store: Callable) -> DataFrame:
+    """One row for each line in each ``cell`` in which it is to be compared with others."""
+    rows = members.select("line", "first", "text", F.inline("meetings"))
+    crowded = members.where(F.array_max("meetings.n_probing") > cell_rows)
+    if not crowded.isEmpty():
+        in_crowd = F.col("n_probing") > cell_rows
+        divided = rows.where(in_crowd).join(store(_rarest_grams(crowded, tolerance)), "line")
+        divided = divided.withColumn("key", F.xxhash64("key", "gram"))
+        divided = _with_sizes(divided.drop("gram", "n_indexed", "n_probing"))
+        rows = stack(rows.where(~in_crowd), divided)
+    return in_cells(rows.withColumn("probes", F.lit(True)), "key", "line", cell_rows)
+
+
+def _rarest_grams(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """For each ``line``, one more of its rarest n-grams than the edits can destroy.
+
+    The empty n-gram is one of every line's, so that even very short lines have one in common.
+    """
+    grams = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{_GRAM_CHARACTERS}}}))."))
+    held = lines.select("line", F.explode(F.array_union(grams, F.array(F.lit("")))).alias("gram"))
+    counted = lookup(held, held.groupBy("gram").count(), ["gram"])
+    wanted = _GRAM_CHARACTERS * tolerance.max_edits + 1
+    return top_per_key(counted, ["line"], ["count", "gram"], wanted, "place").select("line", "gram")
 
 
 def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cupel.llm import lines as operator
 from cupel.llm.lines import Tolerance, remove_similar_lines, within_edits
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words_of
 
@@ -58,3 +59,21 @@ def test_the_removed_lines_equal_a_comparison_of_all_pairs(spark, tolerance, cel
     shortened = remove_similar_lines(documents(spark, texts), tolerance, cell_rows=cell_rows)
     assert by_id(shortened, "text", "removed_lines", "n_copied_lines", "n_edited_lines") == expected
     assert any(edited for *_, edited in expected) == (tolerance.max_edits > 0)
+
+
+def test_a_crowd_of_lines_from_one_template_is_not_compared_pair_by_pair(spark, monkeypatch):
+    chance, pairs, cells = random.Random(2), [], operator._cells
+
+    def counting(*arguments):
+        rows = cells(*arguments)
+        sizes = rows.groupBy("cell").count()
+        pairs.append(sizes.selectExpr("sum(count * (count - 1) / 2)").first()[0])
+        return rows
+
+    monkeypatch.setattr(operator, "_cells", counting)
+    names = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(5000)]
+    names.append(f"{names[0][:4]}!{names[0][4:8]}")
+    texts = [f"This comment was written by {name} and has not been reviewed." for name in names]
+    shortened = remove_similar_lines(documents(spark, texts))
+    assert by_id(shortened, "n_edited_lines") == [0] * 5000 + [1]
+    assert pairs[0] < 10 * len(texts)
