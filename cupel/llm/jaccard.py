@@ -35,6 +35,7 @@ from cupel.llm.spreading import in_cells
 from cupel.llm.words import exact_words, ngram_hashes
 from cupel.operators.graph import components
 from cupel.operators.joins import lookup, stack
+from cupel.operators.skew import find_hot_keys, salted_lookup
 from cupel.sources.scratch import materialize, temporary_tables
 
 _DIGEST = ["digest", "digest_rest"]
@@ -147,12 +148,14 @@ def _not_alone(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 def _link(shingles: DataFrame, percent: int, cell_rows: int, store: Callable) -> DataFrame | None:
     """Each linked ``set_no`` with its ``component``, or None if no two sets are similar."""
     points, links, labels = store(_points(shingles, percent)), None, None
+    placements = store(_placements(points, percent))
     for sweep in count():
-        entries = _labelled(points, labels).select("*", F.inline("blocks")).drop("blocks")
+        entries = _labelled(placements, labels)
         blocks = store(_unsettled_blocks(entries))
         if blocks.isEmpty():
             return labels
         members = lookup(entries, blocks, ["block"], "inner")
+        members = members.join(points.select("set_no", "counts"), "set_no")
         cells = _around_leads(members, cell_rows) if sweep == 0 else _all_ways(members, cell_rows)
         search = partial(_search_cells, percent, _PARTNER_GROWTH**sweep)
         found = store(
@@ -187,6 +190,17 @@ def _points(shingles: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _placements(points: DataFrame, percent: int) -> DataFrame:
+    """Each set in each of its blocks, unless the box around that whole block rules it out.
+
+    This is the root of the block's tree. It settles a template that many unlike documents share.
+    """
+    placed = points.select("set_no", "size", F.inline("blocks"))
+    boxes = placed.groupBy("block").agg(F.min("size").alias("smallest"))
+    fits = f"{100 + percent} * reach >= {percent} * (size + smallest)"
+    return lookup(placed, boxes, ["block"], "semi", fits)
+
+
 def _labelled(sets: DataFrame, labels: DataFrame | None) -> DataFrame:
     """The sets with their ``component``. One that has no link yet is its own."""
     if labels is None:
@@ -229,8 +243,10 @@ def _all_ways(members: DataFrame, cell_rows: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    for side in ("b", "a"):
-        pairs = lookup(pairs, shingles.toDF(side, f"of_{side}"), [side], "inner")
+    """The pairs that are similar. One set ``b`` can be the candidate of a whole large group."""
+    hot = find_hot_keys(pairs, ["b"])
+    pairs = pairs.join(shingles.toDF("a", "of_a"), "a")
+    pairs = salted_lookup(pairs, shingles.toDF("b", "of_b"), ["b"], hot)
     common = F.size(F.array_intersect("of_a", "of_b")).cast("long")
     both = F.size("of_a").cast("long") + F.size("of_b")
     return pairs.where((100 + percent) * common >= percent * both).select("a", "b")

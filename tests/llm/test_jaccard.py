@@ -8,7 +8,7 @@ from cupel.llm import jaccard
 from cupel.llm.count_tree import Boxes, CountTree
 from cupel.llm.jaccard import Similarity, group_similar_documents
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, reworded, words_of
-from tests.support import assert_rows, frame
+from tests.support import AS_IF_HUGE, assert_rows, frame
 
 
 def grouped_by_hand(texts: list[str | None], similarity: Similarity) -> list[tuple]:
@@ -25,9 +25,11 @@ def grouped_by_hand(texts: list[str | None], similarity: Similarity) -> list[tup
 
 
 @pytest.mark.parametrize(
-    ("similarity", "cell_rows"), [(Similarity(), 1000), (Similarity(), 8), (Similarity(1, 55), 30)]
+    ("similarity", "cell_rows", "plan"),
+    [(Similarity(), 1000, {}), (Similarity(), 8, AS_IF_HUGE), (Similarity(1, 55), 30, {})],
 )
-def test_components_equal_a_comparison_of_all_pairs(spark, similarity, cell_rows):
+def test_components_equal_a_comparison_of_all_pairs(spark, configure, similarity, cell_rows, plan):
+    configure(plan)
     chance = random.Random(cell_rows)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "Éa b", "éa b"]
     for words in (12, 45, 80, 150):
@@ -68,6 +70,14 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     assert sum(compared) < 10 * 1500
 
 
+def test_unlike_documents_of_one_template_are_settled_without_a_search(spark, monkeypatch):
+    chance = random.Random(5)
+    template = prose(chance, 104)
+    monkeypatch.setattr(jaccard, "_verified", lambda *_: pytest.fail("no pair needs verifying"))
+    docs = documents(spark, [f"{template} {prose(chance, 13 + n % 12)}" for n in range(500)])
+    assert by_id(group_similar_documents(docs), "component_id") == list(range(500))
+
+
 def test_the_tree_finds_exactly_the_pairs_that_the_bounds_admit():
     random = np.random.default_rng(4)
     counts = random.integers(0, 6, (700, 5))
