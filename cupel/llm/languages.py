@@ -172,8 +172,10 @@ def _read(model: TextModel, batches: Batches) -> Batches:
         slots, starts = _trigram_slots(batch["text"])
         tables = model.log_probabilities
         sums = [np.add.reduceat(table[slots], starts, dtype=float) for table in tables]
-        # Trigrams overlap, so each byte has been counted three times.
-        likelihood = np.column_stack(sums) / 3
+        # Trigrams overlap, and whole sentences may be quoted from elsewhere. Taken as independent,
+        # a few dozen would overrule any context, so their weight grows only as a square root.
+        trigrams = np.add.reduceat(slots > 0, starts, dtype=np.int64)
+        likelihood = np.column_stack(sums) / np.sqrt(np.maximum(trigrams, 9))[:, None]
         belief = _softmax(likelihood) * likelihood.any(axis=1, keepdims=True)
         columns = {name: batch[name] for name in (*KEY, "host", "declared")}
         yield pa.record_batch({**columns, "likelihood": list(likelihood), "belief": list(belief)})

@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,6 +41,16 @@ def test_held_out_documents_get_their_label(spark, sample_data):
     assert told.agg(F.avg(F.expr("int(language = lang)"))).first()[0] > 0.97
 
 
+def test_context_corrects_short_pages_that_quote_another_language(spark, sample_data):
+    model = fit_text_model(spark.read.parquet(f"{sample_data}/documents.parquet"))
+    pages = spark.read.parquet(str(Path(sample_data).with_name("sf0.1") / "pages.parquet"))
+    told = identify_languages(read_pages(pages.withColumnRenamed("page_id", "doc_id")), model)
+    # The path of a sample page names its language, and the operator does not look at it.
+    errors = [f"count_if(url NOT LIKE '%/' || {c} || '/%')" for c in ("language", "text_language")]
+    fused, alone = told.selectExpr(*errors).first()
+    assert fused < alone < 25
+
+
 def test_a_silent_text_follows_its_host_then_its_domain_then_its_suffix(spark, model):
     background = [
         (90, "aa", "big.com", None),
