@@ -1,8 +1,8 @@
 """Scores how much each document reads like the rest of a corpus, by masked pseudo-likelihood.
 
 Each word in turn is hidden and predicted from its neighbours on both sides, and the logarithms of
-these probabilities are summed (Salazar et al., "Masked Language Model Scoring", 2020). Junk,
-shuffled words and foreign text get a high perplexity.
+these probabilities are summed (Salazar et al., "Masked Language Model Scoring", 2020). Garbled or
+shuffled text gets a far higher perplexity than prose, and repetitive text a far lower one.
 
 A softmax over all words would be too slow for a whole corpus. So the network predicts a word's
 frequency class, in which the commonest words are alone, and the corpus counts give its share of
@@ -23,7 +23,7 @@ from cupel.llm.batches import Batches, buffered, slices, small_batches
 from cupel.llm.census import sum_over_tasks
 from cupel.llm.documents import readable
 from cupel.llm.window_network import WindowNetwork
-from cupel.llm.words import Words, plain_words
+from cupel.llm.words import Words, exact_words
 from cupel.sources.scratch import temporary_tables
 
 _STEP_EXAMPLES = 512
@@ -64,9 +64,9 @@ class MaskedModel:
 def fit_masked_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
     """Count the words of all documents, and train the network on all of them.
 
-    Words are taken in lower case and without punctuation. Null and empty texts add nothing, and
-    repeated rows count each time. A corpus without words gives a model that knows none. The same
-    seed gives the same weights as long as the input is partitioned and ordered alike.
+    Words are taken as written, with their case and punctuation. Null and empty texts add nothing,
+    and repeated rows count each time. A corpus without words gives a model that knows none. The
+    same seed gives the same weights as long as the input is partitioned and ordered alike.
     """
     part = F.pmod(F.xxhash64("doc_id", F.lit(training.seed)), training.passes_per_epoch)
     texts = docs.select(part.alias("part"), readable(F.col("text")).alias("text"))
@@ -121,7 +121,7 @@ def _vocabulary(texts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, in
 
 
 def _count_words(batches: Batches) -> Batches:
-    hashes = (plain_words(batch["text"]).hashes for batch in small_batches(batches))
+    hashes = (exact_words(batch["text"]).hashes for batch in small_batches(batches))
     for many in buffered(hashes, 1 << 22):
         words, counts = np.unique(many.view(np.int64), return_counts=True)
         yield pa.record_batch({"word": words, "count": counts})
@@ -176,7 +176,7 @@ def _learn(model: MaskedModel, training: Training, pass_no: int, batches: Batche
 
     def examples() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in small_batches(batches):
-            words = plain_words(batch["text"])
+            words = exact_words(batch["text"])
             entries = known.get_indexer(words.hashes)
             masked = np.flatnonzero(random.random(len(entries)) < training.masked_share)
             yield from _windows(model, words, entries, random.permutation(masked), _STEP_EXAMPLES)
@@ -190,7 +190,7 @@ def _score(model: MaskedModel, texts: pa.Array) -> pa.Array:
     known = pd.Index(model.words)
     tokens, likelihoods = np.zeros(len(texts), np.int64), np.zeros(len(texts))
     for rows in slices(texts):
-        words = plain_words(texts[rows])
+        words = exact_words(texts[rows])
         entries = known.get_indexer(words.hashes)
         windows = _windows(model, words, entries, np.arange(len(entries)), _SCORED_AT_ONCE)
         of_class = [model.network.log_probabilities(model.weights, *batch) for batch in windows]

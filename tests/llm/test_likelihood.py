@@ -6,7 +6,7 @@ import pytest
 
 from cupel.llm.likelihood import Training, fit_masked_model, score_documents
 from cupel.llm.window_network import WindowNetwork
-from cupel.llm.words import plain_words
+from cupel.llm.words import exact_words
 from tests.llm.corpus import by_id, documents
 
 
@@ -34,10 +34,10 @@ def test_held_out_text_scores_far_better_than_its_words_shuffled(spark, model):
 
 
 def test_a_score_is_the_sum_over_words_that_are_hidden_one_at_a_time(spark, model):
-    texts = ["W1, w2 unseen w5 w6 w8!", "w3", "...", None]
+    texts = ["W1, w2 unseen w5 w6 w8!", "w3", " \n", None]
     known, expected = model.words.tolist(), []
     for text in texts:
-        hashes = plain_words(pa.array([text or ""])).hashes.tolist()
+        hashes = exact_words(pa.array([text or ""])).hashes.tolist()
         entries = [known.index(word) if word in known else -1 for word in hashes]
         symbols, total = [0, 0, *model.symbols[entries], 0, 0], 0
         for n, entry in enumerate(entries):
