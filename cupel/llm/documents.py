@@ -2,7 +2,8 @@
 
 A document is a row with an integer ``doc_id`` and a ``text``. Operators work on narrow tables of
 their own and join the findings to the input last, so a text is shuffled only if the caller goes on
-to use it. All of them share these rules:
+to use it. They read the input more than once, so it should be a stored table. All of them share
+these rules:
 
 * Each input row gives one output row, with all its columns. A column that has the name of a result
   is replaced by that result; no other name is reserved.
