@@ -36,6 +36,7 @@ from cupel.llm.words import exact_words, ngram_hashes
 from cupel.operators.graph import components
 from cupel.operators.joins import lookup, stack
 from cupel.operators.skew import find_hot_keys, salted_lookup
+from cupel.settings import BROADCAST_KEYS
 from cupel.sources.scratch import materialize, temporary_tables
 
 _DIGEST = ["digest", "digest_rest"]
@@ -110,7 +111,9 @@ def group_similar_documents(
         sets = store(sets.withColumn("set_no", F.monotonically_increasing_id()))
 
         contenders = store(_not_alone(sets, texts, similarity).select("first.*", "set_no"))
-        holders = texts.join(contenders, KEY).dropDuplicates(KEY)
+        if contenders.count() <= BROADCAST_KEYS.value(docs.sparkSession):
+            contenders = F.broadcast(contenders)
+        holders = texts.join(contenders, KEY).repartition(*KEY).dropDuplicates(KEY)
         listing = partial(_list_shingles, similarity)
         shingles = store(holders.mapInArrow(listing, "set_no long, shingles array<long>"))
 
