@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from cupel.llm.batches import Batches, batch_of, rows_of, small_batches
 from cupel.llm.documents import readable
 from cupel.llm.tokenizer import Tokenizer, document_ids
+from cupel.settings import shuffle_partitions
 
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "offset": pa.int64(), "length": pa.int32(), "ids": pa.binary()}
@@ -75,6 +76,7 @@ def pack_documents(
     kind = np.dtype("<u2" if max(padding, sequence_length - 1) < 1 << 16 else "<u4")
     (total,) = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()
     pools = (total or 0) // pool_bytes + 1
+    tasks = min(pools, shuffle_partitions(docs.sparkSession))
 
     texts = docs.select(F.col("doc_id").cast("long"), readable(F.col("text")).alias("text"))
     cut = partial(_cut_pieces, tokenizer, sequence_length, kind)
@@ -82,7 +84,7 @@ def pack_documents(
     return (
         texts.mapInArrow(cut, from_arrow_schema(_PIECES))
         .withColumn("pool", F.pmod(F.xxhash64("doc_id", "offset", "ids"), pools))
-        .repartition("pool")
+        .repartitionById(tasks, (F.col("pool") % tasks).cast("int"))
         .sortWithinPartitions("pool", F.desc("length"), "doc_id", "offset", "ids")
         .mapInArrow(fill, from_arrow_schema(_SEQUENCES))
     )
