@@ -72,3 +72,8 @@ def begins_run(values: np.ndarray) -> np.ndarray:
     begins = np.ones(len(values), bool)
     begins[1:] = values[1:] != values[:-1]
     return begins
+
+
+def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """So many consecutive integers from each start, one run after another."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cupel.llm.batches import Batches, batch_of, rows_of, small_batches
+from cupel.llm.batches import Batches, batch_of, rows_of, runs, small_batches
 from cupel.llm.census import sum_over_tasks
 from cupel.llm.documents import KEY, annotate, keyed_texts, readable
 from cupel.llm.spreading import with_total_before
@@ -186,8 +186,7 @@ def _seed_hits(words: Words, index: dict, evidence: Evidence) -> dict[tuple[int,
         places = places[words.text_no[places] == words.text_no[places + length - 1]]
         first = np.searchsorted(index["seeds"], hashes[places])
         hits = np.searchsorted(index["seeds"], hashes[places], "right") - first
-        seeds = np.repeat(first - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())
-        places = np.repeat(places, hits)
+        seeds, places = runs(first, hits), np.repeat(places, hits)
         texts = words.text_no[places]
         starts = places - words.bounds[texts] - index["seed_offsets"][seeds]
         items = index["seed_items"][seeds]

@@ -25,7 +25,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from cupel.llm.batches import Batches, batch_of, begins_run, rows_of, small_batches, whole_groups
+from cupel.llm.batches import (
+    Batches,
+    batch_of,
+    begins_run,
+    rows_of,
+    runs,
+    small_batches,
+    whole_groups,
+)
 from cupel.llm.census import records_with_shared_keys
 from cupel.llm.documents import KEY, annotate, keyed_texts, readable
 from cupel.llm.words import Words, exact_words, ngram_hashes
@@ -45,6 +53,7 @@ _SHORTENED = pa.struct(
     }
 )
 
+_CUT_AT_ONCE = 20_000
 _SHARD_STRETCHES = 1000
 _REMEMBERED_WINDOWS = 100_000
 
@@ -137,28 +146,31 @@ def _cut_stretches(window: int, batches: Batches) -> Batches:
     for batch in small_batches(batches):
         words = exact_words(batch["text"])
         anchors, first, last = _stretches(words, window)
-        keys, ends = list(rows_of(batch, *KEY)), (words.starts + words.lengths)[window - 1 :]
-        texts = batch["text"].cast(pa.large_binary()).to_pylist()
-        cut = partial(_cut, keys, texts)
-
         picked = np.isin(anchors, batch["anchors"].flatten())
-        begin, end = first[picked], ends[last[picked]]
-        rows = cut(anchors[picked], words.text_no[begin], words.starts[begin], end)
-        yield batch_of(rows, _STRETCHES)
+        for rows in _cut(batch, words, anchors[picked], first[picked], last[picked] + window - 1):
+            yield batch_of(rows, _STRETCHES)
 
         picked = np.isin(anchors, batch["hot_anchors"].flatten())
         if picked.any():
-            ranges = zip(first[picked], last[picked] + 1, strict=True)
-            begin = np.concatenate([np.arange(*limits) for limits in ranges])
-            hashes = ngram_hashes(words.hashes, window)[begin].view(np.int64)
-            rows = cut(hashes, words.text_no[begin], words.starts[begin], ends[begin])
-            yield batch_of(hot.thin_out(rows), _STRETCHES)
+            windows = runs(first[picked], (last - first + 1)[picked])
+            hashes = ngram_hashes(words.hashes, window)[windows].view(np.int64)
+            for rows in _cut(batch, words, hashes, windows, windows + window - 1):
+                yield batch_of(hot.thin_out(rows), _STRETCHES)
     yield batch_of(hot.release(), _STRETCHES)
 
 
-def _cut(keys: list[tuple], texts: list[bytes], *columns: np.ndarray) -> Iterator[tuple]:
-    for shard_key, row, start, end in zip(*[column.tolist() for column in columns], strict=True):
-        yield shard_key, *keys[row], start, end, texts[row][start:end]
+def _cut(
+    batch: pa.RecordBatch, words: Words, shard_keys: np.ndarray, first: np.ndarray, last: np.ndarray
+) -> Iterator[list[tuple]]:
+    """The text from each ``first`` word to its ``last``, as rows of stretches, a few at a time."""
+    keys, texts = list(rows_of(batch, *KEY)), batch["text"].cast(pa.large_binary()).to_pylist()
+    ends = words.starts[last] + words.lengths[last]
+    table = np.column_stack([shard_keys, words.text_no[first], words.starts[first], ends])
+    for done in range(0, len(table), _CUT_AT_ONCE):
+        yield [
+            (shard_key, *keys[row], start, end, texts[row][start:end])
+            for shard_key, row, start, end in table[done : done + _CUT_AT_ONCE].tolist()
+        ]
 
 
 class _HotWindows:
