@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cupel.functions.columns import count_true, differs, quoted
 from cupel.operators.joins import lookup, measure_ids, split_by_repeats, stack
 from cupel.operators.periods import version_at
-from cupel.operators.skew import salted_lookup
+from cupel.operators.skew import keys_to_salt, salted_lookup
 from cupel.settings import BROADCAST_KEYS
 from cupel.specs import FactSpec, Link
 
@@ -73,8 +73,10 @@ def link_keys_as_of(
 ) -> DataFrame:
     """Point every key at the version valid at ``moment``; ``keys_moved`` counts the changes."""
     offers = {link.key_column: f"_as_of_{link.key_column}" for link in dimensions}
+    unlinked = facts
     for link, versions in dimensions.items():
-        facts = version_at(facts, versions, link.business_key, moment, offers[link.key_column])
+        hot = keys_to_salt(unlinked, versions, [link.business_key])
+        facts = version_at(facts, versions, link.business_key, moment, offers[link.key_column], hot)
     moved = count_true([differs(held, offer) for held, offer in offers.items()])
     linked = {held: F.col(offer) for held, offer in offers.items()}
     return facts.withColumns({**linked, "keys_moved": moved}).drop(*offers.values())
@@ -83,17 +85,35 @@ def link_keys_as_of(
 def through_link(
     facts: DataFrame, versions: DataFrame, link: Link, *columns: str, how: str = "left"
 ) -> DataFrame:
-    """Add SQL ``columns`` of the version that each row's surrogate key names, active or not."""
+    """Add SQL ``columns`` of the version that each row's surrogate key names, active or not.
+
+    Meant for subtotals, in which no key is hot. Single facts go :func:`through_links`.
+    """
     named = versions.selectExpr(f"surrogate_key AS {quoted(link.key_column)}", *columns)
     return lookup(facts, named, [link.key_column], how)
 
 
+def through_links(
+    facts: DataFrame,
+    versions: Mapping[Link, DataFrame],
+    columns: Mapping[Link, Sequence[str]],
+    how: str = "left",
+) -> DataFrame:
+    """Like :func:`through_link` for several links, salting hot and null keys where facts move."""
+    star = facts
+    for link, shown in columns.items():
+        named = versions[link].selectExpr(f"surrogate_key AS {quoted(link.key_column)}", *shown)
+        hot = keys_to_salt(facts, named, [link.key_column])
+        star = salted_lookup(star, named, [link.key_column], hot, how=how)
+    return star
+
+
 def follow_key_maps(facts: DataFrame, key_maps: Mapping[Link, DataFrame]) -> DataFrame:
     """Replace each ``surrogate_key`` by its ``kept_key``; ``keys_moved`` counts the changes."""
     offers = {link.key_column: f"_kept_{link.key_column}" for link in key_maps}
-    for link, key_map in key_maps.items():
-        removed = key_map.where("surrogate_key != kept_key")
-        facts = through_link(facts, removed, link, f"kept_key AS {quoted(offers[link.key_column])}")
+    removed = {link: keys.where("surrogate_key != kept_key") for link, keys in key_maps.items()}
+    kept = {link: [f"kept_key AS {quoted(offers[link.key_column])}"] for link in key_maps}
+    facts = through_links(facts, removed, kept)
     moved = count_true([F.isnotnull(offer) for offer in offers.values()])
     linked = {held: F.coalesce(offer, held) for held, offer in offers.items()}
     return facts.withColumns({**linked, "keys_moved": moved}).drop(*offers.values())
@@ -108,9 +128,9 @@ def rolled_back_facts(
     later, and ``keys_cleared`` counts those.
     """
     flags = {link.key_column: f"_undone_{link.key_column}" for link in dimensions}
-    for link, versions in dimensions.items():
-        later = versions.where(F.col("start_date") > back_to)
-        facts = through_link(facts, later, link, f"true AS {quoted(flags[link.key_column])}")
+    later = {link: rows.where(F.col("start_date") > back_to) for link, rows in dimensions.items()}
+    marks = {link: [f"true AS {quoted(flags[link.key_column])}"] for link in dimensions}
+    facts = through_links(facts, later, marks)
     removed = F.col(stamp) > back_to
     cleared = F.when(removed, 0).otherwise(count_true([F.col(flag) for flag in flags.values()]))
     keys = {held: F.when(F.isnull(flag), F.col(held)) for held, flag in flags.items()}

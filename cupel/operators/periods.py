@@ -9,12 +9,13 @@ thus becomes an equality, which spreads a single id over many tasks and yields n
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import quoted
 from cupel.functions.times import epoch_micros
 from cupel.operators.joins import lookup, stack, with_keys_in
+from cupel.operators.skew import salted_lookup
 from cupel.settings import LONG_HISTORY_VERSIONS
 
 _BITS_PER_LEVEL = 3
@@ -25,17 +26,24 @@ _LEVELS = f"explode(sequence(0, 60, {_BITS_PER_LEVEL}))"
 _CELL = ["_bits", "_cell"]
 
 
-def version_at(rows: DataFrame, versions: DataFrame, key: str, moment: str, name: str) -> DataFrame:
+def version_at(
+    rows: DataFrame,
+    versions: DataFrame,
+    key: str,
+    moment: str,
+    name: str,
+    hot: Column | None = None,
+) -> DataFrame:
     """Add the surrogate key of the version of ``key`` that was valid at ``moment`` as ``name``.
 
     Of several valid versions the latest start wins, then the greatest surrogate key. Without any,
-    the new column is null. No row is lost or repeated.
+    the new column is null. No row is lost or repeated. The rows of ``hot`` keys are salted.
     """
     version = F.struct("start_date", "surrogate_key", "end_date")
     short, long = _by_history_length(versions, key)
     within = f"_from <= {quoted(moment)} AND {quoted(moment)} < _to"
     spans = _winning_spans(short.groupBy(key).agg(F.collect_list(version).alias("_history")), name)
-    result = lookup(rows, spans, [key], where=within).drop("_from", "_to")
+    result = salted_lookup(rows, spans, [key], hot, where=within).drop("_from", "_to")
     if long is None:
         return result
 

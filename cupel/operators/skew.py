@@ -34,20 +34,27 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.expr(f"{fingerprint} IN ({', '.join(found)})") if found else None
 
 
+def keys_to_salt(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Column | None:
+    """:func:`find_hot_keys` for a join, unless Spark will broadcast ``other`` anyway."""
+    size = other._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = other.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return None if size <= limit else find_hot_keys(rows, keys)
+
+
 def salted_lookup(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: Column | None
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: Column | None, **options: str
 ) -> DataFrame:
-    """A left :func:`lookup` that spreads the rows of ``hot`` keys by a hash of all their columns.
+    """A :func:`lookup` that spreads the rows of ``hot`` keys by a hash of all their columns.
 
     The few rows that ``other`` has for these keys are copied to every salt. The balance then does
     not rest on Spark's estimates of partition sizes, except for rows that are exact copies.
     """
     if hot is None:
-        return lookup(rows, other, keys)
+        return lookup(rows, other, keys, **options)
     salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     salt = F.when(hot, F.pmod(F.hash(*rows.columns), salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
     # A key's hash depends on its type, and both sides must agree on which keys are hot.
     alike = other.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
     salted, copies = rows.withColumn("_salt", salt), alike.withColumn("_salt", every_salt)
-    return lookup(salted, copies, [*keys, "_salt"]).drop("_salt")
+    return lookup(salted, copies, [*keys, "_salt"], **options).drop("_salt")

@@ -62,8 +62,7 @@ def fact_as_of_link(spark: SparkSession, data_dir: str) -> DataFrame:
     and ``keys_moved`` counts the keys that differ from the stored ones. Nothing is written.
     """
     space = Workspace(spark, data_dir)
-    dimensions = {link: space.read(link.dimension) for link in FACT.links}
-    return link_keys_as_of(space.read(FACT.target), dimensions, "transaction_date")
+    return link_keys_as_of(space.read(FACT.target), space.versions(), "transaction_date")
 
 
 def fact_apply_corrections(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cupel.functions.columns import ColumnOrName
 from cupel.functions.money import dollars, sum_cents, sum_dollars
 from cupel.functions.times import month_of, months_apart
-from cupel.operators.facts import through_link
+from cupel.operators.facts import through_link, through_links
 from cupel.operators.history import current_versions
 from cupel.operators.joins import lookup
 from cupel.operators.ranking import top_per_key
@@ -29,9 +29,8 @@ def star_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     space = Workspace(spark, data_dir)
     shown = {CUSTOMER_LINK: "gender", CARD_LINK: "card_brand", MERCHANT_LINK: "merchant_state"}
-    star = space.read(FACT.target)
-    for link, column in shown.items():
-        star = through_link(star, space.read(link.dimension), link, column)
+    columns = {link: [column] for link, column in shown.items()}
+    star = through_links(space.read(FACT.target), space.versions(), columns)
     return star.groupBy(_month(), *shown.values()).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("customer_id").alias("customers"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.times import month_of
 from cupel.operators.events import last_match, trailing_totals
-from cupel.operators.facts import through_link
+from cupel.operators.facts import through_links
 from cupel.operators.graph import hops_from_items, member_groups
 from cupel.operators.joins import lookup
 from cupel.plans.model import CARD_LINK, FACT
@@ -33,7 +33,7 @@ def risky_card_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     shown = ("transaction_id", "transaction_date", "amount", "card_id", "customer_id", "owner_id")
     return (
-        through_link(facts, cards, CARD_LINK, *details, how="inner")
+        through_links(facts, {CARD_LINK: cards}, {CARD_LINK: details}, "inner")
         .select(*shown, *[risk.eqNullSafe(True).alias(name) for name, risk in risks.items()])
         .where(" OR ".join(risks))
     )

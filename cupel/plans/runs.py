@@ -1,12 +1,15 @@
 """Whole runs of the warehouse, from archived JSON files to the linked star schema."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.operators.facts import through_link
+from cupel.operators.facts import through_links
 from cupel.plans.model import CARD_LINK, CUSTOMER_LINK, FACT, MERCHANT_LINK
 from cupel.plans.workspace import FIRST_RUN, REPLAY, SECOND_RUN, Workspace
 from cupel.run_log import COUNTS
 from cupel.sources.landing import deliver
+from cupel.specs import Link
 from cupel.warehouse import Warehouse
 
 
@@ -28,10 +31,7 @@ def warehouse_first_load(
         CARD_LINK: ["card_brand", "expires"],
         MERCHANT_LINK: ["merchant_city", "mcc"],
     }
-    star = warehouse.read(FACT.target)
-    for link, columns in shown.items():
-        star = through_link(star, warehouse.read(link.dimension), link, *columns)
-    return star
+    return _star(warehouse, shown)
 
 
 def warehouse_second_batch(
@@ -42,15 +42,14 @@ def warehouse_second_batch(
     Returns the facts, each with the start of its linked versions and whether they are still active.
     """
     warehouse = _replayed(Workspace(spark, data_dir, out_dir).unused())
-    star = facts = warehouse.read(FACT.target)
-    roles = [link.key_column.removesuffix("_sk") for link in FACT.links]
-    for link, role in zip(FACT.links, roles):
-        columns = (f"start_date AS {role}_since", f"is_active AS {role}_active")
-        star = through_link(star, warehouse.read(link.dimension), link, *columns)
-    return star.select(
-        *facts.drop(*FACT.key_columns).columns,
-        *[f"{role}_{detail}" for detail in ("since", "active") for role in roles],
-    )
+    roles = {link: link.key_column.removesuffix("_sk") for link in FACT.links}
+    shown = {
+        link: (f"start_date AS {role}_since", f"is_active AS {role}_active")
+        for link, role in roles.items()
+    }
+    details = [f"{role}_{detail}" for detail in ("since", "active") for role in roles.values()]
+    star = _star(warehouse, shown)
+    return star.select(*star.drop(*FACT.key_columns, *details).columns, *details)
 
 
 def warehouse_records_processed(
@@ -74,3 +73,8 @@ def _replayed(space: Workspace) -> Warehouse:
         deliver(space.read("landing_files").where(deliveries), warehouse.landing)
         warehouse.run(run.time)
     return warehouse
+
+
+def _star(warehouse: Warehouse, shown: Mapping[Link, Sequence[str]]) -> DataFrame:
+    versions = {link: warehouse.read(link.dimension) for link in shown}
+    return through_links(warehouse.read(FACT.target), versions, shown)

@@ -13,7 +13,7 @@ from cupel.learning.errors import ErrorModel, area_under_roc, labelled
 from cupel.learning.habits import Habits, with_peer_habits, with_size
 from cupel.learning.limits import LimitModel
 from cupel.learning.segments import Segmentation, is_complete
-from cupel.operators.facts import through_link
+from cupel.operators.facts import through_links
 from cupel.operators.history import current_versions
 from cupel.operators.joins import lookup
 from cupel.operators.skew import find_hot_keys
@@ -117,8 +117,7 @@ def learn_unusual_transactions(
     payments = space.read(FACT.target).selectExpr(
         *shown, *FACT.key_columns, "use_chip AS channel", "hour(transaction_date) DIV 6 AS day_part"
     )
-    for link, columns in context.items():
-        payments = through_link(payments, space.read(link.dimension), link, *columns)
+    payments = through_links(payments, space.versions(), context)
     payments = materialize(with_size(payments.drop(*FACT.key_columns), "amount"))
 
     scored = with_peer_habits(payments, ["card_type", "income_band"])

@@ -13,7 +13,7 @@ from cupel.sources.readers import Table
 from cupel.sources.scratch import new_folder
 from cupel.sources.storage import Storage
 from cupel.sources.versioned import VersionedTable
-from cupel.specs import FlowSpec
+from cupel.specs import FlowSpec, Link
 from cupel.warehouse import Run, Warehouse
 
 # Jobs that replay stored deliveries use fixed run times, so that their results can be repeated.
@@ -62,6 +62,10 @@ class Workspace:
     def dimensions(self) -> dict[str, DataFrame]:
         return {link.dimension: self.read(link.dimension) for link in FACT.links}
 
+    def versions(self) -> dict[Link, DataFrame]:
+        """The dimension behind each of the fact's links."""
+        return {link: self.read(link.dimension) for link in FACT.links}
+
     def table(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.out_dir}/{name}")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cupel import Link
 from cupel.functions.times import clock
-from cupel.operators.facts import active_keys, link_keys, unseen
+from cupel.operators.facts import active_keys, link_keys, through_links, unseen
 from cupel.operators.history import merge_history
 from cupel.operators.joins import lookup
 from cupel.operators.periods import overlaps
@@ -67,6 +67,16 @@ def test_salting_evens_out_a_hot_key_without_adaptive_execution(spark, configure
     assert_rows([row[:-1] for row in rows], skewed.join(names, "key", "left"))
 
 
+def test_facts_without_a_link_are_spread_when_they_meet_a_large_dimension(spark, configure, skewed):
+    configure({**SPLIT_EARLY, "spark.sql.adaptive.enabled": False, "spark.cupel.hotKeyRows": 1000})
+    link, facts = Link("dim", "key", "sk"), skewed.selectExpr("id", "string(nullif(key, 0)) AS sk")
+    versions = spark.range(1000).selectExpr("string(id) AS surrogate_key", "id AS number")
+    star = through_links(facts, {link: versions}, {link: ["number"]})
+    rows = star.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 15
+    assert len(rows) == 60_000 and all(row.sk == (row.number and str(row.number)) for row in rows)
+
+
 def test_a_long_history_is_split_before_it_is_tiled(spark, configure):
     configure(SPLIT_EARLY)
     periods = spark.range(9000, numPartitions=8).selectExpr(
