@@ -15,7 +15,7 @@ from cupel.operators.joins import stack, with_keys_in, without_keys_in
 from cupel.operators.ranking import latest_per_key
 from cupel.settings import BUCKET_BYTES
 from cupel.sources.scratch import cached
-from cupel.sources.versioned import DELIVERED_IN, Layout, Snapshot, Step, VersionedTable
+from cupel.sources.versioned import DELIVERED_IN, UNDIVIDED, Layout, Snapshot, Step, VersionedTable
 
 # The part for rows that no later merge can change.
 SETTLED = "settled"
@@ -59,14 +59,16 @@ def merge_into(
     def rewrite(parts: Collection[str]) -> Snapshot:
         folders = current.holding(layout, parts)
         merged = combine(current.read_to_rewrite(folders) if current.exists else None, changes)
-        # A first load, a new column and a new number of buckets are written in any case.
-        reshaped = current.holding(layout, []) or set(changes.columns) - set(current.schema.names)
-        if changed is None or reshaped:
+        # New columns, and files that no merge has sorted into parts yet, are written in any case.
+        widened = set(changes.columns) - set(current.schema.names)
+        if changed is None or widened or any(f.layout == UNDIVIDED.label for f in folders):
             return publish(merged, parts)
         with cached(merged):
-            if parts := buckets_of(merged.where(changed)):
-                return publish(merged.where(F.expr(f"string({bucket})").isin(parts)), parts)
-        return current.unchanged_by(step)
+            if not (touched := buckets_of(merged.where(changed))):
+                return current.unchanged_by(step)
+            if any(folder.layout != layout.label for folder in folders):
+                return publish(merged, parts)
+            return publish(merged.where(F.expr(f"string({bucket})").isin(touched)), touched)
 
     if buckets == 1:
         return rewrite(["0"])

@@ -96,6 +96,14 @@ def test_running_a_job_again_changes_no_stored_row(request, repetitions, job):
     assert second == first
 
 
+def test_a_first_load_that_is_run_again_writes_nothing(spark, either_plan, awkward_data, tmp_path):
+    listings = []
+    for _ in range(2):
+        dimensions.gold_dim_first_load(spark, awkward_data, str(tmp_path))
+        listings.append(set(tmp_path.rglob("*")))
+    assert listings[0] == listings[1]
+
+
 @pytest.mark.parametrize("job", REPLAYS, ids=name_of)
 def test_a_replay_refuses_a_folder_that_is_in_use(spark, awkward_data, tmp_path, job):
     (tmp_path / "gold").mkdir()
