@@ -133,9 +133,10 @@ class BurstTracker:
 
     def __call__(self, events: DataFrame, step: Step) -> None:
         days = events.select("key", day_of("moment").alias("day")).distinct()
-        zones = days.select("key", F.explode(F.array(*_zones("day"))).alias("zone"))
+        touched = days.select("key", F.explode(F.array(*_zones("day"))).alias("zone")).distinct()
         with temporary_tables() as store:
-            touched, state = store(zones.distinct()), self.visits.snapshot()
+            if (state := self.visits.snapshot()).exists:
+                touched = store(touched)
             if not state.has_applied(step):
                 state = self._revise(state, events, touched, store, step)
             # Most zones never hold a burst, and leave the table of bursts alone.
