@@ -6,6 +6,7 @@ finds the files that hold them, and rewrites only those.
 """
 
 import logging
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from hashlib import sha256
@@ -28,7 +29,7 @@ from cupel.operators.joins import lookup, measure_ids, stack
 from cupel.operators.ranking import earliest_per_key
 from cupel.operators.skew import find_hot_keys
 from cupel.session import side_by_side
-from cupel.settings import BROADCAST_KEYS
+from cupel.settings import BROADCAST_KEYS, BUCKET_BYTES
 from cupel.sources.scratch import temporary_tables
 from cupel.sources.storage import Storage
 from cupel.sources.versioned import Folder, Layout, Snapshot, Step, VersionedTable
@@ -38,6 +39,7 @@ log = logging.getLogger(__name__)
 
 _BY_USABILITY = Layout("if(active_versions = 1, 'usable', 'ambiguous')")
 _CORRECTIONS = "corrections"
+_PILE_FOLDERS = 32
 
 
 class FactLoader:
@@ -127,7 +129,7 @@ class FactLoader:
         return figures
 
     def _worth_reopening(self, current: Snapshot) -> list[Folder]:
-        """The files in which a key can now be filled.
+        """The files in which a key can now be filled, and small folders that have piled up.
 
         A table that began as one foreign file is sorted into its parts at once, which costs hardly
         more than searching it.
@@ -135,7 +137,9 @@ class FactLoader:
         folders = current.holding(self._layout, ["waiting"])
         if len(folders) == 1 and Storage(self.table.spark, path := folders[0].path).is_file(path):
             return folders
-        return current.files_holding(folders, self._fillable)
+        piled = _piled_up(current.folders, BUCKET_BYTES.value(self.table.spark))
+        others = [folder for folder in folders if folder not in piled]
+        return piled + current.files_holding(others, self._fillable)
 
     def _fillable(self, rows: DataFrame) -> DataFrame:
         per_link = [
@@ -258,6 +262,18 @@ def _gather_keys(table: VersionedTable, dimension: DataFrame | Snapshot, link: L
     return table.replace(keys, layout=_BY_USABILITY, counters=sizes, step=step)
 
 
+def _piled_up(folders: Sequence[Folder], full_size: int) -> list[Folder]:
+    """The folders below a size of which there are many that are about equally large.
+
+    Merging only like with like, a row is rewritten a few times in all until its folder is full.
+    """
+    alike = defaultdict(list)
+    for folder in folders:
+        if folder.size < full_size:
+            alike[folder.part, folder.size.bit_length() // 3].append(folder)
+    return [folder for pile in alike.values() if len(pile) >= _PILE_FOLDERS for folder in pile]
+
+
 def _files_with(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """The ``_file`` of rows with a wanted value. A hot value is shuffled once per file."""
     return lookup(rows.select("_file", column).distinct(), wanted, [column], "semi").select("_file")

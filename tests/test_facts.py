@@ -69,6 +69,15 @@ def test_appending_leaves_waiting_facts_as_they_are(spark, table, loader):
     assert_rows(table.read(), [(1, 1, 0, None), (2, 1, 0, "a")])
 
 
+def test_the_folders_of_many_small_loads_are_merged(spark, monkeypatch, table, loader):
+    monkeypatch.setattr("cupel.loads.facts._PILE_FOLDERS", 3)
+    load = loader((1, "a", True))
+    for number in range(4):
+        load.merge(frame(spark, SALES, (number, 1, 0), (10 + number, 2, 0)))
+    assert sorted(folder.part for folder in table.snapshot().folders) == ["linked", "waiting"]
+    assert_rows(table.read().groupBy("shop_sk").count(), [("a", 4), (None, 4)])
+
+
 def test_a_replayed_step_writes_nothing(spark, table, loader):
     load, rows = loader(), frame(spark, SALES, (None, 1, 0))
     inserted = [load.append(rows, Step("test"))["inserted"] for _ in range(2)]
