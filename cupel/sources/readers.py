@@ -1,5 +1,6 @@
 """Tables that can be read whole or followed as a stream of appended rows."""
 
+import json
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -60,7 +61,13 @@ class ParquetSource:
     schema: StructType | str
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        reader, storage = self.spark.read.schema(self.schema), Storage(self.spark, self.path)
+        if not storage.was_moved(self.path):
+            return reader.parquet(self.path)
+        # The stream has listed its files under their old paths, so Spark would find none of them.
+        logs = map(storage.read_text, storage.paths(f"{self.path}/_spark_metadata/[0-9]*"))
+        listed = {json.loads(entry)["path"] for log in logs for entry in log.splitlines()[1:]}
+        return reader.parquet(*[f"{self.path}/{path.rpartition('/')[2]}" for path in listed])
 
     def stream(self) -> DataFrame:
         path = self.path

@@ -5,6 +5,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_LOCATION = "_location"
+
 
 class Storage:
     """The Hadoop file system that holds ``location``. Meant for bookkeeping, not for rows."""
@@ -78,5 +80,17 @@ class Storage:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(path)
 
+    def note_location(self, folder: str) -> None:
+        """Leave a note in a folder of where it is, unless it has one."""
+        if not self.exists(f"{folder}/{_LOCATION}"):
+            self.create_text(f"{folder}/{_LOCATION}", self.absolute(folder))
+
+    def was_moved(self, folder: str) -> bool:
+        """Whether the folder is no longer where its note says."""
+        note = f"{folder}/{_LOCATION}"
+        if self.is_file(folder) or not self.exists(note):
+            return False
+        return self.read_text(note) != self.absolute(folder)
+
     def _matches(self, pattern: str):
         return self._files.globStatus(self._path(pattern)) or []

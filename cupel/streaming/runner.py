@@ -9,11 +9,12 @@ import threading
 from collections.abc import Callable
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from cupel.sources.readers import no_rows
+from cupel.sources.storage import Storage
 from cupel.sources.versioned import Step
 
 StepHandler = Callable[[DataFrame, Step], object]
@@ -26,8 +27,9 @@ def start_appending(
     rows: DataFrame, path: str, progress: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append a stream to a Parquet folder, exactly once; ``progress`` is its checkpoint folder."""
+    Storage(rows.sparkSession, path).note_location(path)
     writer = rows.writeStream.format("parquet").outputMode("append").option("path", path)
-    return _start(writer, progress, interval)
+    return _start(rows.sparkSession, writer, progress, interval)
 
 
 def start_steps(
@@ -40,7 +42,7 @@ def start_steps(
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, Step(stream_id, (number,)))
 
-    return _start(rows.writeStream.foreachBatch(on_batch), progress, interval)
+    return _start(rows.sparkSession, rows.writeStream.foreachBatch(on_batch), progress, interval)
 
 
 def run_steps(rows: DataFrame, handle: StepHandler, progress: str) -> None:
@@ -103,6 +105,13 @@ class StandingStreams:
             query.stop()
 
 
-def _start(writer: DataStreamWriter, progress: str, interval: str | None) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, progress: str, interval: str | None
+) -> StreamingQuery:
+    storage = Storage(spark, progress)
+    if storage.was_moved(progress):
+        # Spark remembers the files that it has read by their absolute paths.
+        raise RuntimeError(f"{progress} was moved, so its stream might take old files for new ones")
+    storage.note_location(progress)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.trigger(**trigger).option("checkpointLocation", progress).start()

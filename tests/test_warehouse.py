@@ -1,5 +1,6 @@
 """Whole runs, from JSON files to the star schema."""
 
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 
@@ -109,6 +110,17 @@ def test_a_load_does_not_open_the_files_of_earlier_ones_to_tell_the_size(spark,
     assert warehouse.run(SECOND, names) == {"bronze_cards": {"rows_read": 1, "rows_total": 3}}
 
 
+def test_a_copy_reads_its_own_files_and_refuses_to_load_them_twice(spark, after_two_runs, tmp_path):
+    original, _, _ = after_two_runs
+    copy = Warehouse(spark, CARD_PAYMENTS, str(shutil.copytree(original.root, tmp_path / "copy")))
+    for name in CARD_PAYMENTS.names():
+        expected = {f.replace(original.root, copy.root) for f in original.read(name).inputFiles()}
+        assert set(copy.read(name).inputFiles()) == expected
+    with pytest.raises(LoadFailed) as refusal:
+        copy.run()
+    assert "was moved" in str(refusal.value.__cause__)
+
+
 def test_a_run_cannot_go_back_in_time(after_two_runs):
     warehouse, _, _ = after_two_runs
     with pytest.raises(ValueError, match="must be later than the last one"):
