@@ -5,14 +5,15 @@ _FOLDED = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuv
 
 NEAR_COPY_GROUPS = f"""
     WITH RECURSIVE split AS (SELECT doc_id, {_WORDS.format(text=_FOLDED)} AS words FROM documents),
-    sets AS (
-        SELECT doc_id, list_distinct([
-            array_to_string(words[place:place + 4], ' ')
-            FOR place IN generate_series(1, greatest(len(words) - 4, least(len(words), 1)))
-        ]) AS shingles
-        FROM split),
-    held AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
-    links AS (
+    placed AS (
+        SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+    shingles AS (
+        SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five AS shingle
+        FROM placed
+        WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING)
+        QUALIFY count(*) OVER five = 5 OR place = 1),
+    held AS MATERIALIZED (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+    links AS MATERIALIZED (
         SELECT a.doc_id AS a, b.doc_id AS b
         FROM held a JOIN held b USING (shingle)
         GROUP BY a.doc_id, b.doc_id, a.size, b.size
@@ -21,9 +22,9 @@ NEAR_COPY_GROUPS = f"""
         SELECT doc_id, doc_id FROM documents
         UNION
         SELECT doc_id, b FROM reached JOIN links ON other = a)
-    SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(other) AS component_id,
+    SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(other) AS component_id,
            count(*) AS component_size
-    FROM reached JOIN sets USING (doc_id)
+    FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM held) USING (doc_id)
     GROUP BY doc_id"""
 
 # All columns of the job but its spans.
