@@ -48,16 +48,10 @@ def start_steps(
 def run_steps(rows: DataFrame, handle: StepHandler, progress: str) -> None:
     """Hand what is waiting to ``handle`` as :func:`start_steps` does, and return when it is done.
 
-    If nothing is waiting, ``handle`` gets an empty batch, so that its tables exist in any case.
+    If nothing has ever come, ``handle`` gets an empty batch, so that its tables exist in any case.
     """
-    handled = threading.Event()
-
-    def note_and_handle(batch: DataFrame, step: Step) -> None:
-        handled.set()
-        handle(batch, step)
-
-    start_steps(rows, note_and_handle, progress).awaitTermination()
-    if not handled.is_set():
+    start_steps(rows, handle, progress).awaitTermination()
+    if not Storage(rows.sparkSession, progress).names(f"{progress}/commits/[0-9]*"):
         handle(no_rows(rows.sparkSession, rows.schema), Step("no input"))
 
 
