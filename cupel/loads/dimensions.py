@@ -31,17 +31,20 @@ def load_dimension(
     spec: DimensionSpec,
     valid_from: datetime | Column,
     step: Step | None = None,
+    load_no: int | None = None,
 ) -> dict[str, int]:
     """Create the dimension from ``source``, or merge ``source`` into it.
 
     New versions start at ``valid_from``: the time of the run, or a column of the source. Returns
-    the numbers of versions ``expired`` and ``appended``.
+    the numbers of versions ``expired`` and ``appended``. ``load_no`` goes into their surrogate
+    keys, and is by default the table's next version.
     """
     current = table.snapshot()
+    load_no = current.version + 1 if load_no is None else load_no
     start = timestamp(valid_from) if isinstance(valid_from, datetime) else valid_from
 
     def combine(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
-        return merge_history(stored, rows, spec, start, current.version + 1)
+        return merge_history(stored, rows, spec, start, load_no)
 
     return _change_versions(current, source, spec, combine, ["expired", "appended"], step)
 

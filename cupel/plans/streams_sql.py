@@ -46,7 +46,7 @@ STREAMED_CUSTOMER_VERSIONS = f"""
         JOIN states s ON s.customer_id = t.customer_id AND s.loaded_at > t.loaded_at
         WHERE {any_differs("s", "t", CUSTOMER_ATTRIBUTES)} GROUP BY s.customer_id)
     SELECT customer_id, {each("@", CUSTOMER_ATTRIBUTES)}, opened_batch,
-           {hash_key("customer_id", "loaded_at", "step")} AS surrogate_key,
+           {hash_key("customer_id", "loaded_at", "opened_batch")} AS surrogate_key,
            lead(step) OVER history IS NULL AS is_active, loaded_at AS start_date,
            coalesce(lead(loaded_at) OVER history, {OPEN_END}) AS end_date
     FROM openings JOIN states USING (customer_id, step)

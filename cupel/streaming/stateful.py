@@ -96,7 +96,8 @@ class ChangeHistory:
         delivered = state.read_delivered_after(state.version - 1)
         source = delivered.withColumn("opened_batch", F.lit(delivery.number))
         spec = replace(self.spec, untracked=(*self.spec.untracked, "opened_batch"))
-        load_dimension(self.dimension, source, spec, F.col(spec.stamp), delivery.step)
+        start = F.col(spec.stamp)
+        load_dimension(self.dimension, source, spec, start, delivery.step, delivery.number)
 
     def _overtaken(self, rows: DataFrame, delivery: Delivery) -> DataFrame:
         """The keys whose history might differ, had these rows come with their delivery."""
