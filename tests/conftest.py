@@ -6,9 +6,14 @@ import pytest
 from cupel import build_session
 from cupel.sources.versioned import VersionedTable
 from tests.awkward import write_awkward_tables, write_empty_tables
+from tests.side_by_side import SideBySide
 from tests.support import AS_IF_HUGE
 
 
+def pytest_configure(config):
+    config.pluginmanager.register(SideBySide())
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")

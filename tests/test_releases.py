@@ -18,8 +18,7 @@ from tests.support import assert_matches_sql, assert_rows, bag, frame, run_sql
 GOLD = CARD_PAYMENTS.names("gold")
 
 
-@pytest.fixture
-def schema(spark) -> str:
+def new_schema(spark) -> str:
     name = f"retail_{uuid4().hex}"
     spark.sql(f"CREATE SCHEMA {name}")
     return name
@@ -36,7 +35,8 @@ def load_sale(spark, schema: str, root, day: int, columns: str, sale: tuple) ->
 
 
 @pytest.mark.parametrize("made_elsewhere", [False, True])
-def test_another_session_reads_each_run_by_name(spark, schema, tmp_path, made_elsewhere):
+def test_another_session_reads_each_run_by_name(spark, tmp_path, made_elsewhere):
+    schema = new_schema(spark)
     if made_elsewhere:
         spark.sql(f"""
             CREATE TABLE {schema}.dim_shops (
@@ -57,7 +57,8 @@ def test_another_session_reads_each_run_by_name(spark, schema, tmp_path, made_el
     assert not any(count for counts in figures.values() for count in counts.values())
 
 
-def test_a_name_shows_neither_replaced_files_nor_a_version_that_was_not_given(spark, schema, table):
+def test_a_name_shows_neither_replaced_files_nor_a_version_that_was_not_given(spark, table):
+    schema = new_schema(spark)
     first, name = table.replace(spark.range(4, numPartitions=2)), f"{schema}.numbers"
     show_as(first, name)
     files = first.files_holding(first.folders, lambda rows: rows.where("id = 0"))
@@ -71,13 +72,15 @@ def test_a_name_shows_neither_replaced_files_nor_a_version_that_was_not_given(sp
         show_as(second, f"{schema}.theirs")
 
 
-def test_a_replay_leaves_the_tables_of_others_alone(spark, schema, awkward_data):
+def test_a_replay_leaves_the_tables_of_others_alone(spark, awkward_data):
+    schema = new_schema(spark)
     spark.range(1).write.saveAsTable(f"{schema}.dim_cards")
     with pytest.raises(FileExistsError, match="the catalog holds"):
         releases.gold_publish_catalog(spark, awkward_data, gold=schema)
 
 
-def test_a_warehouse_that_is_rolled_back_can_be_sent_the_delivery_again(spark, schema, tmp_path):
+def test_a_warehouse_that_is_rolled_back_can_be_sent_the_delivery_again(spark, tmp_path):
+    schema = new_schema(spark)
     warehouse = Warehouse(spark, CARD_PAYMENTS, str(tmp_path), gold_schema=schema)
     for day, number, city in [(1, 1, "Ava"), (2, 2, "wrong"), (3, 2, "Bel")]:
         drop_file(warehouse.landing, "transactions", payment(number, city=city))
