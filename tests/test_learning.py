@@ -232,6 +232,13 @@ def test_payments_that_break_a_habit_score_highest_and_say_why(spark, tmp_path):
     )
 
 
+def test_confirmed_fraud_scores_higher_than_other_payments(spark, sample_data):
+    scored = scoring.learn_unusual_transactions(spark, sample_data).toPandas()
+    reports = pd.read_parquet(f"{sample_data}/fraud_reports.parquet")
+    is_fraud = scored.transaction_id.isin(reports.query("outcome == 'CONFIRMED'").transaction_id)
+    assert roc_area(is_fraud, scored.unusual_score) > 0.75
+
+
 def test_no_two_values_of_a_trait_share_a_count(spark):
     """Of 3,000 categories, the even ones were used five times and the odd ones once."""
     uses = spark.range(3000).selectExpr("id AS kind", "explode(sequence(1, if(id % 2 = 0, 5, 1)))")
