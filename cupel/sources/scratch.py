@@ -13,6 +13,7 @@ from cupel.sources.storage import Storage
 WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -70,22 +71,30 @@ def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for a ``with`` block. They keep their lineage and leave no files behind."""
+    # Otherwise a few cached rows would keep every shuffle partition, and be written as many files.
+    with _switched_on(rows.sparkSession, _COALESCE_CACHED):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
-    """The rows, read from ``path``. Unless the session says otherwise, the shuffle files that led
-    to them are released at once rather than at some later garbage collection."""
-    spark = rows.sparkSession
-    undecided = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+    """The rows, read from ``path``. The shuffle files that led to them are released at once."""
+    with _switched_on(rows.sparkSession, _SHUFFLE_CLEANUP):
+        rows.write.options(**WRITE_OPTIONS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Turn a setting on for a ``with`` block, unless the session's owner has chosen its value."""
+    undecided = spark.conf.get(setting, None) is None
     if undecided:
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        spark.conf.set(setting, "true")
     try:
-        rows.write.options(**WRITE_OPTIONS).parquet(path)
+        yield
     finally:
         if undecided:
-            spark.conf.unset(_SHUFFLE_CLEANUP)
-    return spark.read.schema(rows.schema).parquet(path)
+            spark.conf.unset(setting)

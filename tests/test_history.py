@@ -105,6 +105,14 @@ def test_small_files_do_not_pile_up_from_load_to_load(spark, table):
     assert len(table.read().inputFiles()) <= 2
 
 
+def test_a_small_merge_does_not_write_a_file_per_shuffle_partition(spark, configure, table):
+    configure({"spark.sql.shuffle.partitions": 200})
+    for number in (1, 2):
+        source = spark.range(300).selectExpr("id", f"{number} AS size", f"{number} AS stamp")
+        load_dimension(table, source, SPEC, day(number))
+    assert len(table.read().inputFiles()) <= 4
+
+
 def test_expired_versions_are_written_once_and_never_read_again(spark, table):
     for number in (1, 2, 3):
         load_dimension(table, frame(spark, SOURCE, (1, float(number), number)), SPEC, day(number))
