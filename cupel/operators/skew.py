@@ -27,10 +27,17 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     threshold = HOT_KEY_ROWS.value(rows.sparkSession)
     fraction = min(1.0, _SAMPLE_HITS / threshold)
+    columns = [quoted(key) for key in keys]
+    sample = rows.select(*columns).sample(fraction, seed=0)
+    counts = sample.groupBy(*columns).agg(F.count("*").alias("_hits"))
+    return among_largest(counts.where(F.col("_hits") > threshold * fraction), keys, "_hits")
+
+
+def among_largest(sizes: DataFrame, keys: Sequence[str], size: str = "count") -> Column | None:
+    """A condition that is true for the keys of the greatest ``size``; None if there are none."""
     fingerprint = f"xxhash64({', '.join(map(quoted, keys))})"
-    sample = rows.selectExpr(f"{fingerprint} AS key").sample(fraction, seed=0)
-    large = sample.groupBy("key").count().where(F.col("count") > threshold * fraction)
-    found = [f"{row.key}L" for row in large.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
+    ranked = sizes.selectExpr(f"{fingerprint} AS key", size).orderBy(F.desc(size), "key")
+    found = [f"{row.key}L" for row in ranked.take(_MOST_HOT_KEYS)]
     return F.expr(f"{fingerprint} IN ({', '.join(found)})") if found else None
 
 
@@ -44,15 +51,16 @@ def keys_to_salt(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Colu
 def salted_lookup(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: Column | None, **options: str
 ) -> DataFrame:
-    """A :func:`lookup` that spreads the rows of ``hot`` keys by a hash of all their columns.
+    """A :func:`lookup` that spreads the rows of ``hot`` keys over many salts.
 
     The few rows that ``other`` has for these keys are copied to every salt. The balance then does
-    not rest on Spark's estimates of partition sizes, except for rows that are exact copies.
+    not rest on Spark's estimates of partition sizes. A salt is a hash of the row and its partition,
+    which parts exact copies too and, unlike a random number, is the same when a task is run again.
     """
     if hot is None:
         return lookup(rows, other, keys, **options)
     salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    salt = F.when(hot, F.pmod(F.hash(*rows.columns), salts)).otherwise(0)
+    salt = F.when(hot, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
     # A key's hash depends on its type, and both sides must agree on which keys are hot.
     alike = other.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})

@@ -67,6 +67,16 @@ def test_salting_evens_out_a_hot_key_without_adaptive_execution(spark, configure
     assert_rows([row[:-1] for row in rows], skewed.join(names, "key", "left"))
 
 
+def test_salting_spreads_exact_copies_that_come_from_many_tasks(spark, configure):
+    configure({**SPLIT_EARLY, "spark.sql.adaptive.enabled": False, "spark.cupel.hotKeyRows": 1000})
+    copies = spark.range(60_000, numPartitions=64).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key")
+    names = spark.range(900).selectExpr("id AS key", "string(id) AS name")
+    joined = salted_lookup(copies, names, ["key"], find_hot_keys(copies, ["key"]))
+    rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 12
+    assert_rows([row[:-1] for row in rows], copies.join(names, "key", "left"))
+
+
 def test_facts_without_a_link_are_spread_when_they_meet_a_large_dimension(spark, configure, skewed):
     configure({**SPLIT_EARLY, "spark.sql.adaptive.enabled": False, "spark.cupel.hotKeyRows": 1000})
     link, facts = Link("dim", "key", "sk"), skewed.selectExpr("id", "string(nullif(key, 0)) AS sk")
