@@ -40,8 +40,8 @@ from cupel.llm.words import Words, exact_words, ngram_hashes
 from cupel.operators.joins import lookup
 from cupel.sources.scratch import materialize, temporary_tables
 
-# The tag tells the stretches of one id apart.
-_ANCHOR = np.dtype([("key", "<i8"), ("id", "<i8"), ("tag", "<i4")])
+# The owner is a hash of the document's id and text, since any number of texts may lack an id.
+_ANCHOR = np.dtype([("key", "<i8"), ("owner", "<i8"), ("start", "<i4")])
 _SPANS = pa.schema({**dict.fromkeys(KEY, pa.int64()), "start": pa.int32(), "end": pa.int32()})
 _STRETCHES = pa.schema([("shard_key", pa.int64()), *_SPANS, ("text", pa.binary())])
 _SHORTENED = pa.struct(
@@ -84,17 +84,18 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    texts = keyed_texts(docs)
+    texts = keyed_texts(docs).withColumn("owner", F.xxhash64(*KEY))
     with temporary_tables() as store:
-        recurring = store(records_with_shared_keys(texts, partial(_anchors, window), _ANCHOR))
+        recurring = records_with_shared_keys(texts, partial(_anchors, window), _ANCHOR)
+        recurring = store(recurring.drop("start"))
         hot = recurring.groupBy("key").count().where(F.col("count") > hot_anchor_stretches)
-        anchors = lookup(recurring.drop("tag"), hot, ["key"]).groupBy("id")
+        anchors = lookup(recurring, hot, ["key"]).groupBy("owner")
         anchors = anchors.agg(
             F.collect_list(F.when(F.col("count").isNull(), F.col("key"))).alias("anchors"),
             F.collect_list(F.when(F.col("count").isNotNull(), F.col("key"))).alias("hot_anchors"),
         )
         repeats = (
-            texts.join(store(anchors), "id")
+            texts.join(store(anchors), "owner")
             .mapInArrow(partial(_cut_stretches, window), from_arrow_schema(_STRETCHES))
             .repartition("shard_key")
             .sortWithinPartitions("shard_key")
@@ -133,10 +134,9 @@ def _stretches(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.nd
 def _anchors(window: int, batch: pa.RecordBatch) -> np.ndarray:
     words = exact_words(batch["text"])
     anchors, first, _ = _stretches(words, window)
-    rows = words.text_no[first]
     records = np.empty(len(anchors), _ANCHOR)
-    records["key"], records["id"] = anchors, batch["id"].to_numpy()[rows]
-    records["tag"] = batch["variant"].to_numpy()[rows] + words.starts[first]
+    records["key"], records["start"] = anchors, words.starts[first]
+    records["owner"] = batch["owner"].to_numpy()[words.text_no[first]]
     return records
 
 

@@ -1,7 +1,9 @@
 import random
 
+import pyarrow.compute as pc
 import pytest
 
+from cupel.llm import phrases
 from cupel.llm.phrases import remove_repeated_passages
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, reworded, words_of
 from tests.support import assert_rows, frame
@@ -49,3 +51,20 @@ def test_a_null_id_comes_last_and_a_repeated_row_is_not_its_own_source(spark):
         remove_repeated_passages(docs, window=3).select("doc_id", "text"),
         [(None, "x "), (5, "a b c y"), (5, "a b c y"), (-9, "z ")],
     )
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_documents_that_share_an_id_do_not_share_their_anchors(spark, monkeypatch, doc_id):
+    cut_stretches = phrases._cut_stretches
+
+    def with_few_anchors(window, batches):
+        for batch in batches:
+            assert pc.max(batch["anchors"].value_lengths()).as_py() <= 11
+            yield from cut_stretches(window, [batch])
+
+    monkeypatch.setattr(phrases, "_cut_stretches", with_few_anchors)
+    texts = [prose(random.Random(number), 30) for number in range(200)]
+    rows = [(doc_id, text) for text in texts] + list(enumerate(texts, -200))
+    shortened = remove_repeated_passages(frame(spark, "doc_id long, text string", *rows))
+    expected = [(doc_id, 30)] * 200 + [(number, 0) for number in range(-200, 0)]
+    assert_rows(shortened.select("doc_id", "n_removed"), expected)
