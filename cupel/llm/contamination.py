@@ -157,8 +157,7 @@ def _seed_index(items: pa.Table, surprise: np.ndarray, evidence: Evidence) -> di
         "bounds": words.bounds,
         "sieve": sieve,
         "seeds": seeds[places],
-        "seed_items": item_no.astype(np.int32),
-        "seed_offsets": (places - words.bounds[item_no]).astype(np.int32),
+        "holders": np.column_stack([item_no, places - words.bounds[item_no]]).astype(np.int32),
     }
 
 
@@ -166,7 +165,7 @@ def _match(broadcast: Broadcast, evidence: Evidence, batches: Batches) -> Batche
     index = broadcast.value
     for batch in small_batches(batches):
         words, keys, matches = plain_words(batch["text"]), list(rows_of(batch, *KEY)), []
-        for (text_no, item_no), origins in _seed_hits(words, index, evidence).items():
+        for text_no, item_no, origins in _seed_hits(words, index, evidence):
             item = index["words"][slice(*index["bounds"][item_no : item_no + 2])]
             text = words.hashes[slice(*words.bounds[text_no : text_no + 2])]
             needed = evidence.needed_score(len(item))
@@ -177,22 +176,35 @@ def _match(broadcast: Broadcast, evidence: Evidence, batches: Batches) -> Batche
         yield batch_of(matches, _MATCHES)
 
 
-def _seed_hits(words: Words, index: dict, evidence: Evidence) -> dict[tuple[int, int], set[int]]:
-    """For each text and item that share a seed, the words at which the item would begin."""
-    origins = defaultdict(set)
+def _seed_hits(words: Words, index: dict, evidence: Evidence) -> Iterator[tuple[int, int, set]]:
+    """Each text and item that share a seed, with the words at which the item would begin.
+
+    The wording of a question can stand in thousands of items and hundreds of times in one text, so
+    the places are spelled out for only one item at a time.
+    """
+    for text_no, seeds in _seed_places(words, index, evidence).items():
+        by_item = defaultdict(list)
+        for entries, places in seeds.items():
+            for item_no, offset in index["holders"][slice(*entries)].tolist():
+                by_item[item_no].append((offset, places))
+        for item_no, hits in by_item.items():
+            yield text_no, item_no, {place - offset for offset, places in hits for place in places}
+
+
+def _seed_places(words: Words, index: dict, evidence: Evidence) -> dict[int, dict[tuple, list]]:
+    """For each text and each seed in it, named by its range in the index, the words it is at."""
+    found = defaultdict(lambda: defaultdict(list))
     for length in range(2, evidence.seed_words + 1):
         hashes = ngram_hashes(words.hashes, length)
         places = np.flatnonzero(index["sieve"][_slots(hashes, len(index["sieve"]))])
         places = places[words.text_no[places] == words.text_no[places + length - 1]]
         first = np.searchsorted(index["seeds"], hashes[places])
-        hits = np.searchsorted(index["seeds"], hashes[places], "right") - first
-        seeds, places = runs(first, hits), np.repeat(places, hits)
+        end = np.searchsorted(index["seeds"], hashes[places], "right")
         texts = words.text_no[places]
-        starts = places - words.bounds[texts] - index["seed_offsets"][seeds]
-        items = index["seed_items"][seeds]
-        for text, item, start in np.column_stack([texts, items, starts]).tolist():
-            origins[text, item].add(start)
-    return origins
+        hits = np.column_stack([texts, places - words.bounds[texts], first, end])[first < end]
+        for text_no, place, *entries in hits.tolist():
+            found[text_no][tuple(entries)].append(place)
+    return found
 
 
 def _passages(text: np.ndarray, origins: set[int], length: int) -> Iterator[np.ndarray]:

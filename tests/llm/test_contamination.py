@@ -1,15 +1,20 @@
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cupel.llm.contamination import alignment_score, find_contamination
+from cupel.llm import contamination
+from cupel.llm.contamination import Evidence, alignment_score, find_contamination
+from cupel.llm.words import plain_words
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, reworded
 from tests.support import frame
 
 ITEMS = "item_id long, text string"
+QUESTION = "which of the following is true"
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -59,6 +64,29 @@ def test_an_item_is_found_even_if_most_of_the_corpus_is_copies_of_it(spark):
     assert by_id(checked, "contaminated", "item_ids") == [(True, [])] * 2000 + [(False, [])]
 
 
+def test_wording_that_all_items_share_leaks_none_of_them(spark):
+    chance = random.Random(3)
+    items = [f"{QUESTION} {prose(chance, 30)}" for _ in range(300)]
+    quiz = " ".join(f"{QUESTION} {prose(chance, 10)}" for _ in range(5))
+    docs = documents(spark, [quiz, f"{quiz} {items[17]}"])
+    checked = find_contamination(docs, frame(spark, ITEMS, *enumerate(items)))
+    assert by_id(checked, "item_ids") == [[], [17]]
+
+
+def test_the_hits_of_a_seed_in_many_items_and_many_places_are_not_held_at_once():
+    chance = random.Random(4)
+    texts = [f"{QUESTION} {prose(chance, 30)}" for _ in range(500)]
+    items, surprise = pa.table({"item_id": range(500), "text": texts}), np.full(1 << 18, 14.0)
+    index = contamination._seed_index(items, surprise, Evidence())
+    words = plain_words(pa.array([f"{QUESTION} and so " * 200]))
+
+    tracemalloc.start()
+    pairs = sum(1 for _ in contamination._seed_hits(words, index, Evidence()))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert pairs == 500 and peak_bytes < 5_000_000
+
+
 def test_no_items_contaminate_nothing(spark):
     checked = find_contamination(documents(spark, ODD_TEXTS), frame(spark, ITEMS))
     assert by_id(checked, "contaminated") == [False] * len(ODD_TEXTS)
