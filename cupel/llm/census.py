@@ -15,7 +15,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from cupel.llm.batches import Batches, batch_of, begins_run, buffered, small_batches, whole_groups
 from cupel.settings import shuffle_partitions
 
-_BLOCKS = pa.schema({"bucket": pa.int32(), "lone": pa.binary(), "shared": pa.binary()})
+# Within a buffer, a record is the only one of its key, the first of several, or one of the rest.
+_KINDS = ("lone", "leading", "further")
+_BLOCKS = pa.schema({"bucket": pa.int32(), **dict.fromkeys(_KINDS, pa.binary())})
 _BUFFERED_RECORDS = 1 << 20
 # A task holds one bucket in memory at a time.
 _BUCKETS_PER_TASK = 8
@@ -65,22 +67,24 @@ def sum_over_tasks(
 
 
 def _deal_records(records_of: Callable, buckets: int, batches: Batches) -> Batches:
-    edges = np.array([(n << 64) // buckets - (1 << 63) for n in range(1, buckets)], np.int64)
+    """One block per buffer and bucket. The work follows the records, however many buckets wait."""
     for made in buffered(map(records_of, small_batches(batches)), _BUFFERED_RECORDS):
         records, first, shared = _grouped(made)
-        lone, known = records[first & ~shared], records[first & shared]
-        blocks = zip(
-            np.split(lone, np.searchsorted(lone["key"], edges)),
-            np.split(known, np.searchsorted(known["key"], edges)),
-            np.array_split(records[shared & ~first], buckets),
-            strict=True,
-        )
-        packed = (
-            (bucket, own.tobytes(), leading.tobytes() + further.tobytes())
-            for bucket, (own, leading, further) in enumerate(blocks)
-            if len(own) or len(leading) or len(further)
-        )
-        yield batch_of(packed, _BLOCKS)
+        kinds = records[first & ~shared], records[first & shared], records[shared & ~first]
+        targets = [((kind["key"] >> 32) + (1 << 31)) * buckets >> 32 for kind in kinds[:2]]
+        # Each buffer starts dealing elsewhere, or a few further records would always go one way.
+        start, further = records["key"].sum() % buckets, len(kinds[2])
+        targets.append((start + buckets * np.arange(further)) // max(further, 1))
+        filled = np.unique(np.concatenate([target[begins_run(target)] for target in targets]))
+        blocks = [_packed(*dealt, filled) for dealt in zip(kinds, targets, strict=True)]
+        yield pa.record_batch([filled.astype(np.int32), *blocks], schema=_BLOCKS)
+
+
+def _packed(records: np.ndarray, targets: np.ndarray, buckets: np.ndarray) -> pa.Array:
+    """For each bucket, the bytes of the records that have it as their target. Both are sorted."""
+    offsets = np.r_[np.searchsorted(targets, buckets), len(records)] * records.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.view(np.uint8))]
+    return pa.Array.from_buffers(pa.large_binary(), len(buckets), buffers).cast(pa.binary())
 
 
 def _grouped(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -96,12 +100,14 @@ def _grouped(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _pick_shared(record: np.dtype, batches: Batches) -> Batches:
     for bucket in whole_groups(batches, "bucket"):
-        known = np.frombuffer(b"".join(bucket["shared"].to_pylist()), record)
-        lone, _, shared = _grouped(np.frombuffer(b"".join(bucket["lone"].to_pylist()), record))
-        if len(known):
-            keys = np.sort(known["key"])
+        lone, leading, further = (
+            np.frombuffer(b"".join(bucket[kind].to_pylist()), record) for kind in _KINDS
+        )
+        lone, _, shared = _grouped(lone)
+        if len(leading):
+            keys = np.sort(leading["key"])
             shared |= keys.take(np.searchsorted(keys, lone["key"]), mode="clip") == lone["key"]
-        found = np.concatenate([known, lone[shared]])
+        found = np.concatenate([leading, further, lone[shared]])
         yield pa.record_batch({name: found[name].copy() for name in record.names})
 
 
