@@ -19,6 +19,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cupel.llm.spreading import with_total_before
+from cupel.operators.skew import among_largest
+from cupel.settings import HOT_KEY_ROWS
+from cupel.sources.scratch import temporary_tables
+
 KEY = ["id", "variant"]
 
 NO_ID = 2**63 - 1
@@ -55,16 +60,18 @@ def annotate(
     findings: DataFrame,
     results: Mapping[str, Column | str],
     judged_by: Sequence[Column] = (),
+    *,
+    numbered: bool = False,
 ) -> DataFrame:
     """The documents with ``results`` in place of, or after, their own columns.
 
     ``findings`` has at most one row per :data:`KEY`. A result may use its columns, which are null
-    where it has no row, the struct ``doc`` of the input row, and ``repeat_no``, which counts the
-    rows of one key from 0.
+    where it has no row, and the struct ``doc`` of the input row. If the rows are ``numbered``, it
+    may also use ``repeat_no``, which counts those of one key from 0; ``findings`` must then have
+    the ``count`` of each key's rows.
     """
     rows = docs.select(F.struct("*").alias("doc"), *key_columns(judged_by))
-    repeat_no = F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY)) - 1
-    joined = rows.join(findings, KEY, "left").withColumn("repeat_no", repeat_no)
+    joined = _numbered_join(rows, findings) if numbered else rows.join(findings, KEY, "left")
     columns = {name.lower(): F.col("doc")[name].alias(name) for name in docs.columns}
     for name, result in results.items():
         columns[name] = (F.expr(result) if isinstance(result, str) else result).alias(name)
@@ -85,3 +92,22 @@ def without_lines(text: Column, numbers: Column) -> Column:
     # Passed as an array's only element, the text is split once and not once per kept line.
     shortened = F.transform(F.array(F.split(text, "\n")), remaining)[0]
     return F.when(F.array_size(numbers) > 0, shortened).otherwise(text)
+
+
+def _numbered_join(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """A row that is repeated too often for one task is numbered in ranges, and others by a window.
+
+    Unreadable input tends to leave such a row, with nulls in every column.
+    """
+    repeat_no = F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY)) - 1
+    hot = among_largest(findings.where(F.col("count") > HOT_KEY_ROWS.value(rows.sparkSession)), KEY)
+    few = rows if hot is None else rows.where(~hot)
+    joined = few.join(findings, KEY, "left").withColumn("repeat_no", repeat_no)
+    if hot is None:
+        return joined
+    with temporary_tables() as store:
+        marks = {"serial": F.monotonically_increasing_id(), "one": F.lit(1)}
+        many = store(rows.where(hot).withColumns(marks))
+        many = with_total_before(many, KEY, ["serial"], "one", "repeat_no").drop(*marks)
+    # The condition names a fixed number of keys at most, and each has one finding.
+    return joined.unionByName(many.join(F.broadcast(findings.where(hot)), KEY, "left"))

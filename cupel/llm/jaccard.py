@@ -125,6 +125,7 @@ def group_similar_documents(
         findings = lookup(profiles, by_set, _DIGEST).select(
             *KEY,
             "size",
+            "count",
             F.coalesce("first", F.struct(*KEY)).alias("first"),
             F.coalesce("rows", "count").alias("rows"),
         )
@@ -136,7 +137,7 @@ def group_similar_documents(
         "component_size": "rows",
         "is_first": "first.id = id AND first.variant = variant AND repeat_no = 0",
     }
-    return annotate(docs, findings, results)
+    return annotate(docs, findings, results, numbered=True)
 
 
 def _not_alone(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

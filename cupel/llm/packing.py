@@ -23,10 +23,20 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from cupel.llm.batches import Batches, batch_of, rows_of, small_batches
 from cupel.llm.documents import readable
 from cupel.llm.tokenizer import Tokenizer, document_ids
+from cupel.operators.skew import among_largest
 from cupel.settings import shuffle_partitions
 
+# So many repeats of a row are hashed to the same pools.
+_LOT_ROWS = 1000
+
 _PIECES = pa.schema(
-    {"doc_id": pa.int64(), "offset": pa.int64(), "length": pa.int32(), "ids": pa.binary()}
+    {
+        "lot": pa.int64(),
+        "doc_id": pa.int64(),
+        "offset": pa.int64(),
+        "length": pa.int32(),
+        "ids": pa.binary(),
+    }
 )
 _SEQUENCES = pa.schema(
     {
@@ -82,8 +92,10 @@ def pack_documents(
     cut = partial(_cut_pieces, tokenizer, sequence_length, kind)
     fill = partial(_fill_sequences, sequence_length, kind, padding, 2 * pool_bytes)
     return (
-        texts.mapInArrow(cut, from_arrow_schema(_PIECES))
-        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "offset", "ids"), pools))
+        _in_lots(texts, tasks)
+        .mapInArrow(cut, from_arrow_schema(_PIECES))
+        .withColumn("pool", F.pmod(F.xxhash64("lot", "doc_id", "offset", "ids"), pools))
+        .drop("lot")
         .repartitionById(tasks, (F.col("pool") % tasks).cast("int"))
         .sortWithinPartitions("pool", F.desc("length"), "doc_id", "offset", "ids")
         .mapInArrow(fill, from_arrow_schema(_SEQUENCES))
@@ -167,15 +179,32 @@ def best_fit(pieces: Iterable[Piece], length: int, held_tokens: int) -> Iterator
     yield from unfinished.drain()
 
 
+def _in_lots(texts: DataFrame, tasks: int) -> DataFrame:
+    """The same rows with a ``lot``, which tells the repeats of a very frequent row apart.
+
+    A hash of the row alone would send them all to one pool. Only the ids are read to find them.
+    """
+    frequent = texts.groupBy("doc_id").count().where(F.col("count") > _LOT_ROWS)
+    hot = among_largest(frequent, ["doc_id"])
+    in_one_lot = texts.withColumn("lot", F.lit(0).cast("long"))
+    if hot is None:
+        return in_one_lot
+    counted = texts.where(hot).groupBy("doc_id", "text").count()
+    lots = counted.withColumn("lot", F.expr(f"explode(sequence(0, count - 1, {_LOT_ROWS}))"))
+    repeats = F.expr(f"explode(array_repeat(lot, int(least(count - lot, {_LOT_ROWS}))))")
+    rows = lots.repartition(tasks).select("doc_id", "text", repeats.alias("lot"))
+    return in_one_lot.where(~hot).unionByName(rows)
+
+
 def _cut_pieces(tokenizer: Tokenizer, length: int, kind: np.dtype, batches: Batches) -> Batches:
     encoding = tokenizer.encoding()
     for batch in small_batches(batches):
         pieces = []
-        for doc_id, text in rows_of(batch, "doc_id", "text"):
+        for lot, doc_id, text in rows_of(batch, "lot", "doc_id", "text"):
             ids = document_ids(encoding, text).astype(kind)
             for offset in range(0, len(ids), length):
                 piece = ids[offset : offset + length]
-                pieces.append((doc_id, offset, len(piece), piece.tobytes()))
+                pieces.append((lot, doc_id, offset, len(piece), piece.tobytes()))
         yield batch_of(pieces, _PIECES)
 
 

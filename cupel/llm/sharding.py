@@ -77,7 +77,7 @@ def assign_shards(
         placed = leaves.select(*KEY, "size", "count", "shard")
         slotted = with_total_before(placed, ["shard"], KEY, "count", "first_slot")
     results = {"size": "size", "shard": "shard", "slot": "first_slot + repeat_no"}
-    return annotate(docs, slotted, results, axes)
+    return annotate(docs, slotted, results, axes, numbered=True)
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:

@@ -4,15 +4,19 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from cupel.llm import census
 from cupel.llm.batches import whole_groups
 from cupel.llm.census import records_with_shared_keys, sum_over_tasks
+from cupel.llm.documents import KEY, annotate, key_columns
 from cupel.llm.spreading import in_cells, with_total_before
 from cupel.llm.words import exact_words
 from tests.llm.corpus import words_of
-from tests.support import assert_rows, frame
+from tests.support import AS_IF_HUGE, assert_rows, frame
 
 
 @settings(deadline=None, database=None)
@@ -50,6 +54,25 @@ def test_only_keys_of_differing_records_are_shared(spark):
     assert_rows(shared.distinct(), {row for row in rows if owners[row[0]] > 1})
 
 
+@pytest.mark.parametrize("buckets", [100, 100_000])
+def test_a_frequent_key_is_dealt_evenly_however_many_buckets_there_are(buckets):
+    record, received = np.dtype([("key", "<i8"), ("owner", "<i8")]), Counter()
+
+    def with_a_frequent_key(batch):
+        records = np.zeros(300, record)
+        chance = np.random.default_rng(batch["task"][0].as_py())
+        records["key"][100:] = chance.integers(-(2**63), 2**63, 200)
+        records["owner"] = range(300)
+        return records
+
+    for task in range(20):
+        batch = pa.record_batch({"task": [task], "text": [""]})
+        for blocks in census._deal_records(with_a_frequent_key, buckets, [batch]):
+            for bucket, *parts in zip(*blocks.to_pydict().values(), strict=True):
+                received[bucket * 100 // buckets] += sum(map(len, parts)) // record.itemsize
+    assert received.total() == 6000 and max(received.values()) < 120
+
+
 def test_tallies_are_added_over_all_tasks(spark):
     def tally(batches):
         ids = np.concatenate([batch["id"] for batch in batches])
@@ -70,6 +93,20 @@ def test_running_totals_carry_across_the_ranges_of_a_hot_group(spark, configure)
     assert_rows(with_total_before(rows, ["name"], ["place"], "weight", "before"), expected)
 
 
+def test_the_repeats_of_one_row_are_numbered_in_many_tasks(spark, configure):
+    configure({**AS_IF_HUGE, "spark.sql.adaptive.enabled": False})
+    configure({"spark.sql.shuffle.partitions": 32})
+    repeats = {None: 2000, 1: 7, 2: 6, 3: 1}
+    rows = [(doc_id, None) for doc_id, count in repeats.items() for _ in range(count)]
+    docs = frame(spark, "doc_id long, text string", *rows)
+    counts = docs.select(*key_columns()).groupBy(*KEY).count()
+    results = {"number": "repeat_no", "rows": "count", "task": F.spark_partition_id()}
+    numbered = annotate(docs, counts, results, numbered=True).drop("text").collect()
+    expected = [(doc_id, n, count) for doc_id, count in repeats.items() for n in range(count)]
+    assert_rows([row[:-1] for row in numbered], expected)
+    assert max(Counter(row.task for row in numbered).values()) < len(rows) / 4
+
+
 def test_every_probe_meets_every_indexed_row_in_exactly_one_small_cell(spark):
     rows = spark.range(90).selectExpr(
         "id", "0 block", "id < 60 indexed", "id >= 20 probes", "60 n_indexed", "70 n_probing"

@@ -1,5 +1,5 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pyarrow.parquet as pq
@@ -8,6 +8,7 @@ import pytest
 from cupel.llm.packing import Piece, as_matrices, best_fit, pack_documents, write_packed
 from cupel.llm.tokenizer import Tokenizer, document_ids
 from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.support import frame
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +54,19 @@ def test_sequences_are_full_and_independent_of_the_partitions(spark, tokenizer,
     assert sum(row.n_tokens for row in first) > 0.99 * 2048 * len(first)
 
 
+def test_the_repeats_of_one_row_are_packed_in_many_pools(spark, tokenizer):
+    rows = [(None, None)] * 20_500 + [(7, "again")] * 10_001 + [(7, "once"), (8, "again")]
+    docs = frame(spark, "doc_id long, text string", *rows)
+    first, second = (
+        sorted(pack_documents(table, tokenizer, pool_bytes=10_000).collect())
+        for table in (docs, docs.repartition(5))
+    )
+    assert first == second
+    packed = [(row.pool, doc_id) for row in first for doc_id in row.doc_ids]
+    assert Counter(doc_id for _, doc_id in packed) == {None: 20_500, 7: 10_002, 8: 1}
+    assert max(Counter(pool for pool, _ in packed).values()) < len(rows) / 3
+
+
 def test_the_tree_chooses_as_a_scan_of_all_sequences_would():
     chance = random.Random(2)
     for length in (1, 16, 100):
