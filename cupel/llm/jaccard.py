@@ -1,4 +1,4 @@
-"""Groups of near copies, from an exact Jaccard join of word shingles.
+"""An exact Jaccard join of word shingles, and the groups of near copies that it connects.
 
 Candidates come from R-trees of count vectors (:mod:`cupel.llm.count_tree`). One tree over the
 corpus would fit no task, so exact filters first decide which sets have to share one:
@@ -8,16 +8,17 @@ corpus would fit no task, so exact filters first decide which sets have to share
 3. Shingles with the same holders form a *block*. Two similar sets must meet in one of the blocks
    that hold their rarest shingles, and each block is searched by a tree.
 
-The pairs that survive the trees are verified on their shingles. Each set first looks for a single
-partner, and then for more and more outside the component that it has joined by then, until none is
-left. So a million near copies cost about a million comparisons, and yet no link is missed that
-would join two components.
+The pairs that survive the trees are verified on their shingles. The join lists them all. Groups
+need far fewer: each set first looks for a single partner, and then for more and more outside the
+component that it has joined by then, until none is left. So a million near copies cost about a
+million comparisons, and yet no link is missed that would join two components.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,7 @@ _GROUPS = 256
 _TREE_POINTS = 4096
 # Each sweep lets a set name this many times as many partners as the one before.
 _PARTNER_GROWTH = 16
+_ALL_PARTNERS = 1 << 62
 
 
 @dataclass(frozen=True)
@@ -87,6 +89,58 @@ class Similarity:
         return shingles[(shingles & 0xFFFF) < 0x10000 * (100 - self.percent) // 60]
 
 
+class SimilarityJoin(NamedTuple):
+    """The result of :func:`join_similar_documents`."""
+
+    members: DataFrame
+    links: DataFrame
+
+
+def join_similar_documents(
+    docs: DataFrame, similarity: Similarity = Similarity(), *, cell_rows: int = 1000
+) -> SimilarityJoin:
+    """Find every pair of similar documents, without listing the pairs of mere copies.
+
+    Documents with the same shingles are a class, named by its least id. ``members`` are the
+    documents with their ``class_id``, ``n_shingles``, and the number of other rows that they
+    resemble, ``n_links``. ``links`` has a row for each two similar classes: ``class_a``, the later
+    ``class_b``, the ``n_shared`` shingles and their ``jaccard`` share of all.
+
+    Odd rows are treated as in :func:`group_similar_documents`; a text without words is a class of
+    its own and has no links. The links of n different texts that are all alike number n(n - 1) / 2,
+    so use that function where only the groups are wanted.
+    """
+    with temporary_tables() as store:
+        profiles, sets, shingles = _distinct_sets(docs, similarity, store)
+        pairs = store(_all_links(shingles, similarity.percent, cell_rows, store))
+        for end in ("a", "b"):
+            named = sets.select("set_no", F.struct("first", "rows", "size")).toDF(end, f"of_{end}")
+            pairs = lookup(pairs, named, [end], "inner")
+        pairs = materialize(pairs)
+
+        reached = stack(
+            sets.selectExpr("set_no", "rows - 1 AS n_links"),
+            pairs.selectExpr("a AS set_no", "of_b.rows AS n_links"),
+            pairs.selectExpr("b AS set_no", "of_a.rows AS n_links"),
+        )
+        degrees = reached.groupBy("set_no").agg(F.sum("n_links").alias("n_links"))
+        classes = sets.join(degrees, "set_no").select(*_DIGEST, "first", "n_links")
+        findings = materialize(lookup(profiles, classes, _DIGEST))
+
+    results = {
+        "class_id": f"nullif(nvl(first.id, id), {NO_ID})",
+        "n_shingles": "size",
+        "n_links": "nvl(n_links, 0)",
+    }
+    links = pairs.selectExpr(
+        f"nullif(least(of_a.first.id, of_b.first.id), {NO_ID}) AS class_a",
+        f"nullif(greatest(of_a.first.id, of_b.first.id), {NO_ID}) AS class_b",
+        "n_shared",
+        "n_shared / (of_a.size + of_b.size - n_shared) AS jaccard",
+    )
+    return SimilarityJoin(annotate(docs, findings, results), links)
+
+
 def group_similar_documents(
     docs: DataFrame, similarity: Similarity = Similarity(), *, cell_rows: int = 1000
 ) -> DataFrame:
@@ -101,22 +155,8 @@ def group_similar_documents(
     for null ids and clashing names. No documents give no rows. A block of more than ``cell_rows``
     sets is searched in several tasks, which changes no result.
     """
-    texts = keyed_texts(docs)
     with temporary_tables() as store:
-        profile = partial(_profiles, similarity)
-        profiles = texts.mapInArrow(profile, from_arrow_schema(_PROFILES))
-        profiles = store(profiles.groupBy(*profiles.columns).count())
-        sets = profiles.where("size > 0").groupBy(*_DIGEST, "size", "n_witnesses")
-        sets = sets.agg(F.min(F.struct(*KEY)).alias("first"), F.sum("count").alias("rows"))
-        sets = store(sets.withColumn("set_no", F.monotonically_increasing_id()))
-
-        contenders = store(_not_alone(sets, texts, similarity).select("first.*", "set_no"))
-        if contenders.count() <= BROADCAST_KEYS.value(docs.sparkSession):
-            contenders = F.broadcast(contenders)
-        holders = texts.join(contenders, KEY).repartition(*KEY).dropDuplicates(KEY)
-        listing = partial(_list_shingles, similarity)
-        shingles = store(holders.mapInArrow(listing, "set_no long, shingles array<long>"))
-
+        profiles, sets, shingles = _distinct_sets(docs, similarity, store)
         labelled = _labelled(sets, _link(shingles, similarity.percent, cell_rows, store))
         groups = labelled.groupBy("component").agg(
             F.min("first").alias("first"), F.sum("rows").alias("rows")
@@ -140,6 +180,25 @@ def group_similar_documents(
     return annotate(docs, findings, results, numbered=True)
 
 
+def _distinct_sets(
+    docs: DataFrame, similarity: Similarity, store: Callable
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each document's digest; each distinct set; the shingles of those that may have a partner."""
+    texts = keyed_texts(docs)
+    profiles = texts.mapInArrow(partial(_profiles, similarity), from_arrow_schema(_PROFILES))
+    profiles = store(profiles.groupBy(*profiles.columns).count())
+    sets = profiles.where("size > 0").groupBy(*_DIGEST, "size", "n_witnesses")
+    sets = sets.agg(F.min(F.struct(*KEY)).alias("first"), F.sum("count").alias("rows"))
+    sets = store(sets.withColumn("set_no", F.monotonically_increasing_id()))
+
+    contenders = store(_not_alone(sets, texts, similarity).select("first.*", "set_no"))
+    if contenders.count() <= BROADCAST_KEYS.value(docs.sparkSession):
+        contenders = F.broadcast(contenders)
+    holders = texts.join(contenders, KEY).dropDuplicates(["set_no"])
+    listing = partial(_list_shingles, similarity)
+    return profiles, sets, store(holders.mapInArrow(listing, "set_no long, shingles array<long>"))
+
+
 def _not_alone(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The sets that have few enough witnesses of their own to be similar to another."""
     shared = records_with_shared_keys(texts, partial(_witnesses, similarity), _WITNESS)
@@ -158,18 +217,10 @@ def _link(shingles: DataFrame, percent: int, cell_rows: int, store: Callable) ->
         blocks = store(_unsettled_blocks(entries))
         if blocks.isEmpty():
             return labels
-        members = lookup(entries, blocks, ["block"], "inner")
-        members = members.join(points.select("set_no", "counts"), "set_no")
+        members = _members(entries, blocks, points)
         cells = _around_leads(members, cell_rows) if sweep == 0 else _all_ways(members, cell_rows)
-        search = partial(_search_cells, percent, _PARTNER_GROWTH**sweep)
-        found = store(
-            cells.repartition("cell")
-            .sortWithinPartitions("cell", F.expr("component != lead"), _slack().desc(), "set_no")
-            .mapInArrow(search, "a long, b long, stopped boolean")
-            .groupBy("a", "b")
-            .agg(F.max("stopped").alias("stopped"))
-        )
-        verified = store(_verified(found, shingles, percent))
+        found = store(_candidates(cells, percent, _PARTNER_GROWTH**sweep))
+        verified = store(_verified(found, shingles, percent).drop("n_shared"))
         if not verified.isEmpty():
             links = stack(links, verified)
             labels = components(links).toDF("set_no", "component")
@@ -177,6 +228,17 @@ def _link(shingles: DataFrame, percent: int, cell_rows: int, store: Callable) ->
             return labels
 
 
+def _all_links(shingles: DataFrame, percent: int, cell_rows: int, store: Callable) -> DataFrame:
+    """Each two similar sets once, from a single sweep in which no set stops looking."""
+    points = store(_points(shingles, percent))
+    entries = _labelled(store(_placements(points, percent)), None)
+    members = _members(entries, store(_unsettled_blocks(entries)), points)
+    found = _candidates(_all_ways(members, cell_rows), percent, _ALL_PARTNERS)
+    # Two sets that meet in several blocks can stand in either order.
+    pairs = found.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    return _verified(store(pairs), shingles, percent)
+
+
 def _points(shingles: DataFrame, percent: int) -> DataFrame:
     """Each set's count vector, and the blocks in which it may meet a partner for the first time."""
     held = shingles.select("set_no", F.size("shingles").alias("size"), "shingles")
@@ -231,6 +293,12 @@ def _unsettled_blocks(entries: DataFrame) -> DataFrame:
     return blocks.where("n_probing > 0")
 
 
+def _members(entries: DataFrame, blocks: DataFrame, points: DataFrame) -> DataFrame:
+    """The entries of these blocks, with their count vectors."""
+    members = lookup(entries, blocks, ["block"], "inner")
+    return members.join(points.select("set_no", "counts"), "set_no")
+
+
 def _around_leads(members: DataFrame, cell_rows: int) -> DataFrame:
     """Cells for the first sweep: a large block is cut into parts, and each gets the lead."""
     parts = F.ceil(F.col("n_indexed") / cell_rows)
@@ -246,14 +314,28 @@ def _all_ways(members: DataFrame, cell_rows: int) -> DataFrame:
     return in_cells(members.withColumns(roles), "block", "set_no", cell_rows)
 
 
+def _candidates(cells: DataFrame, percent: int, partners: int) -> DataFrame:
+    """The pairs that the cells' trees admit, with up to so many ``partners`` per set and cell."""
+    return (
+        cells.repartition("cell")
+        .sortWithinPartitions("cell", F.expr("component != lead"), _slack().desc(), "set_no")
+        .mapInArrow(partial(_search_cells, percent, partners), "a long, b long, stopped boolean")
+        .groupBy("a", "b")
+        .agg(F.max("stopped").alias("stopped"))
+    )
+
+
 def _verified(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     """The pairs that are similar. One set ``b`` can be the candidate of a whole large group."""
     hot = find_hot_keys(pairs, ["b"])
     pairs = pairs.join(shingles.toDF("a", "of_a"), "a")
     pairs = salted_lookup(pairs, shingles.toDF("b", "of_b"), ["b"], hot)
     common = F.size(F.array_intersect("of_a", "of_b")).cast("long")
+    # As a generated column it is computed once, where a plain one would be copied into the filter.
+    pairs = pairs.withColumn("n_shared", F.explode(F.array(common)))
     both = F.size("of_a").cast("long") + F.size("of_b")
-    return pairs.where((100 + percent) * common >= percent * both).select("a", "b")
+    similar = (100 + percent) * F.col("n_shared") >= percent * both
+    return pairs.where(similar).select("a", "b", "n_shared")
 
 
 def _digest(shingles: np.ndarray) -> list[int]:

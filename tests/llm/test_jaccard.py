@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -6,31 +7,35 @@ import pytest
 
 from cupel.llm import jaccard
 from cupel.llm.count_tree import Boxes, CountTree
-from cupel.llm.jaccard import Similarity, group_similar_documents
+from cupel.llm.jaccard import Similarity, group_similar_documents, join_similar_documents
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, reworded, words_of
 from tests.support import AS_IF_HUGE, assert_rows, frame
 
 
-def grouped_by_hand(texts: list[str | None], similarity: Similarity) -> list[tuple]:
+def linked_by_hand(texts: list[str | None], similarity: Similarity) -> tuple[list, list]:
+    """Each text's set of shingles, and the numbers of every two similar texts."""
     size, sets = similarity.shingle_words, []
     for words in (words_of((text or "").encode().lower().decode()) for text in texts):
         starts = range(max(len(words) - size + 1, 1)) if words else []
         sets.append({tuple(words[start : start + size]) for start in starts})
+    return sets, [
+        (a, b)
+        for (a, first), (b, second) in combinations(enumerate(sets), 2)
+        if first and 100 * len(first & second) >= similarity.percent * len(first | second)
+    ]
+
+
+def grouped_by_hand(texts: list[str | None], similarity: Similarity) -> list[tuple]:
+    sets, links = linked_by_hand(texts, similarity)
     group = list(range(len(texts)))
-    for (a, first), (b, second) in combinations(enumerate(sets), 2):
-        if first and 100 * len(first & second) >= similarity.percent * len(first | second):
-            low, high = sorted((group[a], group[b]))
-            group = [low if label == high else label for label in group]
+    for a, b in links:
+        low, high = sorted((group[a], group[b]))
+        group = [low if label == high else label for label in group]
     return [(len(sets[n]), label, group.count(label), n == label) for n, label in enumerate(group)]
 
 
-@pytest.mark.parametrize(
-    ("similarity", "cell_rows", "plan"),
-    [(Similarity(), 1000, {}), (Similarity(), 8, AS_IF_HUGE), (Similarity(1, 55), 30, {})],
-)
-def test_components_equal_a_comparison_of_all_pairs(spark, configure, similarity, cell_rows, plan):
-    configure(plan)
-    chance = random.Random(cell_rows)
+def related_texts(chance: random.Random) -> list[str | None]:
+    """Odd texts, families of edited copies, a chain, a template, and chance overlaps."""
     texts = [*ODD_TEXTS, *ODD_TEXTS, "Éa b", "éa b"]
     for words in (12, 45, 80, 150):
         stem = prose(chance, words)
@@ -40,12 +45,50 @@ def test_components_equal_a_comparison_of_all_pairs(spark, configure, similarity
     texts += [f"{notice} {prose(chance, chance.randint(3, 14))}" for _ in range(40)]
     texts += [" ".join(chance.sample("abcdefghijklmnopqrstuvwxyz", 8)) for _ in range(80)]
     chance.shuffle(texts)
+    return texts
+
 
+SETTINGS = pytest.mark.parametrize(
+    ("similarity", "cell_rows", "plan"),
+    [(Similarity(), 1000, {}), (Similarity(), 8, AS_IF_HUGE), (Similarity(1, 55), 30, {})],
+)
+
+
+@SETTINGS
+def test_components_equal_a_comparison_of_all_pairs(spark, configure, similarity, cell_rows, plan):
+    configure(plan)
+    texts = related_texts(random.Random(cell_rows))
     grouped = group_similar_documents(documents(spark, texts), similarity, cell_rows=cell_rows)
     columns = ("n_shingles", "component_id", "component_size", "is_first")
     assert by_id(grouped, *columns) == grouped_by_hand(texts, similarity)
 
 
+@SETTINGS
+def test_links_equal_a_comparison_of_all_pairs(spark, configure, similarity, cell_rows, plan):
+    configure(plan)
+    texts = related_texts(random.Random(cell_rows))
+    texts += texts[::7]
+    members, links = join_similar_documents(
+        documents(spark, texts), similarity, cell_rows=cell_rows
+    )
+
+    sets, pairs = linked_by_hand(texts, similarity)
+    classes = [sets.index(one) if one else n for n, one in enumerate(sets)]
+    degrees = Counter(end for pair in pairs for end in pair)
+    expected = [(classes[n], len(one), degrees[n]) for n, one in enumerate(sets)]
+    assert by_id(members, "class_id", "n_shingles", "n_links") == expected
+    leaders = [(a, b, len(sets[a] & sets[b])) for a, b in pairs if {a, b} <= set(classes)]
+    assert_rows(links, [(a, b, n, n / len(sets[a] | sets[b])) for a, b, n in leaders])
+
+
+def test_one_of_very_many_repeated_rows_is_first(spark, configure):
+    configure(AS_IF_HUGE)
+    rows = [(4, "again")] * 50 + [(5, "again")] * 2 + [(None, None)] * 30
+    grouped = group_similar_documents(frame(spark, "doc_id long, text string", *rows))
+    assert grouped.count() == len(rows)
+    assert_rows(grouped.where("is_first").select("doc_id", "component_size"), [(4, 52), (None, 30)])
+
+
 def test_the_threshold_itself_links_and_one_of_repeated_rows_is_first(spark):
     words, others = prose(random.Random(1), 104).split(), prose(random.Random(2), 104).split()
     texts = [" ".join(part) for part in (words, words[:84], others, others[:83])]

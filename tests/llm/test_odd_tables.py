@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES
 from cupel.llm.contamination import find_contamination
-from cupel.llm.jaccard import group_similar_documents
+from cupel.llm.jaccard import group_similar_documents, join_similar_documents
 from cupel.llm.jobs import production_mixture
 from cupel.llm.languages import fit_text_model, identify_languages
 from cupel.llm.likelihood import fit_masked_model, score_documents
@@ -51,6 +51,7 @@ OPERATORS = {
     "n_tokens": lambda docs: score_documents(docs, fit_masked_model(docs)),
     "contaminated": lambda docs: find_contamination(docs, frame(docs.sparkSession, *BENCHMARK)),
     "n_shingles": group_similar_documents,
+    "n_links": lambda docs: join_similar_documents(docs).members,
 }
 
 
