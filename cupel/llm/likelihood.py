@@ -6,25 +6,38 @@ shuffled text gets a far higher perplexity than prose, and repetitive text a far
 
 A softmax over all words would be too slow for a whole corpus. So the network predicts a word's
 frequency class, in which the commonest words are alone, and the corpus counts give its share of
-that class. Tasks train on their own documents, and their weights are averaged between passes.
+that class. Tasks hold the counts of the common words. Those of all others stay in a table that is
+joined, so every word has its own count however many there are. Tasks train on their own documents,
+and their weights are averaged between passes.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from cupel.llm.batches import Batches, buffered, slices, small_batches
+from cupel.llm.batches import Batches, buffered, small_batches
 from cupel.llm.census import sum_over_tasks
-from cupel.llm.documents import readable
+from cupel.llm.documents import KEY, annotate, keyed_texts, readable
 from cupel.llm.window_network import WindowNetwork
 from cupel.llm.words import Words, exact_words
-from cupel.sources.scratch import temporary_tables
+from cupel.operators.joins import lookup
+from cupel.sources.scratch import materialize, temporary_tables
+
+_SCORES = pa.schema(
+    {
+        **dict.fromkeys([*KEY, "n_tokens"], pa.int64()),
+        "base": pa.float64(),
+        "rare_words": pa.list_(pa.int64()),
+    }
+)
 
 _STEP_EXAMPLES = 512
 _SCORED_AT_ONCE = 2048
@@ -36,7 +49,7 @@ _FIXED_POINT = 1 << 16
 class Training:
     """The size of the model, and how it is fitted."""
 
-    vocabulary: int = 250_000  # at most this many words are known; the others share one estimate
+    common_words: int = 250_000  # tasks hold at most this many; all others form the last class
     embedded_words: int = 4096  # as context, a rarer word stands for its class
     classes: int = 64
     reach: int = 2  # words of context on each side
@@ -50,17 +63,24 @@ class Training:
 
 
 @dataclass(frozen=True)
-class MaskedModel:
-    """A fitted model. Its arrays have an entry per known word, and a last one for all others."""
+class Predictor:
+    """What each task holds. Its arrays have an entry per common word, and a last for all others."""
 
     words: np.ndarray = field(repr=False)  # hashes, the commonest first
     symbols: np.ndarray = field(repr=False)
     classes: np.ndarray = field(repr=False)
-    log_shares: np.ndarray = field(repr=False)  # of a word within its class
+    log_shares: np.ndarray = field(repr=False)  # within the class; the last is of a word seen once
     network: WindowNetwork
     weights: np.ndarray = field(repr=False)
 
 
+class MaskedModel(NamedTuple):
+    """A fitted model: a part of fixed size, and a stored table that grows with the corpus."""
+
+    predictor: Predictor
+    rare_words: DataFrame  # each other ``word`` that was seen more than once, with its ``count``
+
+
 def fit_masked_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
     """Count the words of all documents, and train the network on all of them.
 
@@ -70,42 +90,50 @@ def fit_masked_model(docs: DataFrame, training: Training = Training()) -> Masked
     """
     part = F.pmod(F.xxhash64("doc_id", F.lit(training.seed)), training.passes_per_epoch)
     texts = docs.select(part.alias("part"), readable(F.col("text")).alias("text"))
-    model = _untrained(*_vocabulary(texts, training.vocabulary), training)
+    words, counts, rare_words = _vocabulary(texts, training.common_words)
+    model = _untrained(words, counts, training)
     for number in range(training.epochs * training.passes_per_epoch):
         chosen = texts.where(F.col("part") == number % training.passes_per_epoch)
         learn = partial(_learn, model, training, number)
         sums = sum_over_tasks(chosen, learn, len(model.weights) + 1)
         change = sums[:-1] / (_FIXED_POINT * max(sums[-1], 1))
         model = replace(model, weights=model.weights + change.astype(np.float32))
-    return model
+    return MaskedModel(model, rare_words)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Add ``n_tokens``, their summed ``log_likelihood``, and the ``perplexity`` per token.
 
-    Every word of a text is scored, however long it is, and nothing is shuffled. A text that is null
-    or has no words has 0 tokens, a likelihood of 0 and a null perplexity. Equal texts get equal
-    scores, up to rounding. Columns with the names of the results are replaced.
-    """
-
-    def score(texts: pa.Array) -> pa.Array:
-        return _score(model, texts)
+    Every word of a text is scored, however long it is, and one that the model has never seen counts
+    as seen once. Of the words, only the hashes of rare ones are shuffled, to meet their counts.
 
-    scored = F.arrow_udf(score, "n_tokens long, log_likelihood double")(readable(F.col("text")))
-    return docs.withColumns(
-        {
-            "n_tokens": scored.n_tokens,
-            "log_likelihood": scored.log_likelihood,
-            "perplexity": F.exp(-F.try_divide(scored.log_likelihood, scored.n_tokens)),
-        }
-    )
-
-
-def _vocabulary(texts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """The commonest words; their counts, followed by that of all others; how many others there are.
+    A text that is null or has no words has 0 tokens, a likelihood of 0 and a null perplexity. Equal
+    texts get equal scores, up to rounding. See :mod:`cupel.llm.documents` for repeated rows, null
+    ids and clashing names; no documents give no rows.
+    """
+    score = partial(_score, model.predictor)
+    with temporary_tables() as store:
+        scores = keyed_texts(docs).mapInArrow(score, from_arrow_schema(_SCORES))
+        scores = store(scores.dropDuplicates(KEY))
+        # Tasks score each rare word as if seen once. One seen n times is n times as likely.
+        held = scores.select(*KEY, F.explode("rare_words").alias("word"))
+        counted = lookup(held, model.rare_words, ["word"], "inner")
+        gains = counted.groupBy(*KEY).agg(F.sum(F.log("count")).alias("gain"))
+        summed = scores.join(gains, KEY, "left").withColumn("total", F.expr("base + nvl(gain, 0)"))
+        findings = materialize(summed.select(*KEY, "n_tokens", "total"))
+    results = {
+        "n_tokens": "n_tokens",
+        "log_likelihood": "total",
+        "perplexity": "exp(-try_divide(total, n_tokens))",
+    }
+    return annotate(docs, findings, results)
+
+
+def _vocabulary(texts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, DataFrame]:
+    """The common words; their counts, followed by that of all others; the table of rare words.
 
     The least count is chosen from a histogram of at most 1,024 rows, so that no more than ``most``
-    words are fetched. Words of about that count are all taken or all left out.
+    words are fetched. Words of about that count are all common or all rare.
     """
     with temporary_tables() as store:
         counts = texts.mapInArrow(_count_words, "word long, count long").groupBy("word")
@@ -113,11 +141,12 @@ def _vocabulary(texts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, in
         counts = counts.withColumn("band", F.floor(16 * F.log2("count")))
         bands = counts.groupBy("band").agg(F.count("*"), F.sum("count")).collect()
         band, kinds, tokens = np.array(sorted(bands, reverse=True), np.int64).reshape(-1, 3).T
-        taken = band[np.cumsum(kinds) <= most].tolist()
-        known = counts.where(F.col("band").isin(taken)).toArrow()
-    known = known.sort_by([("count", "descending"), ("word", "ascending")])
-    words, counts = known["word"].to_numpy().view(np.uint64), known["count"].to_numpy()
-    return words, np.r_[counts, tokens.sum() - counts.sum()], kinds.sum() - len(words)
+        is_common = F.col("band").isin(band[np.cumsum(kinds) <= most].tolist())
+        common = counts.where(is_common).toArrow()
+        rare = materialize(counts.where(~is_common).where("count > 1").select("word", "count"))
+    common = common.sort_by([("count", "descending"), ("word", "ascending")])
+    words, counts = common["word"].to_numpy().view(np.uint64), common["count"].to_numpy()
+    return words, np.r_[counts, tokens.sum() - counts.sum()], rare
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -127,9 +156,7 @@ def _count_words(batches: Batches) -> Batches:
         yield pa.record_batch({"word": words, "count": counts})
 
 
-def _untrained(
-    words: np.ndarray, counts: np.ndarray, other_words: int, training: Training
-) -> MaskedModel:
+def _untrained(words: np.ndarray, counts: np.ndarray, training: Training) -> Predictor:
     """The model that predicts each word by its frequency alone."""
     # One more of the other words stands for those that the corpus has not shown.
     counts, classes = np.r_[counts[:-1], counts[-1] + 1], np.zeros(len(counts), np.intp)
@@ -140,8 +167,7 @@ def _untrained(
         classes[start:] += 1
 
     class_counts = np.bincount(classes, counts, training.classes)
-    log_shares = np.log(counts / class_counts[classes])
-    log_shares[-1] -= np.log(other_words + 1)
+    log_shares = np.log(np.r_[counts[:-1], 1] / class_counts[classes])
     # Symbol 0 is the edge of a text; then come the classes, and then the embedded words.
     embedded = min(training.embedded_words, len(words))
     symbols = 1 + np.r_[training.classes + np.arange(embedded), classes[embedded:]]
@@ -153,11 +179,11 @@ def _untrained(
         classes=training.classes,
     )
     weights = network.initial_weights(class_counts / class_counts.sum(), training.seed)
-    return MaskedModel(words, symbols, classes, log_shares, network, weights)
+    return Predictor(words, symbols, classes, log_shares, network, weights)
 
 
 def _windows(
-    model: MaskedModel, words: Words, entries: np.ndarray, places: np.ndarray, size: int
+    model: Predictor, words: Words, entries: np.ndarray, places: np.ndarray, size: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The contexts and the classes of the words at these places, ``size`` at a time."""
     reach = model.network.context // 2
@@ -170,7 +196,7 @@ def _windows(
         yield symbols[spots[chosen, None] + around], model.classes[entries[chosen]]
 
 
-def _learn(model: MaskedModel, training: Training, pass_no: int, batches: Batches) -> np.ndarray:
+def _learn(model: Predictor, training: Training, pass_no: int, batches: Batches) -> np.ndarray:
     """How a partition changes the weights, times its examples; and the number of those."""
     known, random = pd.Index(model.words), np.random.default_rng([training.seed, pass_no])
 
@@ -186,15 +212,17 @@ def _learn(model: MaskedModel, training: Training, pass_no: int, batches: Batche
     return np.r_[np.rint((weights - model.weights) * _FIXED_POINT).astype(np.int64) * seen, seen]
 
 
-def _score(model: MaskedModel, texts: pa.Array) -> pa.Array:
+def _score(model: Predictor, batches: Batches) -> Batches:
     known = pd.Index(model.words)
-    tokens, likelihoods = np.zeros(len(texts), np.int64), np.zeros(len(texts))
-    for rows in slices(texts):
-        words = exact_words(texts[rows])
+    for batch in small_batches(batches):
+        words = exact_words(batch["text"])
         entries = known.get_indexer(words.hashes)
         windows = _windows(model, words, entries, np.arange(len(entries)), _SCORED_AT_ONCE)
-        of_class = [model.network.log_probabilities(model.weights, *batch) for batch in windows]
+        of_class = [model.network.log_probabilities(model.weights, *some) for some in windows]
         of_word = np.concatenate([np.empty(0), *of_class]) + model.log_shares[entries]
-        tokens[rows] = np.diff(words.bounds)
-        likelihoods[rows] = np.bincount(words.text_no, of_word, len(words.bounds) - 1)
-    return pa.StructArray.from_arrays([tokens, likelihoods], ["n_tokens", "log_likelihood"])
+        base = np.bincount(words.text_no, of_word, len(batch))
+        rare = np.flatnonzero(entries < 0)
+        bounds = np.searchsorted(rare, words.bounds)
+        rare_words = pa.ListArray.from_arrays(bounds, words.hashes[rare].view(np.int64))
+        keys = batch.select(KEY).columns
+        yield pa.record_batch([*keys, np.diff(words.bounds), base, rare_words], _SCORES)

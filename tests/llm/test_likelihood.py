@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -7,7 +8,7 @@ import pytest
 from cupel.llm.likelihood import Training, fit_masked_model, score_documents
 from cupel.llm.window_network import WindowNetwork
 from cupel.llm.words import exact_words
-from tests.llm.corpus import by_id, documents
+from tests.llm.corpus import by_id, documents, words_of
 
 
 def counting(chance: random.Random, words: int) -> list[str]:
@@ -20,7 +21,7 @@ def counting(chance: random.Random, words: int) -> list[str]:
 def model(spark):
     chance = random.Random(1)
     docs = documents(spark, [" ".join([*counting(chance, 400), f"rare{n}"]) for n in range(600)])
-    return fit_masked_model(docs, Training(vocabulary=100, epochs=2))
+    return fit_masked_model(docs, Training(common_words=100, epochs=2))
 
 
 def test_held_out_text_scores_far_better_than_its_words_shuffled(spark, model):
@@ -35,16 +36,17 @@ def test_held_out_text_scores_far_better_than_its_words_shuffled(spark, model):
 
 def test_a_score_is_the_sum_over_words_that_are_hidden_one_at_a_time(spark, model):
     texts = ["W1, w2 unseen w5 w6 w8!", "w3", " \n", None]
-    known, expected = model.words.tolist(), []
+    predictor = model.predictor
+    known, expected = predictor.words.tolist(), []
     for text in texts:
         hashes = exact_words(pa.array([text or ""])).hashes.tolist()
         entries = [known.index(word) if word in known else -1 for word in hashes]
-        symbols, total = [0, 0, *model.symbols[entries], 0, 0], 0
+        symbols, total = [0, 0, *predictor.symbols[entries], 0, 0], 0
         for n, entry in enumerate(entries):
             context = np.array([symbols[n : n + 2] + symbols[n + 3 : n + 5]])
-            hidden = model.classes[[entry]]
-            (chance,) = model.network.log_probabilities(model.weights, context, hidden)
-            total += chance + model.log_shares[entry]
+            hidden = predictor.classes[[entry]]
+            (chance,) = predictor.network.log_probabilities(predictor.weights, context, hidden)
+            total += chance + predictor.log_shares[entry]
         expected.append((len(entries), pytest.approx(total, rel=1e-4)))
     scored = score_documents(documents(spark, texts), model)
     assert by_id(scored, "n_tokens", "log_likelihood") == expected
@@ -52,15 +54,32 @@ def test_a_score_is_the_sum_over_words_that_are_hidden_one_at_a_time(spark, mode
 
 
 def test_the_probabilities_of_all_words_add_up_to_one(model):
-    assert len(model.words) == 30
-    contexts = np.tile(model.symbols[:4], (31, 1))
-    chances = np.exp(
-        model.network.log_probabilities(model.weights, contexts, model.classes) + model.log_shares
-    )
+    predictor = model.predictor
+    assert len(predictor.words) == 30
+    contexts = np.tile(predictor.symbols[:4], (31, 1))
+    of_class = predictor.network.log_probabilities(predictor.weights, contexts, predictor.classes)
+    chances = np.exp(of_class + predictor.log_shares)
     # The last entry stands for each of the 600 rare words, and for one that was never seen.
     assert chances[:-1].sum() + 601 * chances[-1] == pytest.approx(1, abs=1e-4)
 
 
+@pytest.mark.parametrize("common_words", [0, 5, 1000])
+def test_each_word_is_scored_by_its_own_count_however_few_the_tasks_hold(
+    spark, either_plan, common_words
+):
+    texts = [" ".join(f"w{number}" for number in range(1, n + 1)) for n in range(41)]
+    counts = Counter(word for text in texts for word in words_of(text))
+    untrained = Training(common_words=common_words, epochs=0)
+    by_counts = fit_masked_model(documents(spark, texts), untrained)
+
+    asked = [*counts, "unseen", "w1 w30 unseen w30 w40", None]
+    scores = by_id(score_documents(documents(spark, asked), by_counts), "log_likelihood")
+    seen = [np.array([counts.get(word, 1) for word in words_of(text)]) for text in asked]
+    expected = [np.log(times / (counts.total() + 1)).sum() for times in seen]
+    assert scores == pytest.approx(expected, rel=1e-5)
+    assert np.exp(scores[:41]).sum() == pytest.approx(1, rel=1e-5)
+
+
 def test_the_gradient_equals_finite_differences():
     random = np.random.default_rng(3)
     network = WindowNetwork(symbols=5, context=2, embedding=3, hidden=4, classes=3)
