@@ -78,7 +78,7 @@ def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_removals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut every line that is within two edits of an earlier one, and return the texts left."""
+    """Cut every line within one edit per 20 characters of an earlier one; return the texts left."""
     shortened = remove_similar_lines(read_table(spark, data_dir, "documents"))
     return shortened.select("doc_id", "n_copied_lines", "n_edited_lines", "removed_lines", "text")
 

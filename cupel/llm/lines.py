@@ -1,46 +1,54 @@
 """Removes lines that repeat an earlier line of the corpus up to a few edits.
 
-Cut into k + 1 segments, a line keeps one of them intact under any k edits, close to its old place.
-So each line is indexed by its length and its segments, and probes that index with the few of its
-substrings that could be a segment of a line that is as long or a little shorter (Li et al.,
-"Pass-Join", 2011). Only hashes are shuffled for that. The lines that do meet are then fetched, and
-compared by a banded bit-parallel edit distance.
+Cut into k + 1 segments, a line keeps one of them intact under any k edits, close to its old place
+(Li et al., "Pass-Join", 2011). As k grows with the line, probing for every length and shift would
+take k^3 keys. So a segment is indexed by its minimizer, the n-gram with the least hash, together
+with a band of lengths and a zone of places. A line probes with the minimizers of all its windows,
+which include that of any segment it holds. Only hashes are shuffled for that. The lines that do
+meet are sifted by their letter counts, and then compared by a banded bit-parallel edit distance.
 
 A template can give a million different lines the same segment. Such a crowd is divided again by the
-rarest character n-grams of its lines, of which any two close lines must share one.
+rarest character n-grams of its lines, of which any two close lines must share some.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
+from itertools import count, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.batches import Batches, slices, whole_groups
+from cupel.llm.batches import Batches, begins_run, rows_of, runs, small_batches, whole_groups
 from cupel.llm.census import records_with_shared_keys
 from cupel.llm.documents import KEY, WORD, annotate, keyed_texts, without_lines
 from cupel.llm.spreading import in_cells
 from cupel.llm.words import STEP, scrambled
 from cupel.operators.joins import lookup, stack
-from cupel.operators.ranking import top_per_key
 from cupel.sources.scratch import materialize, temporary_tables
 
 _SEGMENT = np.dtype([("key", "<i8"), ("line", "<i8"), ("indexed", "?")])
-_STEP_BACK = np.uint64(pow(int(STEP), -1, 1 << 64))
-_COMPARED_ROWS = 2000
-_GRAM_CHARACTERS = 4
+# No string in Spark is longer.
+_LONGEST = 2**31 - 1
+_COMPARED_ROWS = 20_000
+_LETTER_GROUPS = 64
+# The keys outweigh the text, so the bands take turns, and only one turn's keys are on disk.
+_TURNS = 5
+# In a block of more lines than this, each first tries one of so many lines before it.
+_NEIGHBOURS = 8
+# Lines that allow no more edits than this may have too few rare n-grams to be told apart by one.
+_FEW_EDITS = 3
 
 
 @dataclass(frozen=True)
 class Tolerance:
     """Two lines may differ by one edit per ``characters_per_edit`` characters of the shorter one,
-    and by ``max_edits`` at most. An edit inserts, deletes or replaces one code point."""
+    up to ``max_edits`` if that is given. An edit inserts, deletes or replaces one code point."""
 
-    max_edits: int = 2
+    max_edits: int = _LONGEST
     characters_per_edit: int = 20
 
     def __post_init__(self):
@@ -51,6 +59,16 @@ class Tolerance:
         return np.minimum(lengths // self.characters_per_edit, self.max_edits)
 
 
+class _Band(NamedTuple):
+    """The lines of ``least`` to ``most`` characters, which probe for partners no longer."""
+
+    least: int
+    most: int
+    shortest: int  # the length of the shortest partner
+    window: int  # no segment of a partner is shorter
+    zone: int  # this many places in a row count as one
+
+
 def remove_similar_lines(
     docs: DataFrame, tolerance: Tolerance = Tolerance(), *, cell_rows: int = 1000
 ) -> DataFrame:
@@ -71,18 +89,14 @@ def remove_similar_lines(
     place = F.struct(*KEY, "line_no")
 
     with temporary_tables() as store:
-        segments = partial(_segments, tolerance)
-        meetings = store(records_with_shared_keys(lines.select("line", "text"), segments, _SEGMENT))
+        with temporary_tables() as briefly:
+            meetings = [briefly(_meetings(lines, tolerance, bands)) for bands in _turns(tolerance)]
+            blocks = store(_blocks(stack(*meetings)))
         places = store(lines.drop("text"))
         firsts = store(places.groupBy("line").agg(F.min(place).alias("first")))
-        members = store(_with_texts(_with_sizes(store(meetings.distinct())), firsts, texts))
-        edited = store(
-            _cells(members, tolerance, cell_rows, store)
-            .repartition("cell")
-            .sortWithinPartitions("cell", "first")
-            .mapInArrow(partial(_edited_lines, tolerance), "line long")
-            .distinct()
-        )
+        with temporary_tables() as briefly:
+            members = briefly(_with_texts(blocks, firsts, texts))
+            edited = store(_edited_lines(blocks, members, tolerance, cell_rows, briefly))
         verdicts = firsts.join(edited.withColumn("edited", F.lit(True)), "line", "left")
         judged = lookup(places, verdicts, ["line"]).withColumn("copied", place != F.col("first"))
         removed = judged.where("copied OR edited").groupBy(*KEY)
@@ -115,12 +129,16 @@ def within_edits(first: np.ndarray, second: np.ndarray, limit: int) -> bool:
         if not len(unequal):
             return True
         longer, shorter = longer[unequal[0] :][::-1], shorter[unequal[0] :][::-1]
+    if len(longer) <= limit:
+        return True
 
-    width, rows = 2 * limit + 1, [None] * limit + longer.tolist()
-    band, falls = (1 << width) - 1, (1 << limit) - 1
+    band, falls, places = (1 << 2 * limit + 1) - 1, (1 << limit) - 1, {}
     rises, distance = band & ~falls, surplus
     for column, letter in enumerate(shorter.tolist()):
-        equal = sum((row == letter) << bit for bit, row in enumerate(rows[column : column + width]))
+        if letter not in places:
+            bits = np.packbits(longer == letter, bitorder="little")
+            places[letter] = int.from_bytes(bits.tobytes(), "little") << limit
+        equal = places[letter] >> column & band
         level = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
         distance += not level >> (limit + surplus) & 1
         if distance > limit:
@@ -130,131 +148,275 @@ def within_edits(first: np.ndarray, second: np.ndarray, limit: int) -> bool:
     return True
 
 
-def _with_sizes(meetings: DataFrame) -> DataFrame:
-    """The rows whose ``key`` brings an indexed line and another together, with its counts."""
+def _bands(tolerance: Tolerance) -> Iterator[_Band]:
+    """Bands for all lengths that allow an edit, each about twice as wide as its edits."""
+    least = step = tolerance.characters_per_edit
+    while least <= _LONGEST:
+        most = least + max(2 * (least // step), least // 10)
+        shortest = max(least - int(tolerance.edits(least)), step)
+        fewest = max(int(tolerance.edits(shortest)), 1)
+        window = step * fewest // (fewest + 1)
+        yield _Band(least, most, shortest, window, int(tolerance.edits(most)) + 1)
+        least = most + 1
+
+
+def _turns(tolerance: Tolerance) -> list[list[_Band]]:
+    bands = list(_bands(tolerance))
+    return [bands[turn::_TURNS] for turn in range(_TURNS)]
+
+
+def _meetings(lines: DataFrame, tolerance: Tolerance, bands: list[_Band]) -> DataFrame:
+    """Each ``line`` with each ``key`` that it shares in these bands, ``indexed`` or not."""
+    ranges = " OR ".join(f"size BETWEEN {band.shortest} AND {band.most}" for band in bands)
+    # As a generated column it is computed once, where a plain one would be copied into the filter.
+    sized = lines.withColumn("size", F.explode(F.array(F.length("text"))))
+    chosen = sized.where(ranges or "false").select("line", "text", "size")
+    shared = records_with_shared_keys(chosen, partial(_segments, tolerance, bands), _SEGMENT)
+    return shared.groupBy("key", "line").agg(F.max("indexed").alias("indexed"))
+
+
+def _blocks(meetings: DataFrame) -> DataFrame:
+    """Each ``line`` with the ``key`` and the size of each block in which it meets a segment.
+
+    Close lines share most of their segments, so of the keys with the same lines only one is kept.
+    """
     sizes = meetings.groupBy("key").agg(
-        F.count_if("indexed").alias("n_indexed"), F.count("*").alias("n_probing")
+        F.max("indexed").alias("indexed"),
+        F.count("*").alias("n_lines"),
+        F.bit_xor(F.xxhash64("line")).alias("lines"),
     )
-    return lookup(meetings, sizes.where("n_indexed > 0 AND n_probing > 1"), ["key"], "inner")
+    distinct = sizes.where("indexed AND n_lines > 1").groupBy("lines", "n_lines")
+    distinct = distinct.agg(F.min("key").alias("key")).drop("lines")
+    return lookup(meetings.drop("indexed"), distinct, ["key"], "inner")
 
 
-def _with_texts(meetings: DataFrame, firsts: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each ``line`` with its ``meetings``, and its ``text`` as fetched from its ``first`` place."""
-    meeting = F.struct("key", "indexed", "n_indexed", "n_probing")
-    wanted = meetings.groupBy("line").agg(F.collect_list(meeting).alias("meetings"))
-    wanted = wanted.join(firsts, "line").groupBy("first.id", "first.variant")
-    wanted = wanted.agg(F.collect_list(F.struct("line", "first", "meetings")).alias("wanted"))
+def _with_texts(blocks: DataFrame, firsts: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each ``line`` with the ``text`` from its ``first`` place, its ``size`` and its ``sketch``."""
+    wanted = firsts.join(blocks.select("line").distinct(), "line")
+    wanted = wanted.groupBy("first.id", "first.variant")
+    wanted = wanted.agg(F.collect_list(F.struct("line", "first")).alias("wanted"))
     fetched = """transform(array(split(text, '\\n')), lines -> transform(wanted, one ->
-        struct(one.line, one.first, one.meetings, lines[one.first.line_no])))[0]"""
+        struct(one.line, one.first, lines[one.first.line_no])))[0]"""
     found = texts.join(wanted, KEY).dropDuplicates(KEY).select(F.inline(F.expr(fetched)))
-    return found.toDF("line", "first", "meetings", "text")
+    found = found.toDF("line", "first", "text")
+    return found.mapInArrow(_sketched, f"{found.schema.toDDL()}, size long, sketch binary")
+
+
+def _edited_lines(
+    blocks: DataFrame, members: DataFrame, tolerance: Tolerance, cell_rows: int, store: Callable
+) -> DataFrame:
+    """The lines that are close to an earlier line of one of their blocks.
+
+    Trying one neighbour settles most of a group of close lines without listing its pairs. Only the
+    lines that this leaves open look at all others.
+    """
+    rows = store(blocks.join(members.drop("text"), "line"))
+    part = F.pmod("line", F.ceil(F.col("n_lines") / cell_rows))
+    roles = {"cell": F.xxhash64("key", part), "indexed": F.lit(True), "probes": F.lit(True)}
+    large = rows.where(F.col("n_lines") > _NEIGHBOURS).withColumns(roles)
+    likeliest = _candidates(large, tolerance, _NEIGHBOURS).groupBy("line")
+    likeliest = likeliest.agg(F.min_by("other", "gap").alias("other"))
+    settled = store(_verified(store(likeliest), members, tolerance))
+
+    rows = rows.join(settled.withColumn("probes", F.lit(False)), "line", "left")
+    rows = rows.fillna({"probes": True}).drop("n_lines")
+    cells = _cells(rows, members, tolerance, cell_rows, store)
+    pairs = store(_candidates(cells, tolerance, None).select("line", "other").distinct())
+    return stack(settled, _verified(pairs, members, tolerance)).distinct()
+
+
+def _sizes(rows: DataFrame) -> DataFrame:
+    """The counts of each ``key`` that brings a probing line and another together."""
+    sizes = rows.groupBy("key").agg(
+        F.count("*").alias("n_indexed"), F.count_if("probes").alias("n_probing")
+    )
+    return sizes.where("n_indexed > 1 AND n_probing > 0")
 
 
-def _cells(members: DataFrame, tolerance: Tolerance, cell_rows: int, store: Callable) -> DataFrame:
+def _cells(
+    rows: DataFrame, members: DataFrame, tolerance: Tolerance, cell_rows: int, store: Callable
+) -> DataFrame:
     """One row for each line in each ``cell`` in which it is to be compared with others."""
-    rows = members.select("line", "first", "text", F.inline("meetings"))
-    crowded = members.where(F.array_max("meetings.n_probing") > cell_rows)
-    if not crowded.isEmpty():
-        in_crowd = F.col("n_probing") > cell_rows
-        divided = rows.where(in_crowd).join(store(_rarest_grams(crowded, tolerance)), "line")
-        divided = divided.withColumn("key", F.xxhash64("key", "gram"))
-        divided = _with_sizes(divided.drop("gram", "n_indexed", "n_probing"))
-        rows = stack(rows.where(~in_crowd), divided)
-    return in_cells(rows.withColumn("probes", F.lit(True)), "key", "line", cell_rows)
+    sizes, in_crowd = store(_sizes(rows)), F.col("n_probing") > cell_rows
+    rows = lookup(rows, sizes, ["key"], "inner")
+    if not sizes.where(in_crowd).isEmpty():
+        rows = store(_outermost(store(rows), in_crowd))
+        crowded = members.join(rows.where(in_crowd), "line", "semi")
+        divided = rows.where(in_crowd).join(store(_marks(crowded, tolerance)), "line")
+        divided = divided.withColumn("key", F.xxhash64("key", "mark"))
+        divided = store(divided.drop("mark", "n_indexed", "n_probing"))
+        rows = stack(rows.where(~in_crowd), lookup(divided, _sizes(divided), ["key"], "inner"))
+    return in_cells(rows.withColumn("indexed", F.lit(True)), "key", "line", cell_rows)
+
+
+def _outermost(rows: DataFrame, in_crowd: Column) -> DataFrame:
+    """Without the blocks whose lines all have the same largest crowd, and meet there anyway."""
+    homes = rows.where(in_crowd).groupBy("line")
+    homes = homes.agg(F.max(F.struct("n_indexed", "key"))["key"].alias("home"))
+    housed = rows.join(homes, "line", "left").selectExpr("key", "nvl(home, key) AS home")
+    inner = F.expr("min(home) = max(home) AND min(home) != key").alias("is_inner")
+    return lookup(rows, housed.groupBy("key").agg(inner).where("is_inner"), ["key"], "anti")
+
+
+def _marks(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Each ``line`` with some marks, of which it shares one with every line close to it."""
+    edits = F.expr(f"int(least(size DIV {tolerance.characters_per_edit}, {tolerance.max_edits}))")
+    border = (_FEW_EDITS + 1) * tolerance.characters_per_edit
+    # A line just above the border can be the partner of one below it.
+    short = lines.where(F.col("size") < border + _FEW_EDITS)
+    return stack(
+        _rarest_grams(short, F.least(edits, F.lit(_FEW_EDITS)), characters=2, together=3),
+        _rarest_grams(lines.where(F.col("size") >= border), edits, characters=4, together=1),
+    )
 
 
-def _rarest_grams(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """For each ``line``, one more of its rarest n-grams than the edits can destroy.
+def _rarest_grams(lines: DataFrame, edits: Column, characters: int, together: int) -> DataFrame:
+    """A ``mark`` for every choice of ``together`` among the rarest n-grams of each ``line``.
 
-    The empty n-gram is one of every line's, so that even very short lines have one in common.
+    These are that many more than its edits can destroy. As many fillers count as n-grams of every
+    line, so that even very short lines have enough in common.
     """
-    grams = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{_GRAM_CHARACTERS}}}))."))
-    held = lines.select("line", F.explode(F.array_union(grams, F.array(F.lit("")))).alias("gram"))
-    counted = lookup(held, held.groupBy("gram").count(), ["gram"])
-    wanted = _GRAM_CHARACTERS * tolerance.max_edits + 1
-    return top_per_key(counted, ["line"], ["count", "gram"], wanted, "place").select("line", "gram")
+    grams = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{characters}}}))."))
+    grams = F.array_union(grams, F.lit(["\n" * number for number in range(together)]))
+    wanted = (characters * edits + together).alias("wanted")
+    held = lines.select("line", wanted, F.explode(grams).alias("gram"))
+    counted = lookup(held, held.groupBy("gram").count(), ["gram"]).groupBy("line", "wanted")
+    ranked = counted.agg(F.sort_array(F.collect_list(F.struct("count", "gram"))).alias("ranked"))
+    marks = ranked.selectExpr("line", "ranked.gram AS grams", "wanted", "0L AS mark", "-1 AS place")
+    for left in range(together, 0, -1):
+        places = F.expr(f"sequence(place + 1, least(wanted, size(grams)) - {left})")
+        marks = marks.withColumn("place", F.explode(places))
+        marks = marks.withColumn("mark", F.expr("xxhash64(mark, grams[place])"))
+    return marks.select("line", "mark")
+
+
+def _candidates(cells: DataFrame, tolerance: Tolerance, reach: int | None) -> DataFrame:
+    """Each ``line`` with each earlier ``other`` that may be close, at most ``reach`` rows back."""
+    return (
+        cells.select("cell", "first", "line", "size", "sketch", "indexed", "probes")
+        .repartition("cell")
+        .sortWithinPartitions("cell", "first")
+        .drop("first")
+        .mapInArrow(partial(_sift_cells, tolerance, reach), "line long, other long, gap long")
+    )
+
+
+def _verified(pairs: DataFrame, members: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Each ``line`` that is close to one of its ``other`` lines."""
+    for end in ("other", "line"):
+        pairs = lookup(pairs, members.select("line", "text").toDF(end, f"of_{end}"), [end], "inner")
+    return pairs.mapInArrow(partial(_compare_pairs, tolerance), "line long")
 
 
 def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The code points of all the texts, and the start and the length of each text among them."""
     strings = texts.to_pylist()
     lengths = np.fromiter(map(len, strings), np.int64, len(strings))
-    letters = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4")
-    return letters, np.cumsum(lengths) - lengths, lengths
-
-
-def _probe_plan(max_edits: int) -> Iterator[tuple[int, int, int, int]]:
-    """Every way in which a line can hold a segment of a partner that is no longer than itself.
-
-    Gives the partner's allowed edits, how much shorter it is, the segment's number and its shift.
-    Some segment n is intact with at most n edits before it and the rest after it, which bounds
-    the shift from both ends of the line.
-    """
-    for edits in range(1, max_edits + 1):
-        for shorter_by in range(edits + 1):
-            for number in range(edits + 1):
-                least = max(-number, shorter_by - (edits - number))
-                most = min(number, shorter_by + (edits - number))
-                for shift in range(least, most + 1):
-                    yield edits, shorter_by, number, shift
+    return _letters("".join(strings)), np.cumsum(lengths) - lengths, lengths
 
 
-def _segments(tolerance: Tolerance, batch: pa.RecordBatch) -> np.ndarray:
+def _segments(tolerance: Tolerance, bands: list[_Band], batch: pa.RecordBatch) -> np.ndarray:
     """The keys under which each line is indexed, and those with which it only probes."""
-    letters, starts, lengths = _code_points(batch["text"])
-    # The hash of any substring is the difference of two prefix sums, scaled back to its start.
-    sums = np.zeros(len(letters) + 1, np.uint64)
-    np.cumsum(letters * np.cumprod(np.full(len(letters), STEP)), out=sums[1:])
-    scale = np.cumprod(np.full(len(letters), _STEP_BACK))
-
-    found, hashes = [np.empty(0, _SEGMENT)], batch["line"].to_numpy()
-    for edits, shorter_by, number, shift in _probe_plan(tolerance.max_edits):
-        rows = np.flatnonzero(tolerance.edits(lengths - shorter_by) == edits)
-        length, origin = lengths[rows] - shorter_by, starts[rows] + shift
-        start, end = (origin + length * n // (edits + 1) for n in (number, number + 1))
-        slot = scrambled((length * (tolerance.max_edits + 1) + number).view(np.uint64))
-        records = np.empty(len(rows), _SEGMENT)
-        records["key"] = scrambled((sums[end] - sums[start]) * scale[start] + slot).view(np.int64)
-        records["line"], records["indexed"] = hashes[rows], shorter_by == shift == 0
-        found.append(records)
+    found, sizes = [np.empty(0, _SEGMENT)], batch["size"].to_numpy()
+    for band in bands:
+        inside = (sizes >= band.shortest) & (sizes <= band.most) & (tolerance.edits(sizes) > 0)
+        if inside.any():
+            found.extend(_band_keys(tolerance, band, batch.filter(inside)))
     return np.concatenate(found)
 
 
-def _edited_lines(tolerance: Tolerance, batches: Batches) -> Batches:
-    """The lines that are close to an earlier line of one of their cells.
-
-    Each line looks back one row at a time and stops at its first match, so no pairs are listed,
-    however many lines resemble each other.
-    """
+def _band_keys(tolerance: Tolerance, band: _Band, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    letters, starts, lengths = _code_points(batch["text"])
+    grams, minimizers = _minimizers(letters, band.window)
+
+    def records(rows: np.ndarray, spots: np.ndarray, zones: np.ndarray, indexed: bool):
+        made = np.empty(len(rows), _SEGMENT)
+        slots = (zones + (band.least << 32)).view(np.uint64)
+        made["key"] = scrambled(grams[spots] + slots).view(np.int64)
+        made["line"], made["indexed"] = batch["line"].to_numpy()[rows], indexed
+        return made
+
+    pieces = tolerance.edits(lengths) + 1
+    rows, number = np.repeat(np.arange(len(batch)), pieces), runs(np.zeros_like(pieces), pieces)
+    chosen = minimizers[starts[rows] + lengths[rows] * number // pieces[rows]]
+    # Some segment n is intact with at most n edits before it and the rest after it, which bounds
+    # its shift from both ends of the line.
+    place, after = chosen - starts[rows], pieces[rows] - 1 - number
+    least = np.maximum(-number, np.maximum(band.least - lengths[rows], 0) - after)
+    most = np.minimum(number, band.most - lengths[rows] + after)
+    first = (place + least) // band.zone
+    zones = np.maximum((place + most) // band.zone - first + 1, 0)
+    yield records(np.repeat(rows, zones), np.repeat(chosen, zones), runs(first, zones), True)
+
+    probing = lengths >= band.least
+    probed = np.zeros(len(letters), bool)
+    probed[minimizers[runs(starts[probing], lengths[probing] - band.window + 1)]] = True
+    probed[chosen] = False
+    spots = np.flatnonzero(probed)
+    held = np.diff(np.searchsorted(spots, starts), append=len(spots))
+    rows = np.repeat(np.arange(len(batch)), held)
+    yield records(rows, spots, (spots - starts[rows]) // band.zone, False)
+
+
+def _minimizers(letters: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the n-gram at each place, and the place of the least in each ``window``."""
+    choices = min(max(window // 3, 1), 256)
+    grams, covered, characters = letters * STEP, 1, window - choices + 1
+    while covered < characters:
+        more = min(covered, characters - covered)
+        head = grams[:-more]
+        grams, covered = ((head ^ head >> 29) + grams[more:] * np.uint64(3)) * STEP, covered + more
+    ranks, windows = (grams >> 32).astype(np.uint32) >> 8 << 8, len(letters) - window + 1
+    least = ranks[:windows].copy()
+    for offset in range(1, choices):
+        np.minimum(least, ranks[offset : offset + windows] | offset, out=least)
+    return grams, np.arange(windows) + (least & 0xFF)
+
+
+def _sketched(batches: Batches) -> Batches:
+    """Adds each line's length, and its number of letters in each of some groups, modulo 256."""
+    for batch in small_batches(batches):
+        letters, _, lengths = _code_points(batch["text"])
+        groups = np.repeat(np.arange(len(batch)) * _LETTER_GROUPS, lengths)
+        groups += letters % _LETTER_GROUPS
+        counts = np.bincount(groups, minlength=len(batch) * _LETTER_GROUPS).astype(np.uint8)
+        sketches = pa.array(counts.view(f"V{_LETTER_GROUPS}").tolist(), pa.binary())
+        yield batch.append_column("size", pa.array(lengths)).append_column("sketch", sketches)
+
+
+def _sift_cells(tolerance: Tolerance, reach: int | None, batches: Batches) -> Batches:
+    """An edit changes a line's length and its letter counts by two at most, all taken together."""
     for rows in whole_groups(batches, "cell", _COMPARED_ROWS):
-        texts, (cell, line) = rows["text"], (rows[name].to_numpy() for name in ("cell", "line"))
-        indexed, probes = (np.array(rows[name]) for name in ("indexed", "probes"))
-        parts = [_sketches(texts[part]) for part in slices(texts)]
-        lengths, sketches = map(np.concatenate, zip(*parts, strict=True))
-        edited, later = np.zeros(len(rows), bool), np.arange(len(rows))
-        for back in count(1):
-            later = later[(later >= back) & ~edited[later]]
-            later = later[cell[later - back] == cell[later]]
-            if not len(later):
+        cell, line, size = (rows[name].to_numpy() for name in ("cell", "line", "size"))
+        sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.int8)
+        sketches = sketches.reshape(-1, _LETTER_GROUPS)
+        indexed, leads = np.array(rows["indexed"]), begins_run(cell)
+        looking = np.flatnonzero(rows["probes"])
+        for back in islice(count(1), reach):
+            looking = looking[~leads[looking - back + 1]]
+            if not len(looking):
                 break
+            later = looking[indexed[looking - back]]
             earlier = later - back
-            limit = tolerance.edits(np.minimum(lengths[later], lengths[earlier]))
-            paired = (indexed[later] & probes[earlier]) | (probes[later] & indexed[earlier])
-            near = np.bitwise_count(sketches[later] ^ sketches[earlier]) <= 4 * limit
-            for pair in np.flatnonzero(paired & near & (line[later] != line[earlier])):
-                one, other = (_letters(texts[side[pair]].as_py()) for side in (later, earlier))
-                edited[later[pair]] = within_edits(one, other, int(limit[pair]))
-        yield pa.record_batch({"line": line[edited]})
+            gap = np.abs(sketches[later] - sketches[earlier]).view(np.uint8).sum(1, np.int64)
+            gap += np.abs(size[later] - size[earlier])
+            near = gap <= 2 * tolerance.edits(np.minimum(size[later], size[earlier]))
+            near &= line[later] != line[earlier]
+            if near.any():
+                found = [line[later[near]], line[earlier[near]], gap[near]]
+                yield pa.record_batch(found, ["line", "other", "gap"])
+
+
+def _compare_pairs(tolerance: Tolerance, batches: Batches) -> Batches:
+    for batch in batches:
+        edited = set()
+        for line, one, other in rows_of(batch, "line", "of_line", "of_other"):
+            if line not in edited:
+                limit = int(tolerance.edits(min(len(one), len(other))))
+                if within_edits(_letters(one), _letters(other), limit):
+                    edited.add(line)
+        yield pa.record_batch({"line": pa.array(edited, pa.int64())})
 
 
 def _letters(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
-
-
-def _sketches(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each line's length, and 64 parities of its letter pairs. An edit flips at most four."""
-    letters, starts, lengths = _code_points(texts)
-    bits = np.zeros(len(letters), np.uint64)
-    bits[1:] = np.uint64(1) << ((letters[:-1] * STEP + letters[1:]) * STEP >> 58)
-    bits[starts] = 0
-    return lengths, np.bitwise_xor.reduceat(bits, starts)

@@ -1,6 +1,9 @@
 import random
+from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -75,5 +78,73 @@ def test_a_crowd_of_lines_from_one_template_is_not_compared_pair_by_pair(spark,
     names.append(f"{names[0][:4]}!{names[0][4:8]}")
     texts = [f"This comment was written by {name} and has not been reviewed." for name in names]
     shortened = remove_similar_lines(documents(spark, texts))
-    assert by_id(shortened, "n_edited_lines") == [0] * 5000 + [1]
+    # These lines allow three edits, which leave at least six letters of a name in their order.
+    holders, expected = defaultdict(list), []
+    for name in names:
+        remains = set(combinations(name, 6))
+        expected.append(any(reachable(name, old, 3) for six in remains for old in holders[six]))
+        for six in remains:
+            holders[six].append(name)
+    assert by_id(shortened, "n_edited_lines") == expected
+    assert expected[-1]
     assert pairs[0] < 10 * len(texts)
+
+
+def distance(a: str, b: str) -> int:
+    """The edit distance, from the whole table."""
+    letters, steps = np.array(list(b)), np.arange(len(b) + 1)
+    row = steps
+    for letter in a:
+        row = np.r_[row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + (letters != letter))]
+        row = np.minimum.accumulate(row - steps) + steps
+    return row[-1]
+
+
+def test_a_long_line_may_differ_by_one_edit_per_twenty_characters(spark):
+    # The lines and their corruptions are made up for the test.
+    chance = random.Random(3)
+    words = prose(chance, 90).split(" ")
+    texts = [" ".join(words), " ".join([*words[:40], "REPLACED", *words[41:]])]
+    for size in (60, 163, 817, 20_000):
+        line = prose(chance, size)[:size]
+        texts.append(line)
+        for sign, edits in (("#", size // 20), ("%", size // 20 + 1)):
+            spoiled = {size * (2 * n + 1) // (2 * edits) for n in range(edits)}
+            texts.append("".join(sign if n in spoiled else old for n, old in enumerate(line)))
+    shortened = remove_similar_lines(documents(spark, texts))
+    assert by_id(shortened, "n_edited_lines") == [0, 1] + [0, 1, 0] * 4
+
+
+@pytest.mark.parametrize("cell_rows", [1000, 3])
+def test_the_removed_long_lines_equal_a_comparison_of_all_pairs(spark, cell_rows):
+    # The lines and their typing errors are made up for the test.
+    chance, texts, expected = random.Random(4), [], []
+    for size in (59, 78, 80, 82, 100, 160, 400):
+        stem = prose(chance, size)[:size]
+        group = [mistyped(chance, stem, chance.randrange(size // 12)) for _ in range(14)]
+        for number, line in enumerate(group):
+            close = (20 * distance(line, old) <= min(len(line), len(old)) for old in group[:number])
+            expected.append([0] * any(close))
+        texts += group
+    shortened = remove_similar_lines(documents(spark, texts), cell_rows=cell_rows)
+    assert by_id(shortened, "removed_lines") == expected
+
+
+@pytest.mark.parametrize("characters_per_edit", [2, 7, 20])
+def test_lines_that_use_up_their_edits_still_share_a_segment(characters_per_edit):
+    chance, tolerance = random.Random(5), Tolerance(characters_per_edit=characters_per_edit)
+    bands = [band for band in operator._bands(tolerance) if band.least < 1000]
+    for _ in range(500):
+        line = prose(chance, 200)[: chance.randint(characters_per_edit, 500)]
+        pieces, other = tolerance.edits(len(line)) + 1, list(line)
+        changes = chance.choice([["#"], ["#{}"], ["#", "#{}", "#{}", ""]])
+        # A made-up error spoils every segment but one.
+        for number in chance.sample(range(pieces), pieces - 1):
+            place = len(line) * (2 * number + 1) // (2 * pieces)
+            other[place] = chance.choice(changes).format(line[place])
+        texts = [line, "".join(other)]
+        if len(texts[1]) >= len(line):
+            batch = pa.record_batch({"line": [0, 1], "text": texts, "size": list(map(len, texts))})
+            keys = operator._segments(tolerance, bands, batch)
+            indexed = keys["key"][(keys["line"] == 0) & keys["indexed"]]
+            assert np.isin(indexed, keys["key"][keys["line"] == 1]).any()
