@@ -44,6 +44,10 @@ class QualityRules:
 
     max_texts_per_host: int = 20  # a line in more texts of one host is removed on that host
     max_texts_overall: int = 200  # a line in more texts of the corpus is removed everywhere
+    max_host_percent: float = 5  # as is one in more of a host's texts, on that host,
+    min_texts_per_host: int = 5  # provided that they are at least this many
+    max_overall_percent: float = 0.5  # and one in more of all texts, everywhere,
+    min_texts_overall: int = 10  # provided that they are at least this many
     min_words: int = 10  # both before and after lines are removed
     min_kept_percent: int = 30  # of the words, after lines are removed
     repeat_words: int = 5  # a run of this many words counts as repeated if a text has it twice
@@ -103,9 +107,16 @@ def _boilerplate(profiles: DataFrame, rules: QualityRules) -> DataFrame:
         held = texts.dropDuplicates([*scope, "content"]).withColumn("line", F.explode("lines"))
         return held.groupBy(*scope, "line").count()
 
-    everywhere = texts_per_line().where(F.col("count") > rules.max_texts_overall)
+    held, all_texts = F.col("count"), profiles.select("content").distinct().count()
+    wide = (held >= rules.min_texts_overall) & (100 * held > rules.max_overall_percent * all_texts)
+    everywhere = texts_per_line().where((held > rules.max_texts_overall) | wide)
     counts = lookup(texts_per_line("host"), everywhere.toDF("line", "overall"), ["line"])
-    frequent = (F.col("count") > rules.max_texts_per_host) | F.col("overall").isNotNull()
+    frequent = (held > rules.max_texts_per_host) | F.col("overall").isNotNull()
+
+    enough = held >= rules.min_texts_per_host
+    hosts = profiles.groupBy("host").agg(F.count_distinct("content").alias("texts"))
+    counts = lookup(counts.where(frequent | enough), hosts, ["host"])
+    frequent |= enough & (100 * held > rules.max_host_percent * F.col("texts"))
     return counts.where(frequent).select("host", "line")
 
 

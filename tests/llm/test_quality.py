@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
+
 from cupel.llm.quality import MEASURES, QualityRules, apply_quality_rules
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words_of
 from tests.support import plan_of
@@ -67,3 +69,25 @@ def test_texts_are_not_shuffled_for_the_verdicts_alone(spark, sample_data, confi
     plan = plan_of(judged.select("doc_id", "kept"))
     uses = [line for line in plan.splitlines() if "text#" in line]
     assert len(uses) == 2 and "xxhash64(text#" in uses[0] and uses[0].count("text#") == 1
+
+
+def test_a_small_host_loses_a_line_that_a_large_share_of_its_texts_have(spark):
+    chance, texts, sources, expected = random.Random(4), [], "", []
+    hosts = [("a", 5, 5, 1), ("b", 4, 4, 0), ("c", 99, 5, 1), ("d", 100, 5, 0)]
+    for host, pages, with_footer, removed in hosts:
+        footer = prose(chance, 6)
+        texts += [f"{prose(chance, 30)}\n{footer * (n < with_footer)}" for n in range(pages)]
+        expected += [removed * (n < with_footer) for n in range(pages)]
+        sources += host * pages
+    judged = apply_quality_rules(documents(spark, texts, sources))
+    assert by_id(judged, "n_removed_lines") == expected
+
+
+def test_the_boilerplate_of_the_sample_is_removed(spark, sample_data):
+    path = f"{sample_data}/documents.parquet"
+    texts = set(pq.read_table(path)["text"].to_pylist())
+    holders = Counter(line for text in texts for line in set(text.split("\n")) if words_of(line))
+    boilerplate = {line for line, count in holders.items() if count >= 10}
+    assert "Licensed under the Apache License, Version 2.0." in boilerplate
+    left = by_id(apply_quality_rules(spark.read.parquet(path)), "text")
+    assert not boilerplate & {line for text in left for line in text.split("\n")}
