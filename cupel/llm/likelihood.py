@@ -9,8 +9,13 @@ frequency class, in which the commonest words are alone, and the corpus counts g
 that class. Tasks hold the counts of the common words. Those of all others stay in a table that is
 joined, so every word has its own count however many there are. Tasks train on their own documents,
 and their weights are averaged between passes.
+
+As context, the commonest words have an embedding each. Every other word adds three embeddings,
+chosen by its hash, to that of its class (Svenstrup et al., "Hash Embeddings", 2017). Their tables
+grow with the root of the vocabulary, so that few words share two of them and hardly any all three.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from functools import partial
@@ -41,6 +46,7 @@ _SCORES = pa.schema(
 
 _STEP_EXAMPLES = 512
 _SCORED_AT_ONCE = 2048
+_HASHED_PAIRS_PER_WORD = 64
 # Changes of weights are added up as integers, so their order has no bearing on the sum.
 _FIXED_POINT = 1 << 16
 
@@ -50,7 +56,7 @@ class Training:
     """The size of the model, and how it is fitted."""
 
     common_words: int = 250_000  # tasks hold at most this many; all others form the last class
-    embedded_words: int = 4096  # as context, a rarer word stands for its class
+    embedded_words: int = 4096  # as context, a rarer word is its class and three hashed symbols
     classes: int = 64
     reach: int = 2  # words of context on each side
     embedding: int = 16
@@ -72,6 +78,14 @@ class Predictor:
     log_shares: np.ndarray = field(repr=False)  # within the class; the last is of a word seen once
     network: WindowNetwork
     weights: np.ndarray = field(repr=False)
+    hashed: int  # the network's last symbols are three tables of this size
+
+    def context_symbols(self, hashes: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """Four symbols for each word. One with an embedding of its own has that four times."""
+        own = self.symbols[entries][:, None]
+        thirds = (np.c_[hashes >> 42, hashes >> 21, hashes] & 0x1FFFFF).astype(np.intp)
+        picked = self.network.symbols - self.hashed * np.array([3, 2, 1]) + thirds % self.hashed
+        return np.c_[own, np.where(own > self.network.classes, own, picked)]
 
 
 class MaskedModel(NamedTuple):
@@ -90,8 +104,8 @@ def fit_masked_model(docs: DataFrame, training: Training = Training()) -> Masked
     """
     part = F.pmod(F.xxhash64("doc_id", F.lit(training.seed)), training.passes_per_epoch)
     texts = docs.select(part.alias("part"), readable(F.col("text")).alias("text"))
-    words, counts, rare_words = _vocabulary(texts, training.common_words)
-    model = _untrained(words, counts, training)
+    words, counts, distinct, rare_words = _vocabulary(texts, training.common_words)
+    model = _untrained(words, counts, distinct, training)
     for number in range(training.epochs * training.passes_per_epoch):
         chosen = texts.where(F.col("part") == number % training.passes_per_epoch)
         learn = partial(_learn, model, training, number)
@@ -129,8 +143,8 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     return annotate(docs, findings, results)
 
 
-def _vocabulary(texts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, DataFrame]:
-    """The common words; their counts, followed by that of all others; the table of rare words.
+def _vocabulary(texts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, int, DataFrame]:
+    """The common words; their counts, then that of all others; the vocabulary's size; rare words.
 
     The least count is chosen from a histogram of at most 1,024 rows, so that no more than ``most``
     words are fetched. Words of about that count are all common or all rare.
@@ -146,7 +160,7 @@ def _vocabulary(texts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, Da
         rare = materialize(counts.where(~is_common).where("count > 1").select("word", "count"))
     common = common.sort_by([("count", "descending"), ("word", "ascending")])
     words, counts = common["word"].to_numpy().view(np.uint64), common["count"].to_numpy()
-    return words, np.r_[counts, tokens.sum() - counts.sum()], rare
+    return words, np.r_[counts, tokens.sum() - counts.sum()], int(kinds.sum()), rare
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -156,7 +170,9 @@ def _count_words(batches: Batches) -> Batches:
         yield pa.record_batch({"word": words, "count": counts})
 
 
-def _untrained(words: np.ndarray, counts: np.ndarray, training: Training) -> Predictor:
+def _untrained(
+    words: np.ndarray, counts: np.ndarray, distinct: int, training: Training
+) -> Predictor:
     """The model that predicts each word by its frequency alone."""
     # One more of the other words stands for those that the corpus has not shown.
     counts, classes = np.r_[counts[:-1], counts[-1] + 1], np.zeros(len(counts), np.intp)
@@ -168,18 +184,19 @@ def _untrained(words: np.ndarray, counts: np.ndarray, training: Training) -> Pre
 
     class_counts = np.bincount(classes, counts, training.classes)
     log_shares = np.log(np.r_[counts[:-1], 1] / class_counts[classes])
-    # Symbol 0 is the edge of a text; then come the classes, and then the embedded words.
+    # Symbol 0 is the edge of a text; then come the classes, the embedded words and the hashed ones.
     embedded = min(training.embedded_words, len(words))
     symbols = 1 + np.r_[training.classes + np.arange(embedded), classes[embedded:]]
+    hashed = math.isqrt(_HASHED_PAIRS_PER_WORD * (distinct - embedded)) + 1
     network = WindowNetwork(
-        symbols=1 + training.classes + embedded,
+        symbols=1 + training.classes + embedded + 3 * hashed,
         context=2 * training.reach,
         embedding=training.embedding,
         hidden=training.hidden,
         classes=training.classes,
     )
     weights = network.initial_weights(class_counts / class_counts.sum(), training.seed)
-    return Predictor(words, symbols, classes, log_shares, network, weights)
+    return Predictor(words, symbols, classes, log_shares, network, weights, hashed)
 
 
 def _windows(
@@ -189,8 +206,8 @@ def _windows(
     reach = model.network.context // 2
     around = np.r_[-reach:0, 1 : reach + 1]
     spots = np.arange(len(entries)) + reach * (words.text_no + 1)
-    symbols = np.zeros(len(entries) + reach * len(words.bounds), np.intp)
-    symbols[spots] = model.symbols[entries]
+    symbols = np.zeros((len(entries) + reach * len(words.bounds), 4), np.intp)
+    symbols[spots] = model.context_symbols(words.hashes, entries)
     for start in range(0, len(places), size):
         chosen = places[start : start + size]
         yield symbols[spots[chosen, None] + around], model.classes[entries[chosen]]

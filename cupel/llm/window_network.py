@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 import numpy as np
@@ -12,7 +12,8 @@ import numpy as np
 class WindowNetwork:
     """The shape of the network: embedded context words, one rectified layer, and a softmax.
 
-    Its weights are kept apart, as one flat array that is easy to send and to average.
+    Its weights are kept apart, as one flat array that is easy to send and to average. A context
+    word is one symbol, or several along a further axis, whose embeddings are added up.
     """
 
     symbols: int
@@ -50,8 +51,10 @@ class WindowNetwork:
         error[classes, np.arange(len(classes))] -= 1 / len(classes)
         hidden_error = (error.T @ outer) * (active > 0)
         cells = contexts.reshape(-1, 1) * self.embedding + np.arange(self.embedding)
+        word_error = (hidden_error @ inner.T).reshape(-1, self.embedding)
+        symbol_error = word_error.repeat(len(cells) // len(word_error), axis=0)
         parts = (
-            np.bincount(cells.ravel(), (hidden_error @ inner.T).ravel(), embeddings.size),
+            np.bincount(cells.ravel(), symbol_error.ravel(), embeddings.size),
             embedded.T @ hidden_error,
             hidden_error.sum(axis=0),
             error @ active,
@@ -64,17 +67,22 @@ class WindowNetwork:
     ) -> tuple[np.ndarray, int]:
         """The weights after one AdaGrad step per batch of examples, and the number of examples."""
         weights, squares, seen = weights.copy(), np.full_like(weights, 1e-6), 0
+        layers = np.arange(self.symbols * self.embedding, len(weights))
         for contexts, classes in examples:
-            gradient = self.gradient(weights, contexts, classes)
-            squares += gradient * gradient
-            weights -= rate * gradient / np.sqrt(squares)
+            # A step works on the symbols that it holds, so its cost does not follow their total.
+            held, numbers = np.unique(contexts, return_inverse=True)
+            used = np.append(held[:, None] * self.embedding + np.arange(self.embedding), layers)
+            gradient = replace(self, symbols=len(held)).gradient(weights[used], numbers, classes)
+            squares[used] += gradient * gradient
+            weights[used] -= rate * gradient / np.sqrt(squares[used])
             seen += len(classes)
         return weights, seen
 
     def _forward(self, weights: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, ...]:
         """The input, the hidden layer, and a column of class scores per context, at most 0."""
         embeddings, inner, hidden_bias, outer, class_bias = self._layers(weights)
-        embedded = embeddings.take(contexts, axis=0).reshape(len(contexts), len(inner))
+        planes = np.moveaxis(np.atleast_3d(contexts), 2, 0)
+        embedded = embeddings.take(planes, axis=0).sum(axis=0).reshape(len(contexts), len(inner))
         active = embedded @ inner
         active += hidden_bias
         np.maximum(active, 0, out=active)

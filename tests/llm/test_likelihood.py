@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,8 @@ def test_a_score_is_the_sum_over_words_that_are_hidden_one_at_a_time(spark, mode
     for text in texts:
         hashes = exact_words(pa.array([text or ""])).hashes.tolist()
         entries = [known.index(word) if word in known else -1 for word in hashes]
-        symbols, total = [0, 0, *predictor.symbols[entries], 0, 0], 0
+        inside = predictor.context_symbols(np.array(hashes, np.uint64), entries)
+        symbols, total = np.pad(inside, [(2, 2), (0, 0)]).tolist(), 0
         for n, entry in enumerate(entries):
             context = np.array([symbols[n : n + 2] + symbols[n + 3 : n + 5]])
             hidden = predictor.classes[[entry]]
@@ -91,3 +93,18 @@ def test_the_gradient_equals_finite_differences():
 
     slopes = [(loss(step) - loss(-step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
     assert network.gradient(weights, *batch) == pytest.approx(slopes, abs=1e-6)
+
+
+@pytest.mark.parametrize("common_words", [2, 100])
+def test_words_of_one_class_differ_as_context_without_embeddings_of_their_own(spark, common_words):
+    # In this made-up language an even word stands between ayes, and an odd one between noes.
+    def text(numbers: list[int], shift: int) -> str:
+        return " ".join("{0} w{1} {0}".format(["aye", "no"][(n + shift) % 2], n) for n in numbers)
+
+    chance = random.Random(4)
+    corpus = [text([chance.randrange(20)], 0) for _ in range(6000)]
+    training = Training(common_words, embedded_words=0, reach=1, masked_share=1, epochs=2)
+    fitted = fit_masked_model(documents(spark, corpus), replace(training, classes=5))
+    asked = documents(spark, [text([n], shift) for shift in (0, 1) for n in range(20)])
+    right, swapped = np.reshape(by_id(score_documents(asked, fitted), "log_likelihood"), (2, -1))
+    assert (right > swapped + 1).all()
