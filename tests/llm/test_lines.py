@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from cupel.llm import lines as operator
 from cupel.llm.lines import Tolerance, remove_similar_lines, within_edits
+from cupel.sources import scratch
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words_of
 
 
@@ -148,3 +149,54 @@ def test_lines_that_use_up_their_edits_still_share_a_segment(characters_per_edit
             keys = operator._segments(tolerance, bands, batch)
             indexed = keys["key"][(keys["line"] == 0) & keys["indexed"]]
             assert np.isin(indexed, keys["key"][keys["line"] == 1]).any()
+
+
+def test_the_pairs_of_a_group_of_variants_are_never_stored(spark, monkeypatch):
+    chance, sizes, stored = random.Random(6), [], scratch._stored
+
+    def counting(*arguments):
+        rows = stored(*arguments)
+        sizes.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(scratch, "_stored", counting)
+    # The variants are made up for the test. Letter counts cannot tell them apart.
+    stem = prose(chance, 40)[:80]
+    texts = [stem + "".join(chance.sample("abcdefghijklmnopqrstuvwxyz", 26)) for _ in range(600)]
+    texts.append(f"#{texts[0]}")
+    shortened = remove_similar_lines(documents(spark, texts))
+    assert by_id(shortened, "n_edited_lines") == [0] * 600 + [1]
+    assert max(sizes) < sum(map(len, texts))
+
+
+def test_a_shuffle_that_outweighs_the_text_takes_turns(spark):
+    shares, gigabyte = [], 10**9
+
+    def work(some, _):
+        shares.append(some.count())
+        return some
+
+    with scratch.temporary_tables() as store:
+        room = operator._Scratch(store, text_bytes=gigabyte)
+        rows = room.in_turns(spark.range(-20, 20), "id", 2 * gigabyte, work)
+        assert sorted(row.id for row in rows.collect()) == list(range(-20, 20))
+    assert shares == [10] * 4
+
+
+@pytest.mark.parametrize("characters_per_edit", [2, 5, 20])
+def test_pairs_compared_together_get_the_verdict_of_the_whole_table(characters_per_edit):
+    # The lines and their typing errors are made up for the test.
+    chance, tolerance = random.Random(7), Tolerance(characters_per_edit=characters_per_edit)
+    texts, expected = [], []
+    for edits in [1, 2, 3, 10, 31, 32, 62, 63, 64] * 12:
+        line = prose(chance, 600)[: edits * characters_per_edit + 1]
+        cut = chance.randint(0, edits)
+        shifted = line[cut:] + "#" * (edits - cut + chance.randint(0, 1))
+        pair = [line, chance.choice([shifted, mistyped(chance, line, edits + edits // 8)])]
+        step = chance.choice([1, -1])
+        texts += [text[::step] for text in chance.sample(pair, 2)]
+        expected += [distance(*pair) <= tolerance.edits(min(map(len, pair))), False]
+    edited = np.zeros(len(texts), bool)
+    operator._mark_edited(texts, np.arange(len(texts)).reshape(-1, 2), tolerance, edited)
+    assert edited.tolist() == expected
+    assert 0 < sum(expected) < len(texts) / 2
