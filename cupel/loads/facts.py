@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.times import timestamp
@@ -27,7 +27,7 @@ from cupel.operators.facts import (
 )
 from cupel.operators.joins import lookup, measure_ids, stack
 from cupel.operators.ranking import earliest_per_key
-from cupel.operators.skew import find_hot_keys
+from cupel.operators.skew import find_hot_keys, fits_broadcast
 from cupel.session import side_by_side
 from cupel.settings import BROADCAST_KEYS, BUCKET_BYTES
 from cupel.sources.scratch import temporary_tables
@@ -40,15 +40,17 @@ log = logging.getLogger(__name__)
 _BY_USABILITY = Layout("if(active_versions = 1, 'usable', 'ambiguous')")
 _CORRECTIONS = "corrections"
 _PILE_FOLDERS = 32
+# Every load sends its broadcasts anew, which pays only if it has this many facts for each key.
+_FACTS_PER_KEY = 16
 
 
 class FactLoader:
     """Loads ``table`` and links it to the versions that are active in ``dimensions`` right now.
 
     The active keys of each dimension are gathered into a narrow table beside the facts, and for a
-    versioned dimension only when it has changed. One that is counted there to be small is
-    broadcast; to meet a large one, the facts are shuffled with their hot ids salted. An id with
-    several active versions is not linked but reported by :meth:`ambiguous_ids`.
+    versioned dimension only when it has changed. One that is small, in bytes or beside the load, is
+    broadcast; to meet another, the facts are shuffled with their hot ids salted. An id with several
+    active versions is not linked but reported by :meth:`ambiguous_ids`.
 
     Each load returns how many rows it ``inserted``, how many keys it ``filled``, and how many of
     the rows that it wrote are still ``waiting`` for a key.
@@ -65,7 +67,7 @@ class FactLoader:
             return _gather_keys(active_keys_table(table, link), dimensions[link.dimension], link)
 
         self._keys = dict(zip(spec.links, side_by_side(table.spark, gather, spec.links)))
-        self._lookups = {link: self._lookup(link) for link in spec.links}
+        self._lookups = {link: self._read_keys(link, "usable") for link in spec.links}
         if ambiguous := sum(keys.figures["ambiguous"] for keys in self._keys.values()):
             log.warning("%s: %d ids have several active versions", spec.target, ambiguous)
 
@@ -115,9 +117,8 @@ class FactLoader:
             if current.exists:
                 seen = current.read() if seen is None else seen
             new = self._new_rows(source, seen).withColumn("inserted", F.lit(True))
-        hot = self._hot_ids(stack(waiting, source))
         published = current.publish(
-            stack(linked, link_keys(stack(waiting, new), self._lookups, hot)),
+            stack(linked, self._link(stack(waiting, new), stack(waiting, source))),
             replacing=reopened,
             layout=self._layout,
             step=step,
@@ -155,16 +156,21 @@ class FactLoader:
             source = earliest_per_key(source, self.spec.keys, self.spec.stamp)
         return source
 
-    def _is_small(self, link: Link) -> bool:
-        return self._keys[link].figures["usable"] <= BROADCAST_KEYS.value(self.table.spark)
-
-    def _lookup(self, link: Link) -> DataFrame:
-        keys = self._read_keys(link, "usable")
-        return F.broadcast(keys) if self._is_small(link) else keys
-
-    def _hot_ids(self, facts: DataFrame) -> dict[Link, Column | None]:
-        shuffled = [link for link in self.spec.links if not self._is_small(link)]
-        return {link: find_hot_keys(facts, [link.business_key]) for link in shuffled}
+    def _link(self, facts: DataFrame, offered: DataFrame) -> DataFrame:
+        """The facts with their keys. ``offered`` holds them all, and is cheaper to measure."""
+        size, lookups, hot = offered.count(), dict(self._lookups), {}
+        for link in self.spec.links:
+            if self._worth_broadcasting(link, size):
+                lookups[link] = F.broadcast(lookups[link])
+            else:
+                hot[link] = find_hot_keys(offered, [link.business_key])
+        return link_keys(facts, lookups, hot)
+
+    def _worth_broadcasting(self, link: Link, facts: int) -> bool:
+        keys = self._keys[link].figures["usable"]
+        if keys > BROADCAST_KEYS.value(self.table.spark):
+            return False
+        return keys * _FACTS_PER_KEY <= facts or fits_broadcast(self._lookups[link])
 
     def _read_keys(self, link: Link, part: str) -> DataFrame:
         keys = self._keys[link]

@@ -41,11 +41,15 @@ def among_largest(sizes: DataFrame, keys: Sequence[str], size: str = "count") ->
     return F.expr(f"{fingerprint} IN ({', '.join(found)})") if found else None
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark finds the rows small enough to broadcast them of its own accord."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def keys_to_salt(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Column | None:
     """:func:`find_hot_keys` for a join, unless Spark will broadcast ``other`` anyway."""
-    size = other._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = other.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return None if size <= limit else find_hot_keys(rows, keys)
+    return None if fits_broadcast(other) else find_hot_keys(rows, keys)
 
 
 def salted_lookup(
