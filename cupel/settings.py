@@ -1,5 +1,6 @@
 """Size thresholds, each adjustable as a Spark setting. They choose a plan, never a result."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,9 @@ LONG_HISTORY_VERSIONS = Setting("spark.cupel.longHistoryVersions", 128)
 # Up to this many keys, of an increment or a dimension, are broadcast instead of shuffling facts.
 BROADCAST_KEYS = Setting("spark.cupel.broadcastKeys", 1_000_000)
 
+# Facts and events are dealt to tasks of about this many rows before they are sorted.
+TASK_ROWS = Setting("spark.cupel.taskRows", 500_000)
+
 # Keyed tables are cut into buckets of about this size; a merge rewrites those it touches.
 BUCKET_BYTES = Setting("spark.cupel.bucketBytes", 512 * 1024 * 1024)
 
@@ -30,3 +34,8 @@ BUCKET_BYTES = Setting("spark.cupel.bucketBytes", 512 * 1024 * 1024)
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which a hot key is spread."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The number of tasks that it takes to sort so many rows."""
+    return max(math.ceil(rows / TASK_ROWS.value(spark)), 1)

@@ -24,6 +24,7 @@ from cupel.operators.facts import unseen
 from cupel.operators.joins import lookup, measure_ids, stack, with_keys_in
 from cupel.operators.ranking import earliest_per_key, latest_per_key
 from cupel.operators.skew import find_hot_keys
+from cupel.settings import tasks_for
 from cupel.sources.scratch import temporary_tables
 from cupel.sources.versioned import Snapshot, Step, VersionedTable, sorted_by
 from cupel.specs import DimensionSpec
@@ -170,10 +171,11 @@ class BurstTracker:
             else:
                 # A row without a visit ends the old revision even if all its runs move elsewhere.
                 carried = near.select(*_ZONE).distinct()
+        size = visits.count()
         if (hot := find_hot_keys(visits, ["key"])) is not None:
             visits, sliced = visits.where(~hot), self._regrouped(visits.where(hot), F.lit(True))
         # Once an ordinary key's rows are together, regrouping them needs no further shuffle.
-        rows = stack(self._regrouped(visits.repartition("key"), None), sliced, carried)
+        rows = stack(self._regrouped(_by_key(visits, size), None), sliced, carried)
         rows = rows.withColumn("revision", F.lit(state.version + 1))
         return state.publish(rows, replacing=outdated, layout=sorted_by("zone", "key"), step=step)
 
@@ -199,6 +201,14 @@ class BurstTracker:
         return runs.where(F.col("row_count") >= self.min_rows)
 
 
+def _by_key(visits: DataFrame, size: int) -> DataFrame:
+    """Visits compress so well that tasks sized by their shuffled bytes would get too many."""
+    spark = visits.sparkSession
+    if (tasks := tasks_for(spark, size)) == 1:
+        return visits.repartition("key")
+    return visits.repartition(max(tasks, spark.sparkContext.defaultParallelism), "key")
+
+
 def _current_visits(visits: DataFrame) -> DataFrame:
     latest = visits.groupBy(*_ZONE).agg(F.max("revision").alias("revision"))
     return lookup(visits.where("row_count > 0"), latest, latest.columns, "semi")

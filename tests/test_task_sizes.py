@@ -1,11 +1,14 @@
 """What loads broadcast, and how many rows they hand to one task."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import DataFrame
 
 from cupel import FactSpec, Link
 from cupel.loads.facts import FactLoader
-from cupel.sources.versioned import Snapshot
+from cupel.sources.versioned import Snapshot, Step, VersionedTable
+from cupel.streaming.stateful import BurstTracker
 from tests.support import plan_of
 
 SPEC = FactSpec("sales", "fact_sales", ("id",), (Link("dim_shops", "shop", "shop_sk"),), "stamp")
@@ -34,6 +37,11 @@ def plans(monkeypatch, configure) -> list[str]:
     return seen
 
 
+def most_rows_of_a_task(table: VersionedTable) -> int:
+    """Each task writes the rows that it has sorted to one file."""
+    return max(size for _, size in table.read().groupBy("_metadata.file_path").count().collect())
+
+
 def broadcasts_shops(plan: str) -> bool:
     return "BroadcastHashJoin [greatest(shop" in plan
 
@@ -44,3 +52,13 @@ def test_a_dimension_is_not_broadcast_again_for_each_small_delivery(spark, table
     assert broadcasts_shops(plans[-1])
     assert load.append(sales(spark, 4000, 4100)) == {"inserted": 100, "filled": 100, "waiting": 0}
     assert not broadcasts_shops(plans[-1])
+
+
+def test_more_events_are_regrouped_by_more_tasks(spark, configure, table, tmp_path):
+    configure({"spark.cupel.taskRows": 500})
+    moment = "timestampadd(MINUTE, id, TIMESTAMP_NTZ '2024-01-01') AS moment"
+    events = spark.range(9000).selectExpr("id DIV 3 AS key", moment, "id AS place", "1D AS amount")
+    bursts = VersionedTable(spark, str(tmp_path / "bursts"))
+    BurstTracker(table, bursts, timedelta(minutes=30), 3)(events, Step("test"))
+    assert most_rows_of_a_task(table) < 750
+    assert bursts.read().where("row_count = 3").count() == 3000
