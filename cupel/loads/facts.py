@@ -29,7 +29,7 @@ from cupel.operators.joins import lookup, measure_ids, stack
 from cupel.operators.ranking import earliest_per_key
 from cupel.operators.skew import find_hot_keys, fits_broadcast
 from cupel.session import side_by_side
-from cupel.settings import BROADCAST_KEYS, BUCKET_BYTES
+from cupel.settings import BROADCAST_KEYS, BUCKET_BYTES, tasks_for
 from cupel.sources.scratch import temporary_tables
 from cupel.sources.storage import Storage
 from cupel.sources.versioned import Folder, Layout, Snapshot, Step, VersionedTable
@@ -164,7 +164,8 @@ class FactLoader:
                 lookups[link] = F.broadcast(lookups[link])
             else:
                 hot[link] = find_hot_keys(offered, [link.business_key])
-        return link_keys(facts, lookups, hot)
+        # A join that shuffles the facts deals them anew in any case.
+        return link_keys(facts if hot else _in_ranges(facts, self.spec, size), lookups, hot)
 
     def _worth_broadcasting(self, link: Link, facts: int) -> bool:
         keys = self._keys[link].figures["usable"]
@@ -268,6 +269,15 @@ def _gather_keys(table: VersionedTable, dimension: DataFrame | Snapshot, link: L
     return table.replace(keys, layout=_BY_USABILITY, counters=sizes, step=step)
 
 
+def _in_ranges(facts: DataFrame, spec: FactSpec, size: int) -> DataFrame:
+    """Ranges of ids that one task can sort, cut before the surrogate keys widen the rows."""
+    if (tasks := tasks_for(facts.sparkSession, size)) == 1:
+        return facts
+    # The hash parts unrelated facts that share one id.
+    ids = [*spec.keys, *[link.business_key for link in spec.links]]
+    return facts.repartitionByRange(tasks, *spec.keys, F.xxhash64(*ids))
+
+
 def _piled_up(folders: Sequence[Folder], full_size: int) -> list[Folder]:
     """The folders below a size of which there are many that are about equally large.
 

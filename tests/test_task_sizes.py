@@ -62,3 +62,11 @@ def test_more_events_are_regrouped_by_more_tasks(spark, configure, table, tmp_pa
     BurstTracker(table, bursts, timedelta(minutes=30), 3)(events, Step("test"))
     assert most_rows_of_a_task(table) < 750
     assert bursts.read().where("row_count = 3").count() == 3000
+
+
+def test_a_large_merge_is_sorted_by_many_tasks(spark, configure, table):
+    loader(table, 0).merge(sales(spark, 0, 1000))
+    configure({"spark.cupel.taskRows": 500})
+    figures = loader(table, 200).merge(sales(spark, 900, 6000))
+    assert figures == {"inserted": 5000, "filled": 6000, "waiting": 0}
+    assert most_rows_of_a_task(table) < 750
