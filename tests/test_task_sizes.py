@@ -70,3 +70,9 @@ def test_a_large_merge_is_sorted_by_many_tasks(spark, configure, table):
     figures = loader(table, 200).merge(sales(spark, 900, 6000))
     assert figures == {"inserted": 5000, "filled": 6000, "waiting": 0}
     assert most_rows_of_a_task(table) < 750
+
+
+def test_a_run_with_few_facts_for_each_key_does_not_broadcast_the_keys(spark, table, plans):
+    figures = loader(table, 150).merge(sales(spark, 0, 800))
+    assert figures == {"inserted": 800, "filled": 600, "waiting": 200}
+    assert not broadcasts_shops(plans[-1])
