@@ -76,3 +76,12 @@ def test_a_run_with_few_facts_for_each_key_does_not_broadcast_the_keys(spark, ta
     figures = loader(table, 150).merge(sales(spark, 0, 800))
     assert figures == {"inserted": 800, "filled": 600, "waiting": 200}
     assert not broadcasts_shops(plans[-1])
+
+
+def test_a_second_run_fills_waiting_facts_without_broadcasting_the_keys(spark, table, plans):
+    loader(table, 150).merge(sales(spark, 0, 800))
+    load = loader(table, 200)
+    search = load._fillable(table.read().selectExpr("*", "_metadata.file_path AS _file"))
+    assert not broadcasts_shops(plan_of(search))
+    assert load.merge(sales(spark, 700, 900)) == {"inserted": 100, "filled": 300, "waiting": 0}
+    assert not broadcasts_shops(plans[-1])
