@@ -85,3 +85,11 @@ def test_a_second_run_fills_waiting_facts_without_broadcasting_the_keys(spark, t
     assert not broadcasts_shops(plan_of(search))
     assert load.merge(sales(spark, 700, 900)) == {"inserted": 100, "filled": 300, "waiting": 0}
     assert not broadcasts_shops(plans[-1])
+
+
+@pytest.mark.parametrize("ids", ["id", "if(id < 3000, 0, id)"])
+def test_a_large_first_load_is_sorted_by_many_tasks(spark, configure, table, ids):
+    configure({"spark.cupel.taskRows": 500})
+    rows = sales(spark, 0, 6000).selectExpr(f"{ids} AS id", "shop", "stamp")
+    assert loader(table, 200).merge(rows) == {"inserted": 6000, "filled": 6000, "waiting": 0}
+    assert most_rows_of_a_task(table) < 750
