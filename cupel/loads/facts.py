@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 from hashlib import sha256
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.times import timestamp
@@ -29,7 +29,7 @@ from cupel.operators.joins import lookup, measure_ids, stack
 from cupel.operators.ranking import earliest_per_key
 from cupel.operators.skew import find_hot_keys, fits_broadcast
 from cupel.session import side_by_side
-from cupel.settings import BROADCAST_KEYS, BUCKET_BYTES, tasks_for
+from cupel.settings import BROADCAST_KEYS, BUCKET_BYTES, shuffle_partitions, tasks_for
 from cupel.sources.scratch import temporary_tables
 from cupel.sources.storage import Storage
 from cupel.sources.versioned import Folder, Layout, Snapshot, Step, VersionedTable
@@ -164,8 +164,10 @@ class FactLoader:
                 lookups[link] = F.broadcast(lookups[link])
             else:
                 hot[link] = find_hot_keys(offered, [link.business_key])
-        # A join that shuffles the facts deals them anew in any case.
-        return link_keys(facts if hot else _in_ranges(facts, self.spec, size), lookups, hot)
+        if not hot:
+            return link_keys(_in_ranges(facts, self.spec, size), lookups)
+        # A join that shuffles the facts deals them anew, and the last one's tasks write them.
+        return link_keys(facts, lookups, hot, _joining_tasks(self.table.spark, size))
 
     def _worth_broadcasting(self, link: Link, facts: int) -> bool:
         keys = self._keys[link].figures["usable"]
@@ -278,6 +280,12 @@ def _in_ranges(facts: DataFrame, spec: FactSpec, size: int) -> DataFrame:
     return facts.repartitionByRange(tasks, *spec.keys, F.xxhash64(*ids))
 
 
+def _joining_tasks(spark: SparkSession, size: int) -> int | None:
+    """The tasks it takes to sort so many facts for a join; None if Spark uses as many anyway."""
+    tasks, cores = tasks_for(spark, size), spark.sparkContext.defaultParallelism
+    return tasks if tasks > min(cores, shuffle_partitions(spark)) else None
+
+
 def _piled_up(folders: Sequence[Folder], full_size: int) -> list[Folder]:
     """The folders below a size of which there are many that are about equally large.
 

@@ -49,20 +49,23 @@ def link_keys(
     facts: DataFrame,
     keys: Mapping[Link, DataFrame],
     hot: Mapping[Link, Column | None] | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Fill the null or absent key columns from each link's :func:`active_keys`.
 
     A key that is already filled never changes. ``keys_filled`` counts those filled now. ``hot``
-    tells for some links which business keys to salt.
+    tells for some links which business keys to salt, and ``tasks`` how many share each of their
+    joins.
     """
-    present = facts.columns
+    present, hot = facts.columns, hot or {}
     empty = {link.key_column: F.lit(None).cast("string") for link in keys}
     facts = facts.withColumns({name: null for name, null in empty.items() if name not in present})
     offers = {link.key_column: f"_offered_{link.key_column}" for link in keys}
     for link, active in keys.items():
         offer = F.col("surrogate_key").alias(offers[link.key_column])
         offered = active.select(link.business_key, offer)
-        facts = salted_lookup(facts, offered, [link.business_key], (hot or {}).get(link))
+        dealt_to = tasks if link in hot else None
+        facts = salted_lookup(facts, offered, [link.business_key], hot.get(link), dealt_to)
     filled = count_true([F.isnull(held) & F.isnotnull(offer) for held, offer in offers.items()])
     linked = {held: F.coalesce(held, offer) for held, offer in offers.items()}
     return facts.withColumns({**linked, "keys_filled": filled}).drop(*offers.values())

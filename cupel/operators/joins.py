@@ -20,11 +20,17 @@ _RANGES = 16
 
 
 def lookup(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left", where: str = "true"
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    where: str = "true",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, which may be skewed, to a table with few rows per key.
 
-    Null matches nothing. ``where`` is a further SQL condition that a match must meet.
+    Null matches nothing. ``where`` is a further SQL condition that a match must meet. With
+    ``tasks``, the rows are dealt to at least that many, and hot keys are the caller's to spread.
 
     Spark splits a hot partition only if both sides come straight from a shuffle and nothing
     afterwards relies on their partitioning. An aggregate or window on the join key, just before or
@@ -40,6 +46,8 @@ def lookup(
     # Spark cannot tell from such a condition that null keys need not be read.
     filled = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in (*keys, *renamed.values()))
     condition = F.expr(f"{matches} AND {filled} AND ({where})")
+    if tasks:
+        rows = rows.repartition(tasks, *[F.greatest(quoted(key), quoted(key)) for key in keys])
     return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 

@@ -53,7 +53,12 @@ def keys_to_salt(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Colu
 
 
 def salted_lookup(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: Column | None, **options: str
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    hot: Column | None,
+    tasks: int | None = None,
+    **options: str,
 ) -> DataFrame:
     """A :func:`lookup` that spreads the rows of ``hot`` keys over many salts.
 
@@ -62,11 +67,11 @@ def salted_lookup(
     which parts exact copies too and, unlike a random number, is the same when a task is run again.
     """
     if hot is None:
-        return lookup(rows, other, keys, **options)
-    salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+        return lookup(rows, other, keys, tasks=tasks, **options)
+    salts = _SALTS_PER_TASK * max(shuffle_partitions(rows.sparkSession), tasks or 0)
     salt = F.when(hot, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
     # A key's hash depends on its type, and both sides must agree on which keys are hot.
     alike = other.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
     salted, copies = rows.withColumn("_salt", salt), alike.withColumn("_salt", every_salt)
-    return lookup(salted, copies, [*keys, "_salt"], **options).drop("_salt")
+    return lookup(salted, copies, [*keys, "_salt"], tasks=tasks, **options).drop("_salt")

@@ -9,7 +9,7 @@ from cupel import FactSpec, Link
 from cupel.loads.facts import FactLoader
 from cupel.sources.versioned import Snapshot, Step, VersionedTable
 from cupel.streaming.stateful import BurstTracker
-from tests.support import plan_of
+from tests.support import AS_IF_HUGE, plan_of
 
 SPEC = FactSpec("sales", "fact_sales", ("id",), (Link("dim_shops", "shop", "shop_sk"),), "stamp")
 
@@ -93,3 +93,14 @@ def test_a_large_first_load_is_sorted_by_many_tasks(spark, configure, table, ids
     rows = sales(spark, 0, 6000).selectExpr(f"{ids} AS id", "shop", "stamp")
     assert loader(table, 200).merge(rows) == {"inserted": 6000, "filled": 6000, "waiting": 0}
     assert most_rows_of_a_task(table) < 750
+
+
+@pytest.mark.parametrize("shops", ["id % 2000", "if(id < 10000, 0, id % 2000)"])
+def test_a_load_that_shuffles_its_dimensions_is_joined_by_many_tasks(
+    spark, configure, table, shops
+):
+    configure({**AS_IF_HUGE, "spark.cupel.hotKeyRows": 200, "spark.cupel.taskRows": 500})
+    rows = spark.range(20_000).selectExpr("id", f"{shops} AS shop", "0 AS stamp")
+    assert loader(table, 2000).merge(rows) == {"inserted": 20_000, "filled": 20_000, "waiting": 0}
+    assert table.read().where("shop_sk = string(shop)").count() == 20_000
+    assert most_rows_of_a_task(table) < 1000
