@@ -317,20 +317,28 @@ def _edited_lines(
 def _tried_neighbours(
     blocks: DataFrame, members: DataFrame, tolerance: Tolerance, cell_rows: int, scratch: _Scratch
 ) -> DataFrame:
-    """Each ``line`` with its likeliest ``other``, and whether that is ``close`` or ``akin``."""
+    """Each ``line`` with its likeliest ``other``, and whether that is ``close`` or ``akin``.
+
+    The more variants a line has, the more blocks it is in, with much the same neighbours. So it
+    looks in two: the smallest has its nearest kin, and the largest ties the family together.
+    """
+    large, by_size = blocks.where(F.col("n_lines") > _NEIGHBOURS), F.struct("n_lines", "key")
+    ends = F.array(F.min(by_size)["key"], F.max(by_size)["key"]).alias("ends")
+    choices = scratch.store(large.groupBy("line").agg(ends))
+    chosen = scratch.store(with_keys_in(large, choices.selectExpr("explode(ends) AS key"), ["key"]))
     part = F.pmod("line", F.ceil(F.col("n_lines") / cell_rows))
-    roles = {"cell": F.xxhash64("key", part), "indexed": F.lit(True), "probes": F.lit(True)}
-    large = blocks.where(F.col("n_lines") > _NEIGHBOURS)
+    probes = F.array_contains("ends", F.col("key"))
+    roles = {"cell": F.xxhash64("key", part), "indexed": F.lit(True), "probes": probes}
 
     def best(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy("line").agg(F.expr("min_by(other, gap) other"), F.expr("min(gap) gap"))
 
     def sift(some: DataFrame, _: Callable) -> DataFrame:
-        cells = _in_order(some.withColumns(roles).join(members, "line"))
+        cells = _in_order(some.join(choices, "line").withColumns(roles).join(members, "line"))
         likeliest = partial(_likeliest_neighbours, tolerance)
         return best(cells.mapInArrow(likeliest, "line long, other long, gap long"))
 
-    pairs = scratch.in_turns(large, "key", large.count() * _SKETCHED_ROW_BYTES, sift)
+    pairs = scratch.in_turns(chosen, "key", chosen.count() * _SKETCHED_ROW_BYTES, sift)
     pairs = scratch.store(best(pairs).drop("gap"))
     texts = scratch.pick(members, pairs.selectExpr("explode(array(line, other)) AS line"))
     for end in ("other", "line"):

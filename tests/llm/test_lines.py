@@ -169,6 +169,22 @@ def test_the_pairs_of_a_group_of_variants_are_never_stored(spark, monkeypatch):
     assert max(sizes) < sum(map(len, texts))
 
 
+def test_a_variant_in_many_blocks_seeks_a_neighbour_in_two(spark, monkeypatch):
+    chance, searches, in_order = random.Random(8), [], operator._in_order
+
+    def counting(cells, *more):
+        searches.append(cells.where("probes").count())
+        return in_order(cells, *more)
+
+    monkeypatch.setattr(operator, "_in_order", counting)
+    # The line and its typing errors are made up for the test.
+    stem = prose(chance, 200)[:400]
+    texts = [f"{stem[:place]}#{stem[place + 1 :]}" for place in range(len(stem))]
+    shortened = remove_similar_lines(documents(spark, texts))
+    assert by_id(shortened, "n_edited_lines") == [0] + [1] * 399
+    assert max(searches) <= 2 * len(texts)
+
+
 def test_a_shuffle_that_outweighs_the_text_takes_turns(spark):
     shares, gigabyte = [], 10**9
 
