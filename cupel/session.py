@@ -1,8 +1,9 @@
 """The Spark session: the settings that suit the library's jobs, and ways to hand it work."""
 
 import sys
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -38,6 +39,19 @@ def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like :func:`prefer`, for a ``with`` block."""
+    undecided = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in undecided:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in undecided:
+            spark.conf.unset(name)
+
+
 def side_by_side[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:

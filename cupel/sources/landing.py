@@ -25,6 +25,10 @@ from cupel.sources.storage import Storage
 # Spark's parser takes these two departures from JSON unless told otherwise.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark counts every file as 4 MB more than it holds. Small deliveries would take a task for every
+# few files, and each task reports to the driver and writes a file that the next layer must list.
+SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
+
 # All of a JSON text up to its next bare number with a fraction or an exponent, and that number.
 _INTEGER = r"-?(?:0|[1-9]\d*+)"
 _UP_TO_FRACTION = (

@@ -7,6 +7,7 @@ looks for new input that often.
 
 import threading
 from collections.abc import Callable
+from contextlib import ExitStack
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +73,7 @@ class StandingStreams:
 
     def __init__(self) -> None:
         self.queries: list[StreamingQuery] = []
+        self.until_stopped = ExitStack()
 
     def __enter__(self) -> Self:
         return self
@@ -95,8 +97,9 @@ class StandingStreams:
                 raise failure
 
     def stop(self) -> None:
-        for query in self.queries:
-            query.stop()
+        with self.until_stopped:
+            for query in self.queries:
+                query.stop()
 
 
 def _start(

@@ -16,8 +16,9 @@ from cupel.functions.times import naive_utc, utc_now
 from cupel.loads.dimensions import follow_table, load_dimension
 from cupel.loads.facts import FactLoader, active_keys_table
 from cupel.run_log import FAILED, SUCCESS, LogEntry, RunLog, load_counts
+from cupel.session import preferring
 from cupel.sources.catalog import show_as
-from cupel.sources.landing import source_folder
+from cupel.sources.landing import SMALL_FILES, source_folder
 from cupel.sources.readers import ParquetSource, Source
 from cupel.sources.storage import Storage
 from cupel.sources.versioned import Snapshot, Step, VersionedTable
@@ -163,6 +164,7 @@ class Warehouse:
         ``batch_no``. While the streams stand, give :meth:`run` only tables that they do not feed.
         """
         streams = StandingStreams()
+        streams.until_stopped.enter_context(preferring(self.spark, SMALL_FILES))
         try:
             for spec in self._streamed(names):
                 streams.queries.append(self._start_stream(spec, interval))
@@ -173,8 +175,9 @@ class Warehouse:
 
     def drain_streams(self, names: Collection[str] | None = None) -> None:
         """Once standing streams have stopped, pass on what they would have found next."""
-        for spec in self._streamed(names):
-            self._start_stream(spec, None).awaitTermination()
+        with preferring(self.spark, SMALL_FILES):
+            for spec in self._streamed(names):
+                self._start_stream(spec, None).awaitTermination()
 
     def _streamed(self, names: Collection[str] | None) -> list[TableSpec]:
         return self._own(names or self.spec.names("bronze") + self.spec.names("silver"))
@@ -205,7 +208,8 @@ class Warehouse:
                 raise LoadFailed(spec.target) from error
 
         loads: dict[str, Future] = {}
-        with ThreadPoolExecutor(1 if self.one_at_a_time else len(self.spec.tables)) as pool:
+        threads = 1 if self.one_at_a_time else len(self.spec.tables)
+        with preferring(self.spark, SMALL_FILES), ThreadPoolExecutor(threads) as pool:
             for spec in self._own(names):
                 inputs = [loads[name] for name in spec.inputs if name in loads]
                 task = inheritable_thread_target(self.spark)(after)

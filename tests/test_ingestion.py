@@ -57,6 +57,16 @@ def test_each_file_gives_its_records_or_one_row_of_nulls_or_nothing(warehouse):
     assert_rows(rows, [(names[text], number) for text, ids in FILES.items() for number in ids])
 
 
+def test_many_small_files_are_ingested_by_few_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.minPartitionNum": 1})
+    warehouse = Warehouse(spark, CARD_PAYMENTS, str(tmp_path))
+    for number in range(100):
+        drop_file(warehouse.landing, "transactions", payment(number))
+    assert ingest(warehouse, 1) == 100
+    assert len(warehouse.read(BRONZE).inputFiles()) == 1
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
 def test_a_run_takes_only_new_files_however_old_they_look(warehouse):
     drop_file(warehouse.landing, "transactions", payment(1))
     assert [ingest(warehouse, 1), ingest(warehouse, 2)] == [1, 0]
