@@ -67,6 +67,18 @@ def test_many_small_files_are_ingested_by_few_tasks(spark, configure, tmp_path):
     assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
 
 
+def test_an_increment_of_small_files_adds_one_file_to_each_layer(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.minPartitionNum": 1})
+    warehouse = Warehouse(spark, CARD_PAYMENTS, str(tmp_path))
+    names = [BRONZE, "stage_transactions", "transactions_data"]
+    for day in (1, 2):
+        for number in range(40):
+            drop_file(warehouse.landing, "transactions", payment(100 * day + number))
+        warehouse.run(datetime(2025, 1, day), names)
+    tables = map(warehouse.read, names)
+    assert [(rows.count(), len(rows.inputFiles())) for rows in tables] == [(80, 2)] * 3
+
+
 def test_a_run_takes_only_new_files_however_old_they_look(warehouse):
     drop_file(warehouse.landing, "transactions", payment(1))
     assert [ingest(warehouse, 1), ingest(warehouse, 2)] == [1, 0]
