@@ -29,6 +29,11 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # few files, and each task reports to the driver and writes a file that the next layer must list.
 SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
 
+# A stream lists its folder, then looks up each file of a batch again, and once more when it is next
+# started. Beyond this many files a job does that, and sends back about 470 bytes for each. On a
+# mounted file system, a direct lookup costs no more than the listing did.
+DIRECT_LOOKUPS = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+
 # All of a JSON text up to its next bare number with a fraction or an exponent, and that number.
 _INTEGER = r"-?(?:0|[1-9]\d*+)"
 _UP_TO_FRACTION = (

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor, wait
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import datetime
 from threading import Event
@@ -18,7 +19,7 @@ from cupel.loads.facts import FactLoader, active_keys_table
 from cupel.run_log import FAILED, SUCCESS, LogEntry, RunLog, load_counts
 from cupel.session import preferring
 from cupel.sources.catalog import show_as
-from cupel.sources.landing import SMALL_FILES, source_folder
+from cupel.sources.landing import DIRECT_LOOKUPS, SMALL_FILES, source_folder
 from cupel.sources.readers import ParquetSource, Source
 from cupel.sources.storage import Storage
 from cupel.sources.versioned import Snapshot, Step, VersionedTable
@@ -164,7 +165,7 @@ class Warehouse:
         ``batch_no``. While the streams stand, give :meth:`run` only tables that they do not feed.
         """
         streams = StandingStreams()
-        streams.until_stopped.enter_context(preferring(self.spark, SMALL_FILES))
+        streams.until_stopped.enter_context(self._reading_files())
         try:
             for spec in self._streamed(names):
                 streams.queries.append(self._start_stream(spec, interval))
@@ -175,10 +176,17 @@ class Warehouse:
 
     def drain_streams(self, names: Collection[str] | None = None) -> None:
         """Once standing streams have stopped, pass on what they would have found next."""
-        with preferring(self.spark, SMALL_FILES):
+        with self._reading_files():
             for spec in self._streamed(names):
                 self._start_stream(spec, None).awaitTermination()
 
+    def _reading_files(self) -> AbstractContextManager:
+        """The settings for many small files. On remote storage, tasks still share their lookups."""
+        settings = dict(SMALL_FILES)
+        if all(Storage(self.spark, path).mounted_path(path) for path in (self.landing, self.root)):
+            settings[DIRECT_LOOKUPS] = str(self.files_per_batch)
+        return preferring(self.spark, settings)
+
     def _streamed(self, names: Collection[str] | None) -> list[TableSpec]:
         return self._own(names or self.spec.names("bronze") + self.spec.names("silver"))
 
@@ -209,7 +217,7 @@ class Warehouse:
 
         loads: dict[str, Future] = {}
         threads = 1 if self.one_at_a_time else len(self.spec.tables)
-        with preferring(self.spark, SMALL_FILES), ThreadPoolExecutor(threads) as pool:
+        with self._reading_files(), ThreadPoolExecutor(threads) as pool:
             for spec in self._own(names):
                 inputs = [loads[name] for name in spec.inputs if name in loads]
                 task = inheritable_thread_target(self.spark)(after)

@@ -79,6 +79,22 @@ def test_an_increment_of_small_files_adds_one_file_to_each_layer(spark, configur
     assert [(rows.count(), len(rows.inputFiles())) for rows in tables] == [(80, 2)] * 3
 
 
+@pytest.mark.parametrize("mounted", [True, False])
+def test_jobs_look_up_landing_files_only_on_remote_storage(spark, monkeypatch, tmp_path, mounted):
+    warehouse = Warehouse(spark, CARD_PAYMENTS, str(tmp_path))
+    if not mounted:
+        monkeypatch.setattr(Storage, "mounted_path", lambda *_: None)
+    metrics = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics
+    jobs = metrics.METRIC_PARALLEL_LISTING_JOB_COUNT()
+    before = jobs.getCount()
+    for day in (1, 2):
+        for number in range(40):
+            drop_file(warehouse.landing, "transactions", payment(100 * day + number))
+        assert ingest(warehouse, day) == 40
+    assert (jobs.getCount() == before) == mounted
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.threshold", None) is None
+
+
 def test_a_run_takes_only_new_files_however_old_they_look(warehouse):
     drop_file(warehouse.landing, "transactions", payment(1))
     assert [ingest(warehouse, 1), ingest(warehouse, 2)] == [1, 0]
