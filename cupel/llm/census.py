@@ -12,15 +12,27 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cupel.llm.batches import Batches, batch_of, begins_run, buffered, small_batches, whole_groups
+from cupel.llm.batches import (
+    Batches,
+    batch_of,
+    begins_run,
+    buffered,
+    runs,
+    small_batches,
+    whole_groups,
+)
 from cupel.settings import shuffle_partitions
 
-# Within a buffer, a record is the only one of its key, the first of several, or one of the rest.
+# Within a buffer, a record has an undecided key, is the first of a shared one, or one of the rest.
 _KINDS = ("lone", "leading", "further")
 _BLOCKS = pa.schema({"bucket": pa.int32(), **dict.fromkeys(_KINDS, pa.binary())})
 _BUFFERED_RECORDS = 1 << 20
 # A task holds one bucket in memory at a time.
 _BUCKETS_PER_TASK = 8
+# Every buffer sends a block to every bucket, which is not worth it for less text than this.
+_LEAST_BUCKET_BYTES = 1 << 19
+# A buffer passes on at most this many records of an undecided key.
+_FEW_RECORDS = 8
 
 _PIECES = pa.schema({"piece": pa.int32(), "team": pa.int32(), "values": pa.binary()})
 _PIECE_VALUES = 1 << 13
@@ -28,23 +40,34 @@ _TEAM_TASKS = 256
 
 
 def records_with_shared_keys(
-    texts: DataFrame, records_of: Callable[[pa.RecordBatch], np.ndarray], record: np.dtype
+    texts: DataFrame,
+    records_of: Callable[[pa.RecordBatch], np.ndarray],
+    record: np.dtype,
+    *,
+    flag: str | None = None,
+    text_bytes: int | None = None,
 ) -> DataFrame:
     """Of all records that ``records_of`` makes of the texts, those whose key another record has.
 
     ``record`` is a structured type whose field ``key`` is a well-mixed signed 64-bit hash. Records
     that are equal in every field count as one, though they may be returned more than once.
 
-    However frequent a key is, its bucket gets one record of it per million records made. The rest
-    are known to be shared as soon as they meet in a task, and are dealt evenly to all buckets.
+    If ``flag`` names a field, a key may be left out unless that is true in one of its records.
+    ``text_bytes``, the size of the texts, keeps a small corpus from being cut into tiny blocks.
+
+    However frequent a key is, its bucket gets a few records of it per million records made. The
+    rest are known to be shared as soon as they meet in a task, and are dealt evenly to all buckets.
     """
     buckets = _BUCKETS_PER_TASK * shuffle_partitions(texts.sparkSession)
+    if text_bytes is not None:
+        buckets = min(buckets, text_bytes // _LEAST_BUCKET_BYTES + 1)
     schema = pa.schema({name: pa.from_numpy_dtype(record[name]) for name in record.names})
+    deal = partial(_deal_records, records_of, buckets, flag=flag)
     return (
-        texts.mapInArrow(partial(_deal_records, records_of, buckets), from_arrow_schema(_BLOCKS))
+        texts.mapInArrow(deal, from_arrow_schema(_BLOCKS))
         .repartition("bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(partial(_pick_shared, record), from_arrow_schema(schema))
+        .mapInArrow(partial(_pick_shared, record, flag), from_arrow_schema(schema))
     )
 
 
@@ -66,11 +89,13 @@ def sum_over_tasks(
     return total
 
 
-def _deal_records(records_of: Callable, buckets: int, batches: Batches) -> Batches:
+def _deal_records(
+    records_of: Callable, buckets: int, batches: Batches, flag: str | None = None
+) -> Batches:
     """One block per buffer and bucket. The work follows the records, however many buckets wait."""
     for made in buffered(map(records_of, small_batches(batches)), _BUFFERED_RECORDS):
-        records, first, shared = _grouped(made)
-        kinds = records[first & ~shared], records[first & shared], records[shared & ~first]
+        records, first, shared = _grouped(made, flag)
+        kinds = [records.compress(kind) for kind in (~shared, shared & first, shared & ~first)]
         targets = [((kind["key"] >> 32) + (1 << 31)) * buckets >> 32 for kind in kinds[:2]]
         # Each buffer starts dealing elsewhere, or a few further records would always go one way.
         start, further = records["key"].sum() % buckets, len(kinds[2])
@@ -87,27 +112,43 @@ def _packed(records: np.ndarray, targets: np.ndarray, buckets: np.ndarray) -> pa
     return pa.Array.from_buffers(pa.large_binary(), len(buckets), buffers).cast(pa.binary())
 
 
-def _grouped(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The records by key; whether each is its key's first; whether its key has differing ones."""
-    records = records.take(np.argsort(records["key"]))
-    first = begins_run(records["key"])
-    differs = np.logical_or.reduce([begins_run(records[name]) for name in records.dtype.names])
-    group = np.cumsum(first) - 1
-    shared = np.zeros(len(records), bool)
-    shared[group[differs & ~first]] = True
-    return records[differs], first[differs], shared[group[differs]]
+def _by_key(records: np.ndarray) -> np.ndarray:
+    """The records, sorted. With its place in its lowest bits, a key sorts as a plain number."""
+    low = (1 << len(records).bit_length()) - 1
+    order = np.sort(records["key"] & ~low | np.arange(len(records))) & low
+    # Only keys that differ in nothing but those bits can still be out of order.
+    return records.take(order.take(np.argsort(records["key"].take(order), kind="stable")))
 
 
-def _pick_shared(record: np.dtype, batches: Batches) -> Batches:
+def _grouped(records: np.ndarray, flag: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The records by key; whether each is its key's first; whether its key counts as shared."""
+    records = _by_key(records)
+    first = begins_run(records["key"])
+    later = np.flatnonzero(~first)
+    if len(repeats := later[records.take(later) == records.take(later - 1)]):
+        differs = np.ones(len(records), bool)
+        differs[repeats] = False
+        records, first = records.compress(differs), first[differs]
+    shared = ~first
+    shared[:-1] |= ~first[1:]
+    if flag and len(places := np.flatnonzero(shared)):
+        group = np.cumsum(first[places]) - 1
+        counts = np.bincount(group) > _FEW_RECORDS
+        counts[group[records[flag][places]]] = True
+        shared[places] = counts[group]
+    return records, first, shared
+
+
+def _pick_shared(record: np.dtype, flag: str | None, batches: Batches) -> Batches:
     for bucket in whole_groups(batches, "bucket"):
         lone, leading, further = (
             np.frombuffer(b"".join(bucket[kind].to_pylist()), record) for kind in _KINDS
         )
-        lone, _, shared = _grouped(lone)
-        if len(leading):
-            keys = np.sort(leading["key"])
-            shared |= keys.take(np.searchsorted(keys, lone["key"]), mode="clip") == lone["key"]
-        found = np.concatenate([leading, further, lone[shared]])
+        lone, _, shared = _grouped(lone, flag)
+        keys, known = lone["key"].copy(), np.unique(leading["key"])
+        starts = np.searchsorted(keys, known)
+        shared[runs(starts, np.searchsorted(keys, known, "right") - starts)] = True
+        found = np.concatenate([leading, further, lone.compress(shared)])
         yield pa.record_batch({name: found[name].copy() for name in record.names})
 
 

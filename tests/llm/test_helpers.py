@@ -54,6 +54,43 @@ def test_only_keys_of_differing_records_are_shared(spark):
     assert_rows(shared.distinct(), {row for row in rows if owners[row[0]] > 1})
 
 
+@pytest.mark.parametrize("tasks", [1, 4])
+def test_a_rare_key_is_shared_only_if_one_of_its_records_has_the_flag(spark, tasks):
+    chance, record = random.Random(2), np.dtype([("key", "<i8"), ("owner", "<i8"), ("flag", "?")])
+    # Neighbouring keys differ only in their lowest bits.
+    keys = [(high << 60) + low for high in range(-8, 8) for low in range(20)]
+    rows = [(key, n, chance.random() < 0.3) for key in keys for n in range(chance.randint(1, 4))]
+    chance.shuffle(rows)
+
+    def as_records(batch):
+        return np.array([tuple(row.values())[:3] for row in batch.to_pylist()], record)
+
+    columns = "key long, owner long, flag boolean, text string"
+    table = frame(spark, columns, *[(*row, "") for row in rows]).repartition(tasks)
+    wanted = {key for key, owner, _ in rows if owner} & {key for key, _, flag in rows if flag}
+    shared = records_with_shared_keys(table, as_records, record, flag="flag")
+    assert_rows(shared, [row for row in rows if row[0] in wanted])
+
+
+def test_more_partitions_do_not_cut_the_same_texts_into_more_blocks(spark, configure, monkeypatch):
+    record, blocks = np.dtype([("key", "<i8")]), []
+    table = frame(spark, "text string", ("",))
+    repartition = type(table).repartition
+
+    def counting(rows, *columns):
+        blocks.append(rows.count())
+        return repartition(rows, *columns)
+
+    def as_records(_):
+        return np.random.default_rng(3).integers(-(2**63), 2**63, 10_000).view(record)
+
+    monkeypatch.setattr(type(table), "repartition", counting)
+    for partitions in (8, 200):
+        configure({"spark.sql.shuffle.partitions": partitions})
+        records_with_shared_keys(table, as_records, record, text_bytes=5_000_000)
+    assert blocks == [10, 10]
+
+
 @pytest.mark.parametrize("buckets", [100, 100_000])
 def test_a_frequent_key_is_dealt_evenly_however_many_buckets_there_are(buckets):
     record, received = np.dtype([("key", "<i8"), ("owner", "<i8")]), Counter()

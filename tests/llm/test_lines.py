@@ -185,6 +185,26 @@ def test_a_variant_in_many_blocks_seeks_a_neighbour_in_two(spark, monkeypatch):
     assert max(searches) <= 2 * len(texts)
 
 
+def test_a_family_meets_a_stranger_once_however_many_blocks_they_share(spark):
+    members = spark.range(101).toDF("line")
+    lines = members.selectExpr("line", "100 size", "line DIV 100 * 100 family", "true unsettled")
+    blocks = members.crossJoin(spark.range(1000, 1030).selectExpr("id key", "101 n_lines"))
+    with scratch.temporary_tables() as store:
+        cells = operator._cells(blocks, lines, members, Tolerance(), 1000, store)
+        probing = cells.where("probes").select("cell", "line")
+        pairs = probing.join(cells.where("indexed").selectExpr("cell", "line other"), "cell")
+        found = pairs.where("line != other").select("line", "other").collect()
+    expected = [pair for line in range(100) for pair in ((line, 100), (100, line))]
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_blocks_with_different_lines_of_a_family_stay_apart(spark):
+    columns = ("id DIV 10 key", "id line", "if(id % 10 = 9, id, 0) family", "true probes")
+    with scratch.temporary_tables() as store:
+        united = operator._united(spark.range(100).selectExpr(*columns), store)
+        assert [size for _, size in united.groupBy("key").count().collect()] == [10] * 10
+
+
 def test_a_shuffle_that_outweighs_the_text_takes_turns(spark):
     shares, gigabyte = [], 10**9
 
