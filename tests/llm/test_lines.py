@@ -236,3 +236,40 @@ def test_pairs_compared_together_get_the_verdict_of_the_whole_table(characters_p
     operator._mark_edited(texts, np.arange(len(texts)).reshape(-1, 2), tolerance, edited)
     assert edited.tolist() == expected
     assert 0 < sum(expected) < len(texts) / 2
+
+
+def test_lines_that_share_one_segment_or_are_copies_are_not_compared(spark, monkeypatch):
+    chance, compared, with_texts = random.Random(9), [], operator._with_texts
+
+    def noting(*arguments):
+        members = with_texts(*arguments)
+        compared.extend(row.text for row in members.collect())
+        return members
+
+    def letters(size):
+        return "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=size))
+
+    monkeypatch.setattr(operator, "_with_texts", noting)
+    # The lines are made up for the test. Every two have only their beginning in common.
+    texts = [start + letters(380) for start in map(letters, [20] * 50) for _ in range(2)]
+    texts += [*texts[10:20], f"{texts[0]}#"]
+    shortened = remove_similar_lines(documents(spark, texts))
+    assert by_id(shortened, "n_copied_lines") == [0] * 100 + [1] * 10 + [0]
+    assert by_id(shortened, "n_edited_lines") == [0] * 110 + [1]
+    assert sorted(compared) == [texts[0], texts[-1]]
+
+
+@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(6), Tolerance(30, 7)])
+def test_edits_that_spoil_a_segment_each_do_not_hide_a_line(spark, tolerance):
+    # The lines and their corruptions are made up for the test.
+    chance, texts = random.Random(10), []
+    for size in [*range(20, 420), *range(420, 3000, 43)]:
+        line = chance.choices("abcdefghijklmnopqrstuvwxyzéж語😀", k=size)
+        edits, other = tolerance.edits(size), list(line)
+        changes = chance.choice([["#"], ["#{}"], ["#", "#{}"]])
+        for number in chance.sample(range(edits + 2), edits):
+            place = size * (2 * number + 1) // (2 * edits + 4)
+            other[place] = chance.choice(changes).format(line[place])
+        texts += chance.sample(["".join(line), "".join(other)], 2)
+    shortened = remove_similar_lines(documents(spark, texts), tolerance)
+    assert by_id(shortened, "n_edited_lines") == [0, 1] * (len(texts) // 2)
